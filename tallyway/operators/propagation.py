@@ -1,0 +1,49 @@
+"""Passing values along weighted edges, step after step."""
+
+from collections.abc import Sequence
+from typing import Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyway.operators.joins import Salts
+from tallyway.workspace import materialize
+
+STEPS_PER_CHECKPOINT = 5
+
+
+class Step:
+    """One pass over a graph: a node's new value is its base plus the weighted values of its sources.
+
+    ``edges`` has ``source``, ``target`` and ``weight``; ``base`` has ``node`` and ``value``. Within a
+    ``with`` block the edges stay partitioned, with hot sources salted, so a pass shuffles only the values.
+    """
+
+    def __init__(self, edges: DataFrame, base: DataFrame):
+        edges = materialize(edges)
+        self._base = materialize(base)
+        self._salts = Salts(edges, ["source"])
+        keys = self._salts.keys
+        self._edges = self._salts.scatter(edges, F.col("target")).repartition(*keys).sortWithinPartitions(*keys)
+
+    def __call__(self, values: DataFrame) -> DataFrame:
+        offered = self._salts.replicate(values.withColumnRenamed("node", "source"))
+        passed = self._edges.join(offered.hint("merge"), self._salts.keys)
+        terms = passed.selectExpr("target AS node", "weight * value AS value").unionByName(self._base)
+        return terms.groupBy("node").agg(F.sum("value").alias("value"))
+
+    def __enter__(self) -> Self:
+        self._edges.persist()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._edges.unpersist()
+
+
+def propagate(values: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Apply ``steps`` in turn to rows of ``node`` and ``value``. A node without a row has the value zero."""
+    for done, step in enumerate(steps, 1):
+        values = step(values)
+        if done % STEPS_PER_CHECKPOINT == 0 or done == len(steps):
+            values = materialize(values)
+    return values
