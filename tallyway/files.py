@@ -9,7 +9,6 @@ class File:
     """A file or folder, local or on shared storage."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -24,6 +23,9 @@ class File:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -44,3 +46,6 @@ class File:
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

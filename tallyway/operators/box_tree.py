@@ -97,8 +97,8 @@ def nearest(queries: BoxTree, targets: BoxTree, within_km: float = math.inf) ->
     return (
         _descend(queries, targets, prune)
         .select(F.explode("a").alias("a"), "b")
-        .select(a["point"].alias("a"), F.array_min(offers).alias("offer"))
-        .groupBy("a")
+        .withColumn("offer", F.array_min(offers))
+        .groupBy(a["point"].alias("a"))
         .agg(F.min("offer").alias("offer"))
         .select("a", "offer.b", "offer.distance_km")
         .where(F.col("distance_km") <= within_km)

@@ -1,18 +1,15 @@
 """Connected components of a graph whose links mostly join nodes with nearby numbers."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.operators.joins import lookup
+from tallyway.session import ship_with_tasks
 from tallyway.workspace import materialize
 
-# Ships this module's task functions with each job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # A region is the nodes that agree in all but their lowest bits; the last one holds every node number.
 REGION_BITS = (18, 33, 45, 54, 63)

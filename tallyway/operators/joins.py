@@ -9,7 +9,12 @@ from tallyway.workspace import materialize, task_count
 
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
+STREAM_SALTS = 64
 TILE_SIDE = 512
+TILE = ["_tile_row", "_tile_column"]
+
+# Hot keys are found in a sample that holds this many rows for every salt a key needs.
+_SAMPLED_PER_SALT = 100
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -27,14 +32,18 @@ def lookup(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "in
     """
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(on), how)
-    salts = Salts(rows, on)
     # The input partition spreads even identical rows, and it stays the same when a task is retried.
-    scattered = salts.scatter(rows, F.spark_partition_id())
-    return scattered.join(salts.replicate(stored), salts.keys, how).drop("_salt")
+    origin = F.spark_partition_id()
+    if rows.isStreaming:
+        # The hot keys of a stream are not known in advance, so every key is split.
+        copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+        return rows.withColumn("_salt", origin % STREAM_SALTS).join(copies, [*on, "_salt"], how).drop("_salt")
+    salts = Salts(rows, on)
+    return salts.scatter(rows, origin).join(salts.replicate(stored), salts.keys, how).drop("_salt")
 
 
 class Salts:
-    """How many ways to split each hot key of a table.
+    """How many ways to split each hot key of a table. This affects the balance of a join, never its rows.
 
     The list has at most ``MAX_SALTED_KEYS`` rows, so it can be broadcast. A key beyond it is joined
     unsplit, and holds less than one row in ``MAX_SALTED_KEYS``.
@@ -43,7 +52,9 @@ class Salts:
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._on = list(on)
         self.keys = [*on, "_salt"]
-        ways = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_ways"))
+        share = min(_SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0)
+        needed = F.ceil(F.count("*") / (share * ROWS_PER_SALT)).cast("int")
+        ways = rows.select(*on).sample(share, seed=0).groupBy(*on).agg(needed.alias("_ways"))
         self._hot = materialize(ways.where("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_SALTED_KEYS))
         if self._hot.isEmpty():
             self._hot, self.keys = None, self._on
@@ -62,35 +73,42 @@ class Salts:
         return rows.join(F.broadcast(self._hot), self._on, "left").withColumn("_salt", salt).drop("_ways")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join for keys with many rows on both sides, where the pairs themselves are the result.
+def cut_into_tiles(
+    left: DataFrame, right: DataFrame, on: Sequence[str], side: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add the ``TILE`` columns to both tables, so that each two rows of a key share exactly one tile.
 
     Besides the keys, ``left`` has a column ``a`` and ``right`` a column ``b`` that tell their rows apart.
-    The pairs of a large key are cut into tiles of about ``TILE_SIDE`` rows a side, which are spread over
-    all tasks.
+    A tile holds about ``side`` rows of either table at most, and the tiles are spread over all tasks.
     """
-    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    shapes = sides.groupBy(*on).agg(
-        F.ceil(F.count_if("_left") / TILE_SIDE).cast("int").alias("_rows"),
-        F.ceil(F.count_if(~F.col("_left")) / TILE_SIDE).cast("int").alias("_columns"),
+    side = side or TILE_SIDE
+    rows, columns = TILE
+    both = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    shapes = both.groupBy(*on).agg(
+        F.ceil(F.count_if("_left") / side).cast("int").alias(rows),
+        F.ceil(F.count_if(~F.col("_left")) / side).cast("int").alias(columns),
     )
-    shapes = materialize(shapes.where("least(_rows, _columns) > 0 AND greatest(_rows, _columns) > 1"))
-    keys = [*on, "_rows", "_columns"]
+    shapes = materialize(shapes.where(F.greatest(rows, columns) > 1))
 
-    def deal(side: DataFrame, payload: str, own: str, other: str) -> DataFrame:
+    def deal(table: DataFrame, identity: str, own: str, other: str) -> DataFrame:
         return (
-            lookup(side, shapes, on, "left")
-            .withColumn(own, F.pmod(F.hash(payload), _at_least_one(own)))
+            lookup(table, shapes, on, "left")
+            .withColumn(own, F.pmod(F.hash(identity), _at_least_one(own)))
             .withColumn(other, _each_below(other))
-            .repartition(task_count(side.sparkSession), *keys)
+            .repartition(task_count(table.sparkSession), *on, *TILE)
         )
 
-    tiles = deal(left, "a", "_rows", "_columns").join(deal(right, "b", "_columns", "_rows").hint("merge"), keys)
-    return tiles.select(*on, "a", "b")
+    return deal(left, "a", rows, columns), deal(right, "b", columns, rows)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join, tile by tile, for keys with many rows on both sides, where the pairs are the result."""
+    left, right = cut_into_tiles(left, right, on)
+    return left.join(right.hint("merge"), [*on, *TILE]).drop(*TILE)
 
 
 def _at_least_one(ways: str) -> Column:
-    return F.coalesce(ways, F.lit(1))
+    return F.greatest(ways, F.lit(1))
 
 
 def _each_below(ways: str) -> Column:

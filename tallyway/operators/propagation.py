@@ -21,7 +21,7 @@ class Step:
 
     def __init__(self, edges: DataFrame, base: DataFrame):
         edges = materialize(edges)
-        self._base = materialize(base)
+        self.base = materialize(base)
         self._salts = Salts(edges, ["source"])
         keys = self._salts.keys
         self._edges = self._salts.scatter(edges, F.col("target")).repartition(*keys).sortWithinPartitions(*keys)
@@ -29,7 +29,7 @@ class Step:
     def __call__(self, values: DataFrame) -> DataFrame:
         offered = self._salts.replicate(values.withColumnRenamed("node", "source"))
         passed = self._edges.join(offered.hint("merge"), self._salts.keys)
-        terms = passed.selectExpr("target AS node", "weight * value AS value").unionByName(self._base)
+        terms = passed.selectExpr("target AS node", "weight * value AS value").unionByName(self.base)
         return terms.groupBy("node").agg(F.sum("value").alias("value"))
 
     def __enter__(self) -> Self:

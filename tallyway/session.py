@@ -1,7 +1,9 @@
 """The Spark settings that suit these jobs. The jobs give the same results on any other session."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -24,3 +26,8 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session with ``SETTINGS`` plus ``settings``. Without ``master``, spark-submit chooses it."""
     builder = SparkSession.builder.appName("tallyway").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

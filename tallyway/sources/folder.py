@@ -9,6 +9,7 @@ from tallyway.sources import geojson
 from tallyway.sources.csv_files import Field, read_by_header, read_lines
 from tallyway.sources.layouts import HEADER_TITLES, MOVIE_FIELDS, RATING_FIELDS, TRIP_FIELDS
 from tallyway.sources.places import valid_places
+from tallyway.sources.topics import RECORD_SCHEMA, FolderTopic, stream_files
 
 _FILE_LINES = "line_no long, file_name string, raw_line string"
 
@@ -28,7 +29,7 @@ SCHEMAS = {
         event_no long, channel_id long, message_id long, sender_id long, sender_username string,
         sender_first_name string, text string, sent_at timestamp, received_at timestamp
     """,
-    "topic_records": "record_id long, arrived_at timestamp, payload string",
+    "topic_records": RECORD_SCHEMA,
     "movies": "movie_id long, title string, genres string",
     "ratings": "user_id long, movie_id long, rating double, rated_at long",
 }
@@ -45,13 +46,10 @@ class DataFolder:
         return self._spark.read.schema(SCHEMAS[name]).parquet(self._at(f"{name}.parquet"))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files. By default a batch takes all the files that have arrived."""
-        reader = self._spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes folders and patterns, so a single file is given as a pattern.
-        single = File(self._spark, self._at(f"{name}.parquet")).is_file()
-        return reader.parquet(self._at(f"{{{name}.parquet}}" if single else f"{name}.parquet"))
+        return stream_files(self._spark, self._at(f"{name}.parquet"), SCHEMAS[name], files_per_batch)
+
+    def topic(self) -> FolderTopic:
+        return FolderTopic(self._spark, self._at("topic_records.parquet"))
 
     def lines(self, name: str) -> DataFrame:
         """A ``*_lines`` table, or the text of ``NAME.csv``."""

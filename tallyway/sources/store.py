@@ -3,10 +3,11 @@
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyway.files import File
@@ -19,6 +20,16 @@ FOLD = 16
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def keep_highest(counter: str, per: Sequence[str]) -> Merge:
+    """The merge for running totals: a key's newest row is the one whose ``counter`` has grown highest."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = (F.max_by(name, counter).alias(name) for name in rows.columns if name not in per)
+        return rows.groupBy(*per).agg(*values).select(rows.columns)
+
+    return merge
+
+
 class Store:
     """Named tables under one ``path`` that change together or not at all. There is one writer at a time.
 

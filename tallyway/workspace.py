@@ -4,11 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyway.files import File
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[File] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, where MLlib checkpoints too.
@@ -38,13 +45,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and return that table.
 
     This cuts lineage as ``checkpoint()`` does, but later plans can prune the columns and know the size.
+    The table lasts until the application ends, or the enclosing ``short_lived_tables`` block if there is one.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder)
+    if (made := _short_lived.get()) is None:
+        File(spark, folder).remove_at_exit()
+    else:
+        made.append(File(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a stream can run for months."""
+    made: list[File] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work far exceeds its input, which Spark would otherwise coalesce."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
