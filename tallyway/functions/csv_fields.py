@@ -16,21 +16,28 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES})?[^,]*+)'
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"?'
 
+# Lines whose only quotes are the two around a field.
+_SIMPLY_QUOTED_LINE = r'\A(?:,(?:"[^"]*+"|[^",]*+))*+\z'
+_SIMPLY_QUOTED_FIELD = r',"?+((?<=")[^"]*+|[^,]*+)"?+'
+
 _INTEGER = r"\A *[+-]?\d++ *\z"
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)? *\z"
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of one line, still in their quotes so that unread fields cost nothing more."""
+    """The texts of one line's fields. Most lines take one of two shortcuts, which give the same result."""
     line = as_column(line)
-    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ",", -1))
+    led = F.concat(F.lit(","), line)
+    return (
+        F.when(~line.contains('"'), F.split(line, ",", -1))
+        .when(led.rlike(_SIMPLY_QUOTED_LINE), F.regexp_extract_all(led, F.lit(_SIMPLY_QUOTED_FIELD), 1))
+        .otherwise(F.transform(F.regexp_extract_all(led, F.lit(_FIELD_AFTER_COMMA), 1), _unquote))
+    )
 
 
-def unquote(field: ColumnOrName) -> Column:
-    """The text of a field. Within its quotes ``""`` is one quote; whatever follows them is plain."""
-    field = as_column(field)
+def _unquote(field: Column) -> Column:
+    """Within a field's quotes ``""`` is one quote; whatever follows them is plain."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(field, _QUOTED_PART, "")
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

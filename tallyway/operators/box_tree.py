@@ -4,6 +4,9 @@ Points are sorted along a space-filling curve and cut into leaves of equal size;
 nodes in the same way, up to a root. Each tier is a table. A search walks down two trees with one join per
 tier, and keeps only the pairs of nodes whose bounding boxes could still hold an answer. Nodes are cut by
 count and not by area, so a crowded city or a single crowded spot makes no node larger than any other.
+
+The points of the remaining leaves are compared by their chords, which cost a few multiplications. Only
+those that may win on that are measured by the haversine.
 """
 
 import math
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyway.functions import sphere
 from tallyway.functions.numbers import quotient
 from tallyway.operators.joins import lookup
-from tallyway.operators.ranking import kth_value, number_rows
+from tallyway.operators.ranking import first_per_group, kth_value, number_rows
 from tallyway.workspace import materialize, task_count
 
 FANOUT = 16
@@ -24,7 +27,7 @@ ROOT_FANOUT = 256
 # Squared chords this close to a bound are kept, since rounding could put them on either side of it.
 _MARGIN = 1 + 1e-14
 
-# Takes pairs of boxes ``a`` and ``b`` with the bounds ``near`` and ``far``; returns those worth opening.
+# Takes pairs ``a`` and ``b`` whose squared chords lie between ``near`` and ``far``; returns those worth keeping.
 Pruning = Callable[[DataFrame], DataFrame]
 
 
@@ -32,10 +35,9 @@ class BoxTree:
     """An index over rows with finite ``lat`` and ``lon``. Two rows with the same ``label`` never pair."""
 
     def __init__(self, points: DataFrame, label: Column):
-        located = points.select(F.struct("*").alias("point"), label.alias("label")).withColumns(
-            sphere.unit_vector("point.lat", "point.lon")
-        )
-        ordered, size = number_rows(located, [*_curve_order(), "point"])
+        located = points.select(F.struct("*").alias("point"), label.alias("label"))
+        located = located.withColumns(sphere.unit_vector("point.lat", "point.lon"))
+        ordered, size = number_rows(located.withColumns(_curve_keys()), ["coarse", "fine", "point"])
         self._tiers = [materialize(_leaves(ordered))]
         while size > FANOUT ** len(self._tiers) * ROOT_FANOUT:
             self._tiers.append(materialize(_parents(self._tiers[-1], FANOUT)))
@@ -55,9 +57,9 @@ def closest_candidates(tree: BoxTree, k: int) -> DataFrame:
     They also include the ``k`` closest of the pairs that lie at two different spots.
     """
 
-    def prune(boxes: DataFrame) -> DataFrame:
-        bound = kth_value(boxes.where("near > 0"), "far", k)
-        return boxes.where(F.col("near") <= F.coalesce(bound, F.lit(4.0)) * _MARGIN)
+    def prune(pairs: DataFrame) -> DataFrame:
+        bound = kth_value(pairs.where("near > 0"), "far", k)
+        return pairs.where(F.col("near") <= F.coalesce(bound, F.lit(math.inf)) * _MARGIN)
 
     return _pairs_within(tree, prune)
 
@@ -65,9 +67,9 @@ def closest_candidates(tree: BoxTree, k: int) -> DataFrame:
 def farthest_candidates(tree: BoxTree, k: int) -> DataFrame:
     """Pairs of rows ``a`` and ``b``, the lower label first, that include the ``k`` farthest and all ties."""
 
-    def prune(boxes: DataFrame) -> DataFrame:
-        bound = kth_value(boxes.where("near > 0"), "near", k, descending=True)
-        return boxes.where(F.col("far") * _MARGIN >= F.coalesce(bound, F.lit(0.0)))
+    def prune(pairs: DataFrame) -> DataFrame:
+        bound = kth_value(pairs.where("near > 0"), "near", k, descending=True)
+        return pairs.where(F.col("far") * _MARGIN >= F.coalesce(bound, F.lit(0.0)))
 
     return _pairs_within(tree, prune)
 
@@ -75,8 +77,7 @@ def farthest_candidates(tree: BoxTree, k: int) -> DataFrame:
 def nearest(queries: BoxTree, targets: BoxTree, within_km: float = math.inf) -> DataFrame:
     """Each query row ``a`` with the nearest target row ``b`` of another label, and their ``distance_km``.
 
-    Ties go to the target that sorts first, column by column. Query rows must be distinct, and those
-    without a target ``within_km`` are left out.
+    Ties go to the target that sorts first, column by column. Queries without a target ``within_km`` are left out.
     """
     limit = F.lit(sphere.chord(within_km) ** 2)
 
@@ -86,80 +87,71 @@ def nearest(queries: BoxTree, targets: BoxTree, within_km: float = math.inf) ->
         bounded = lookup(boxes.where(F.col("near") <= limit * _MARGIN), bounds, ["a_node"], "left")
         return bounded.where(F.col("near") <= F.least("bound", limit) * _MARGIN)
 
-    a = F.col("a")
-    others = F.filter("b", lambda b: b["label"] != a["label"])
-    offers = F.transform(
-        others,
-        lambda b: F.struct(
-            sphere.distance_between(a["point"], b["point"]).alias("distance_km"), b["point"].alias("b")
-        ),
-    )
-    return (
-        _descend(queries, targets, prune)
-        .select(F.explode("a").alias("a"), "b")
-        .withColumn("offer", F.array_min(offers))
-        .groupBy(a["point"].alias("a"))
-        .agg(F.min("offer").alias("offer"))
-        .select("a", "offer.b", "offer.distance_km")
-        .where(F.col("distance_km") <= within_km)
+    leaves = _descend(queries, targets, prune)
+    # Each leaf gets the bounds of its points as a map, so that pairs of points are never shuffled.
+    by_point = _point_pairs(queries, targets, leaves).groupBy("a_node", "a.position").agg(F.min("far").alias("bound"))
+    by_leaf = by_point.groupBy("a_node").agg(F.expr("map_from_entries(collect_list((position, bound))) AS bounds"))
+    close = (
+        _point_pairs(queries, targets, lookup(leaves, materialize(by_leaf), ["a_node"]))
+        .where(F.col("near") <= F.expr("bounds[a.position]") * _MARGIN)
+        .selectExpr("a.position", "a.point AS a", "b.point AS b")
+        .withColumn("distance_km", sphere.distance_between(F.col("a"), F.col("b")))
     )
+    best = first_per_group(close, ["position"], ["distance_km", "b"], 1)
+    return best.where(F.col("distance_km") <= within_km).select("a", "b", "distance_km")
 
 
 def _pairs_within(tree: BoxTree, prune: Pruning) -> DataFrame:
     """Search a tree against itself, visiting each unordered pair once."""
     leaves = _descend(tree, tree, lambda boxes: prune(boxes.where("a_node <= b_node")))
-    return (
-        _open(leaves)
-        .where("a.label < b.label OR (a.label > b.label AND a_node < b_node)")
-        .selectExpr("if(a.label < b.label, a.point, b.point) AS a", "if(a.label < b.label, b.point, a.point) AS b")
+    return prune(_point_pairs(tree, tree, leaves).where("a.position < b.position")).selectExpr(
+        "if(a.label < b.label, a.point, b.point) AS a", "if(a.label < b.label, b.point, a.point) AS b"
     )
 
 
 def _descend(left: BoxTree, right: BoxTree, prune: Pruning) -> DataFrame:
-    """The pairs of leaves that survive ``prune`` at every tier, with their members in ``a`` and ``b``."""
+    """The pairs of leaves ``a_node`` and ``b_node`` that survive ``prune`` at every tier."""
     spark = left.tier(0).sparkSession
-
-    def with_children(pairs: DataFrame, level: int) -> DataFrame:
-        for side, tree in (("a", left), ("b", right)):
-            nodes = tree.tier(level).select(F.col("node").alias(f"{side}_node"), F.col("children").alias(side))
-            pairs = lookup(pairs, nodes, [f"{side}_node"])
-        return pairs
-
-    top = max(left.height, right.height)
+    bounds = {"near": sphere.least_squared_chord("a", "b"), "far": sphere.greatest_squared_chord("a", "b")}
     pairs = spark.range(1, numPartitions=1).selectExpr("id AS a_node", "id AS b_node")
-    for level in range(top, 0, -1):
-        boxes = _open(with_children(pairs, level)).where("least(a.low, b.low) < greatest(a.high, b.high)")
-        bounds = {"near": sphere.least_squared_chord("a", "b"), "far": sphere.greatest_squared_chord("a", "b")}
+    for level in range(max(left.height, right.height), 0, -1):
+        boxes = _child_pairs(left, right, pairs, level).where("least(a.low, b.low) < greatest(a.high, b.high)")
         boxes = boxes.selectExpr("a.node AS a_node", "b.node AS b_node", "a", "b").withColumns(bounds)
-        pairs = prune(boxes).select("a_node", "b_node")
-        # The roots meet in a fixed number of pairs, which is cheaper to recompute than to store.
-        pairs = pairs if level == top else materialize(pairs)
+        pairs = materialize(prune(boxes).select("a_node", "b_node"))
         pairs = pairs.repartition(task_count(spark), "a_node", quotient("b_node", ROOT_FANOUT))
-    return with_children(pairs, 0)
+    return pairs
+
+
+def _point_pairs(left: BoxTree, right: BoxTree, leaves: DataFrame) -> DataFrame:
+    near, far = sphere.squared_chord_bounds("a", "b")
+    return _child_pairs(left, right, leaves, 0).where("a.label != b.label").withColumns({"near": near, "far": far})
 
 
-def _open(pairs: DataFrame) -> DataFrame:
+def _child_pairs(left: BoxTree, right: BoxTree, pairs: DataFrame, level: int) -> DataFrame:
+    for side, tree in (("a", left), ("b", right)):
+        pairs = lookup(pairs, tree.tier(level).selectExpr(f"node AS {side}_node", f"children AS {side}"), [f"{side}_node"])
     return pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
 
 
-def _curve_order() -> list[Column]:
+def _curve_keys() -> dict[str, Column]:
     """Two sort keys that follow the Z-order curve down to a few micrometres."""
     bits = sphere.CURVE_BITS
     cell = [F.floor((F.col(axis) + 1) / 2 * (4**bits - 1)) for axis in sphere.AXES]
-    return [
-        sphere.curve_position([F.shiftright(index, bits) for index in cell]),
-        sphere.curve_position([index.bitwiseAND(2**bits - 1) for index in cell]),
-    ]
+    return {
+        "coarse": sphere.curve_position([F.shiftright(index, bits) for index in cell]),
+        "fine": sphere.curve_position([index.bitwiseAND(2**bits - 1) for index in cell]),
+    }
 
 
 def _leaves(ordered: DataFrame) -> DataFrame:
-    members = ordered.withColumn("node", quotient("position", FANOUT))
+    member = F.struct("position", "point", "label", *sphere.AXES, "slack")
     box = F.struct("node", F.min("label").alias("low"), F.max("label").alias("high"), *sphere.box_around_points())
-    return members.groupBy("node").agg(box.alias("box"), F.collect_list(F.struct("point", "label")).alias("children"))
+    nodes = ordered.withColumn("node", quotient("position", FANOUT)).groupBy("node")
+    return nodes.agg(box.alias("box"), F.collect_list(member).alias("children"))
 
 
 def _parents(tier: DataFrame, fanout: int) -> DataFrame:
-    members = tier.select(quotient("node", fanout).alias("node"), F.col("box").alias("child"))
     labels = F.min("child.low").alias("low"), F.max("child.high").alias("high")
     box = F.struct("node", *labels, *sphere.box_around_boxes("child"))
-    return members.groupBy("node").agg(box.alias("box"), F.collect_list("child").alias("children"))
+    nodes = tier.select(quotient("node", fanout).alias("node"), F.col("box").alias("child")).groupBy("node")
+    return nodes.agg(box.alias("box"), F.collect_list("child").alias("children"))

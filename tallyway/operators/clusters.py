@@ -62,7 +62,7 @@ def _linked_cells(located: DataFrame, cells: DataFrame, width: float, link_km: f
         by_spot = largest <= DIRECT_PAIRS or splits == MAX_SPLITS
         finer = F.struct("lat", "lon") if by_spot else F.struct("cell", sphere.cube(width / SPLIT**splits).alias("cube"))
         pairs, part = _split_pairs(doubtful, located.withColumns({"whole": part, "part": finer})), finer
-    return reduce(DataFrame.union, links).distinct().select("link.a", "link.b")
+    return reduce(DataFrame.union, links).select("link.a", "link.b")
 
 
 def _nearby_cells(cells: DataFrame, width: float, link_km: float) -> DataFrame:

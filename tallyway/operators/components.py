@@ -1,5 +1,8 @@
 """Connected components of a graph whose links mostly join nodes with nearby numbers."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -11,27 +14,25 @@ from tallyway.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# A region is the nodes that agree in all but their lowest bits; the last one holds every node number.
-REGION_BITS = (18, 33, 45, 54, 63)
+# A task merges this many Arrow batches of links at a time: a million links with Spark's default batch size.
+BATCHES_PER_STRETCH = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links between ``a`` and ``b`` with its ``component``, the lowest node it reaches.
 
-    Nodes are non-negative, such as positions on a space-filling curve. Each region merges its own links.
-    A node that two regions merged differently ties their components together, and only those ties go
-    on to the next, larger regions. So there are few passes, however long a chain of links is.
+    The links are sorted and cut into stretches, and each stretch merges its own. A node that two stretches
+    merged differently ties their components together, and only those ties go on to the next pass. With nodes
+    numbered along a space-filling curve there are few passes, however long a chain of links is.
     """
     passes = []
-    for bits in REGION_BITS:
-        regions = links.select("a", "b", F.shiftright("a", bits).alias("region")).groupBy("region")
-        merged = regions.applyInArrow(_merge_region, "node long, root long")
+    while True:
+        merged = links.distinct().orderBy("a", "b").mapInArrow(_merge_stretches, "node long, root long")
         merged = materialize(merged.withColumn("component", F.min("root").over(Window.partitionBy("node"))).distinct())
         passes.append(merged.where("root = component").select("node", "component"))
         links = merged.where("root != component").selectExpr("component AS a", "root AS b")
         if links.isEmpty():
             break
-        links = links.distinct()
 
     components = passes.pop()
     for finer in reversed(passes):
@@ -40,12 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_region(links: pa.Table) -> pa.Table:
+def _merge_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook each link's higher root under its lower one and flatten the trees, until all links are inside one."""
-    nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    parent = np.arange(len(nodes))
-    while ((roots := parent[ends])[0] != roots[1]).any():
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-    return pa.table({"node": nodes, "root": nodes[parent]})
+    for stretch in batched(batches, BATCHES_PER_STRETCH):
+        links = pa.Table.from_batches(stretch)
+        nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+        parent = np.arange(len(nodes))
+        while ((roots := parent[ends])[0] != roots[1]).any():
+            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+        yield pa.record_batch({"node": nodes, "root": nodes[parent]})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.workspace import materialize, task_count
+from tallyway.workspace import materialize, stored_bytes, task_count
 
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
@@ -20,7 +20,7 @@ _SAMPLED_PER_SALT = 100
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table is within the session's broadcast limit, going by the size of its files."""
     limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return stored_bytes(stored) <= limit
 
 
 def lookup(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

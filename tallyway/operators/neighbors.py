@@ -9,7 +9,8 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.ratings import rmse
@@ -18,13 +19,16 @@ from tallyway.operators.copies import bundle_copies
 from tallyway.operators.joins import lookup, tiled_join
 from tallyway.operators.ranking import first_per_group
 from tallyway.operators.similarity import RatingMatrix, ShrunkCosine, symmetrize_edges
-from tallyway.operators.sparse import Columns, Tile, best_per_row, grade, take
+from tallyway.operators.sparse import Columns, Tile, best_per_row, grade
 from tallyway.session import ship_with_tasks
 from tallyway.workspace import materialize, task_count
 
 ship_with_tasks(__name__)
 
 _COPIES_PER_BUNDLE = 32
+_TIERS_PER_DOUBLING = 4
+_TIERS = 20 * _TIERS_PER_DOUBLING
+_VETO = -1e30
 _AS_USERS = {"a": "u1", "b": "u2"}
 
 
@@ -71,8 +75,7 @@ def top_neighbors_approx(
     that leaves them ``quality`` with four standard errors to spare. If none does, the result is exact.
     """
     matrix = RatingMatrix(train, "user_id", "movie_id", measure)
-    # Four tiers for every doubling of a user's number of ratings.
-    tier = F.floor(4 * F.log2("ratings"))
+    tier = F.floor(_TIERS_PER_DOUBLING * F.log2("ratings"))
     users = materialize(matrix.rows().select("row", tier.alias("tier")))
     sampled = F.pmod(F.xxhash64("row", F.lit("audit")), F.lit(max(users.count(), 1))) < audited
 
@@ -84,25 +87,20 @@ def top_neighbors_approx(
 
 def _highest_sufficient_tier(partners: DataFrame, k: int, quality: float) -> int:
     """The highest tier from which on the partners still give the audited users ``quality`` of their best sum."""
-    by_sim = [F.desc("sim")]
-    contenders = first_per_group(partners, ["row", "tier"], by_sim, k).repartition("row")
-    allowed = contenders.select("row", "sim", F.explode(F.sequence(F.lit(0), "tier")).alias("lowest"))
-    sums = first_per_group(allowed, ["row", "lowest"], by_sim, k).groupBy("row", "lowest").agg(F.sum("sim").alias("got"))
-    sums = sums.withColumn("due", quality * F.max("got").over(Window.partitionBy("row")))
-    moments = (F.sum(F.expr(term)) for term in ("1", "got", "got * (got - 2 * due)", "due", "due * due"))
-    tiers = sorted(sums.groupBy("lowest").agg(*moments).collect())
-    if not tiers:
-        return 0
-    # Tier 0 lists every audited user who has a partner at all; in a higher one, a missing user got nothing.
-    _, users, _, _, due, due_squares = tiers[0]
 
-    def suffices(got: float, cross_terms: float) -> bool:
-        surplus = got - due
-        variance_of_sum = max(cross_terms + due_squares - surplus**2 / users, 0.0)
-        # Up to 10 / users of everyone may be of a kind that the audit happened to miss, and get nothing.
-        return surplus >= max(4 * math.sqrt(variance_of_sum), 10 / users * got)
+    def sums_by_lowest_tier(contenders: pa.Table) -> pa.Table:
+        contenders = contenders.sort_by([("sim", "descending")])
+        allowed = contenders["tier"].to_numpy() >= np.arange(_TIERS)[:, None]
+        return pa.table({"sums": [(allowed & (allowed.cumsum(axis=1) <= k)) @ contenders["sim"].to_numpy()]})
 
-    return max((lowest for lowest, _, got, cross_terms, *_ in tiers if suffices(got, cross_terms)), default=0)
+    by_user = first_per_group(partners, ["row", "tier"], [F.desc("sim")], k).select("row", "tier", "sim").groupBy("row")
+    sums = np.array([user.sums for user in by_user.applyInArrow(sums_by_lowest_tier, "sums array<double>").collect()])
+    if len(sums) == 0:
+        return 0
+    surplus = sums - quality * sums[:, :1]
+    # The second margin is for a kind of user, up to ten in every audit's worth, that the audit happened to miss.
+    margin = np.maximum(4 * surplus.std(axis=0) / math.sqrt(len(sums)), 10 * sums.mean(axis=0) / len(sums))
+    return int(np.flatnonzero(surplus.mean(axis=0) >= margin).max(initial=0))
 
 
 def neighbor_ratings(train: DataFrame, test: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -175,7 +173,7 @@ def recommend_user_cf(train: DataFrame, neighbors: DataFrame, k: int = 10) -> Da
     neighbour lists and the rating matrix. Users join their own lists with a vote that rules out what they rated.
     """
     neighbors = materialize(neighbors.selectExpr("bigint(u1) AS row", "bigint(u2) AS column", "sim", "rank"))
-    vetoes = neighbors.where("rank = 1").select("row", "row", F.lit(0.0), F.lit(-math.inf))
+    vetoes = neighbors.where("rank = 1").select("row", "row", F.lit(0.0), F.lit(_VETO))
     lists = neighbors.select("row", "column", "sim", F.lit(1.0).alias("vote")).union(vetoes)
     rated = materialize(_cells(train).selectExpr("bigint(movie_id) AS row", "bigint(u2) AS column", "double(n)", "total"))
 
@@ -197,11 +195,9 @@ def recommend_user_cf(train: DataFrame, neighbors: DataFrame, k: int = 10) -> Da
 
 
 def _best_unrated(k: int, tile: Tile) -> Iterator[Columns]:
-    terms = {"stars": ("sim", "total"), "weight": ("sim", "n"), "support": ("vote", "n")}
-    for sums in tile.products(terms):
-        sums = take(sums, np.flatnonzero(sums["support"] > 0))
+    for sums in tile.products({"support": ("vote", "n"), "stars": ("sim", "total"), "weight": ("sim", "n")}):
         scored = {"score": sums["stars"] / sums["weight"], "support": sums["support"].astype(np.int64)}
-        yield best_per_row({"a": sums["a"], "b": sums["b"], **scored}, "score", k, then_by=["support"])
+        yield tile.with_ids(best_per_row({"a": sums["a"], "b": sums["b"], **scored}, "score", k, then_by=["support"]))
 
 
 def _evidence(train: DataFrame, test: DataFrame, neighbors: DataFrame, how: str) -> DataFrame:

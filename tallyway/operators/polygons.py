@@ -1,6 +1,6 @@
 """Point-in-polygon as an equi-join between points and the edges of rings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyway.functions.columns import computed_once
@@ -23,7 +23,9 @@ class ZoneIndex:
     """
 
     def __init__(self, zones: DataFrame):
-        self._edges = materialize(_filed_edges(zones))
+        grids = Observation()
+        self._edges = materialize(_filed_edges(zones).observe(grids, F.collect_set("width").alias("widths")))
+        self._widths = sorted(grids.get["widths"])
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Distinct rows with ``lat`` and ``lon``, once for each zone that holds them.
@@ -31,10 +33,11 @@ class ZoneIndex:
         Adds ``feature_no`` and ``zone_id``. A zone holds what is strictly inside the shell of one of its
         polygons and neither in nor on that polygon's holes, in the plane of longitude and latitude.
         """
-        widths = self._edges.agg(F.collect_set("width")).scalar()
+        # With each point in one partition, the three steps from rings to zones need no further shuffle.
         probes = (
             points.where(all_finite("lat", "lon"))
-            .withColumn("width", F.explode(widths))
+            .repartition(*points.columns)
+            .withColumn("width", F.explode(F.lit(self._widths).cast("array<double>")))
             .withColumns({"column": _column(F.col("lon")), "band": _band(F.col("lat"))})
         )
         in_reach = "lat BETWEEN least(y1, y2) AND greatest(y1, y2) AND lon <= greatest(x1, x2)"

@@ -73,10 +73,15 @@ def monitor_sender_activity(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def live_sender_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stopped: Callable[[], bool] = lambda: False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: Topic | None = None,
+    stopped: Callable[[], bool] = lambda: False,
 ) -> DataFrame:
     """Follow the topic from its newest record and rank senders by the wall clock, until stopped."""
-    return SenderMonitor(spark, out_dir).live_reports(DataFolder(spark, data_dir).topic()).follow(stopped)
+    topic = topic or DataFolder(spark, data_dir).topic()
+    return SenderMonitor(spark, out_dir).live_reports(topic).follow(stopped)
 
 
 def sender_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

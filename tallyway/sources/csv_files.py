@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StructType, TimestampType
 
 from tallyway.functions.columns import computed_once
-from tallyway.functions.csv_fields import parse_value, split_fields, unquote
+from tallyway.functions.csv_fields import parse_value, split_fields
 from tallyway.operators.joins import lookup
 from tallyway.operators.ranking import number_rows
-from tallyway.workspace import materialize
+from tallyway.workspace import materialize, spread
 
 # The types a column can be inferred to have, narrowest first. Anything else is a string.
 INFERRED_TYPES = {"integer": LongType(), "double": DoubleType(), "timestamp": TimestampType()}
@@ -75,19 +75,18 @@ def check_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     The reason is ``wrong_field_count``, or ``bad_`` and the name of the first invalid field. Headers are
     rejected like any other line of words. This works on streams too.
     """
-    split = lines.withColumn("_fields", computed_once(split_fields("raw_line")))
-    texts = F.struct(*(unquote(F.get("_fields", index)).alias(field.name) for index, field in enumerate(layout)))
-    values = F.struct(*(parse_value(f"_text.{field.name}", field.data_type).alias(field.name) for field in layout))
-    parsed = split.withColumn("_text", computed_once(texts)).withColumn("_value", computed_once(values))
+    texts = [F.get("_fields", index) for index in range(len(layout))]
+    values = {field.name: parse_value(text, field.data_type) for field, text in zip(layout, texts)}
+    parsed = spread(lines).withColumn("_fields", split_fields("raw_line")).withColumns(values)
 
     reason = F.when(F.size("_fields") != len(layout), "wrong_field_count")
-    for field in layout:
-        value = F.col(f"_value.{field.name}")
-        invalid = value.isNull() if field.required else value.isNull() & (F.col(f"_text.{field.name}") != "")
+    for field, text in zip(layout, texts):
+        value = F.col(field.name)
+        invalid = value.isNull() if field.required else value.isNull() & (text != "")
         if field.accepts:
             invalid |= ~field.accepts(value)
         reason = reason.when(invalid, f"bad_{field.name}")
-    return parsed.select(*lines.columns, "_value.*", reason.alias("reason"))
+    return parsed.select(*lines.columns, *values, computed_once(reason).alias("reason"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -107,17 +106,16 @@ def infer_column_types(lines: DataFrame, file_key: Sequence[str] = ("file_name",
     header are left out, and so are empty fields.
     """
     first = lines.groupBy(*file_key).agg(F.min(F.struct("line_no", "raw_line")).alias("first"))
-    names = F.transform(split_fields("first.raw_line"), unquote)
+    names = split_fields("first.raw_line")
     headers = materialize(first.select(*file_key, F.col("first.line_no").alias("header_no"), names.alias("names")))
 
     widths = headers.select(*file_key, "header_no", F.size("names").alias("width"))
     values = (
-        lookup(lines, widths, file_key)
+        lookup(spread(lines), widths, file_key)
         .where("line_no != header_no")
         .withColumn("fields", computed_once(split_fields("raw_line")))
         .where("size(fields) = width")
-        .select(*file_key, F.posexplode("fields").alias("position", "field"))
-        .withColumn("text", computed_once(unquote("field")))
+        .select(*file_key, F.posexplode("fields").alias("position", "text"))
         .where("text != ''")
     )
     fitting = (

@@ -10,6 +10,7 @@ from tallyway.functions.json_fields import as_integer, as_string, is_missing, pa
 from tallyway.functions.numbers import epoch_seconds
 from tallyway.functions.senders import sender_name
 from tallyway.operators.joins import lookup
+from tallyway.workspace import spread
 
 # The fields of a message, in the order they are written, and how each is read.
 FIELDS = {
@@ -54,7 +55,7 @@ def check_records(records: DataFrame, optional: Sequence[str] = ()) -> DataFrame
     wanted = [name for name in FIELDS if name in REQUIRED or name in optional]
     members = ", ".join(f"{name} variant" for name in wanted)
     typed = F.struct(*(FIELDS[name](F.col("_json")[name]).alias(name) for name in wanted))
-    parsed = records.withColumn("_json", computed_once(parse_object("payload", members)))
+    parsed = spread(records).withColumn("_json", computed_once(parse_object("payload", members)))
     parsed = parsed.withColumn("_typed", computed_once(typed))
     reason = (
         F.when(F.isnull("_json"), "not_an_object")

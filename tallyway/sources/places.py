@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tallyway.functions.columns import computed_once
-from tallyway.functions.csv_fields import parse_value, split_fields, unquote
+from tallyway.functions.csv_fields import parse_value, split_fields
+from tallyway.workspace import spread
 
 # Positions, from 0, of the fields that make a place. The other fields are never read.
 ID_FIELD, NAME_FIELD, LON_FIELD, LAT_FIELD = 0, 1, 12, 13
@@ -13,7 +14,7 @@ ID_FIELD, NAME_FIELD, LON_FIELD, LAT_FIELD = 0, 1, 12, 13
 
 def valid_places(lines: DataFrame) -> DataFrame:
     """The lines whose coordinates are finite numbers, in range or not. Ids and names stay as written."""
-    return _judge(lines).where("reason IS NULL").select("line_no", "place.*")
+    return _judge(lines).where("reason IS NULL").select("line_no", "place_id", "name", "lat", "lon")
 
 
 def rejected_place_lines(lines: DataFrame) -> DataFrame:
@@ -22,15 +23,13 @@ def rejected_place_lines(lines: DataFrame) -> DataFrame:
 
 
 def _judge(lines: DataFrame) -> DataFrame:
-    place_id, name, lat, lon = (unquote(F.get("fields", at)) for at in (ID_FIELD, NAME_FIELD, LAT_FIELD, LON_FIELD))
-    place = F.struct(
-        place_id.alias("place_id"),
-        name.alias("name"),
-        parse_value(lat, DoubleType()).alias("lat"),
-        parse_value(lon, DoubleType()).alias("lon"),
-    )
-    reason = F.when(F.size("fields") <= LAT_FIELD, "too_few_fields").when(
-        F.isnull("place.lat") | F.isnull("place.lon"), "bad_coordinates"
-    )
-    split = lines.withColumn("fields", computed_once(split_fields("raw_line")))
-    return split.withColumn("place", computed_once(place)).withColumn("reason", reason)
+    place = {
+        "place_id": F.get("fields", ID_FIELD),
+        "name": F.get("fields", NAME_FIELD),
+        "lat": parse_value(F.get("fields", LAT_FIELD), DoubleType()),
+        "lon": parse_value(F.get("fields", LON_FIELD), DoubleType()),
+    }
+    too_short, unplaced = F.size("fields") <= LAT_FIELD, F.isnull("lat") | F.isnull("lon")
+    reason = F.when(too_short, "too_few_fields").when(unplaced, "bad_coordinates")
+    split = spread(lines).withColumn("fields", split_fields("raw_line"))
+    return split.withColumns(place).withColumn("reason", computed_once(reason))

@@ -14,6 +14,9 @@ from tallyway.files import File
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Compressed input is worth spreading from the first size in all, and until it has the second for every core.
+SPREAD_BYTES = (512 * 1024, 32 * 1024 * 1024)
+
 _short_lived: ContextVar[list[File] | None] = ContextVar("short_lived", default=None)
 
 
@@ -73,3 +76,20 @@ def short_lived_tables() -> Iterator[None]:
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work far exceeds its input, which Spark would otherwise coalesce."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of a table's files, scaled to the columns in use. For a computed DataFrame it is only a guess."""
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a modest table out to all cores before costly work on each row, as it may be one unsplittable piece.
+
+    A large table already has enough pieces and is left alone, and so is a stream.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    least, per_core = SPREAD_BYTES
+    if stored.isStreaming or not least <= stored_bytes(stored) <= per_core * cores:
+        return stored
+    return stored.repartition(cores, *stored.columns)
