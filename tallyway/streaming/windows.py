@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyway.functions.numbers import epoch_seconds, floor_to
@@ -33,7 +33,7 @@ def sliding_counts(
         .withColumn("window_end", _window_ends(F.col("timestamp"), 60 * F.col("window_minutes"), slide))
     )
     key = ["window_minutes", "window_end", "username"]
-    counts = windowed.groupBy(*key, _closing_time(windowed, "window_end")).agg(F.count("*").alias("n"))
+    counts = _group_until(windowed, key, "window_end").agg(F.count("*").alias("n"))
     store = Store(records.sparkSession, path, {"counts": keep_highest("n", per=key)})
     return into_table(counts.select(*key, "n"), store, "counts")
 
@@ -50,7 +50,7 @@ def active_senders(
     if length % slide:
         raise ValueError("The window must be a whole number of slides")
     timely = _timely_messages(records).withColumn("pane_end", _window_ends(F.col("timestamp"), F.lit(slide), slide))
-    panes = timely.groupBy("pane_end", _closing_time(timely, "pane_end")).agg(
+    panes = _group_until(timely, ["pane_end"], "pane_end").agg(
         F.count("*").alias("messages"), distinct_sketch("username").alias("sketch")
     )
     merges = {"panes": keep_highest("messages", per=["pane_end"]), "windows": keep_highest("messages", per=["window_end"])}
@@ -126,10 +126,13 @@ def _timely_messages(records: DataFrame) -> DataFrame:
     return timely.withWatermark("arrived_at", f"{LATENESS_SECONDS + DISORDER_SECONDS} seconds")
 
 
-def _closing_time(timely: DataFrame, end: str) -> Column:
-    """A grouping key that lets Spark forget the group once the watermark has passed the epoch second ``end``."""
-    time = F.timestamp_seconds(F.least(end, F.lit(_END_OF_YEAR_9999)))
-    return time.alias("closing_time", metadata=timely.schema["arrived_at"].metadata)
+def _group_until(timely: DataFrame, key: Sequence[str], end: str) -> GroupedData:
+    """Groups that Spark forgets once the watermark has passed their epoch second ``end``.
+
+    As ``window()`` does for its result, this hands the watermark's column metadata on to the closing time.
+    """
+    closing = timely.withColumn("closing_time", F.timestamp_seconds(F.least(end, F.lit(_END_OF_YEAR_9999))))
+    return closing.withMetadata("closing_time", timely.schema["arrived_at"].metadata).groupBy(*key, "closing_time")
 
 
 def _window_ends(second: Column, length: Column, slide: int) -> Column:
