@@ -27,25 +27,35 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def tables(spark: SparkSession, path: str) -> DataFrame:
+    """List the tables that a job has kept, with the folders of their current files."""
+    store = Store(spark, path)
+    folders = [(name, folder) for name in store for folder in store.folders(name)]
+    return spark.createDataFrame(folders, "table string, folder string")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     result = _run(start_session(arguments.master), arguments)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
-        result.show(arguments.show, truncate=60)
+        result.show(arguments.show, truncate=200)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyway", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in {**JOBS, "relay": chat.relay}.items():
+    for name, job in {**JOBS, "relay": chat.relay, "tables": tables}.items():
         about, takes = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         if "mode" in takes:
             command.add_argument("mode", type=str.lower, choices=chat.RELAY_MODES)
             command.add_argument("--follow", action="store_true", help="keep running until interrupted")
-        command.add_argument("data_dir", help="the folder of the input tables")
+        if "data_dir" in takes:
+            command.add_argument("data_dir", help="the folder of the input tables")
+        else:
+            command.add_argument("path", help="the folder in which a job keeps its tables")
         if "out_dir" in takes:
             required = takes["out_dir"].default is inspect.Parameter.empty
             command.add_argument("--out-dir", required=required, help="where the job keeps its tables and resumes from")
@@ -58,6 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.job == "tables":
+        return tables(spark, arguments.path)
     options = {"out_dir": arguments.out_dir} if "out_dir" in arguments else {}
     if getattr(arguments, "kafka", None):
         options["topic"] = KafkaTopic(spark, *arguments.kafka)

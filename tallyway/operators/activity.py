@@ -5,9 +5,10 @@ arrived, both in epoch seconds. A trailing window has no upper end, so a message
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.numbers import floor_to
@@ -26,17 +27,20 @@ def count_arrivals(messages: DataFrame) -> DataFrame:
     return messages.groupBy("username", "timestamp", "clock").agg(F.count("*").alias("n"))
 
 
-def trailing_counts(messages: DataFrame, as_of: int | None = None, minutes: Sequence[int] = WINDOW_MINUTES) -> DataFrame:
+def trailing_counts(
+    messages: DataFrame, as_of: int | None = None, minutes: Sequence[int] = WINDOW_MINUTES
+) -> DataFrame:
     """The ranking of senders for each window that trails ``as_of``, by default the latest arrival."""
-    if as_of is not None:
-        return ranking_at(messages.withColumn("n", F.lit(1)), F.lit(as_of), minutes)
-    decoded = materialize(messages.select("username", "timestamp", "clock"))
-    return ranking_at(decoded.withColumn("n", F.lit(1)), F.lit(decoded.agg(F.max("clock")).first()[0]), minutes)
+    if as_of is None:
+        messages = materialize(messages.select("username", "timestamp", "clock"))
+        as_of = messages.agg(F.max("clock")).first()[0]
+    return ranking_at(messages.withColumn("n", F.lit(1)), as_of, minutes)
 
 
-def ranking_at(counts: DataFrame, as_of: Column, minutes: Sequence[int] = WINDOW_MINUTES) -> DataFrame:
-    """One report over rows of ``username``, ``timestamp`` and ``n``."""
-    recent = counts.where(F.col("timestamp") >= as_of - 60 * max(minutes)).withColumn("as_of", as_of.cast("long"))
+def ranking_at(counts: DataFrame, as_of: int | None, minutes: Sequence[int] = WINDOW_MINUTES) -> DataFrame:
+    """One report over rows of ``username``, ``timestamp`` and ``n``; an empty one if there is no time yet."""
+    now = F.lit(as_of).cast("long")
+    recent = counts.where(F.col("timestamp") >= now - 60 * max(minutes)).withColumn("as_of", now)
     return activity_report(_in_each_window(recent, minutes).where("timestamp >= as_of - 60 * window_minutes"))
 
 
@@ -72,18 +76,37 @@ def sender_table(counts: DataFrame, as_of: int | None, minutes: Sequence[int] =
     return counts.where(within[max(minutes)]).groupBy(now.alias("as_of"), "username").agg(*sums)
 
 
-def busy_seconds(arrivals: DataFrame) -> Iterator[int]:
-    """The distinct clocks in ascending order. One bit mask per minute is fetched, however many messages it has."""
-    masks = arrivals.groupBy(floor_to("clock", 60)).agg(F.expr("bit_or(shiftleft(1L, int(pmod(clock, 60))))"))
-    for minute, mask in sorted(masks.collect()):
-        yield from (minute + second for second in range(60) if mask >> second & 1)
+def busy_seconds(messages: DataFrame) -> Iterator[int]:
+    """The distinct clocks in ascending order.
 
-
-def report_times(clocks: Iterable[int], previous: int, spacing: int = REPORT_SECONDS) -> Iterator[int]:
-    """The first of the ascending ``clocks`` at least ``spacing`` after ``previous``, and so on from each."""
-    for clock in clocks:
-        if clock >= previous + spacing:
-            yield (previous := clock)
+    They are fetched as one bit mask per minute, so the cost follows the time that has passed and not the
+    number of messages: 1,440 small rows for a day.
+    """
+    mask = F.expr("bit_or(shiftleft(1L, int(pmod(clock, 60))))")
+    for minute, seconds in sorted(messages.groupBy(floor_to("clock", 60)).agg(mask).collect()):
+        yield from (minute + second for second in range(60) if seconds >> second & 1)
+
+
+@dataclass
+class ReportTimer:
+    """Follows the clock. A report is due at the first second that is ``spacing`` after the last one, or the start."""
+
+    spacing: int = REPORT_SECONDS
+    now: int | None = None
+    reported: int | None = None
+
+    def advance(self, clocks: Iterable[int]) -> list[int]:
+        """Move through ascending ``clocks``. A second is returned as due only once a later one shows it complete."""
+        due = []
+        for clock in clocks:
+            if self.now is None:
+                self.now = self.reported = clock
+            elif clock > self.now:
+                if self.now >= self.reported + self.spacing:
+                    self.reported = self.now
+                    due.append(self.now)
+                self.now = clock
+        return due
 
 
 def message_lateness(messages: DataFrame, minutes: Sequence[int] = WINDOW_MINUTES) -> DataFrame:

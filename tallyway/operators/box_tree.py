@@ -27,9 +27,6 @@ ROOT_FANOUT = 256
 # Squared chords this close to a bound are kept, since rounding could put them on either side of it.
 _MARGIN = 1 + 1e-14
 
-# Takes pairs ``a`` and ``b`` whose squared chords lie between ``near`` and ``far``; returns those worth keeping.
-Pruning = Callable[[DataFrame], DataFrame]
-
 
 class BoxTree:
     """An index over rows with finite ``lat`` and ``lon``. Two rows with the same ``label`` never pair."""
@@ -57,21 +54,19 @@ def closest_candidates(tree: BoxTree, k: int) -> DataFrame:
     They also include the ``k`` closest of the pairs that lie at two different spots.
     """
 
-    def prune(pairs: DataFrame) -> DataFrame:
-        bound = kth_value(pairs.where("near > 0"), "far", k)
-        return pairs.where(F.col("near") <= F.coalesce(bound, F.lit(math.inf)) * _MARGIN)
+    def may_win(separate: DataFrame) -> Column:
+        return F.col("near") <= F.coalesce(kth_value(separate, "far", k), F.lit(math.inf)) * _MARGIN
 
-    return _pairs_within(tree, prune)
+    return _pairs_within(tree, may_win)
 
 
 def farthest_candidates(tree: BoxTree, k: int) -> DataFrame:
     """Pairs of rows ``a`` and ``b``, the lower label first, that include the ``k`` farthest and all ties."""
 
-    def prune(pairs: DataFrame) -> DataFrame:
-        bound = kth_value(pairs.where("near > 0"), "near", k, descending=True)
-        return pairs.where(F.col("far") * _MARGIN >= F.coalesce(bound, F.lit(0.0)))
+    def may_win(separate: DataFrame) -> Column:
+        return F.col("far") * _MARGIN >= F.coalesce(kth_value(separate, "near", k, descending=True), F.lit(0.0))
 
-    return _pairs_within(tree, prune)
+    return _pairs_within(tree, may_win)
 
 
 def nearest(queries: BoxTree, targets: BoxTree, within_km: float = math.inf) -> DataFrame:
@@ -101,16 +96,29 @@ def nearest(queries: BoxTree, targets: BoxTree, within_km: float = math.inf) ->
     return best.where(F.col("distance_km") <= within_km).select("a", "b", "distance_km")
 
 
-def _pairs_within(tree: BoxTree, prune: Pruning) -> DataFrame:
-    """Search a tree against itself, visiting each unordered pair once."""
-    leaves = _descend(tree, tree, lambda boxes: prune(boxes.where("a_node <= b_node")))
-    return prune(_point_pairs(tree, tree, leaves).where("a.position < b.position")).selectExpr(
+def _pairs_within(tree: BoxTree, may_win: Callable[[DataFrame], Column]) -> DataFrame:
+    """Search a tree against itself, visiting each unordered pair once.
+
+    ``may_win`` is given bounds that distinct pairs of separate points are sure to meet, and tells what to keep.
+    """
+
+    def prune(boxes: DataFrame) -> DataFrame:
+        boxes = boxes.where("a_node <= b_node")
+        return boxes.where(may_win(boxes.where("near > 0")))
+
+    points = _point_pairs(tree, tree, _descend(tree, tree, prune)).where("a.position < b.position")
+    by_point = points.where("near > 0").groupBy("a.position")
+    extremes = by_point.agg(F.max("near").alias("near"), F.min("far").alias("far"))
+    return points.where(may_win(extremes)).selectExpr(
         "if(a.label < b.label, a.point, b.point) AS a", "if(a.label < b.label, b.point, a.point) AS b"
     )
 
 
-def _descend(left: BoxTree, right: BoxTree, prune: Pruning) -> DataFrame:
-    """The pairs of leaves ``a_node`` and ``b_node`` that survive ``prune`` at every tier."""
+def _descend(left: BoxTree, right: BoxTree, prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs of leaves ``a_node`` and ``b_node`` that survive ``prune`` at every tier.
+
+    It is given pairs of boxes ``a`` and ``b``, whose points have squared chords between ``near`` and ``far``.
+    """
     spark = left.tier(0).sparkSession
     bounds = {"near": sphere.least_squared_chord("a", "b"), "far": sphere.greatest_squared_chord("a", "b")}
     pairs = spark.range(1, numPartitions=1).selectExpr("id AS a_node", "id AS b_node")
@@ -129,7 +137,8 @@ def _point_pairs(left: BoxTree, right: BoxTree, leaves: DataFrame) -> DataFrame:
 
 def _child_pairs(left: BoxTree, right: BoxTree, pairs: DataFrame, level: int) -> DataFrame:
     for side, tree in (("a", left), ("b", right)):
-        pairs = lookup(pairs, tree.tier(level).selectExpr(f"node AS {side}_node", f"children AS {side}"), [f"{side}_node"])
+        nodes = tree.tier(level).selectExpr(f"node AS {side}_node", f"children AS {side}")
+        pairs = lookup(pairs, nodes, [f"{side}_node"])
     return pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
 
 

@@ -60,7 +60,8 @@ def _linked_cells(located: DataFrame, cells: DataFrame, width: float, link_km: f
         if largest is None:
             break
         by_spot = largest <= DIRECT_PAIRS or splits == MAX_SPLITS
-        finer = F.struct("lat", "lon") if by_spot else F.struct("cell", sphere.cube(width / SPLIT**splits).alias("cube"))
+        cube = sphere.cube(width / SPLIT**splits).alias("cube")
+        finer = F.struct("lat", "lon") if by_spot else F.struct("cell", cube)
         pairs, part = _split_pairs(doubtful, located.withColumns({"whole": part, "part": finer})), finer
     return reduce(DataFrame.union, links).select("link.a", "link.b")
 

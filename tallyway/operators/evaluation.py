@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.ratings import is_held_out, rmse
 from tallyway.operators.copies import bundle_copies
+from tallyway.operators.iteration import Step, iterate, repeated_join
 from tallyway.operators.joins import lookup
-from tallyway.operators.propagation import Step, propagate
 from tallyway.workspace import materialize
 
 BASELINE = "baseline"
@@ -130,26 +130,18 @@ def fit_rating_biases(train: DataFrame, iterations: int = 10, damping: float = 1
     cells = materialize(
         train.groupBy("user_id", "movie_id").agg(F.count("*").alias("repeats"), F.sum("rating").alias("total"))
     )
-    mean = cells.agg(F.sum("total") / F.sum("repeats")).scalar()
-    nodes = materialize(
-        by_side(cells, "repeats", "total")
-        .groupBy("side", F.col("id").alias("node"))
-        .agg(F.sum("repeats").alias("n"), F.sum("total").alias("total"))
-        .withColumn("value", (F.col("total") - F.col("n") * mean) / (F.col("n") + damping))
-    )
-
-    def refit(side: str, other: str) -> Step:
-        own = nodes.where(F.col("side") == side)
-        edges = cells.selectExpr(f"{other}_id AS source", f"{side}_id AS target", "repeats")
-        edges = lookup(edges, own.selectExpr("node AS target", "n"), ["target"])
-        weight = -F.col("repeats") / (F.col("n") + damping)
-        return Step(edges.select("source", "target", weight.alias("weight")), base=own.select("node", "value"))
-
-    with refit("movie", "user") as movies, refit("user", "movie") as users:
-        movie_biases = propagate(movies.base, [users, movies] * (iterations - 1))
-        user_biases = propagate(movie_biases, [users])
-    biases = movie_biases.withColumn("side", F.lit("movie")).union(user_biases.withColumn("side", F.lit("user")))
-    return nodes.drop("value").join(biases, ["side", "node"]).selectExpr("side", "node AS id", "n", "value AS bias")
+    mean = F.lit(cells.agg(F.sum("total") / F.sum("repeats")).first()[0])
+    unexplained = F.col("total") - F.col("repeats") * (mean + F.zeroifnull("bias"))
+    estimate = F.sum("repeats").alias("n"), (F.sum(unexplained) / (F.sum("repeats") + damping)).alias("bias")
+
+    def refit(key: str, with_other_side: Step) -> Step:
+        return lambda biases: with_other_side(biases).groupBy(key).agg(*estimate)
+
+    with repeated_join(cells, "user_id") as with_users, repeated_join(cells, "movie_id") as with_movies:
+        steps = [refit("movie_id", with_users), refit("user_id", with_movies)] * iterations
+        movies = iterate(cells.selectExpr("user_id", "0D AS bias").limit(0), steps[:-1])
+        users = iterate(movies, steps[-1:])
+    return movies.selectExpr("'movie' AS side", "movie_id AS id", "n", "bias").union(users.selectExpr("'user'", "*"))
 
 
 def compare_models(predictions: Mapping[str, DataFrame]) -> DataFrame:

@@ -37,15 +37,14 @@ def station_flows(trips: DataFrame) -> DataFrame:
         F.struct(*station_at(end), F.lit(starts).alias("start_count"), F.lit(1 - starts).alias("end_count"))
         for end, starts in (("start", 1), ("end", 0))
     )
-    return sum_station_counts(trips.select(F.inline(F.array(*ends))))
+    by_station = trips.select(F.inline(F.array(*ends))).groupBy(*STATION, station_side())
+    sums = (F.sum(count).alias(count) for count in ("start_count", "end_count"))
+    return by_station.agg(*sums, F.count("*").alias("total")).select(*STATION, *COUNTS)
 
 
-def sum_station_counts(counts: DataFrame) -> DataFrame:
-    """Add up rows of station counts, be they single trip ends or the totals of whole months."""
-    incomplete = F.isnull("station_name") | F.isnull("lat") | F.isnull("lon")
-    side = F.when(incomplete, F.col("start_count") > 0)
-    summed = counts.groupBy(*STATION, side).agg(*(F.sum(count).alias(count) for count in COUNTS[:2]))
-    return summed.withColumn("total", F.col("start_count") + F.col("end_count")).select(*STATION, *COUNTS)
+def station_side() -> Column:
+    """What tells the two rows of a station with a null apart: whether it counts departures. Null for all others."""
+    return F.when(F.isnull("station_name") | F.isnull("lat") | F.isnull("lon"), F.col("start_count") > 0)
 
 
 def named_stations(trips: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,26 +40,32 @@ def lookup(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "in
         # The hot keys of a stream are not known in advance, so every key is split.
         copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
         return rows.withColumn("_salt", origin % STREAM_SALTS).join(copies, [*on, "_salt"], how).drop("_salt")
-    salts = Salts(rows, on)
+    salts = Salts.measure(rows, on)
     return salts.scatter(rows, origin).join(salts.replicate(stored), salts.keys, how).drop("_salt")
 
 
+@dataclass(frozen=True)
 class Salts:
     """How many ways to split each hot key of a table. This affects the balance of a join, never its rows.
 
-    The list has at most ``MAX_SALTED_KEYS`` rows, so it can be broadcast. A key beyond it is joined
+    The table ``hot`` has at most ``MAX_SALTED_KEYS`` rows, so it can be broadcast. A key beyond it is joined
     unsplit, and holds less than one row in ``MAX_SALTED_KEYS``.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._on = list(on)
-        self.keys = [*on, "_salt"]
+    on: Sequence[str]
+    hot: DataFrame | None = None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, on: Sequence[str]) -> Self:
         share = min(_SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0)
         needed = F.ceil(F.count("*") / (share * ROWS_PER_SALT)).cast("int")
         ways = rows.select(*on).sample(share, seed=0).groupBy(*on).agg(needed.alias("_ways"))
-        self._hot = materialize(ways.where("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_SALTED_KEYS))
-        if self._hot.isEmpty():
-            self._hot, self.keys = None, self._on
+        hot = materialize(ways.where("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_SALTED_KEYS))
+        return cls(on, None if hot.isEmpty() else hot)
+
+    @property
+    def keys(self) -> list[str]:
+        return list(self.on) if self.hot is None else [*self.on, "_salt"]
 
     def scatter(self, rows: DataFrame, by: Column) -> DataFrame:
         """Give each row one of its key's salts, chosen by ``by``."""
@@ -68,9 +76,9 @@ class Salts:
         return self._salted(rows, _each_below("_ways"))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        if self._hot is None:
+        if self.hot is None:
             return rows
-        return rows.join(F.broadcast(self._hot), self._on, "left").withColumn("_salt", salt).drop("_ways")
+        return rows.join(F.broadcast(self.hot), list(self.on), "left").withColumn("_salt", salt).drop("_ways")
 
 
 def cut_into_tiles(
@@ -91,9 +99,12 @@ def cut_into_tiles(
     shapes = materialize(shapes.where(F.greatest(rows, columns) > 1))
 
     def deal(table: DataFrame, identity: str, own: str, other: str) -> DataFrame:
+        if on:
+            table = lookup(table, shapes, on, "left")
+        else:
+            table = table.withColumns({name: shapes.select(name).scalar() for name in TILE})
         return (
-            lookup(table, shapes, on, "left")
-            .withColumn(own, F.pmod(F.hash(identity), _at_least_one(own)))
+            table.withColumn(own, F.pmod(F.hash(identity), _at_least_one(own)))
             .withColumn(other, _each_below(other))
             .repartition(task_count(table.sparkSession), *on, *TILE)
         )

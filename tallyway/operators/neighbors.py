@@ -172,10 +172,10 @@ def recommend_user_cf(train: DataFrame, neighbors: DataFrame, k: int = 10) -> Da
     Ties go to the movie with more ratings by them, its ``support``. The scores are the product of the
     neighbour lists and the rating matrix. Users join their own lists with a vote that rules out what they rated.
     """
-    neighbors = materialize(neighbors.selectExpr("bigint(u1) AS row", "bigint(u2) AS column", "sim", "rank"))
+    neighbors = materialize(neighbors.selectExpr("bigint(u1) AS row", "u2 AS column", "sim", "rank"))
     vetoes = neighbors.where("rank = 1").select("row", "row", F.lit(0.0), F.lit(_VETO))
     lists = neighbors.select("row", "column", "sim", F.lit(1.0).alias("vote")).union(vetoes)
-    rated = materialize(_cells(train).selectExpr("bigint(movie_id) AS row", "bigint(u2) AS column", "double(n)", "total"))
+    rated = materialize(_cells(train).selectExpr("movie_id AS row", "u2 AS column", "double(n)", "total"))
 
     movie_blocks = rated.count() // sparse.BLOCK_CELLS + 1
     cores = train.sparkSession.sparkContext.defaultParallelism

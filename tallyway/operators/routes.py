@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyway.functions.numbers import all_finite, epoch_seconds, floor_to
 from tallyway.functions.sphere import haversine_km
 from tallyway.operators.flows import STATION, station_at
+from tallyway.operators.iteration import iterate, repeated_join
 from tallyway.operators.joins import lookup
 from tallyway.operators.polygons import ZoneIndex
-from tallyway.operators.propagation import Step, propagate
 from tallyway.operators.ranking import number_rows
 from tallyway.workspace import materialize
 
@@ -68,12 +68,8 @@ def zone_hourly_counts(trips: DataFrame, zones: ZoneIndex) -> DataFrame:
         .groupBy("lat", "lon", floor_to(epoch_seconds("time"), 3600).alias("hour_start"))
         .agg(F.sum("starts").alias("start_count"), F.sum(1 - F.col("starts")).alias("end_count"))
     )
-    return sum_hourly_counts(zones.zone_ids(hourly))
-
-
-def sum_hourly_counts(counts: DataFrame) -> DataFrame:
     sums = (F.sum(count).alias(count) for count in ("start_count", "end_count"))
-    return counts.groupBy("zone_id", "hour_start").agg(*sums)
+    return zones.zone_ids(hourly).groupBy("zone_id", "hour_start").agg(*sums)
 
 
 def station_importance(trips: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -90,14 +86,19 @@ def station_importance(trips: DataFrame, iterations: int = 20, damping: float =
     numbered = lookup(routes, stations.toDF(*START, "departures", "source"), START)
     numbered = lookup(numbered, stations.drop("departures").toDF(*END, "target"), END)
     links = numbered.select("source", "target", (damping * F.col("trips") / F.col("departures")).alias("weight"))
-    links = links.union(stations.where("departures = 0").select("position", F.lit(_COMMON), F.lit(damping * even_share)))
+    dead_ends = stations.where("departures = 0").select("position", F.lit(_COMMON), F.lit(damping * even_share))
+    common = trips.sparkSession.range(_COMMON, _COMMON + 1, numPartitions=1).toDF("source")
+    links = links.union(dead_ends).union(common.select("source", "source", F.lit(0.0)))
     # Every station passes on the common part along with its own.
-    from_common = links.groupBy("target").agg(F.sum("weight").alias("weight")).withColumn("source", F.lit(_COMMON))
+    from_common = links.groupBy("target").sum("weight").select(F.lit(_COMMON), "*")
+    restart = F.when(F.col("target") == _COMMON, (1 - damping) * even_share).otherwise(0)
+    received = F.sum(F.col("weight") * F.zeroifnull("value")) + restart
+
+    with repeated_join(materialize(links.union(from_common)), "source") as with_links:
 
-    def common(value: float) -> DataFrame:
-        return trips.sparkSession.range(_COMMON, _COMMON + 1, numPartitions=1).select(F.col("id").alias("node"), F.lit(value).alias("value"))
+        def step(values: DataFrame) -> DataFrame:
+            return with_links(values).groupBy("target").agg(received).toDF("source", "value")
 
-    with Step(links.unionByName(from_common), base=common((1 - damping) * even_share)) as step:
-        values = propagate(common(even_share), [step] * iterations)
-    score = F.zeroifnull("value") + values.where(F.col("node") == _COMMON).select("value").scalar()
-    return stations.join(values, F.col("position") == F.col("node"), "left").select(*STATION, score.alias("score"))
+        values = iterate(common.withColumn("value", F.lit(even_share)), [step] * iterations)
+    score = F.zeroifnull("value") + values.where(F.col("source") == _COMMON).select("value").scalar()
+    return stations.join(values.toDF("position", "value"), "position", "left").select(*STATION, score.alias("score"))

@@ -115,7 +115,10 @@ def _tune_and_save(train: DataFrame, store: Store) -> tuple[FactorModel, dict[Se
 
 def _tuning_table(spark: SparkSession, errors: dict[Setting, float | None]) -> DataFrame:
     winner = best_setting(errors)
-    rows = (F.struct(*_outcome(setting, errors[setting]), F.lit(setting == winner).alias("is_best")) for setting in errors)
+    rows = (
+        F.struct(*_outcome(setting, error), F.lit(setting == winner).alias("is_best"))
+        for setting, error in errors.items()
+    )
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 

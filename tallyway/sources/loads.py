@@ -4,7 +4,8 @@ A load commits the good rows, the rejected lines and the names of the files toge
 offered again is skipped, and a load that stops midway can simply be run again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +14,42 @@ from tallyway.operators import flows
 from tallyway.operators.joins import lookup
 from tallyway.sources.csv_files import Field, accepted, check_lines, rejected
 from tallyway.sources.layouts import MOVIE_FIELDS, RATING_FIELDS, TRIP_FIELDS
-from tallyway.sources.store import Store
+from tallyway.sources.store import Merge, Store
+
+_STATION_SUMS = Merge([*flows.STATION, "side"], summed=flows.COUNTS)
+_LATEST_MOVIE = Merge(["movie_id"], latest_by=["load_no", "line_no"], summed=["known"])
+_LATEST_RATING = Merge(["user_id", "movie_id"], latest_by=["rated_at", "from_file", "rating"])
 
 
 def load_trip_files(lines: DataFrame, path: str | None = None) -> DataFrame:
     """Append the trips of new files to the table ``trips`` under ``path``, and return the table."""
-    return _load(Store(lines.sparkSession, path), "trips", lines, TRIP_FIELDS)
+    store = Store(lines.sparkSession, path)
+    with _loading(store, lines, TRIP_FIELDS) as trips:
+        store.append("trips", trips)
+    return store.read("trips")
 
 
 def load_rating_files(lines: DataFrame, path: str | None = None) -> DataFrame:
     """Append the ratings of new files to the table ``ratings`` under ``path``, and return the table."""
-    return _load(Store(lines.sparkSession, path), "ratings", lines, RATING_FIELDS)
+    store = Store(lines.sparkSession, path)
+    with _loading(store, lines, RATING_FIELDS) as ratings:
+        store.append("ratings", ratings)
+    return store.read("ratings")
 
 
 def refresh_station_flows(trips: DataFrame, lines: DataFrame, path: str | None = None) -> DataFrame:
     """Add the trips of new files to stored station counts. ``trips`` is read only to start a new table."""
-    store = Store(lines.sparkSession, path, {"stations": flows.sum_station_counts})
-    _start_with(store, "stations", flows.station_flows(trips))
-    return _load(store, "stations", lines, TRIP_FIELDS, flows.station_flows)
+    store = Store(lines.sparkSession, path)
+
+    def add(more: DataFrame) -> None:
+        store.upsert("stations", flows.station_flows(more).withColumn("side", flows.station_side()), _STATION_SUMS)
+
+    if "stations" not in store:
+        with store.commit():
+            add(trips)
+    with _loading(store, lines, TRIP_FIELDS) as delivered:
+        add(delivered)
+    return store.read("stations").drop("side")
 
 
 def load_movie_files(movies: DataFrame, lines: DataFrame, path: str | None = None) -> DataFrame:
@@ -39,17 +58,15 @@ def load_movie_files(movies: DataFrame, lines: DataFrame, path: str | None = Non
     A line replaces both title and genres, even with null. The last line of the latest load wins.
     ``status`` tells whether a movie was ``inserted``, ``replaced`` or ``kept`` since the copy was made.
     """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("load_no", "line_no", "title", "genres")).alias("newest")
-        return rows.groupBy("movie_id").agg(newest, F.max("known").alias("known")).select("movie_id", "newest.*", "known")
-
-    store = Store(lines.sparkSession, path, {"movies": latest})
-    _start_with(store, "movies", movies.selectExpr("*", "0 AS load_no", "0L AS line_no", "true AS known"))
-    marks = {"load_no": F.lit(store.version), "known": F.lit(False)}
-    catalog = _load(store, "movies", lines, MOVIE_FIELDS, lambda rows: latest(rows.withColumns(marks)))
-    status = F.when(F.col("load_no") == 0, "kept").when(F.col("known"), "replaced").otherwise("inserted")
-    return catalog.select("movie_id", "title", "genres", status.alias("status"))
+    store = Store(lines.sparkSession, path)
+    if "movies" not in store:
+        with store.commit():
+            store.replace("movies", movies.selectExpr("*", "0L AS line_no", "0 AS load_no", "1L AS known"))
+    with _loading(store, lines, MOVIE_FIELDS) as delivered:
+        marked = delivered.selectExpr(*movies.columns, "line_no", f"{store.version} AS load_no", "0L AS known")
+        store.upsert("movies", _LATEST_MOVIE(marked), _LATEST_MOVIE)
+    status = F.when(F.col("load_no") == 0, "kept").when(F.col("known") > 0, "replaced").otherwise("inserted")
+    return store.read("movies").select(*movies.columns, status.alias("status"))
 
 
 def merge_new_ratings(ratings: DataFrame, lines: DataFrame, path: str | None = None) -> DataFrame:
@@ -57,40 +74,31 @@ def merge_new_ratings(ratings: DataFrame, lines: DataFrame, path: str | None = N
 
     The latest ``rated_at`` wins. At equal times a file beats the stored row, and then the higher rating.
     """
+    store = Store(lines.sparkSession, path)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("rated_at", "from_file", "rating")).alias("newest")
-        rated = rows.where("rating IS NOT NULL")
-        return rated.groupBy("user_id", "movie_id").agg(newest).select("user_id", "movie_id", "newest.*")
-
-    store = Store(lines.sparkSession, path, {"ratings": latest})
-    _start_with(store, "ratings", latest(ratings.withColumn("from_file", F.lit(False))))
-    merged = _load(store, "ratings", lines, RATING_FIELDS, lambda rows: latest(rows.withColumn("from_file", F.lit(True))))
-    origin = F.when(F.col("from_file"), "file").otherwise("stored")
-    return merged.select("user_id", "movie_id", "rating", "rated_at", origin.alias("origin"))
-
+    def add(more: DataFrame, from_file: bool) -> None:
+        rated = more.where("rating IS NOT NULL").select(*ratings.columns, F.lit(from_file).alias("from_file"))
+        store.upsert("ratings", _LATEST_RATING(rated), _LATEST_RATING)
 
-def _start_with(store: Store, table: str, rows: DataFrame) -> None:
-    if table not in store:
+    if "ratings" not in store:
         with store.commit():
-            store.replace(table, rows)
+            add(ratings, from_file=False)
+    with _loading(store, lines, RATING_FIELDS) as delivered:
+        add(delivered, from_file=True)
+    return store.read("ratings").selectExpr(*ratings.columns, "if(from_file, 'file', 'stored') AS origin")
 
 
-def _load(
-    store: Store,
-    table: str,
-    lines: DataFrame,
-    layout: Sequence[Field],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
+@contextmanager
+def _loading(store: Store, lines: DataFrame, layout: Sequence[Field]) -> Iterator[DataFrame]:
+    """Within one commit: hand over the good rows of the new files, quarantine the others and note the files."""
     if "loaded_files" in store:
         lines = lookup(lines, store.read("loaded_files"), ["file_name"], "left_anti").select(lines.columns)
-    checked = check_lines(lines, layout).persist()
+    checked = check_lines(lines, layout).withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+    checked.persist()
     try:
         with store.commit():
-            store.append(table, prepare(accepted(checked)))
+            yield accepted(checked)
             store.append("quarantine", rejected(checked))
             store.append("loaded_files", checked.select("file_name").distinct())
     finally:
         checked.unpersist()
-    return store.read(table)

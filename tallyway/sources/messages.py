@@ -62,7 +62,8 @@ def check_records(records: DataFrame, optional: Sequence[str] = ()) -> DataFrame
         .when(F.greatest(*(is_missing(f"_json.{name}") for name in REQUIRED)), "missing_field")
         .when(F.greatest(*(F.isnull(f"_typed.{name}") for name in REQUIRED)), "wrong_type")
     )
-    return parsed.select(*records.columns, "_typed.*", epoch_seconds("arrived_at").alias("clock"), reason.alias("reason"))
+    clock = epoch_seconds("arrived_at")
+    return parsed.select(*records.columns, "_typed.*", clock.alias("clock"), reason.alias("reason"))
 
 
 def decode(records: DataFrame, optional: Sequence[str] = ()) -> DataFrame:

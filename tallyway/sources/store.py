@@ -1,57 +1,65 @@
-"""Tables in a plain folder that can be updated safely, for jobs that load, merge or stream into them."""
+"""Output tables in a plain folder that can be updated safely, for jobs that load, merge or stream into them.
+
+Overwriting a Parquet folder destroys the old rows before the new ones are there, and appending repeats rows
+when a job is run again. So every write goes to a new folder, and a small JSON file that lists the folders
+in use is published last. A job that dies midway has changed nothing.
+"""
 
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyway.files import File
+from tallyway.operators.joins import fits_broadcast
 from tallyway.workspace import new_folder
 
 # This many parts of one table are folded into one, and so on for the folded parts.
 FOLD = 16
 
-# Reduces rows to one per key. It must give the same result when applied to its own partial results.
-Merge = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class Merge:
+    """How the rows of one ``key`` become one.
 
-def keep_highest(counter: str, per: Sequence[str]) -> Merge:
-    """The merge for running totals: a key's newest row is the one whose ``counter`` has grown highest."""
+    The ``summed`` columns are added up, and all others come from the row that is highest in ``latest_by``.
+    """
 
-    def merge(rows: DataFrame) -> DataFrame:
-        values = (F.max_by(name, counter).alias(name) for name in rows.columns if name not in per)
-        return rows.groupBy(*per).agg(*values).select(rows.columns)
+    key: Sequence[str]
+    latest_by: Sequence[str] = ()
+    summed: Sequence[str] = ()
 
-    return merge
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        order = F.col(self.latest_by[0]) if len(self.latest_by) == 1 else F.struct(*self.latest_by)
+        values = [name for name in rows.columns if name not in self.key]
+        merged = ((F.sum(name) if name in self.summed else F.max_by(name, order)).alias(name) for name in values)
+        return rows.groupBy(*self.key).agg(*merged).select(rows.columns)
 
 
 class Store:
     """Named tables under one ``path`` that change together or not at all. There is one writer at a time.
 
-    Every write goes to a new folder, and a commit is a small JSON file that lists the folders in use, so
-    a job that dies midway changes nothing. A table with an entry in ``merges`` is upserted by appending
-    the changed rows and merging on read, which keeps the cost of an update proportional to the change.
-
     Superseded folders are removed only by the object that wrote them; those of earlier runs stay.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, merges: Mapping[str, Merge] | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or new_folder(spark)
-        self._merges = merges or {}
         self._made: set[str] = set()
         self._state = {"version": 0, "tables": {}, "notes": {}}
         commits = [name for name in self._file("_commits").names() if name.endswith(".json")]
         if commits:
             self._state = json.loads(self._file(f"_commits/{commits[-1]}").read_text())
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._state["tables"]
+    def __iter__(self) -> Iterator[str]:
+        """The names of the tables."""
+        return iter(self._state["tables"])
 
     @property
     def version(self) -> int:
@@ -71,7 +79,7 @@ class Store:
         """The rows of a table. If it was never written: no rows, with the schema ``empty``."""
         if name not in self and empty is not None:
             return self.spark.createDataFrame([], empty).limit(0)
-        return self._read_parts(name, self._state["tables"][name]["parts"])
+        return self._read_merged(name, self.folders(name))
 
     @contextmanager
     def commit(self) -> Iterator[None]:
@@ -98,30 +106,49 @@ class Store:
         self._state["tables"][name] = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [part]}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Within a commit: add ``rows`` to the table. For a merged table they must be one per key."""
+        """Within a commit: add ``rows`` to the table."""
         if name not in self:
             self.replace(name, rows)
             return
-        part = {"folder": self._write(name, rows), "folds": 0}
-        if self._read_parts(name, [part]).isEmpty():
+        folder = self._write(name, rows)
+        if self._scan(name, [f"{self.path}/{folder}"]).isEmpty():
             return
         parts = self._state["tables"][name]["parts"]
-        parts.append(part)
+        parts.append({"folder": folder, "folds": 0})
         while len(parts) >= FOLD and parts[-FOLD]["folds"] == parts[-1]["folds"]:
-            folder = self._write(name, self._read_parts(name, parts[-FOLD:]))
+            folder = self._write(name, self._read_merged(name, self.folders(name)[-FOLD:]))
             parts[-FOLD:] = [{"folder": folder, "folds": parts[-1]["folds"] + 1}]
 
+    def upsert(self, name: str, rows: DataFrame, merge: Merge) -> None:
+        """Within a commit: merge ``rows``, which are one per key, into the table.
+
+        Only they are written, so the cost follows the size of the change. Reading applies the merge.
+        """
+        self.append(name, rows)
+        self._state["tables"][name].setdefault("merge", asdict(merge))
+
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         folder = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.format(file_format).save(f"{self.path}/{folder}")
         self._made.add(folder)
         return folder
 
-    def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
+    def _read_merged(self, name: str, folders: list[str]) -> DataFrame:
+        rule = self._state["tables"][name].get("merge")
+        if rule is None or len(folders) == 1:
+            return self._scan(name, folders)
+        merge, base, changes = Merge(**rule), self._scan(name, folders[:1]), self._scan(name, folders[1:])
+        if fits_broadcast(base) or not fits_broadcast(changes):
+            return merge(base.union(changes))
+        # A large table with few changes: only the rows that may have changed go through a shuffle.
+        changed = F.broadcast(changes.select(F.xxhash64(*merge.key).alias("_changed")))
+        same_key = F.xxhash64(*merge.key) == F.col("_changed")
+        touched, rest = (base.join(changed, same_key, how) for how in ("left_semi", "left_anti"))
+        return rest.union(merge(touched.union(changes)))
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table = self._state["tables"][name]
-        folders = [f"{self.path}/{part['folder']}" for part in parts]
-        rows = self.spark.read.load(folders, table["format"], StructType.fromJson(table["schema"]))
-        return self._merges[name](rows) if name in self._merges and len(parts) > 1 else rows
+        return self.spark.read.load(folders, table["format"], StructType.fromJson(table["schema"]))
 
     def _file(self, relative: str) -> File:
         return File(self.spark, f"{self.path}/{relative}")

@@ -58,7 +58,7 @@ class FolderTopic:
             with progress.commit():
                 progress.notes["newest_at_start"] = self.stored().agg(F.max(arrival)).first()[0]
         newest = progress.notes["newest_at_start"]
-        return self.read() if newest is None else self.read().where(F.col("arrived_at") > F.timestamp_micros(F.lit(newest)))
+        return self.read() if newest is None else self.read().where(arrival > newest)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return records.writeStream.format("parquet").option("path", self.path)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.sources import messages
-from tallyway.sources.store import Store
 from tallyway.sources.topics import Topic
 from tallyway.streaming.jobs import StreamJob, into_files, into_table, running_totals
 
@@ -22,7 +21,8 @@ def publish(events: DataFrame, channels: DataFrame, topic: Topic, path: str) ->
 
 def store_messages(records: DataFrame, path: str | None = None) -> StreamJob:
     """Append the topic's messages to the typed table ``messages``, passing over bad records."""
-    return into_files(messages.decode(records, messages.OPTIONAL).select("record_id", *messages.FIELDS), path, "messages")
+    decoded = messages.decode(records, messages.OPTIONAL)
+    return into_files(decoded.select("record_id", *messages.FIELDS), path, "messages")
 
 
 def quarantine_records(records: DataFrame, path: str | None = None) -> StreamJob:
@@ -44,4 +44,4 @@ def first_deliveries(records: DataFrame, path: str | None = None) -> StreamJob:
         .where("is_new")
         .select("first.record_id", "first.username", "channel_id", "message_id", "first.timestamp")
     )
-    return into_table(kept, Store(records.sparkSession, path), "messages")
+    return into_table(kept, path, "messages")

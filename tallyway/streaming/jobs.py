@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyway.functions.columns import ColumnOrName
-from tallyway.sources.store import Store
+from tallyway.sources.store import Merge, Store
 from tallyway.workspace import new_folder, short_lived_tables
 
 
@@ -74,9 +75,11 @@ def into_store(
     return StreamJob(writer.option("checkpointLocation", f"{store.path}/_stream"), finish)
 
 
-def into_table(rows: DataFrame, store: Store, table: str) -> StreamJob:
-    """Add each batch's new or changed rows to one table of ``store``."""
-    return into_store(rows, store, lambda batch: store.append(table, batch), lambda: store.read(table, rows.schema))
+def into_table(rows: DataFrame, path: str | None, table: str, merge: Merge | None = None) -> StreamJob:
+    """Append each batch's rows to one stored table under ``path``, or upsert them if there is a ``merge``."""
+    store = Store(rows.sparkSession, path)
+    write = partial(store.upsert, table, merge=merge) if merge else partial(store.append, table)
+    return into_store(rows, store, write, partial(store.read, table, rows.schema))
 
 
 def running_totals(rows: DataFrame, key: Sequence[ColumnOrName], *aggregates: Column) -> DataFrame:

@@ -56,18 +56,13 @@ class SenderMonitor:
         """
 
         def update(batch: DataFrame) -> None:
-            arrivals = self._sort_out(batch)
-            clocks = list(activity.busy_seconds(arrivals))
-            if self._now is not None:
-                clocks = [self._now, *(clock for clock in clocks if clock > self._now)]
-            if not clocks:
-                return
-            # The next batch may bring more of the latest second, so a report on that second has to wait.
-            previous = self.store.notes.setdefault("reported", clocks[0])
-            if due := list(activity.report_times(clocks[:-1], previous, self._spacing)):
-                known = arrivals.unionByName(self._recent().withColumn("clock", F.lit(clocks[0])))
-                self._report(activity.rankings_at(known, due, self._minutes, self._spacing), due[-1])
-            self._remember(arrivals, clocks[-1])
+            arrived = self._sort_out(batch)
+            timer = activity.ReportTimer(self._spacing, self._now, self.store.notes.get("reported"))
+            if due := timer.advance(activity.busy_seconds(arrived)):
+                known = activity.count_arrivals(arrived).unionByName(self._recent().withColumn("clock", F.lit(due[0])))
+                self.store.append("reports", activity.rankings_at(known, due, self._minutes, self._spacing))
+            self.store.notes["reported"] = timer.reported
+            self._remember(arrived, timer.now)
 
         return into_store(records, self.store, update, lambda: self._reports().union(self._close(self._now)))
 
@@ -78,7 +73,8 @@ class SenderMonitor:
             now = int(wall_clock())
             self._remember(self._sort_out(batch), now)
             if now >= self.store.notes.setdefault("reported", now) + self._spacing:
-                self._report(activity.ranking_at(self._recent(), F.lit(now), self._minutes), now)
+                self.store.append("reports", activity.ranking_at(self._recent(), now, self._minutes))
+                self.store.notes["reported"] = now
 
         def finish() -> DataFrame:
             now = int(wall_clock())
@@ -97,30 +93,25 @@ class SenderMonitor:
         return self.store.read("reports", REPORT_SCHEMA)
 
     def _sort_out(self, batch: DataFrame) -> DataFrame:
-        """Quarantine a batch's bad records and count its messages, decoding each record once."""
+        """Quarantine a batch's bad records and return its messages, decoding each record once."""
         checked = messages.check_records(batch).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
         checked = materialize(checked.drop("arrived_at", "message_id"))
         self.store.append("quarantine", messages.rejected_records(checked))
-        return activity.count_arrivals(checked.where("reason IS NULL"))
+        return checked.where("reason IS NULL")
 
     def _advance(self, batch: DataFrame) -> None:
         decoded = materialize(messages.decode(batch).select("username", "timestamp", "clock"))
-        now = decoded.agg(F.greatest(F.max("clock"), F.lit(self._now))).first()[0]
-        if now is not None:
-            self._remember(decoded.withColumn("n", F.lit(1)), now)
+        self._remember(decoded, decoded.agg(F.greatest(F.max("clock"), F.lit(self._now))).first()[0])
 
-    def _remember(self, arrivals: DataFrame, now: int) -> None:
-        known = self._recent().union(arrivals.select("username", "timestamp", "n"))
-        unexpired = known.where(F.col("timestamp") >= now - 60 * max(self._minutes))
+    def _remember(self, arrived: DataFrame, now: int | None) -> None:
+        """Add messages to the history, and forget what has left the longest window by ``now``."""
+        known = self._recent().union(arrived.select("username", "timestamp", F.lit(1)))
+        unexpired = known.where(F.col("timestamp") >= F.lit(now).cast("long") - 60 * max(self._minutes))
         self.store.replace("recent", unexpired.groupBy("username", "timestamp").agg(F.sum("n").alias("n")))
         self.store.notes["now"] = now
 
-    def _report(self, rankings: DataFrame, latest: int) -> None:
-        self.store.append("reports", rankings)
-        self.store.notes["reported"] = latest
-
     def _close(self, now: int | None) -> DataFrame:
         """The closing report has a table of its own, so that a stop leaves no trace in the regular reports."""
         with short_lived_tables(), self.store.commit():
-            self.store.replace("closing_report", activity.ranking_at(self._recent(), F.lit(now), self._minutes))
+            self.store.replace("closing_report", activity.ranking_at(self._recent(), now, self._minutes))
         return self.store.read("closing_report")

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.als import FactorModel
 from tallyway.operators.catalog import item_rating_stats
-from tallyway.sources.store import Store, keep_highest
+from tallyway.sources.store import Merge, Store
 from tallyway.streaming.jobs import StreamJob, into_store, into_table
 
-_ERROR_SUMS = ("scored", "cold", "model_error", "mean_error")
+_ERROR_SUMS = Merge(["file_name"], summed=["scored", "cold", "model_error", "mean_error"])
 
 
 def item_stats(ratings: DataFrame, path: str | None = None) -> StreamJob:
     """Keep every movie's rating count and mean, writing only the movies that a batch changes."""
-    store = Store(ratings.sparkSession, path, {"stats": keep_highest("rating_cnt", per=["movie_id"])})
-    return into_table(item_rating_stats(ratings), store, "stats")
+    return into_table(item_rating_stats(ratings), path, "stats", Merge(["movie_id"], latest_by=["rating_cnt"]))
 
 
 def model_errors(ratings: DataFrame, model: FactorModel, path: str | None = None) -> StreamJob:
@@ -23,11 +22,7 @@ def model_errors(ratings: DataFrame, model: FactorModel, path: str | None = None
     Ratings whose user or movie the model has not seen are ``cold``. When those grow, or the two errors
     close up, it is time to train again.
     """
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _ERROR_SUMS))
-
-    store = Store(ratings.sparkSession, path, {"errors": add_up})
+    store = Store(ratings.sparkSession, path)
 
     def update(batch: DataFrame) -> None:
         known = F.isnotnull("pred")
@@ -38,7 +33,7 @@ def model_errors(ratings: DataFrame, model: FactorModel, path: str | None = None
             F.pow(F.col("pred") - F.col("rating"), 2).alias("model_error"),
             F.when(known, F.pow(F.lit(model.mean_rating) - F.col("rating"), 2)).alias("mean_error"),
         )
-        store.append("errors", add_up(errors))
+        store.upsert("errors", _ERROR_SUMS(errors), _ERROR_SUMS)
 
     def finish() -> DataFrame:
         sums = store.read("errors", "file_name string, scored long, cold long, model_error double, mean_error double")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyway.operators import routes
 from tallyway.operators.polygons import ZoneIndex
-from tallyway.sources.store import Store
+from tallyway.sources.store import Merge, Store
 from tallyway.streaming.jobs import StreamJob, into_store
 
+_HOURLY_SUMS = Merge(["zone_id", "hour_start"], summed=["start_count", "end_count"])
+
 
 def zone_hourly_flows(trips: DataFrame, zones: DataFrame, path: str | None = None) -> StreamJob:
     """Keep departures, arrivals and the ``net_gain`` of bikes for every zone and hour.
@@ -15,10 +17,13 @@ def zone_hourly_flows(trips: DataFrame, zones: DataFrame, path: str | None = Non
     Each batch adds its own counts to the table, so the stream holds no state and a trip may be any age.
     """
     index = ZoneIndex(zones)
-    store = Store(trips.sparkSession, path, {"hourly": routes.sum_hourly_counts})
+    store = Store(trips.sparkSession, path)
+
+    def update(batch: DataFrame) -> None:
+        store.upsert("hourly", routes.zone_hourly_counts(batch, index), _HOURLY_SUMS)
 
     def finish() -> DataFrame:
         hourly = store.read("hourly", "zone_id long, hour_start long, start_count long, end_count long")
         return hourly.withColumn("net_gain", F.col("end_count") - F.col("start_count"))
 
-    return into_store(trips, store, lambda batch: store.append("hourly", routes.zone_hourly_counts(batch, index)), finish)
+    return into_store(trips, store, update, finish)

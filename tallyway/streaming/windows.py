@@ -1,6 +1,7 @@
 """Message counts by event time, kept in Spark's streaming state and upserted into tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tallyway.functions.sketches import distinct_sketch, most_frequent
 from tallyway.operators.activity import WINDOW_MINUTES
 from tallyway.operators.joins import lookup
 from tallyway.sources import messages
-from tallyway.sources.store import Store, keep_highest
+from tallyway.sources.store import Merge, Store
 from tallyway.streaming.jobs import StreamJob, into_store, into_table, running_totals
 from tallyway.workspace import materialize
 
@@ -34,8 +35,7 @@ def sliding_counts(
     )
     key = ["window_minutes", "window_end", "username"]
     counts = _group_until(windowed, key, "window_end").agg(F.count("*").alias("n"))
-    store = Store(records.sparkSession, path, {"counts": keep_highest("n", per=key)})
-    return into_table(counts.select(*key, "n"), store, "counts")
+    return into_table(counts.select(*key, "n"), path, "counts", Merge(key, latest_by=["n"]))
 
 
 def active_senders(
@@ -53,15 +53,14 @@ def active_senders(
     panes = _group_until(timely, ["pane_end"], "pane_end").agg(
         F.count("*").alias("messages"), distinct_sketch("username").alias("sketch")
     )
-    merges = {"panes": keep_highest("messages", per=["pane_end"]), "windows": keep_highest("messages", per=["window_end"])}
-    store = Store(records.sparkSession, path, merges)
+    store = Store(records.sparkSession, path)
 
     def update(batch: DataFrame) -> None:
         changed = materialize(batch.select("pane_end", "messages", "sketch"))
         earliest = changed.agg(F.min("pane_end")).first()[0]
         if earliest is None:
             return
-        store.append("panes", changed)
+        store.upsert("panes", changed, Merge(["pane_end"], latest_by=["messages"]))
         windows = (
             store.read("panes")
             .where(F.col("pane_end") > earliest - length)
@@ -70,24 +69,31 @@ def active_senders(
             .groupBy("window_end")
             .agg(F.sum("messages").alias("messages"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("senders"))
         )
-        store.append("windows", windows)
+        store.upsert("windows", windows, Merge(["window_end"], latest_by=["messages"]))
+
+    def finish() -> DataFrame:
+        return store.read("windows", "window_end long, messages long, senders long")
 
-    return into_store(panes, store, update, lambda: store.read("windows", "window_end long, messages long, senders long"))
+    return into_store(panes, store, update, finish)
 
 
-def heavy_senders(records: DataFrame, path: str | None = None, share: float = 0.005, error: float = 0.001) -> StreamJob:
+def heavy_senders(
+    records: DataFrame, path: str | None = None, share: float = 0.005, error: float = 0.001
+) -> StreamJob:
     """Keep a list of the senders with at least ``share`` of all messages, in a state of fixed size.
 
     Counts are off by less than ``error`` of the total, and no sender below ``share - error`` is listed.
     """
-    cutoff = share - error / 2
     frequent = most_frequent("username", int(1 / (share - error)) + 1, error / 2)
-    summary = messages.decode(records).agg(frequent.alias("frequent"), F.count("*").alias("total"))
-    heavy = summary.select(F.inline("frequent").alias("username", "n"), "total").where(F.col("n") >= cutoff * F.col("total"))
-    store = Store(records.sparkSession, path)
-    return into_store(
-        heavy, store, lambda batch: store.replace("senders", batch), lambda: store.read("senders", heavy.schema), "complete"
+    heavy = (
+        messages.decode(records)
+        .agg(frequent.alias("frequent"), F.count("*").alias("total"))
+        .select(F.inline("frequent").alias("username", "n"), "total")
+        .where(F.col("n") >= (share - error / 2) * F.col("total"))
     )
+    store = Store(records.sparkSession, path)
+    update, finish = partial(store.replace, "senders"), partial(store.read, "senders", heavy.schema)
+    return into_store(heavy, store, update, finish, "complete")
 
 
 def channel_activity(events: DataFrame, channels: DataFrame, path: str | None = None) -> StreamJob:
@@ -104,17 +110,14 @@ def channel_activity(events: DataFrame, channels: DataFrame, path: str | None =
     )
     entries = running_totals(keyed, [*key, "sender"], F.count("*").alias("messages"))
     entries = entries.selectExpr(*key, "messages", "bigint(is_new AND sender IS NOT NULL) AS senders")
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(F.max("messages").alias("messages"), F.sum("senders").alias("senders"))
-
-    store = Store(events.sparkSession, path, {"minutes": merge})
+    merge = Merge(key, latest_by=["messages"], summed=["senders"])
+    store = Store(events.sparkSession, path)
 
     def finish() -> DataFrame:
         titled = lookup(store.read("minutes", entries.schema), channels, ["channel_id"], "left")
         return titled.select("channel_id", "title", "minute_start", "messages", "senders")
 
-    return into_store(entries, store, lambda batch: store.append("minutes", merge(batch)), finish)
+    return into_store(entries, store, lambda batch: store.upsert("minutes", merge(batch), merge), finish)
 
 
 def _timely_messages(records: DataFrame) -> DataFrame:

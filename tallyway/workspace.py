@@ -21,14 +21,15 @@ _short_lived: ContextVar[list[File] | None] = ContextVar("short_lived", default=
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, where MLlib checkpoints too.
+    """The folder that the session names in ``spark.checkpoint.dir``. MLlib is made to checkpoint there too.
 
     A local session without that setting gets a temporary folder, which is removed when Python exits.
     """
     context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or _local_folder(context.master)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def _local_folder(master: str) -> str:

@@ -166,26 +166,27 @@ def _trip_lines() -> list[tuple]:
 
 
 def _chat_events() -> list[tuple]:
-    senders = [(1, "kit", "Kim"), (2, "", "Kim"), (3, None, "Kim"), (BIG, None, ""), (None, "ghost", None), (4, " ", None)]
-    texts = [None, "", 'two\nlines "quoted" \\   🔥', "x" * 5000]
+    senders = [(1, "kit", "Kim"), (2, "", "Kim"), (3, None, "Kim"), (4, " ", None), (BIG, None, ""), (None, "x", None)]
+    texts = [None, "", 'two\nlines "quoted" \\ \N{LINE SEPARATOR} 🔥', "x" * 5000]
     draw = random.Random(2)
     events = []
     for message_id in range(80):
-        received = T0 + draw.randrange(900) + 0.75
+        channel, received = draw.choice([7, 7, 8, -BIG, 99]), T0 + draw.randrange(900) + 0.75
         sent = received - draw.choice([0, 0, 1, 61, 700, -90])
-        events.append((draw.choice([7, 7, 8, -BIG, 99]), message_id, *draw.choice(senders), draw.choice(texts), at(sent), at(received)))
+        events.append((channel, message_id, *draw.choice(senders), draw.choice(texts), at(sent), at(received)))
     return numbered(events + events[:10])
 
 
 def _topic_records() -> list[tuple]:
-    names = ["flood"] * 4 + ["Ann", "ann", "Ann ", "", "é", "é", "～", "🔥"]
+    names = ["flood"] * 4 + ["Ann", "ann", "Ann ", "", "é", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "🔥"]
     lags = [0, 0, 1, 59, 60, 61, 599, 600, 601, 5000, -1, -120]
     draw = random.Random(3)
     seconds = [draw.choice([draw.randrange(200), 2000 + draw.randrange(400), 2400]) for _ in range(150)] + [0, 30, 30]
-    records = [
-        (at(T0 + second + draw.choice([0, 0.999])), payload(draw.choice(names), T0 + second - draw.choice(lags), draw.randrange(40), draw.choice([7, 8, None, "7"])))
-        for second in seconds
-    ]
+    records = []
+    for clock in (T0 + second for second in seconds):
+        ids = draw.randrange(40), draw.choice([7, 8, None, "7"])
+        message = payload(draw.choice(names), clock - draw.choice(lags), *ids)
+        records.append((at(clock + draw.choice([0, 0.999])), message))
     good = payload("Bo", T0 + 50)
     special = [
         payload("Far ahead", 4_000_000_000_000, BIG, -BIG, text=5),
@@ -210,10 +211,34 @@ def _movies() -> list[tuple]:
 def _ratings() -> list[tuple]:
     draw = random.Random(4)
     users, movies = [*range(-2, 62), BIG, -BIG], [0, 0, 0, 0, 0, 0, *range(-1, 22), BIG, 777]
-    ratings = [(draw.choice(users), draw.choice(movies), draw.randrange(1, 11) / 2, draw.randrange(5)) for _ in range(600)]
+    stars = [halves / 2 for halves in range(1, 11)]
+    ratings = [(draw.choice(users), draw.choice(movies), draw.choice(stars), draw.randrange(5)) for _ in range(600)]
+    repeats = ratings[:20] + [(3, 1, 4.0, 2)] * 70
     unvalued = [(user, 24, None, 1) for user in range(12)]
-    strangers = [(1000 + index, movie, 3.0, 1) for index in range(12) for movie in [(2000 + index, 1)[index % 2]]]
-    return ratings + ratings[:20] + [(3, 1, 4.0, 2)] * 70 + unvalued + strangers + [(500, 2, 2.0, 10), (500, 3, 2.0, 10)]
+    strangers = [(1000 + index, 1 if index % 2 else 2000 + index, 3.0, 1) for index in range(12)]
+    revised_later = [(500, 2, 2.0, 10), (500, 3, 2.0, 10)]
+    return ratings + repeats + unvalued + strangers + revised_later
+
+
+def _movie_lines() -> list[tuple]:
+    header = "movieId,title,genres"
+    return file_lines(
+        {
+            "b.csv": [header, "1,First,Drama", '100,"New, ""one""",', ",No id,Drama", "5,A, B,Drama", ""],
+            "a.csv": [header, ' 1 ,"",Comedy', f"{BIG}, Él ,", f"{BIG + 1},Too big,", "1.0,Not whole,"],
+        }
+    )
+
+
+def _rating_lines() -> list[tuple]:
+    header = "userId,movieId,rating,timestamp"
+    return file_lines(
+        {
+            "jan.csv": [header, "500,2,1.0,10", "500,3,5,9", '"3"," 1 ",4.50,3', "guest,1,3,3"],
+            "feb.csv": [header, "500,2,.5,10", "9000,1,,1", "1,1,3.3,1", "1,1,0,1", "1,1,3", ""],
+            "mar.csv": [header, "9001,1,3,1", "9001,1,3,1"],
+        }
+    )
 
 
 ROWS = {
@@ -226,17 +251,6 @@ ROWS = {
     "topic_records": _topic_records(),
     "movies": _movies(),
     "ratings": _ratings(),
-    "movie_lines": file_lines(
-        {
-            "b.csv": ["movieId,title,genres", "1,First,Drama", '100,"New, ""one""",', ",No id,Drama", "5,A, B,Drama", ""],
-            "a.csv": ["movieId,title,genres", ' 1 ,"",Comedy', f"{BIG}, Él ,", f"{BIG + 1},Too big,", "1.0,Not whole,"],
-        }
-    ),
-    "rating_lines": file_lines(
-        {
-            "jan.csv": ["userId,movieId,rating,timestamp", "500,2,1.0,10", "500,3,5,9", '"3"," 1 ",4.50,3', "guest,1,3,3"],
-            "feb.csv": ["userId,movieId,rating,timestamp", "500,2,.5,10", "9000,1,,1", "1,1,3.3,1", "1,1,0,1", "1,1,3", ""],
-            "mar.csv": ["userId,movieId,rating,timestamp", "9001,1,3,1", "9001,1,3,1"],
-        }
-    ),
+    "movie_lines": _movie_lines(),
+    "rating_lines": _rating_lines(),
 }

@@ -1,6 +1,7 @@
 """The building blocks that keep work balanced: they must change where rows go, and nothing else."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -69,6 +70,6 @@ def test_components_of_long_shuffled_chains_and_a_hub(spark, as_if_large, config
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     monkeypatch.setattr("tallyway.operators.components.BATCHES_PER_STRETCH", 1)
     shuffled = random.Random(0).sample(range(1000, 1300), 300)
-    links = [*zip(range(999), range(1, 1000)), *zip(shuffled, shuffled[1:]), *((5000, leaf) for leaf in range(2000, 2600))]
+    links = [*pairwise(range(1000)), *pairwise(shuffled), *((5000, leaf) for leaf in range(2000, 2600))]
     expected = [(node, node // 1000 * 1000) for node in [*range(1300), *range(2000, 2600)]] + [(5000, 2000)]
     assert rows_of(connected_components(spark.createDataFrame(links, "a long, b long"))) == expected

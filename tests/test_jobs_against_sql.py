@@ -106,3 +106,27 @@ SQL_OF = {
 def test_job_matches_its_sql(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
     assert_same_table(job(spark, data_dir), run_sql(data_dir, SQL_OF[job]))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        places.pairwise_distances,
+        places.closest_separate_pairs,
+        places.nearest_other_place,
+        places.place_clusters,
+        trips.assign_zones,
+        trips.zone_to_zone_flows,
+        trips.station_importance,
+        deliveries.read_csv_inferred,
+        chat.publish_messages,
+        chat.monitor_sender_activity,
+        baselines.cold_start_report,
+        baselines.fit_rating_biases,
+        filtering.co_ratings,
+        filtering.neighbor_ratings,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_sql_on_the_paths_for_large_tables(spark, odd_dir, as_if_large, job):
+    assert_same_table(job(spark, odd_dir), run_sql(odd_dir, SQL_OF[job]))

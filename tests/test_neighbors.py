@@ -51,7 +51,8 @@ def test_predictions_and_errors_of_a_worked_example(example):
 def test_results_do_not_depend_on_how_the_matrix_is_cut(spark, tmp_path, monkeypatch, job, sql, crowded):
     """Blocks are so small here that the two most active users and the two hit movies overflow them."""
     draw = random.Random(8)
-    cells = [(hot, other) for hot in (0, 1) for other in range(70)] + [(draw.randrange(12), draw.randrange(70)) for _ in range(50)]
+    cells = [(hot, other) for hot in (0, 1) for other in range(70)]
+    cells += [(draw.randrange(12), draw.randrange(70)) for _ in range(50)]
     ratings = [(*ids, draw.choice([1.0, 4.5]), 0) for cell in cells for ids in (cell, cell[::-1])]
     data_dir = write_tables(tmp_path, {"ratings": ratings})
     for name, value in {"BLOCK_CELLS": 60, "PRODUCTS_PER_STEP": 25, "MAX_TASKS": 8, "CROWDED": crowded}.items():
@@ -61,7 +62,7 @@ def test_results_do_not_depend_on_how_the_matrix_is_cut(spark, tmp_path, monkeyp
 
 def test_ties_between_many_equal_users_go_to_the_lower_id(spark, monkeypatch):
     monkeypatch.setattr("tallyway.operators.sparse.PRODUCTS_PER_STEP", 100)
-    train = spark.range(400).selectExpr("id div 2 AS user_id", "id % 2 AS movie_id", "0.5D * (1 + id div 2 % 7) AS rating")
+    train = spark.range(400).selectExpr("id div 2 AS user_id", "id % 2 AS movie_id", "1 + id div 2 % 7 / 2 AS rating")
     lists = {user: [other for other in range(4) if other != user][:3] for user in range(200)}
     expected = [(user, rank, other) for user, others in lists.items() for rank, other in enumerate(others, 1)]
     assert rows_of(neighbors.top_neighbors(train, k=3), "u1", "rank", "u2") == expected
@@ -73,14 +74,18 @@ def hits_dir(tmp_path):
     draw = random.Random(9)
     weights = [1 / (movie + 3) for movie in range(600)]
     sizes = {user: 2 + int(draw.lognormvariate(2.3, 1.1)) for user in range(1200)}
-    ratings = [(user, movie, draw.randrange(4, 11) / 2, 0) for user, size in sizes.items() for movie in draw.choices(range(600), weights, k=size)]
+    ratings = [
+        (user, movie, draw.randrange(4, 11) / 2, 0)
+        for user, size in sizes.items()
+        for movie in draw.choices(range(600), weights, k=size)
+    ]
     return write_tables(tmp_path, {"ratings": ratings})
 
 
 @pytest.fixture
 def islands_dir(tmp_path):
     """Groups that share no movie, so that heavy raters are of no use to light ones."""
-    ratings = [(100 * group + user, 100 * group + movie, 3.0, 0) for group in range(30) for user in range(12) for movie in range(4 + group)]
+    ratings = [(user, user // 12 * 100 + movie, 3.0, 0) for user in range(360) for movie in range(4 + user // 12)]
     return write_tables(tmp_path, {"ratings": ratings})
 
 

@@ -11,9 +11,9 @@ from tallyway import workspace
 from tallyway.plans import catalog, catalog_sql, deliveries, deliveries_sql, places, trips
 from tallyway.sources.csv_files import read_csv, read_lines
 from tallyway.sources.folder import DataFolder
-from tallyway.sources.store import Store, keep_highest
+from tallyway.sources.store import Merge, Store
 from tests.odd_tables import ROWS, table, write_tables
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, plan_of, rows_of, run_sql
 
 LOADS = {
     deliveries.load_trip_files: ("trip_lines", deliveries_sql.LOADED_TRIPS, 9),
@@ -72,15 +72,26 @@ def test_parts_are_folded_and_only_own_files_are_removed(spark, tmp_path, monkey
     earlier = Store(spark, str(tmp_path))
     with earlier.commit():
         earlier.append("counts", spark.range(9).selectExpr("id", "0 AS n"))
-    store = Store(spark, str(tmp_path), {"counts": keep_highest("n", per=["id"])})
+    store = Store(spark, str(tmp_path))
     for n in range(1, 10):
         with store.commit():
-            store.append("counts", spark.range(n - 1, 9).selectExpr("id", f"{n} AS n"))
-    assert rows_of(store.read("counts")) == [(key, key + 1) for key in range(9)]
+            store.upsert("counts", spark.range(n - 1, 9).selectExpr("id", f"{n} AS n"), Merge(["id"], latest_by=["n"]))
+    assert rows_of(Store(spark, str(tmp_path)).read("counts")) == [(key, key + 1) for key in range(9)]
     assert len(store.folders("counts")) == 2
     assert set(map(str, (tmp_path / "counts").iterdir())) == {*store.folders("counts"), *earlier.folders("counts")}
 
 
+def test_a_small_change_to_a_large_table_is_merged_without_shuffling_the_rest(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20000")
+    store, adding = Store(spark, str(tmp_path)), Merge(["key"], summed=["n"])
+    for size in (50_000, 3):
+        with store.commit():
+            store.upsert("counts", spark.range(size).selectExpr("nullif(id, 0) AS key", "1L AS n"), adding)
+    merged = store.read("counts")
+    assert rows_of(merged.where("n > 1")) == [(None, 2), (1, 2), (2, 2)] and merged.count() == 50_000
+    assert "LeftAnti" in plan_of(merged)
+
+
 def test_intermediate_tables_live_in_the_shared_folder(spark):
     with workspace.short_lived_tables():
         file = Path(urlparse(workspace.materialize(spark.range(3)).inputFiles()[0]).path)
@@ -114,7 +125,8 @@ def test_movies_and_ratings_are_read_from_csv_files_with_a_header(spark, odd_dir
     for name, header in headers.items():
         pyarrow.csv.write_csv(table(name, ROWS[name]).rename_columns(header), tmp_path / f"{name}.csv")
     assert_same_table(DataFolder(spark, tmp_path).ratings(), table("ratings", ROWS["ratings"]))
-    assert_same_table(catalog.genre_leaderboards(spark, str(tmp_path)), run_sql(odd_dir, catalog_sql.GENRE_LEADERBOARDS))
+    boards = catalog.genre_leaderboards(spark, str(tmp_path))
+    assert_same_table(boards, run_sql(odd_dir, catalog_sql.GENRE_LEADERBOARDS))
     inferred = read_csv(spark, str(tmp_path / "ratings.csv"))
     assert inferred.dtypes == [("userId", "bigint"), ("movieId", "bigint"), ("rating", "double"), ("timestamp", "int")]
 

@@ -66,7 +66,8 @@ def test_batches_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, j
 
 
 def test_a_report_waits_for_the_rest_of_its_second(spark, tmp_path):
-    for batch in (records((0, "a", 0), (30, "a", 30)), records((30, "b", 30)), [(9, at(T0 + 99), "{")], records((45, "c", 45))):
+    only_junk = [(9, at(T0 + 99), "{")]
+    for batch in (records((0, "a", 0), (30, "a", 30)), records((30, "b", 30)), only_junk, records((45, "c", 45))):
         deliver(tmp_path, "topic_records", batch)
         reports = chat.monitor_sender_activity(spark, str(tmp_path), str(tmp_path / "out"))
     short = rows_of(reports.where("window_minutes = 1").selectExpr(f"as_of - {T0}", "rank", "username", "n"))
@@ -76,7 +77,8 @@ def test_a_report_waits_for_the_rest_of_its_second(spark, tmp_path):
 
 def test_idle_senders_fade_and_are_forgotten(spark, tmp_path):
     out_dir = str(tmp_path / "out")
-    deliver(tmp_path, "topic_records", records((100, "c", 100), *((500, "a", sent) for sent in (399, 400, 939, 940, 1005))))
+    from_a = [(500, "a", sent) for sent in (399, 400, 939, 940, 1005)]
+    deliver(tmp_path, "topic_records", records((100, "c", 100), *from_a))
     assert rows_of(chat.sender_activity(spark, str(tmp_path), out_dir).drop("as_of")) == [("a", 3, 5), ("c", 0, 1)]
     deliver(tmp_path, "topic_records", records((990, "b", 990), (1000, "b", 990)))
     assert rows_of(chat.sender_activity(spark, str(tmp_path), out_dir).drop("as_of")) == [("a", 2, 4), ("b", 2, 2)]
@@ -94,7 +96,8 @@ def test_closed_windows_leave_the_state_but_not_the_table(spark, tmp_path):
 
 
 def test_extreme_timestamps_stop_no_job(spark, tmp_path):
-    extremes = numbered([(at(T0 + 40 * index), payload("x", sent)) for index, sent in enumerate([2**63 - 1, -(2**63), T0])])
+    sent_by_arrival = {T0: 2**63 - 1, T0 + 40: -(2**63), T0 + 80: T0}
+    extremes = numbered([(at(arrived), payload("x", sent)) for arrived, sent in sent_by_arrival.items()])
     data_dir = write_tables(tmp_path, {"topic_records": extremes})
     assert chat.sliding_counts(spark, data_dir).count() == 22
     assert chat.active_senders_approx(spark, data_dir).count() == 20
@@ -153,7 +156,8 @@ def test_kafka_rows_become_records_with_distinct_ids(spark):
 
 def test_active_senders_are_estimated_within_five_per_cent(spark, tmp_path):
     draw = random.Random(5)
-    arrivals = [(second // 20, f"u{draw.randrange(9000)}", second // 20 - draw.choice([0, 600, 601, -70])) for second in range(24_000)]
+    lags = [0, 600, 601, -70] * 5
+    arrivals = [(second, f"u{draw.randrange(9000)}", second - lag) for second in range(1200) for lag in lags]
     arrivals.append((9000, "", 9000))
     expected = defaultdict(list)
     for arrived, name, sent in arrivals:

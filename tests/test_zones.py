@@ -34,7 +34,8 @@ def test_only_the_strict_inside_of_a_polygon_counts(spark, odd_dir):
     }
     points = spark.createDataFrame(list(zones_at), "lon double, lat double")
     assigned = flows.assign_zones(points, trips.read_zones_geojson(spark, odd_dir))
-    assert rows_of(assigned, "lon", "lat", "zone_id") == [(*at, zone) for at in sorted(zones_at) for zone in zones_at[at]]
+    expected = [(*spot, zone) for spot in sorted(zones_at) for zone in zones_at[spot]]
+    assert rows_of(assigned, "lon", "lat", "zone_id") == expected
 
 
 def test_stations_with_a_null_key_keep_departures_and_arrivals_apart(spark, tmp_path):
@@ -69,7 +70,8 @@ def test_an_export_replaces_the_earlier_one(spark, odd_dir, tmp_path):
     out_dir = str(tmp_path / "out")
     trips.export_station_layer(spark, odd_dir, out_dir)
     station = ('"Only"', 0.1 + 0.2, -1e-7)
-    assert trips.export_station_layer(spark, write_tables(tmp_path, {"trips": [trip(station, station)]}), out_dir).count() == 1
+    data_dir = write_tables(tmp_path, {"trips": [trip(station, station)]})
+    assert trips.export_station_layer(spark, data_dir, out_dir).count() == 1
     [written] = written_features(Store(spark, out_dir), "station_layer")
     assert written["geometry"] == {"type": "Point", "coordinates": [-1e-7, 0.1 + 0.2]}
     assert written["properties"]["station_name"] == '"Only"'
