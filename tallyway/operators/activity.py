@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.numbers import floor_to
+from tallyway.operators.joins import lookup
 from tallyway.operators.ranking import rank_all
-from tallyway.workspace import materialize
 
 # The lengths of the windows in minutes, and the least number of seconds between two reports.
 WINDOW_MINUTES = (1, 10)
@@ -27,13 +27,8 @@ def count_arrivals(messages: DataFrame) -> DataFrame:
     return messages.groupBy("username", "timestamp", "clock").agg(F.count("*").alias("n"))
 
 
-def trailing_counts(
-    messages: DataFrame, as_of: int | None = None, minutes: Sequence[int] = WINDOW_MINUTES
-) -> DataFrame:
-    """The ranking of senders for each window that trails ``as_of``, by default the latest arrival."""
-    if as_of is None:
-        messages = materialize(messages.select("username", "timestamp", "clock"))
-        as_of = messages.agg(F.max("clock")).first()[0]
+def trailing_counts(messages: DataFrame, as_of: int | None, minutes: Sequence[int] = WINDOW_MINUTES) -> DataFrame:
+    """The ranking of senders for each window that trails ``as_of``."""
     return ranking_at(messages.withColumn("n", F.lit(1)), as_of, minutes)
 
 
@@ -57,7 +52,7 @@ def rankings_at(
     since, until = F.greatest("clock", F.lit(times[0])), F.least("timestamp", times[-1] - length.cast("long")) + length
     slots = F.sequence(floor_to(since, spacing), until, F.lit(spacing))
     spans = _in_each_window(arrivals, minutes).where(since <= until).withColumn("slot", F.explode(slots))
-    met = spans.join(reports.withColumn("slot", floor_to("as_of", spacing)), "slot")
+    met = lookup(spans, reports.withColumn("slot", floor_to("as_of", spacing)), ["slot"])
     return activity_report(met.where(F.col("as_of").between(since, until)))
 
 

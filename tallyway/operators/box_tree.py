@@ -136,10 +136,11 @@ def _point_pairs(left: BoxTree, right: BoxTree, leaves: DataFrame) -> DataFrame:
 
 
 def _child_pairs(left: BoxTree, right: BoxTree, pairs: DataFrame, level: int) -> DataFrame:
+    opened = pairs
     for side, tree in (("a", left), ("b", right)):
         nodes = tree.tier(level).selectExpr(f"node AS {side}_node", f"children AS {side}")
-        pairs = lookup(pairs, nodes, [f"{side}_node"])
-    return pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+        opened = lookup(opened, nodes, [f"{side}_node"], same_keys=pairs)
+    return opened.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
 
 
 def _curve_keys() -> dict[str, Column]:

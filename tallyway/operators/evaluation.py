@@ -61,11 +61,6 @@ def predict_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     return test.withColumn("pred", global_mean(train).scalar())
 
 
-def by_side(rows: DataFrame, *kept: str) -> DataFrame:
-    """Each row twice, as ``side`` and ``id`` of its user and of its movie, so one pass can group by both."""
-    return rows.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (side, id)", *kept)
-
-
 def mean_predictor_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test error of the global, user and movie mean. The latter two fall back on the first.
 
@@ -101,16 +96,16 @@ def mean_predictor_errors(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def cold_start_report(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test rows, users and movies for each of ``COLD_START_STATUSES``: whether training knows the row's ids."""
-    known = materialize(by_side(train).distinct())
+    marked = test
     for side in ("user", "movie"):
-        ids = known.where(F.col("side") == side).selectExpr(f"id AS {side}_id", f"true AS known_{side}")
-        test = lookup(test, ids, [f"{side}_id"], "left")
+        known = materialize(train.selectExpr(f"{side}_id", f"true AS known_{side}").distinct())
+        marked = lookup(marked, known, [f"{side}_id"], "left", same_keys=test)
     statuses = F.lit(list(COLD_START_STATUSES))
     status = statuses[F.expr("int(known_user IS NULL) + 2 * int(known_movie IS NULL)")]
     # A row without ids makes every status appear, and counts as nothing.
     blanks = test.sparkSession.range(1, numPartitions=1).select(F.explode(statuses), F.lit(None), F.lit(None))
     return (
-        test.select(status.alias("status"), "user_id", "movie_id")
+        marked.select(status.alias("status"), "user_id", "movie_id")
         .union(blanks)
         .groupBy("status")
         .agg(

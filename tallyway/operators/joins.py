@@ -25,12 +25,15 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return stored_bytes(stored) <= limit
 
 
-def lookup(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner", same_keys: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a stored table that has few rows per key.
 
     The table is broadcast if its files are small enough; otherwise the hot keys are salted. It must come
     from ``materialize`` or a file read, as the size of a computed DataFrame is only a guess.
-    ``how`` is an inner, left, semi or anti join.
+    ``how`` is an inner, left, semi or anti join. Finding the hot keys takes a pass over ``rows``; in a chain
+    of lookups, give the chain's input as ``same_keys`` so that the earlier joins are not run again for it.
     """
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(on), how)
@@ -40,7 +43,7 @@ def lookup(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "in
         # The hot keys of a stream are not known in advance, so every key is split.
         copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
         return rows.withColumn("_salt", origin % STREAM_SALTS).join(copies, [*on, "_salt"], how).drop("_salt")
-    salts = Salts.measure(rows, on)
+    salts = Salts.measure(rows if same_keys is None else same_keys, on)
     return salts.scatter(rows, origin).join(salts.replicate(stored), salts.keys, how).drop("_salt")
 
 

@@ -53,9 +53,10 @@ class ZoneIndex:
         held = polygons.agg(F.expr("bool_and(ring = 0 AND NOT on_border)").alias("held")).where("held")
         return held.select(*zone).distinct()
 
-    def zone_ids(self, points: DataFrame) -> DataFrame:
-        """As ``locate``, but once per ``zone_id``, even where features that share the id overlap."""
-        return self.locate(points).drop("feature_no").distinct()
+    def zone_ids(self, rows: DataFrame) -> DataFrame:
+        """A stored table of the distinct ``lat`` and ``lon`` of ``rows``, once for each ``zone_id`` around them."""
+        spots = self.locate(rows.select("lat", "lon").distinct())
+        return materialize(spots.drop("feature_no").distinct())
 
 
 def _filed_edges(zones: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFra
     runs = _sorted_runs(rows, order)
     sizes = dict(runs.groupBy("_run").count().collect())
     starts = [0, *accumulate(sizes.get(run, 0) for run in range(max(sizes, default=0) + 1))]
+    # One JSON literal reaches the JVM in one call, where a list literal would take a call for each partition.
     start = F.from_json(F.lit(json.dumps(starts)), "array<long>")[F.col("_run")]
     return runs.select(*rows.columns, (start + F.col("_offset")).alias("position")), starts[-1]
 

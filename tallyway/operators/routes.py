@@ -34,11 +34,12 @@ def route_distances(trips: DataFrame) -> DataFrame:
 def zone_to_zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The origin-destination matrix. Where zones overlap, a trip counts for every combination of their ids."""
     legs = materialize(trips.where(all_finite(*COORDINATES)).groupBy(*COORDINATES).count())
-    spots = legs.selectExpr("stack(2, start_lat, start_lon, end_lat, end_lon) AS (lat, lon)").distinct()
-    located = materialize(ZoneIndex(zones).zone_ids(spots))
+    spots = legs.selectExpr("stack(2, start_lat, start_lon, end_lat, end_lon) AS (lat, lon)")
+    located, zoned = ZoneIndex(zones).zone_ids(spots), legs
     for end in ("start", "end"):
-        legs = lookup(legs, located.toDF(f"{end}_lat", f"{end}_lon", f"{end}_zone_id"), [f"{end}_lat", f"{end}_lon"])
-    return legs.groupBy("start_zone_id", "end_zone_id").agg(F.sum("count").alias("trips"))
+        spot = [f"{end}_lat", f"{end}_lon"]
+        zoned = lookup(zoned, located.toDF(*spot, f"{end}_zone_id"), spot, same_keys=legs)
+    return zoned.groupBy("start_zone_id", "end_zone_id").agg(F.sum("count").alias("trips"))
 
 
 def trip_distance_quantiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -49,9 +50,8 @@ def trip_distance_quantiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     measured = trips.where(all_finite(*COORDINATES)).select(
         F.col("start_lat").alias("lat"), F.col("start_lon").alias("lon"), haversine_km(*COORDINATES).alias("km")
     )
-    located = materialize(ZoneIndex(zones).zone_ids(measured.select("lat", "lon").distinct()))
     return (
-        lookup(measured, located, ["lat", "lon"])
+        lookup(measured, ZoneIndex(zones).zone_ids(measured), ["lat", "lon"])
         .groupBy("zone_id")
         .agg(F.count("*").alias("trips"), F.percentile_approx("km", [0.5, 0.9], 1000).alias("found"))
         .selectExpr("zone_id", "trips", "found[0] AS median_km", "found[1] AS p90_km")
@@ -63,13 +63,11 @@ def zone_hourly_counts(trips: DataFrame, zones: ZoneIndex) -> DataFrame:
     ends = trips.selectExpr(
         "stack(2, start_lat, start_lon, start_time, 1, end_lat, end_lon, stop_time, 0) AS (lat, lon, time, starts)"
     )
-    hourly = (
-        ends.where("time IS NOT NULL")
-        .groupBy("lat", "lon", floor_to(epoch_seconds("time"), 3600).alias("hour_start"))
+    return (
+        lookup(ends.where("time IS NOT NULL"), zones.zone_ids(ends), ["lat", "lon"])
+        .groupBy("zone_id", floor_to(epoch_seconds("time"), 3600).alias("hour_start"))
         .agg(F.sum("starts").alias("start_count"), F.sum(1 - F.col("starts")).alias("end_count"))
     )
-    sums = (F.sum(count).alias(count) for count in ("start_count", "end_count"))
-    return zones.zone_ids(hourly).groupBy("zone_id", "hour_start").agg(*sums)
 
 
 def station_importance(trips: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -84,7 +82,7 @@ def station_importance(trips: DataFrame, iterations: int = 20, damping: float =
     even_share = 1 / max(size, 1)
 
     numbered = lookup(routes, stations.toDF(*START, "departures", "source"), START)
-    numbered = lookup(numbered, stations.drop("departures").toDF(*END, "target"), END)
+    numbered = lookup(numbered, stations.drop("departures").toDF(*END, "target"), END, same_keys=routes)
     links = numbered.select("source", "target", (damping * F.col("trips") / F.col("departures")).alias("weight"))
     dead_ends = stations.where("departures = 0").select("position", F.lit(_COMMON), F.lit(damping * even_share))
     common = trips.sparkSession.range(_COMMON, _COMMON + 1, numPartitions=1).toDF("source")

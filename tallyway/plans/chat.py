@@ -112,17 +112,14 @@ def channel_activity(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank senders over the last one and ten minutes of the stored topic, as a batch."""
-    return activity.trailing_counts(_stored_messages(spark, data_dir))
+    records = DataFolder(spark, data_dir).table("topic_records")
+    return activity.trailing_counts(messages.decode(records), messages.latest_clock(records))
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each minute, how many messages came too late for the windows or were dated ahead."""
-    return activity.message_lateness(_stored_messages(spark, data_dir))
+    return activity.message_lateness(messages.decode(DataFolder(spark, data_dir).table("topic_records")))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).stream("topic_records")
-
-
-def _stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.decode(DataFolder(spark, data_dir).table("topic_records"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.ratings import rmse
 from tallyway.operators import evaluation, neighbors, vector_search
-from tallyway.operators.als import FactorModel, Setting, Trainer, best_setting
+from tallyway.operators.als import FactorModel, Setting, Trainer, best_als_params
 from tallyway.plans.baselines import standard_split
 from tallyway.sources import models
 from tallyway.sources.csv_files import accepted, check_lines
@@ -53,7 +53,7 @@ def select_als_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Tune the factor model, refit and save the winner, and measure it on the test rows."""
     train, test = standard_split(spark, data_dir)
     model, errors = _tune_and_save(train, Store(spark, out_dir))
-    winner = best_setting(errors)
+    winner = best_als_params(errors)
     scored = model.predict(test).withColumn("mean", F.lit(model.mean_rating))
     return scored.agg(
         *_outcome(winner, errors[winner]),
@@ -108,13 +108,13 @@ def _tune_and_save(train: DataFrame, store: Store) -> tuple[FactorModel, dict[Se
     trainer = Trainer(train)
     errors = trainer.cross_validate()
     with store.commit():
-        models.save_model(store, trainer.fit(best_setting(errors)))
+        models.save_model(store, trainer.fit(best_als_params(errors)))
         store.replace("tuning", _tuning_table(store.spark, errors))
     return models.load_model(store), errors
 
 
 def _tuning_table(spark: SparkSession, errors: dict[Setting, float | None]) -> DataFrame:
-    winner = best_setting(errors)
+    winner = best_als_params(errors)
     rows = (
         F.struct(*_outcome(setting, error), F.lit(setting == winner).alias("is_best"))
         for setting, error in errors.items()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StructType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType, TimestampType
 
 from tallyway.functions.columns import computed_once
 from tallyway.functions.csv_fields import parse_value, split_fields
@@ -13,8 +13,8 @@ from tallyway.operators.joins import lookup
 from tallyway.operators.ranking import number_rows
 from tallyway.workspace import materialize, spread
 
-# The types a column can be inferred to have, narrowest first. Anything else is a string.
-INFERRED_TYPES = {"integer": LongType(), "double": DoubleType(), "timestamp": TimestampType()}
+# The types a column can be inferred to have, narrowest first.
+INFERRED_TYPES = {"integer": LongType(), "double": DoubleType(), "timestamp": TimestampType(), "string": StringType()}
 
 
 @dataclass(frozen=True)
@@ -105,25 +105,28 @@ def infer_column_types(lines: DataFrame, file_key: Sequence[str] = ("file_name",
     Comparing the files shows where a column's type drifts. Lines with another number of fields than the
     header are left out, and so are empty fields.
     """
-    first = lines.groupBy(*file_key).agg(F.min(F.struct("line_no", "raw_line")).alias("first"))
-    names = split_fields("first.raw_line")
-    headers = materialize(first.select(*file_key, F.col("first.line_no").alias("header_no"), names.alias("names")))
-
-    widths = headers.select(*file_key, "header_no", F.size("names").alias("width"))
+    headers = materialize(lines.groupBy(*file_key).agg(F.min("line_no").alias("header_no")))
     values = (
-        lookup(spread(lines), widths, file_key)
-        .where("line_no != header_no")
+        lookup(spread(lines), headers, file_key)
         .withColumn("fields", computed_once(split_fields("raw_line")))
-        .where("size(fields) = width")
-        .select(*file_key, F.posexplode("fields").alias("position", "text"))
-        .where("text != ''")
-    )
-    fitting = (
-        F.when(F.bool_and(parse_value("text", data_type).isNotNull()), name)
-        for name, data_type in INFERRED_TYPES.items()
+        .withColumn("width", F.size("fields"))
+        .select("*", F.posexplode("fields").alias("position", "text"))
+        .withColumn("title", F.when(F.col("line_no") == F.col("header_no"), F.col("text")))
     )
-    found = values.groupBy(*file_key, "position").agg(
-        F.coalesce(*fitting).alias("inferred_type"), F.count("*").alias("filled")
+    fits = (F.when(parse_value("text", data_type).isNotNull(), name) for name, data_type in INFERRED_TYPES.items())
+    kind = F.when(F.isnull("title"), F.coalesce(*fits)).alias("kind")
+    column = [*file_key, "width", "position"]
+    mixed_numbers = F.col("kinds") == F.lit(["double", "integer"])
+    shared_type = F.when(F.size("kinds") == 1, F.col("kinds")[0]).when(mixed_numbers, "double")
+    return (
+        values.groupBy(*column, "title", kind)
+        .count()
+        .groupBy(*column)
+        .agg(
+            F.max("title").alias("column_name"),
+            F.array_sort(F.collect_set("kind")).alias("kinds"),
+            F.sum(F.when(F.isnotnull("kind"), F.col("count")).otherwise(0)).alias("filled"),
+        )
+        .where("column_name IS NOT NULL")
+        .select(*file_key, "position", "column_name", shared_type.otherwise("string").alias("inferred_type"), "filled")
     )
-    columns = headers.select(*file_key, F.posexplode("names").alias("position", "column_name"))
-    return columns.join(found, [*file_key, "position"], "left").fillna({"inferred_type": "string", "filled": 0})

@@ -71,6 +71,13 @@ def decode(records: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     return check_records(records, optional).where("reason IS NULL").drop("payload", "reason")
 
 
+def latest_clock(records: DataFrame) -> int | None:
+    """The second in which the last message arrived. Older records are decoded only if the last minute has none."""
+    last_minute = F.col("arrived_at") >= records.agg(F.max("arrived_at") - F.expr("INTERVAL 1 MINUTE")).scalar()
+    clocks = (decode(part).agg(F.max("clock")).first()[0] for part in (records.where(last_minute), records))
+    return next((clock for clock in clocks if clock is not None), None)
+
+
 def rejected_records(checked: DataFrame) -> DataFrame:
     """The records of ``check_records`` that are no messages, as they were delivered."""
     return checked.where("reason IS NOT NULL").select("record_id", "reason", "payload")

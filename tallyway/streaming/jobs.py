@@ -1,5 +1,6 @@
 """Running a stream into stored tables, so that every batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -62,17 +63,23 @@ def into_store(
     After a crash Spark repeats its last batch. If that one was committed, it is only computed again, as
     Spark's own state needs, and not applied.
     """
+    # A stop does not wait for a batch that is still inside Python.
+    turn = threading.Lock()
 
     def apply(batch: DataFrame, number: int) -> None:
         if number <= store.notes.get("batch", -1):
             batch.write.format("noop").mode("append").save()
             return
-        with short_lived_tables(), store.commit():
+        with turn, short_lived_tables(), store.commit():
             update(batch)
             store.notes["batch"] = number
 
+    def finish_in_turn() -> DataFrame:
+        with turn:
+            return finish()
+
     writer = rows.writeStream.outputMode(mode).foreachBatch(apply)
-    return StreamJob(writer.option("checkpointLocation", f"{store.path}/_stream"), finish)
+    return StreamJob(writer.option("checkpointLocation", f"{store.path}/_stream"), finish_in_turn)
 
 
 def into_table(rows: DataFrame, path: str | None, table: str, merge: Merge | None = None) -> StreamJob:

@@ -100,8 +100,8 @@ class SenderMonitor:
         return checked.where("reason IS NULL")
 
     def _advance(self, batch: DataFrame) -> None:
-        decoded = materialize(messages.decode(batch).select("username", "timestamp", "clock"))
-        self._remember(decoded, decoded.agg(F.greatest(F.max("clock"), F.lit(self._now))).first()[0])
+        clocks = [clock for clock in (self._now, messages.latest_clock(batch)) if clock is not None]
+        self._remember(messages.decode(batch), max(clocks, default=None))
 
     def _remember(self, arrived: DataFrame, now: int | None) -> None:
         """Add messages to the history, and forget what has left the longest window by ``now``."""

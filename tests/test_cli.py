@@ -22,6 +22,12 @@ def test_the_relay_runs_as_two_commands(spark, odd_dir, tmp_path):
     assert_same_table(spark.read.parquet(str(tmp_path / "ranking")), run_sql(odd_dir, chat_sql.RELAYED_RANKING))
 
 
+def test_kept_tables_are_listed(odd_dir, tmp_path, capsys):
+    cli.main(["genre_leaderboards", odd_dir, "--out-dir", str(tmp_path)])
+    cli.main(["tables", str(tmp_path)])
+    assert f"{tmp_path}/genre_item_counts/" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("words", ["relay broker data --out-dir out", "relay producer data", "no_such_job data", ""])
 def test_wrong_commands_are_refused(words):
     with pytest.raises(SystemExit, match="2"):

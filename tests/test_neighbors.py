@@ -68,6 +68,13 @@ def test_ties_between_many_equal_users_go_to_the_lower_id(spark, monkeypatch):
     assert rows_of(neighbors.top_neighbors(train, k=3), "u1", "rank", "u2") == expected
 
 
+def test_users_who_share_only_one_hit_are_never_paired(spark):
+    """Everyone has rated movie 0, so pairing its audience would take five billion products."""
+    train = spark.range(100_000).selectExpr("id AS user_id", "explode(array(0, id div 2 + 1)) AS movie_id")
+    pairs = neighbors.user_similarity(train.withColumn("rating", F.lit(4.0)))
+    assert rows_of(pairs.groupBy(F.col("u2") - F.col("u1"), "n").count()) == [(1, 2, 50_000)]
+
+
 @pytest.fixture
 def hits_dir(tmp_path):
     """A few hit movies and heavy raters, as in real ratings."""
