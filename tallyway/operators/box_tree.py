@@ -82,13 +82,18 @@ def nearest(queries: BoxTree, targets: BoxTree, within_km: float = math.inf) ->
         bounded = lookup(boxes.where(F.col("near") <= limit * _MARGIN), bounds, ["a_node"], "left")
         return bounded.where(F.col("near") <= F.least("bound", limit) * _MARGIN)
 
-    leaves = _descend(queries, targets, prune)
+    # A query's own bound comes from the leaves whose boxes hold it, and from one point of every other leaf.
+    leaves, gap = _descend(queries, targets, prune), sphere.squared_chord_to_box("a", "b_box")
+    probes = _children_against_nodes(queries, targets, leaves, 0)
+    probes = _point_pairs(probes.withColumn("b", F.when(gap == 0, F.col("b")).otherwise(F.slice("b", 1, 1))))
+    by_point = probes.groupBy("a_node", "a.position").agg(F.min("far").alias("bound"))
     # Each leaf gets the bounds of its points as a map, so that pairs of points are never shuffled.
-    by_point = _point_pairs(queries, targets, leaves).groupBy("a_node", "a.position").agg(F.min("far").alias("bound"))
     by_leaf = by_point.groupBy("a_node").agg(F.expr("map_from_entries(collect_list((position, bound))) AS bounds"))
+    bound = F.least(F.expr("bounds[a.position]"), limit) * _MARGIN
+    visits = _children_against_nodes(queries, targets, lookup(leaves, materialize(by_leaf), ["a_node"], "left"), 0)
     close = (
-        _point_pairs(queries, targets, lookup(leaves, materialize(by_leaf), ["a_node"]))
-        .where(F.col("near") <= F.expr("bounds[a.position]") * _MARGIN)
+        _point_pairs(visits.where(gap <= bound))
+        .where(F.col("near") <= bound)
         .selectExpr("a.position", "a.point AS a", "b.point AS b")
         .withColumn("distance_km", sphere.distance_between(F.col("a"), F.col("b")))
     )
@@ -106,7 +111,8 @@ def _pairs_within(tree: BoxTree, may_win: Callable[[DataFrame], Column]) -> Data
         boxes = boxes.where("a_node <= b_node")
         return boxes.where(may_win(boxes.where("near > 0")))
 
-    points = _point_pairs(tree, tree, _descend(tree, tree, prune)).where("a.position < b.position")
+    visits = _children_against_nodes(tree, tree, _descend(tree, tree, prune), 0)
+    points = _point_pairs(visits).where("a.position < b.position")
     by_point = points.where("near > 0").groupBy("a.position")
     extremes = by_point.agg(F.max("near").alias("near"), F.min("far").alias("far"))
     return points.where(may_win(extremes)).selectExpr(
@@ -123,24 +129,28 @@ def _descend(left: BoxTree, right: BoxTree, prune: Callable[[DataFrame], DataFra
     bounds = {"near": sphere.least_squared_chord("a", "b"), "far": sphere.greatest_squared_chord("a", "b")}
     pairs = spark.range(1, numPartitions=1).selectExpr("id AS a_node", "id AS b_node")
     for level in range(max(left.height, right.height), 0, -1):
-        boxes = _child_pairs(left, right, pairs, level).where("least(a.low, b.low) < greatest(a.high, b.high)")
-        boxes = boxes.selectExpr("a.node AS a_node", "b.node AS b_node", "a", "b").withColumns(bounds)
+        boxes = (
+            _children_against_nodes(left, right, pairs, level)
+            .select("a", F.explode("b").alias("b"))
+            .where("least(a.low, b.low) < greatest(a.high, b.high)")
+            .withColumns({"a_node": F.col("a.node"), "b_node": F.col("b.node"), **bounds})
+        )
         pairs = materialize(prune(boxes).select("a_node", "b_node"))
         pairs = pairs.repartition(task_count(spark), "a_node", quotient("b_node", ROOT_FANOUT))
     return pairs
 
 
-def _point_pairs(left: BoxTree, right: BoxTree, leaves: DataFrame) -> DataFrame:
-    near, far = sphere.squared_chord_bounds("a", "b")
-    return _child_pairs(left, right, leaves, 0).where("a.label != b.label").withColumns({"near": near, "far": far})
+def _children_against_nodes(left: BoxTree, right: BoxTree, pairs: DataFrame, level: int) -> DataFrame:
+    """For pairs of nodes: each child ``a`` of the first, with the box ``b_box`` and children ``b`` of the second."""
+    firsts = left.tier(level).selectExpr("node AS a_node", "children AS a")
+    seconds = right.tier(level).selectExpr("node AS b_node", "box AS b_box", "children AS b")
+    joined = lookup(lookup(pairs, firsts, ["a_node"]), seconds, ["b_node"], same_keys=pairs)
+    return joined.withColumn("a", F.explode("a"))
 
 
-def _child_pairs(left: BoxTree, right: BoxTree, pairs: DataFrame, level: int) -> DataFrame:
-    opened = pairs
-    for side, tree in (("a", left), ("b", right)):
-        nodes = tree.tier(level).selectExpr(f"node AS {side}_node", f"children AS {side}")
-        opened = lookup(opened, nodes, [f"{side}_node"], same_keys=pairs)
-    return opened.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+def _point_pairs(visits: DataFrame) -> DataFrame:
+    near, far = sphere.squared_chord_bounds("a", "b")
+    return visits.withColumn("b", F.explode("b")).where("a.label != b.label").withColumns({"near": near, "far": far})
 
 
 def _curve_keys() -> dict[str, Column]:

@@ -64,12 +64,12 @@ def rejected_topic_records(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def first_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass each message on once, so that redeliveries do not inflate later counts."""
-    return delivery.first_deliveries(_records(spark, data_dir), out_dir).catch_up()
+    return delivery.first_deliveries(_in_arrival_order(spark, data_dir), out_dir).catch_up()
 
 
 def monitor_sender_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank senders over the last one and ten minutes, every 30 seconds of arrivals and at the end."""
-    return SenderMonitor(spark, out_dir).reports_by_arrival(_records(spark, data_dir)).catch_up()
+    return SenderMonitor(spark, out_dir).reports_by_arrival(_in_arrival_order(spark, data_dir)).catch_up()
 
 
 def live_sender_monitor(
@@ -91,12 +91,12 @@ def sender_activity(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def sliding_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each sender's messages in one- and ten-minute windows that slide every 30 seconds."""
-    return windows.sliding_counts(_records(spark, data_dir), out_dir).catch_up()
+    return windows.sliding_counts(_in_arrival_order(spark, data_dir), out_dir).catch_up()
 
 
 def active_senders_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an estimate of the distinct senders in each sliding ten-minute window."""
-    return windows.active_senders(_records(spark, data_dir), out_dir).catch_up()
+    return windows.active_senders(_in_arrival_order(spark, data_dir), out_dir).catch_up()
 
 
 def heavy_senders_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,3 +123,7 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).stream("topic_records")
+
+
+def _in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).stream("topic_records", whole_backlog=True)

@@ -1,4 +1,7 @@
-"""Jobs that train, tune, use and compare the factor model."""
+"""Jobs that train, tune, use and compare the factor model.
+
+The jobs that use a model take the one that an earlier job saved in ``out_dir``, and otherwise train their own.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +27,22 @@ def fit_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     return models.load_model(store).factors
 
 
-def predict_als(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the test rows whose user and movie the factor model has seen."""
     train, test = standard_split(spark, data_dir)
-    return Trainer(train).fit().predict(test).withColumnRenamed("pred", "prediction")
+    return models.load_or_fit(train, out_dir).predict(test).withColumnRenamed("pred", "prediction")
 
 
-def recommend_als(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each user, the ten unrated movies that the factor model scores highest."""
     train = standard_split(spark, data_dir).train
-    model = Trainer(train).fit()
+    model = models.load_or_fit(train, out_dir)
     return vector_search.recommend(model.vectors("user"), model.vectors("movie"), train)
 
 
-def similar_movies_als(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_movies_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each movie's ten nearest movies by the cosine of their factors, for lists of related titles."""
-    model = Trainer(standard_split(spark, data_dir).train).fit()
+    model = models.load_or_fit(standard_split(spark, data_dir).train, out_dir)
     nearest = vector_search.nearest_by_cosine(model.vectors("movie"))
     return nearest.selectExpr("a AS movie_id", "rank", "b AS similar_movie_id", "score AS cosine")
 
@@ -96,12 +99,9 @@ def compare_models_same_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_als_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track a saved model's error on each incoming rating file. The first run trains it on the stored ratings."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or new_folder(spark)
-    saved = Store(spark, f"{out_dir}/model")
-    if not models.has_model(saved):
-        with saved.commit():
-            models.save_model(saved, Trainer(data.ratings().where("rating IS NOT NULL")).fit())
+    model = models.load_or_fit(data.ratings().where("rating IS NOT NULL"), f"{out_dir}/model")
     incoming = accepted(check_lines(data.stream("rating_lines"), RATING_FIELDS))
-    return rating_streams.model_errors(incoming, models.load_model(saved), f"{out_dir}/errors").catch_up()
+    return rating_streams.model_errors(incoming, model, f"{out_dir}/errors").catch_up()
 
 
 def _tune_and_save(train: DataFrame, store: Store) -> tuple[FactorModel, dict[Setting, float | None]]:

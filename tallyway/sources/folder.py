@@ -45,8 +45,8 @@ class DataFolder:
     def table(self, name: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[name]).parquet(self._at(f"{name}.parquet"))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        return stream_files(self._spark, self._at(f"{name}.parquet"), SCHEMAS[name], files_per_batch)
+    def stream(self, name: str, whole_backlog: bool = False) -> DataFrame:
+        return stream_files(self._spark, self._at(f"{name}.parquet"), SCHEMAS[name], whole_backlog)
 
     def topic(self) -> FolderTopic:
         return FolderTopic(self._spark, self._at("topic_records.parquet"))

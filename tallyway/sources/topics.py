@@ -11,6 +11,7 @@ from tallyway.files import File
 from tallyway.sources.store import Store
 
 RECORD_SCHEMA = "record_id long, arrived_at timestamp, payload string"
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 # A Kafka record's id is its offset, followed by this many bits for its partition.
 _PARTITION_BITS = 16
@@ -18,7 +19,7 @@ _PARTITION_BITS = 16
 
 class Topic(Protocol):
     def read(self) -> DataFrame:
-        """A stream of all records, from the oldest."""
+        """A stream of all records, from the oldest. A later batch holds later arrivals."""
 
     def read_newest(self, progress: Store) -> DataFrame:
         """A stream of the records that arrive after the first start of the job that keeps ``progress``."""
@@ -30,11 +31,15 @@ class Topic(Protocol):
         """All records so far, as a table."""
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table as a stream of its files. By default a batch takes all the files that have arrived."""
+def stream_files(spark: SparkSession, path: str, schema: str, whole_backlog: bool = False) -> DataFrame:
+    """A Parquet table as a stream of its files, in batches of up to ``BATCH_BYTES_PER_CORE``.
+
+    Files say nothing about the order of their rows. A job that needs its rows in order of arrival therefore
+    takes the ``whole_backlog`` as one batch, and relies only on later files holding later rows.
+    """
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source takes folders and patterns, so a single file is given as a pattern.
     folder, slash, name = path.rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}" if File(spark, path).is_file() else path)
@@ -46,11 +51,10 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
         self._create()
-        return stream_files(self.spark, self.path, RECORD_SCHEMA, self.files_per_batch)
+        return stream_files(self.spark, self.path, RECORD_SCHEMA, whole_backlog=True)
 
     def read_newest(self, progress: Store) -> DataFrame:
         arrival = F.unix_micros("arrived_at")

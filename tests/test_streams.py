@@ -65,6 +65,19 @@ def test_batches_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, j
     assert_same_table(run_in_three_deliveries(spark, job, tmp_path, name, ROWS[name]), run_sql(odd_dir, sql))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [chat.first_deliveries, chat.monitor_sender_activity, chat.sender_activity, chat.sliding_counts],
+    ids=lambda job: job.__name__,
+)
+def test_a_backlog_may_be_stored_in_any_order(spark, odd_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("tallyway.sources.topics.BATCH_BYTES_PER_CORE", 1)
+    newest_first = sorted(ROWS["topic_records"], key=lambda record: record[1], reverse=True)
+    for file in (newest_first[:60], newest_first[60:]):
+        deliver(tmp_path, "topic_records", file)
+    assert_same_table(job(spark, str(tmp_path)), run_sql(odd_dir, STREAMS[job][1]))
+
+
 def test_a_report_waits_for_the_rest_of_its_second(spark, tmp_path):
     only_junk = [(9, at(T0 + 99), "{")]
     for batch in (records((0, "a", 0), (30, "a", 30)), records((30, "b", 30)), only_junk, records((45, "c", 45))):
