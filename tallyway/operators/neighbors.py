@@ -4,12 +4,10 @@
 Neighbour lists have a user ``u1``, a neighbour ``u2``, their ``sim`` and the neighbour's ``rank``.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from tallyway.operators import evaluation, sparse
 from tallyway.operators.copies import bundle_copies
 from tallyway.operators.joins import lookup, tiled_join
 from tallyway.operators.ranking import first_per_group
-from tallyway.operators.similarity import RatingMatrix, ShrunkCosine, symmetrize_edges
+from tallyway.operators.similarity import RatingMatrix, ShrunkCosine
 from tallyway.operators.sparse import Columns, Tile, best_per_row, grade
 from tallyway.session import ship_with_tasks
 from tallyway.workspace import materialize, task_count
@@ -26,10 +24,8 @@ from tallyway.workspace import materialize, task_count
 ship_with_tasks(__name__)
 
 _COPIES_PER_BUNDLE = 32
-_TIERS_PER_DOUBLING = 4
-_TIERS = 20 * _TIERS_PER_DOUBLING
+# A vote that outweighs any number of others.
 _VETO = -1e30
-_AS_USERS = {"a": "u1", "b": "u2"}
 
 
 def co_ratings(train: DataFrame) -> DataFrame:
@@ -55,7 +51,8 @@ def user_similarity(train: DataFrame, measure: ShrunkCosine = ShrunkCosine()) ->
 
 def top_neighbors(train: DataFrame, k: int = 50, measure: ShrunkCosine = ShrunkCosine()) -> DataFrame:
     """Each user's ``k`` most similar users."""
-    return RatingMatrix(train, "user_id", "movie_id", measure).nearest(k).drop("n").withColumnsRenamed(_AS_USERS)
+    nearest = RatingMatrix(train, "user_id", "movie_id", measure).nearest(k)
+    return nearest.selectExpr("a AS u1", "b AS u2", "sim", "rank")
 
 
 def similar_movies(train: DataFrame, k: int = 10, measure: ShrunkCosine = ShrunkCosine()) -> DataFrame:
@@ -64,45 +61,6 @@ def similar_movies(train: DataFrame, k: int = 10, measure: ShrunkCosine = Shrunk
     return nearest.withColumnsRenamed({"a": "movie_id", "b": "similar_movie_id"})
 
 
-def top_neighbors_approx(
-    train: DataFrame, k: int = 50, quality: float = 0.9, audited: int = 300, measure: ShrunkCosine = ShrunkCosine()
-) -> DataFrame:
-    """Neighbour lists whose exact similarities add up to at least ``quality`` of the best possible sum.
-
-    Shrinkage favours partners with many ratings, so most users find good neighbours among the heavy raters,
-    and pairs of two light raters, which are most pairs of a hit movie, can be skipped. Where to draw that
-    line is measured: about ``audited`` random users are compared with everyone, and the line is the highest
-    that leaves them ``quality`` with four standard errors to spare. If none does, the result is exact.
-    """
-    matrix = RatingMatrix(train, "user_id", "movie_id", measure)
-    tier = F.floor(_TIERS_PER_DOUBLING * F.log2("ratings"))
-    users = materialize(matrix.rows().select("row", tier.alias("tier")))
-    sampled = F.pmod(F.xxhash64("row", F.lit("audit")), F.lit(max(users.count(), 1))) < audited
-
-    partners = symmetrize_edges(matrix.pairs(sampled), "a", "b").withColumnRenamed("a", "row").where(sampled)
-    partners = lookup(partners, users.withColumnRenamed("row", "b"), ["b"])
-    lowest_tier = _highest_sufficient_tier(partners, k, quality)
-    return matrix.nearest(k, tier >= lowest_tier).drop("n").withColumnsRenamed(_AS_USERS)
-
-
-def _highest_sufficient_tier(partners: DataFrame, k: int, quality: float) -> int:
-    """The highest tier from which on the partners still give the audited users ``quality`` of their best sum."""
-
-    def sums_by_lowest_tier(contenders: pa.Table) -> pa.Table:
-        contenders = contenders.sort_by([("sim", "descending")])
-        allowed = contenders["tier"].to_numpy() >= np.arange(_TIERS)[:, None]
-        return pa.table({"sums": [(allowed & (allowed.cumsum(axis=1) <= k)) @ contenders["sim"].to_numpy()]})
-
-    by_user = first_per_group(partners, ["row", "tier"], [F.desc("sim")], k).select("row", "tier", "sim").groupBy("row")
-    sums = np.array([user.sums for user in by_user.applyInArrow(sums_by_lowest_tier, "sums array<double>").collect()])
-    if len(sums) == 0:
-        return 0
-    surplus = sums - quality * sums[:, :1]
-    # The second margin is for a kind of user, up to ten in every audit's worth, that the audit happened to miss.
-    margin = np.maximum(4 * surplus.std(axis=0) / math.sqrt(len(sums)), 10 * sums.mean(axis=0) / len(sums))
-    return int(np.flatnonzero(surplus.mean(axis=0) >= margin).max(initial=0))
-
-
 def neighbor_ratings(train: DataFrame, test: DataFrame, neighbors: DataFrame) -> DataFrame:
     """The evidence for each test row: its user's neighbours, each with every rating they gave that movie.
 
@@ -111,7 +69,7 @@ def neighbor_ratings(train: DataFrame, test: DataFrame, neighbors: DataFrame) ->
     lists = materialize(neighbors.selectExpr("u1 AS user_id", "u2 AS neighbor_id", "sim"))
     rated = train.selectExpr("user_id AS neighbor_id", "movie_id", "rating AS neighbor_rating")
     asked = test.withColumnRenamed("rating", "actual_rating").repartition(task_count(test.sparkSession))
-    asked = lookup(asked, lists, ["user_id"], "left")
+    asked = lookup(asked, lists, ["user_id"], "left", same_keys=test)
     return (
         lookup(asked, materialize(bundle_copies(rated, _COPIES_PER_BUNDLE)), ["neighbor_id", "movie_id"], "left")
         .withColumn("copy", _repeat(F.coalesce("copies", F.lit(1))))
@@ -175,21 +133,10 @@ def recommend_user_cf(train: DataFrame, neighbors: DataFrame, k: int = 10) -> Da
     neighbors = materialize(neighbors.selectExpr("bigint(u1) AS row", "u2 AS column", "sim", "rank"))
     vetoes = neighbors.where("rank = 1").select("row", "row", F.lit(0.0), F.lit(_VETO))
     lists = neighbors.select("row", "column", "sim", F.lit(1.0).alias("vote")).union(vetoes)
-    rated = materialize(_cells(train).selectExpr("movie_id AS row", "u2 AS column", "double(n)", "total"))
-
-    movie_blocks = rated.count() // sparse.BLOCK_CELLS + 1
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    user_blocks = max(neighbors.count() // sparse.BLOCK_CELLS + 1, math.ceil(cores / movie_blocks))
-    lists = lists.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(user_blocks)) * movie_blocks)
-    rated = rated.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(movie_blocks)))
-    tiles = (
-        sparse.visit_blocks(lists, rated)
-        .withColumn("left", F.lit(True))
-        .unionByName(sparse.visit_blocks(rated, lists).withColumn("left", F.lit(False)), allowMissingColumns=True)
-        .withColumn("tile", F.col("block") + F.col("other_block"))
-    )
+    rated = _cells(train).selectExpr("bigint(movie_id) AS row", "u2 AS column", "double(n) AS n", "total")
+
     schema = "a long, b long, score double, support long"
-    offers = sparse.map_tiles(tiles, user_blocks * movie_blocks, partial(_best_unrated, k), schema)
+    offers = sparse.multiply(lists, materialize(rated), partial(_best_unrated, k), schema)
     best = first_per_group(offers, ["a"], [grade(F.col("score")).desc(), F.desc("support"), "b"], k)
     return best.selectExpr("a AS user_id", "rank", "b AS movie_id", "score", "support")
 

@@ -46,6 +46,12 @@ def test_tiled_join_spreads_the_pairs_of_one_key(skewed, as_if_large):
     assert largest_share(joined) < 0.3
 
 
+def test_a_join_without_keys_runs_on_all_tasks_even_though_its_input_is_tiny(skewed):
+    everything = tiled_join(skewed.selectExpr("id AS a"), skewed.selectExpr("id AS b"), [])
+    assert everything.count() == 4000**2
+    assert largest_share(everything) < 0.3
+
+
 def test_top_rows_of_a_group_are_limited_before_the_shuffle(skewed):
     assert "Partial" in plan_of(first_per_group(skewed, ["key"], ["id"], 3)).split("Exchange")[1]
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL: on sample tables, awkward rows and no rows at all."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyway.plans import (
@@ -101,11 +103,14 @@ SQL_OF = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(job(spark, data_dir), run_sql(data_dir, SQL_OF[job]))
+def test_job_matches_its_sql(spark, small_dir, odd_dir, empty_dir, subtests, job):
+    folders = {"sample": small_dir, "awkward": odd_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as pool:
+        runs = {tables: pool.submit(lambda path: job(spark, path).toArrow(), folders[tables]) for tables in folders}
+    for tables, run in runs.items():
+        with subtests.test(tables):
+            assert_same_table(run.result(), run_sql(folders[tables], SQL_OF[job]))
 
 
 @pytest.mark.parametrize(
