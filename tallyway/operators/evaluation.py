@@ -126,7 +126,7 @@ def fit_rating_biases(train: DataFrame, iterations: int = 10, damping: float = 1
         train.groupBy("user_id", "movie_id").agg(F.count("*").alias("repeats"), F.sum("rating").alias("total"))
     )
     mean = F.lit(cells.agg(F.sum("total") / F.sum("repeats")).first()[0])
-    unexplained = F.col("total") - F.col("repeats") * (mean + F.zeroifnull("bias"))
+    unexplained = F.col("total") - F.col("repeats") * (mean + F.col("bias"))
     estimate = F.sum("repeats").alias("n"), (F.sum(unexplained) / (F.sum("repeats") + damping)).alias("bias")
 
     def refit(key: str, with_other_side: Step) -> Step:
@@ -134,7 +134,7 @@ def fit_rating_biases(train: DataFrame, iterations: int = 10, damping: float = 1
 
     with repeated_join(cells, "user_id") as with_users, repeated_join(cells, "movie_id") as with_movies:
         steps = [refit("movie_id", with_users), refit("user_id", with_movies)] * iterations
-        movies = iterate(cells.selectExpr("user_id", "0D AS bias").limit(0), steps[:-1])
+        movies = iterate(cells.selectExpr("user_id", "0D AS bias").distinct(), steps[:-1])
         users = iterate(movies, steps[-1:])
     return movies.selectExpr("'movie' AS side", "movie_id AS id", "n", "bias").union(users.selectExpr("'user'", "*"))
 

@@ -90,7 +90,7 @@ def station_importance(trips: DataFrame, iterations: int = 20, damping: float =
     # Every station passes on the common part along with its own.
     from_common = links.groupBy("target").sum("weight").select(F.lit(_COMMON), "*")
     restart = F.when(F.col("target") == _COMMON, (1 - damping) * even_share).otherwise(0)
-    received = F.sum(F.col("weight") * F.zeroifnull("value")) + restart
+    received = F.sum(F.col("weight") * F.col("value")) + restart
 
     with repeated_join(materialize(links.union(from_common)), "source") as with_links:
 
