@@ -149,3 +149,21 @@ def compare_models(predictions: Mapping[str, DataFrame]) -> DataFrame:
     side_by_side = reduce(DataFrame.union, errors).agg(baseline, F.collect_list(F.struct("*")).alias("models"))
     gain = F.try_divide(100 * (F.col("baseline") - F.col("rmse")), "baseline").alias("improvement_pct")
     return side_by_side.select("baseline", F.inline("models")).select("model", "rmse", gain, "n")
+
+
+def compare_recommendations(lists: Mapping[str, DataFrame], test: DataFrame, liked_from: float = 4.0) -> DataFrame:
+    """How well each model's rows of ``user_id`` and ``movie_id`` foresee the test movies that users liked.
+
+    Only users who liked one are judged. ``precision`` is the share of their recommendations that are such
+    ``hits``, and ``recall`` the share of liked movies that were recommended.
+    """
+    liked = materialize(test.where(F.col("rating") >= liked_from).select("user_id", "movie_id").distinct())
+    judged, wanted = liked.select("user_id").distinct(), F.lit(liked.count())
+    counts = (
+        rows.join(judged, "user_id")
+        .join(liked.withColumn("hit", F.lit(True)), ["user_id", "movie_id"], "left")
+        .agg(F.lit(model).alias("model"), F.count("*").alias("recommended"), F.count("hit").alias("hits"))
+        for model, rows in lists.items()
+    )
+    shares = {"precision": F.try_divide("hits", "recommended"), "recall": F.try_divide("hits", wanted)}
+    return reduce(DataFrame.union, counts).withColumns(shares)

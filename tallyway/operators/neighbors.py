@@ -24,6 +24,7 @@ from tallyway.workspace import materialize, task_count
 ship_with_tasks(__name__)
 
 _COPIES_PER_BUNDLE = 32
+_SWAPPED_IDS = ("movie_id AS user_id", "user_id AS movie_id")
 # A vote that outweighs any number of others.
 _VETO = -1e30
 
@@ -89,6 +90,12 @@ def predict_user_cf(train: DataFrame, test: DataFrame, neighbors: DataFrame, fil
     return predicted
 
 
+def predict_item_cf(train: DataFrame, test: DataFrame, k: int = 50) -> DataFrame:
+    """The same prediction with the roles swapped: from the user's own ratings of the movie's ``k`` most similar."""
+    train, test = (rows.selectExpr(*_SWAPPED_IDS, "rating") for rows in (train, test))
+    return predict_user_cf(train, test, top_neighbors(train, k)).selectExpr(*_SWAPPED_IDS, "rating", "pred")
+
+
 def evaluate_user_cf(train: DataFrame, test: DataFrame, k: int = 50) -> DataFrame:
     """One row that sets the error of the neighbours' predictions against that of the mean training rating."""
     baseline = evaluation.predict_baseline(train, test).selectExpr("rating", "pred AS baseline", "false AS by_cf")

@@ -1,4 +1,4 @@
-"""Top-k lists and row numbers that never send an unbounded group to one task."""
+"""Top-k lists, row numbers and predecessors that never send an unbounded group to one task."""
 
 import json
 from collections.abc import Sequence
@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.columns import ColumnOrName
+from tallyway.functions.numbers import quotient
 from tallyway.workspace import materialize
 
+ROWS_PER_STRETCH = 10_000
+
 
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int = 10) -> DataFrame:
     """The first ``k`` rows in ``order``, led by their ``rank`` from 1."""
@@ -58,6 +61,19 @@ def rank_all(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName
     return runs.join(shifts, "_piece").select(*rows.columns, rank.alias("rank"))
 
 
+def with_previous(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """All rows with the row before them in ``order``, as the struct ``previous``.
+
+    This stands in for ``lag`` over a group of any size. The sorted rows are cut into stretches, and the last
+    row of each is lent to the next.
+    """
+    numbered, _ = number_rows(rows, order)
+    own, following = (quotient(F.col("position") + step, ROWS_PER_STRETCH) for step in (0, 1))
+    lent = numbered.withColumn("_stretch", F.explode(F.sequence(own, following)))
+    previous = F.lag(F.struct(rows.columns)).over(Window.partitionBy("_stretch").orderBy("position"))
+    return lent.withColumn("previous", previous).where(F.col("_stretch") == own).select(*rows.columns, "previous")
+
+
 def _sorted_runs(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Range-sort the rows and store them, which fixes each one's partition and offset for good."""
     offset = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)

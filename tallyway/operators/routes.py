@@ -9,7 +9,7 @@ from tallyway.operators.flows import STATION, station_at
 from tallyway.operators.iteration import iterate, repeated_join
 from tallyway.operators.joins import lookup
 from tallyway.operators.polygons import ZoneIndex
-from tallyway.operators.ranking import number_rows
+from tallyway.operators.ranking import number_rows, with_previous
 from tallyway.workspace import materialize
 
 START = ("start_name", "start_lat", "start_lon")
@@ -31,6 +31,23 @@ def route_distances(trips: DataFrame) -> DataFrame:
     )
 
 
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """How often a bike was left at one station and next taken from another, so that someone must have moved it.
+
+    These moves balance the stations' departures and arrivals. Stations go by id here, since one that is
+    renamed has not been left. A ride that was logged twice counts once.
+    """
+    ride = ["bike_id", "start_time", "start_station_id", "end_station_id"]
+    rides = trips.select(ride).dropna(subset=["bike_id", "start_time"]).distinct()
+    return (
+        with_previous(rides, ride)
+        .where("previous.bike_id = bike_id AND previous.end_station_id != start_station_id")
+        .groupBy("previous.end_station_id", "start_station_id")
+        .count()
+        .toDF("from_station_id", "to_station_id", "relocations")
+    )
+
+
 def zone_to_zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The origin-destination matrix. Where zones overlap, a trip counts for every combination of their ids."""
     legs = materialize(trips.where(all_finite(*COORDINATES)).groupBy(*COORDINATES).count())

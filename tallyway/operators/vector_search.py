@@ -55,6 +55,13 @@ def recommend(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int = 10
     return best.selectExpr("a AS user_id", "rank", "b AS movie_id", "score")
 
 
+def recommend_popular(rated: DataFrame, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` unrated movies with the most ratings: a model with popularity as its one factor."""
+    users = rated.selectExpr("user_id AS id").distinct().withColumn("factors", F.lit([1.0]))
+    movies = rated.groupBy(F.col("movie_id").alias("id")).agg(F.array(F.count("*").cast("double")).alias("factors"))
+    return recommend(materialize(users), movies, rated, k)
+
+
 def nearest_by_cosine(vectors: DataFrame, k: int = 10) -> DataFrame:
     """Each vector ``a`` with the ``k`` others ``b`` of the highest cosine ``score``. Zero vectors have none.
 

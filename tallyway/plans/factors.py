@@ -96,6 +96,17 @@ def compare_models_same_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of three kinds of top-ten lists, as a low rating error need not make a useful list."""
+    train, test = standard_split(spark, data_dir)
+    lists = {
+        "most_rated": vector_search.recommend_popular(train),
+        "user_cf": neighbors.recommend_user_cf(train, neighbors.top_neighbors(train)),
+        "als": recommend_als(spark, data_dir),
+    }
+    return evaluation.compare_recommendations(lists, test)
+
+
 def stream_als_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track a saved model's error on each incoming rating file. The first run trains it on the stored ratings."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or new_folder(spark)

@@ -52,6 +52,15 @@ NEIGHBOR_PREDICTIONS = f"""
 WITH {_NEIGHBORS} SELECT user_id, movie_id, rating AS actual_rating, pred FROM predictions WHERE k = 50
 """
 
+SIMILAR_MOVIE_PREDICTIONS = f"""
+WITH {SPLIT}, {_similar("alike", "movie_id", "user_id")}
+SELECT asked.user_id, asked.movie_id, asked.rating AS actual_rating, sum(sim * train.rating) / sum(sim) AS pred
+FROM (SELECT DISTINCT * FROM test) asked
+JOIN alike ON u1 = asked.movie_id AND rank <= 50
+JOIN train ON train.movie_id = u2 AND train.user_id = asked.user_id
+GROUP BY ALL
+"""
+
 NEIGHBOR_ERROR = f"""
 WITH {_NEIGHBORS}
 SELECT *, 100 * (baseline_rmse - cf_rmse) / nullif(baseline_rmse, 0) AS improvement_pct

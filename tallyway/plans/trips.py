@@ -119,6 +119,11 @@ def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_distances(DataFolder(spark, data_dir).trips())
 
 
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often bikes were moved between two stations without a trip."""
+    return routes.bike_relocations(DataFolder(spark, data_dir).trips())
+
+
 def trip_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the long trip of each start zone: median and 90th percentile in kilometres."""
     data = DataFolder(spark, data_dir)

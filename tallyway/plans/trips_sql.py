@@ -113,6 +113,16 @@ SELECT *, {kilometres("start_lat", "start_lon", "end_lat", "end_lon")} AS distan
 FROM routes
 """
 
+BIKE_RELOCATIONS = """
+SELECT from_station_id, start_station_id AS to_station_id, count(*) AS relocations FROM (
+    SELECT *, lag(end_station_id) OVER (
+                  PARTITION BY bike_id ORDER BY start_time, start_station_id NULLS FIRST, end_station_id NULLS FIRST
+              ) AS from_station_id
+    FROM (SELECT DISTINCT bike_id, start_time, start_station_id, end_station_id FROM trips)
+    WHERE bike_id IS NOT NULL AND start_time IS NOT NULL)
+WHERE from_station_id != start_station_id GROUP BY ALL
+"""
+
 _NEXT_SCORES = """
     scores_{after} AS MATERIALIZED (
         SELECT station, 0.15e0 / n + 0.85e0 * (coalesce(received, 0) + stranded / n) AS score

@@ -65,4 +65,5 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("tallyway.operators.joins.ROWS_PER_SALT", 20)
     monkeypatch.setattr("tallyway.operators.joins.TILE_SIDE", 16)
+    monkeypatch.setattr("tallyway.operators.ranking.ROWS_PER_STRETCH", 3)
     monkeypatch.setattr("tallyway.operators.similarity._SMALLEST_BLOCK", 1)

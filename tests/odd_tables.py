@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -61,8 +62,9 @@ def feature(object_id: object, kind: str | None, coordinates: list | None = None
     return {"type": "Feature", "properties": {"objectid": object_id, **properties}, "geometry": geometry}
 
 
-def trip(start: tuple, end: tuple, start_time: float | None = T0, stop_time: float | None = T0 + 600) -> tuple:
-    return 600, start_time and at(start_time), stop_time and at(stop_time), 1, *start, 2, *end, BIG, "member"
+def trip(start: tuple, end: tuple, times: Sequence = (T0, T0 + 600), ids: Sequence = (1, 2, BIG)) -> tuple:
+    """A trip between two names with positions. ``ids`` are those of the two stations and the bike."""
+    return 600, *(time and at(time) for time in times), ids[0], *start, ids[1], *end, ids[2], "member"
 
 
 def payload(username: object, timestamp: object, message_id: object = 1, channel_id: object = 7, **more) -> str:
@@ -141,7 +143,8 @@ def _trips() -> list[tuple]:
     ]
     draw = random.Random(1)
     times = [T0, T0 + 3600, T0 - 900_000, -0.5, None]
-    trips = [trip(*draw.choices(stations, k=2), *draw.choices(times, k=2)) for _ in range(90)]
+    ids = [1, 2, BIG, None]
+    trips = [trip(*draw.choices(stations, k=2), draw.choices(times, k=2), draw.choices(ids, k=3)) for _ in range(90)]
     only_one_way = [trip(("Source", 4.5, 4.5), stations[0]), trip(stations[0], ("Sink", 0.7, 3.0))]
     return trips + [trip(stations[0], stations[0])] * 45 + only_one_way
 

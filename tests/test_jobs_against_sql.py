@@ -53,6 +53,7 @@ SQL_OF = {
     trips.export_station_layer: trips_sql.STATION_LAYER,
     trips.zone_to_zone_flows: trips_sql.ZONE_TO_ZONE_FLOWS,
     trips.route_distances: trips_sql.ROUTE_DISTANCES,
+    trips.bike_relocations: trips_sql.BIKE_RELOCATIONS,
     trips.station_importance: trips_sql.STATION_IMPORTANCE,
     trips.stream_zone_hourly_flows: trips_sql.ZONE_HOURLY_FLOWS,
     deliveries.read_csv_inferred: deliveries_sql.COLUMN_TYPES,
@@ -97,6 +98,7 @@ SQL_OF = {
     filtering.top_neighbors: filtering_sql.TOP_NEIGHBORS,
     filtering.neighbor_ratings: filtering_sql.NEIGHBOR_RATINGS,
     filtering.predict_user_cf: filtering_sql.NEIGHBOR_PREDICTIONS,
+    filtering.predict_item_cf: filtering_sql.SIMILAR_MOVIE_PREDICTIONS,
     filtering.recommend_user_cf: filtering_sql.NEIGHBOR_RECOMMENDATIONS,
     filtering.tune_neighbor_count: filtering_sql.ERROR_BY_NEIGHBOR_COUNT,
     filtering.similar_movies: filtering_sql.SIMILAR_MOVIES,
@@ -122,6 +124,7 @@ def test_job_matches_its_sql(spark, small_dir, odd_dir, empty_dir, subtests, job
         places.place_clusters,
         trips.assign_zones,
         trips.zone_to_zone_flows,
+        trips.bike_relocations,
         trips.station_importance,
         deliveries.read_csv_inferred,
         chat.publish_messages,
