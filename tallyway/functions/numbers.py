@@ -30,7 +30,7 @@ def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
-def floor_to(value: ColumnOrName, step: int) -> Column:
+def floor_to(value: ColumnOrName, step: Column | int) -> Column:
     """The greatest multiple of ``step`` that does not exceed the integer ``value``."""
     return as_column(value) - F.pmod(value, F.lit(step))
 

@@ -21,6 +21,8 @@ REPORT_SECONDS = 30
 
 REPORT_SCHEMA = "as_of long, window_minutes int, rank int, username string, n long"
 
+_DAY = 86_400
+
 
 def count_arrivals(messages: DataFrame) -> DataFrame:
     """Messages as counts ``n``, which leaves even the busiest sender with few rows for each second."""
@@ -45,14 +47,20 @@ def rankings_at(
     """One report for each of the ascending ``times``, over what had arrived by then.
 
     A message counts from its arrival until its window has passed. It looks for reports only in the slots
-    of ``spacing`` seconds that this span touches, which makes the range join an equi-join.
+    of ``spacing`` seconds that this span touches, which makes the range join an equi-join. A message that is
+    dated far ahead spans too many of those, and uses slots of a day.
     """
     reports = arrivals.sparkSession.createDataFrame(pa.table({"as_of": times}))
     length = 60 * F.col("window_minutes")
     since, until = F.greatest("clock", F.lit(times[0])), F.least("timestamp", times[-1] - length.cast("long")) + length
-    slots = F.sequence(floor_to(since, spacing), until, F.lit(spacing))
-    spans = _in_each_window(arrivals, minutes).where(since <= until).withColumn("slot", F.explode(slots))
-    met = lookup(spans, reports.withColumn("slot", floor_to("as_of", spacing)), ["slot"])
+    spans = (
+        _in_each_window(arrivals, minutes)
+        .where(since <= until)
+        .withColumn("width", F.when(until - since > _DAY, _DAY).otherwise(spacing))
+        .withColumn("slot", F.explode(F.sequence(floor_to(since, F.col("width")), until, "width")))
+    )
+    reports = reports.withColumn("width", F.explode(F.lit(sorted({spacing, _DAY}))))
+    met = lookup(spans, reports.withColumn("slot", floor_to("as_of", F.col("width"))), ["width", "slot"])
     return activity_report(met.where(F.col("as_of").between(since, until)))
 
 

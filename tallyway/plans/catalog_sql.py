@@ -25,6 +25,11 @@ WHERE genre != '(no genres listed)'
 
 GENRE_ITEM_COUNTS = f"SELECT genre, count(DISTINCT movie_id) AS movie_count FROM ({MOVIE_GENRES}) GROUP BY ALL"
 
+EXACT_GENRE_SUMMARY = f"""
+SELECT genre, count(*) AS rating_cnt, avg(rating) AS avg_rating, count(DISTINCT user_id) AS raters
+FROM (SELECT DISTINCT movie_id, genre FROM ({MOVIE_GENRES})) JOIN ratings USING (movie_id) GROUP BY genre
+"""
+
 ITEM_RATING_STATS = "SELECT movie_id, count(*) AS rating_cnt, avg(rating) AS avg_rating FROM ratings GROUP BY ALL"
 
 ITEM_STATS_WITH_TITLES = f"WITH {_STATS} SELECT movie_id, title, genres_arr, rating_cnt, mean AS avg_rating FROM stats"

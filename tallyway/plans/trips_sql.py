@@ -113,6 +113,13 @@ SELECT *, {kilometres("start_lat", "start_lon", "end_lat", "end_lon")} AS distan
 FROM routes
 """
 
+TRIP_LENGTHS_BY_ZONE = f"""
+WITH {_STATIONS}, {_FLOWS}
+SELECT zone_id, list({kilometres("lat", "lon", "end_lat", "end_lon")}) AS km
+FROM trips JOIN zone_ids ON lat = start_lat AND lon = start_lon
+WHERE isfinite(end_lat) AND isfinite(end_lon) GROUP BY zone_id
+"""
+
 BIKE_RELOCATIONS = """
 SELECT from_station_id, start_station_id AS to_station_id, count(*) AS relocations FROM (
     SELECT *, lag(end_station_id) OVER (

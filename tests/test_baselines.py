@@ -29,12 +29,7 @@ def test_copies_of_one_row_are_drawn_independently(spark):
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 def test_genre_summary_is_exact_but_for_the_audience(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = run_sql(
-        data_dir,
-        f"""SELECT genre, count(*) AS rating_cnt, avg(rating) AS avg_rating, count(DISTINCT user_id) AS raters
-            FROM (SELECT DISTINCT movie_id, genre FROM ({catalog_sql.MOVIE_GENRES})) JOIN ratings USING (movie_id)
-            GROUP BY genre""",
-    )
+    exact = run_sql(data_dir, catalog_sql.EXACT_GENRE_SUMMARY)
     found = catalog.genre_rating_summary(spark, data_dir)
     assert_same_table(found.drop("raters"), exact.drop_columns("raters"))
     audiences = {row["genre"]: row["raters"] for row in exact.to_pylist()}

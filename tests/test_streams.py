@@ -118,6 +118,11 @@ def test_extreme_timestamps_stop_no_job(spark, tmp_path):
     assert max(rows_of(chat.message_lateness(spark, data_dir), "max_lag")) == (2**63 - 1,)
 
 
+def test_a_message_dated_decades_after_its_arrival_counts_in_every_report(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"topic_records": records((-T0, "unset clock", 5), (0, "a", 0), (70, "a", 70))})
+    assert_same_table(chat.monitor_sender_activity(spark, data_dir), run_sql(data_dir, chat_sql.ACTIVITY_REPORTS))
+
+
 def test_live_monitor_starts_at_the_newest_record_and_goes_by_the_wall_clock(spark, tmp_path):
     deliver(tmp_path, "topic_records", records((0, "before", 0)))
     topic, now = DataFolder(spark, tmp_path).topic(), T0

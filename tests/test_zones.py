@@ -2,10 +2,11 @@ import json
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallyway.operators import flows
-from tallyway.plans import shared_sql, trips, trips_sql
+from tallyway.plans import deliveries_sql, trips, trips_sql
 from tallyway.sources import geojson
 from tallyway.sources.store import Store
 from tests.odd_tables import ROWS, feature, square, trip, write_tables
@@ -52,16 +53,17 @@ def test_classes_include_their_lower_bound(spark, bins):
 
 
 def test_trip_report_publishes_all_its_tables(spark, odd_dir, tmp_path):
-    trips.trip_zone_report(spark, odd_dir, str(tmp_path))
-    store = Store(spark, str(tmp_path))
+    trips.trip_zone_report(spark, odd_dir, str(tmp_path / "out"))
+    store = Store(spark, str(tmp_path / "out"))
+    delivered_only = write_tables(tmp_path, {"zone_features": ROWS["zone_features"]})
+    pq.write_table(run_sql(odd_dir, deliveries_sql.LOADED_TRIPS), tmp_path / "trips.parquet")
     for rows, sql in [
         (store.read("busiest_stations"), trips_sql.BUSIEST_STATIONS),
         (store.read("summary"), trips_sql.TRIP_SUMMARY),
         (geojson.read_zone_layer(store), trips_sql.ZONE_LAYER),
         (geojson.read_station_layer(store), trips_sql.STATION_LAYER),
     ]:
-        over_files = f"WITH {shared_sql.DELIVERED_TRIPS}, trips AS (FROM delivered) FROM ({sql})"
-        assert_same_table(rows, run_sql(odd_dir, over_files))
+        assert_same_table(rows, run_sql(delivered_only, sql))
     for written in written_features(store, "zone_layer"):
         assert set(written) == {"type", "properties", "geometry"} and written["type"] == "Feature"
 
@@ -103,13 +105,8 @@ def test_other_coordinate_systems_are_refused(spark, tmp_path, name):
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 def test_trip_length_percentiles_are_within_one_point_of_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    lengths = f"""
-        WITH {shared_sql.stations_of("trips")}, {shared_sql.zones_holding("stations")}
-        SELECT zone_id, list({shared_sql.kilometres("lat", "lon", "end_lat", "end_lon")}) AS km
-        FROM trips JOIN (SELECT DISTINCT lat, lon, zone_id FROM held) ON lat = start_lat AND lon = start_lon
-        WHERE isfinite(end_lat) AND isfinite(end_lon) GROUP BY zone_id
-    """
-    exact = {row["zone_id"]: np.array(row["km"]) for row in run_sql(data_dir, lengths).to_pylist()}
+    lengths = run_sql(data_dir, trips_sql.TRIP_LENGTHS_BY_ZONE).to_pylist()
+    exact = {row["zone_id"]: np.array(row["km"]) for row in lengths}
     found = trips.trip_distance_quantiles(spark, data_dir).collect()
     assert {row.zone_id: row.trips for row in found} == {zone: len(km) for zone, km in exact.items()}
     for row in found:
