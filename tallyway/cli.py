@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -37,6 +38,8 @@ def tables(spark: SparkSession, path: str) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyway").setLevel(logging.INFO)
     result = _run(start_session(arguments.master), arguments)
     if arguments.save:
         result.write.parquet(arguments.save)

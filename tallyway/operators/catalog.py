@@ -33,7 +33,8 @@ def explode_genres(movies: DataFrame) -> DataFrame:
 
 def genre_item_counts(movies: DataFrame) -> DataFrame:
     """The number of movies in each genre. Repeats are removed within the row, which saves a shuffle."""
-    return movies.select(_each_genre()).groupBy("genre").agg(F.count("*").alias("movie_count")).orderBy("genre")
+    listed = movies.select(F.explode(_distinct_genres()).alias("genre"))
+    return listed.groupBy("genre").agg(F.count("*").alias("movie_count")).orderBy("genre")
 
 
 def item_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ def genre_leaderboards(
 
 def genre_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each genre's exact number of ratings and mean, and an estimate of its distinct ``raters``."""
-    rated = lookup(ratings, movies.select("movie_id", "genres"), ["movie_id"])
+    rated = lookup(ratings, movies.select("movie_id", _distinct_genres().alias("genres")), ["movie_id"])
     raters = F.hll_sketch_estimate(distinct_sketch("user_id")).alias("raters")
-    return rated.select(_each_genre(), "user_id", "rating").groupBy("genre").agg(*_volume_and_mean(), raters)
+    return rated.withColumn("genre", F.explode("genres")).groupBy("genre").agg(*_volume_and_mean(), raters)
 
 
 def ratings_quality_report(movies: DataFrame, ratings: DataFrame, min_movies: int = 20) -> DataFrame:
@@ -147,8 +148,8 @@ def _shown_mean() -> Column:
     return round_measures("avg_rating", "half_up")
 
 
-def _each_genre() -> Column:
-    return F.explode(F.array_except(split_genres("genres"), F.lit([NO_GENRE]))).alias("genre")
+def _distinct_genres() -> Column:
+    return F.array_except(split_genres("genres"), F.lit([NO_GENRE]))
 
 
 def _volume_and_mean() -> tuple[Column, Column]:

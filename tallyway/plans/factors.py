@@ -3,6 +3,8 @@
 The jobs that use a model take the one that an earlier job saved in ``out_dir``, and otherwise train their own.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tallyway.sources.store import Store
 from tallyway.streaming import ratings as rating_streams
 from tallyway.workspace import materialize, new_folder
 
+_log = logging.getLogger(__name__)
+
 
 def fit_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the factor model, save it, and return its user and movie vectors."""
@@ -69,7 +73,7 @@ def select_als_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The test error of the training mean, the neighbours and the tuned factor model, with each one's gain.
 
-    The winning setting is reported in the table ``tuning``, next to the saved model.
+    The winning setting is logged, and marked in the table ``tuning``, next to the saved model.
     """
     train, test = standard_split(spark, data_dir)
     model, _ = _tune_and_save(train, Store(spark, out_dir))
@@ -118,8 +122,10 @@ def stream_als_errors(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _tune_and_save(train: DataFrame, store: Store) -> tuple[FactorModel, dict[Setting, float | None]]:
     trainer = Trainer(train)
     errors = trainer.cross_validate()
+    winner = best_als_params(errors)
+    _log.info("Cross-validation chose %d factors and a regularisation of %g", *winner)
     with store.commit():
-        models.save_model(store, trainer.fit(best_als_params(errors)))
+        models.save_model(store, trainer.fit(winner))
         store.replace("tuning", _tuning_table(store.spark, errors))
     return models.load_model(store), errors
 

@@ -7,6 +7,7 @@ in use is published last. A job that dies midway has changed nothing.
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from tallyway.workspace import new_folder
 # This many parts of one table are folded into one, and so on for the folded parts.
 FOLD = 16
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -94,6 +97,7 @@ class Store:
         except BaseException:
             self._state = before
             raise
+        _log.info("Committed version %d of %s in %s", self.version, list(self), self.path)
         self._made.add(_commit_file(self._state))
         # The previous commit stays whole for readers that are still at work on it.
         for unused in self._made - _files_of(self._state) - _files_of(before):
