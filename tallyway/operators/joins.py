@@ -37,12 +37,13 @@ def lookup(
     """
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(on), how)
-    # The input partition spreads even identical rows, and it stays the same when a task is retried.
-    origin = F.spark_partition_id()
+    # A row's values spread a key that lies in one input partition, and the partition spreads identical rows.
+    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    origin = F.xxhash64(F.spark_partition_id(), *hashable)
     if rows.isStreaming:
         # The hot keys of a stream are not known in advance, so every key is split.
         copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-        return rows.withColumn("_salt", origin % STREAM_SALTS).join(copies, [*on, "_salt"], how).drop("_salt")
+        return rows.withColumn("_salt", F.pmod(origin, STREAM_SALTS)).join(copies, [*on, "_salt"], how).drop("_salt")
     salts = Salts.measure(rows if same_keys is None else same_keys, on)
     return salts.scatter(rows, origin).join(salts.replicate(stored), salts.keys, how).drop("_salt")
 

@@ -84,13 +84,14 @@ def stored_bytes(stored: DataFrame) -> int:
     return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(stored: DataFrame) -> DataFrame:
+def spread(stored: DataFrame, *by: str) -> DataFrame:
     """Deal a modest table out to all cores before costly work on each row, as it may be one unsplittable piece.
 
-    A large table already has enough pieces and is left alone, and so is a stream.
+    Rows are dealt by the columns ``by``, or by all. A table that is large or has a file for every core is left alone,
+    and so is a stream.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
     least, per_core = SPREAD_BYTES
-    if stored.isStreaming or not least <= stored_bytes(stored) <= per_core * cores:
+    if stored.isStreaming or not least <= stored_bytes(stored) <= per_core * cores or len(stored.inputFiles()) >= cores:
         return stored
-    return stored.repartition(cores, *stored.columns)
+    return stored.repartition(cores, *(by or stored.columns))
