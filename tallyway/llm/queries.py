@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.llm import exact_dedup, mixing, sharding
+from tallyway.llm import decontamination, exact_dedup, mixing, near_dedup, sharding
 from tallyway.llm.rows import text_or_empty
 
 SHARDS = 8
@@ -35,6 +35,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_mix(read_table(spark, data_dir, "documents")).decisions(MIX_SHARE)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the first of its group of near copies: 80% of their four-word shingles in common."""
+    return near_dedup.find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_size=4)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the words that lie in ten-word passages of benchmark items, and a digest of those items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all that equal it apart from white space: the longest, then the first."""
     docs = read_table(spark, data_dir, "documents")
