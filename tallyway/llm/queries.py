@@ -1,11 +1,26 @@
 """The text operators as jobs over an input folder, with the settings that the corpus is built with."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.llm import decontamination, exact_dedup, mixing, near_dedup, sharding
+from tallyway.llm import (
+    decontamination,
+    exact_dedup,
+    extraction,
+    language,
+    licenses,
+    mixing,
+    near_dedup,
+    sharding,
+    toxicity,
+)
 from tallyway.llm.rows import text_or_empty
+from tallyway.operators.ranking import first_per_group
+from tallyway.workspace import materialize
 
+LANGUAGE_FOLD = (2, 4)
+TOXICITY_FOLD = (1, 3)
+TOXICITY_EXAMPLES = 1000
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -16,6 +31,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a checksum of ``doc_id`` leaves this remainder. Such documents are held out of training."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of its stretches, learned from three quarters of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_FOLD)
+    identified = language.LanguageTagger.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards, with its size and checksum, and its shard once a ninth is added."""
     content = text_or_empty().cast("binary")
@@ -26,6 +53,11 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(manifest, sharding.regular_tree(SHARDS)).withColumn("grown_shard", grown)
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most restrictive licence that each document names or quotes, and where all its notices stand."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def corpus_mix(docs: DataFrame) -> mixing.SourceMix:
     return mixing.SourceMix(docs, mixing.cyclic_weights(SOURCE_WEIGHTS), MAX_REPEATS)
 
@@ -53,6 +85,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, by a model that learns from the pages that mark their article up."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extraction.Extractor.fit(extraction.label_by_markup(pages)).extract(pages)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_tagger(spark: SparkSession, data_dir: str) -> toxicity.ToxicityTagger:
+    """A tagger learned from at most ``TOXICITY_EXAMPLES`` documents of each label, none of them held out."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
+    labels = labels.dropna().where(~in_fold(*TOXICITY_FOLD)).distinct()
+    drawn = first_per_group(labels, ["toxic"], [F.xxhash64("doc_id")], TOXICITY_EXAMPLES)
+    labelled = read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return toxicity.ToxicityTagger.fit(toxicity.label_spans(materialize(labelled)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document and its offending spans, learned from the labels of two thirds of them."""
+    scored = toxicity_tagger(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), "score", predicted, "spans")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all that equal it apart from white space: the longest, then the first."""
     docs = read_table(spark, data_dir, "documents")
