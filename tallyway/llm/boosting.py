@@ -14,7 +14,7 @@ BINS = 32
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one to a row. Node 1 is the root, and the children of node ``i`` are ``2i`` and ``2i + 1``."""
+    """Complete binary trees, one to a row. Node 1 is the root, and node ``i`` has ``2i`` and ``2i + 1`` below it."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -32,7 +32,7 @@ class BoostedTrees:
         return total
 
     @classmethod
-    def fit(cls, columns: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 5, rate: float = 0.4) -> Self:
+    def fit(cls, columns: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 6, rate: float = 0.4) -> Self:
         """Newton boosting of the logistic loss, with splits chosen from histograms over each feature's quantiles."""
         cuts = np.array([_cuts(values) for values in columns])
         bins = np.array([np.searchsorted(own, values) for own, values in zip(cuts, columns)])
@@ -56,7 +56,7 @@ def _cuts(values: np.ndarray) -> np.ndarray:
     return np.append(np.quantile(np.unique(values), np.linspace(0, 1, BINS - 1), method="lower"), np.float32("inf"))
 
 
-def _best_splits(cells: np.ndarray, slopes: np.ndarray, curves: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+def _best_splits(cells: np.ndarray, slopes: np.ndarray, curves: np.ndarray, nodes: int) -> tuple[np.ndarray, ...]:
     """The feature and bin that gain the most in each node of a level."""
     slope, curve = (
         np.array([np.bincount(own, weights, nodes * BINS) for own in cells]).reshape(-1, nodes, BINS).cumsum(axis=2)

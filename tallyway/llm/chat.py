@@ -6,7 +6,7 @@ texts a backslash is doubled and ``<|`` gets one in between, so that no text can
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -41,14 +41,14 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
 def format_chats(events: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
     """Rendered conversations: ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``.
 
-    The log has ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role`` and ``text``. The events of one turn and
-    message id are folded in order of ``seq``: see ``REPLACING``. Deltas after a delete, and other kinds, have no effect.
-    The last role that is not null holds. ``loss_spans`` cover the texts of ``trained_roles``, in code points from 0
-    with ``end`` excluded.
+    The log has ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role`` and ``text``. The events of one turn
+    and message id are folded in order of ``seq``: see ``REPLACING``. Deltas after a delete, and other kinds, have no
+    effect. The last role that is not null holds. ``loss_spans`` cover the texts of ``trained_roles``, in code points
+    from 0 with ``end`` excluded.
 
     Most conversations are one row. A longer one is cut between turns, so that no task or row has to hold it: into
-    sections of ``TURNS_PER_SECTION`` turn numbers, and those into parts of about ``CHARS_PER_PART``. Its text is that of
-    its rows in order of section (null last) and part.
+    sections of ``TURNS_PER_SECTION`` turn numbers, and those into parts of about ``CHARS_PER_PART``. Its text is that
+    of its rows in order of section (null last) and part.
 
     A null text or role is empty. Null turns and sequence numbers come last, and a null ``conv_id`` is one conversation.
     Ties go by message id, kind, role and text. An event without a message id is a message of its own, even if
@@ -62,9 +62,11 @@ def format_chats(events: DataFrame, trained_roles: Sequence[str] = ("assistant",
                 yield *key, part, text, spans
 
     section = F.floor(F.col("turn") / TURNS_PER_SECTION).alias("section")
-    log = events.select("conv_id", section, "turn", "message_id", "seq", "kind", "role", F.make_valid_utf8("text").alias("text"))
+    columns = "conv_id", section, "turn", "message_id", "seq", "kind", "role", F.make_valid_utf8("text").alias("text")
+    log = events.select(*columns)
     log = log.repartition("conv_id", "section").sortWithinPartitions([F.asc_nulls_last(name) for name in log.columns])
-    return _map_rows(log, render, "section long, part int, text string, loss_spans array<struct<start: long, end: long>>")
+    fields = "section long, part int, text string, loss_spans array<struct<start: long, end: long>>"
+    return _map_rows(log, render, fields)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def _fold(events: Iterable[tuple]) -> Iterator[tuple[str, str]]:
             yield role, "".join(pieces)
 
 
-def _render(messages: Iterable[tuple[str, str]], trained_roles: Sequence[str], limit: int) -> Iterator[tuple[str, list]]:
+def _render(messages: Iterable[tuple[str, str]], trained_roles: Sequence[str], limit: int) -> Iterator[tuple]:
     pieces, spans, size = [], [], 0
     for role, text in messages:
         head, body = TURN_START + escape(role).replace("\n", "\\n") + "\n", escape(text)
@@ -140,7 +142,7 @@ def _render(messages: Iterable[tuple[str, str]], trained_roles: Sequence[str], l
         yield "".join(pieces), spans
 
 
-def _map_rows(rows: DataFrame, function, fields: str) -> DataFrame:
+def _map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], fields: str) -> DataFrame:
     """Stream each partition's rows, as tuples, through a generator of tuples of ``conv_id`` and ``fields``."""
     schema = DataType.fromDDL(f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {fields}")
     row_type = pa.struct(to_arrow_schema(schema))

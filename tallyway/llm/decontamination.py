@@ -58,17 +58,17 @@ def find_contamination(
     scanned = materialize(scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scan.*"))
 
     covered = F.array_sort(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered")
-    found = _occurrences(scanned, prefixes).groupBy("row").agg(covered, F.sort_array(F.collect_set("item")).alias("items"))
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    found = _occurrences(scanned, prefixes).groupBy("row").agg(covered, items)
     covered = F.coalesce("covered", F.array())
     after = F.transform(covered, lambda position: position + 1)
+    starts, ends = F.array_except(covered, after).alias("start"), F.array_except(after, covered).alias("end")
     return scanned.join(found, "row", "left").select(
         "doc_id",
         "n_words",
         F.size(covered).cast("long").alias("n_hit"),
         F.coalesce("items", F.array()).alias("items"),
-        F.arrays_zip(F.array_except(covered, after).alias("start"), F.array_except(after, covered).alias("end")).alias(
-            "spans"
-        ),
+        F.arrays_zip(starts, ends).alias("spans"),
     )
 
 
@@ -179,7 +179,8 @@ def _prefix_hits(sieve: Sieve, window: int) -> Column:
         hits = words.lists(places, shingle=shingles, position=places - zero, first=firsts - zero, context=contexts)
         return structs(n_words=words.counts, hits=hits)
 
-    return map_texts(scan, "n_words long, hits array<struct<shingle: long, position: long, first: long, context: string>>")
+    hit = "struct<shingle: long, position: long, first: long, context: string>"
+    return map_texts(scan, f"n_words long, hits array<{hit}>")
 
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:

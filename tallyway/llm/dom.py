@@ -31,14 +31,14 @@ HINTS = {
     "header": "head header masthead",
     "furniture": """
         ad ads adsbygoogle advert advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary
-        consent contentinfo cookie cookies copyright discussion disqus footer gdpr login menu modal nav navbar navigation
+        consent contentinfo cookie cookies copyright discussion footer gdpr login menu modal nav navbar navigation
         newsletter notice pagination popup promo recommended related replies reply respond search share sidebar signup
         social sponsor sponsored subscribe toolbar topbar widget
     """,
 }
 
 KINDS = (*ELEMENTS, "page", "text")
-CONTENT, HEADER, FURNITURE, FORM, UNSEEN, PAGE, TEXT = range(KINDS.index("content"), len(KINDS))
+PARAGRAPH, HEADING, ITEM, BOX, CONTENT, HEADER, FURNITURE, FORM, UNSEEN, PAGE, TEXT = range(len(KINDS))
 
 _KIND_OF_TAG = {tag: KINDS.index(kind) for kind, tags in ELEMENTS.items() for tag in tags.split()}
 _HINT_OF_WORD = {word: 1 << KINDS.index(kind) for kind, words in HINTS.items() for word in words.split()}
@@ -56,6 +56,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Class names such as ``has-sidebar`` describe a state or a topic, and not the element's part.
+_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -96,50 +98,67 @@ class Forest:
     def features(self) -> np.ndarray:
         """One row for each feature, one column for each node."""
         page, parent = np.repeat(self.roots, self.ends[self.roots] - self.roots), self.parents
+        signs, nodes = self.marks | self.hints, np.arange(len(parent))
         chars, blocks = self.below(self.chars), self.below(self.kinds == TEXT)
-        signs, count = self.marks | self.hints, len(parent)
-        link_density = self.below(self.linked) / (chars + 1)
-        siblings, longest_child = np.bincount(parent, minlength=count)[parent], np.zeros(count, np.int64)
-        np.maximum.at(longest_child, parent, chars * (self.kinds != PAGE))
-        # An element that holds the page's article is a wrapper, whatever it is called.
-        in_content = self.above(self.kinds == CONTENT) > 0
-        content_chars = self.below(self.chars * (self.above(signs & 1 << CONTENT) > 0))
-        headings = self.below(self.kinds == KINDS.index("heading"))
-        article_below = self.below((signs & 1 << CONTENT) > 0) - ((signs & 1 << CONTENT) > 0)
-        wrapper = (article_below > 0) & (content_chars >= content_chars[page]) & ~in_content
+        link_density, headings = self.below(self.linked) / (chars + 1), self.below(self.kinds == HEADING)
+
+        # An element around all that is marked as content is a wrapper, whatever else it is called.
+        is_content, in_article = signs >> CONTENT & 1, self.above(self.kinds == CONTENT) > 0
+        content_chars = self.below(self.chars * (self.above(is_content) > 0))
+        wrapper = (self.below(is_content) > is_content) & (content_chars >= content_chars[page]) & ~in_article
+        aside = self.above((signs & (1 << FURNITURE | 1 << FORM)) * ~wrapper)
+
+        # A block's group is the nearest container with several blocks. The one with the most prose leads its page.
+        group = self._nearest((self.kinds == PAGE) | (self.kinds >= BOX) & (blocks > 1))
+        prose = np.bincount(group, (self.chars - self.linked) * (aside == 0), len(nodes))
+        lead = prose / np.maximum(_greatest(prose, page)[page], 1)
         columns = [
             self.kinds,
             self.kinds[parent],
             self.depths,
             chars,
             blocks,
-            chars / (self.below(self.inline + 1)),
+            chars / self.below(self.inline + 1),
             chars / (chars[page] + 1),
-            chars[parent] / (chars[page] + 1),
-            link_density,
-            link_density[parent],
-            link_density[parent[parent]],
-            siblings,
-            chars / (longest_child[parent] + 1),
             (np.cumsum(self.chars) - self.chars - np.cumsum(self.chars)[page]) / (chars[page] + 1),
-            headings,
-            in_content,
+            link_density,
+            np.bincount(parent, minlength=len(nodes))[parent],
+            chars / (_greatest(chars * (self.kinds != PAGE), parent)[parent] + 1),
+            *(values[group] for values in (lead, link_density, headings, blocks)),
+            link_density[group[parent[group]]],
+            self.above(lead == 1),
+            self.below(lead == 1),
+            in_article,
+            in_article & (aside == 0),
+            aside,
+            wrapper,
             content_chars / (chars + 1),
             content_chars[page] > 0,
-            self.below(self.kinds == CONTENT)[page] > 0,
-            wrapper,
             *(self.hints >> kind & 1 for kind in (CONTENT, HEADER, FURNITURE)),
-            *(self.above((signs >> kind & 1) * ~wrapper) for kind in (CONTENT, HEADER, FURNITURE, FORM)),
+            *(self.above((signs >> kind & 1) * ~wrapper) for kind in (CONTENT, HEADER)),
         ]
         return np.array(columns, np.float32)
 
+    def _nearest(self, flags: np.ndarray) -> np.ndarray:
+        """Each node if it is flagged, or else its nearest flagged ancestor."""
+        nearest = np.where(flags, np.arange(len(flags)), self.parents)
+        while (nearest[nearest] != nearest).any():
+            nearest = nearest[nearest]
+        return nearest
+
+
+def _greatest(values: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    greatest = np.zeros_like(values)
+    np.maximum.at(greatest, owners, values)
+    return greatest
+
 
 def _hints(attributes: str) -> int:
     hints = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("id", "class", "role", "itemprop"):
-            for word in _NAME_PART.findall(value):
+            for word in _NAME_PART.findall(_MODIFIER.sub("", value)):
                 hints |= _HINT_OF_WORD.get(word.lower(), 0)
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
             hints |= 1 << UNSEEN

@@ -19,7 +19,7 @@ from tallyway.workspace import materialize, spread
 
 ship_with_tasks(__name__)
 
-PLACEHOLDER_ARTICLES = 200
+PLACEHOLDER_ARTICLES = 500
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 200, max_chars: int = 2_000_000) -> DataFrame:
@@ -36,7 +36,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 200, max_chars: int = 2_0
         texts = forest.join(inside & (forest.above(furniture) == 0))
         return [text if articles == 1 else "" for text, articles in zip(texts, forest.below(is_article)[forest.roots])]
 
-    sample = bounded_sample(pages.select(F.col("html").alias("text"), F.lit("page").alias("label")), max_pages, max_chars)
+    sample = bounded_sample(pages.selectExpr("html AS text", "'page' AS label"), max_pages, max_chars)
     labelled = sample.select(F.col("text").alias("html"), map_texts(marked_text, "string").alias("main_text"))
     return materialize(labelled.where("main_text != ''"))
 

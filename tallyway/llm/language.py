@@ -76,7 +76,7 @@ class LanguageTagger:
         return structs(
             lang_pred=names.take(np.where(known, shares.argmax(axis=0), len(self.languages))),
             score=np.where(known, shares.max(axis=0).clip(0, 1), 0.0),
-            spans=words.lists(firsts, lang=names.take(labels[firsts]), start=words.starts[firsts], end=words.ends[lasts]),
+            spans=words.lists(firsts, lang=names.take(labels[firsts]), **words.spans(firsts, lasts)),
         )
 
 

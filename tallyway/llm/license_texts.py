@@ -73,6 +73,8 @@ _APACHE_HEADER = """
 
 _MOZILLA_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
+
 _GNU_HEADER = """
     This program is free software: you can redistribute it and/or modify it under the terms of {} as published by the
     Free Software Foundation, either {} of the License, or (at your option) any later version.
@@ -85,7 +87,8 @@ def _templates() -> Iterator[Template]:
         for version in ("3.0", "4.0"):
             spdx = f"CC-{code}-{version}"
             names.append((spdx, category, f"CC {code} {version}", f"CC {code} {version}"))
-            names.append((spdx, category, f"Commons {terms} {version}", f"a Creative Commons {terms} {version} License"))
+            full_name = f"Commons {terms} {version}"
+            names.append((spdx, category, full_name, f"a Creative {full_name} License"))
     for spdx, category, required, name in names:
         yield from (Template(spdx, category, required, f"{opening} {name}") for opening in _OPENINGS)
         if "GNU" in name:
@@ -97,9 +100,7 @@ def _templates() -> Iterator[Template]:
     yield Template("BSD-3-Clause", "permissive", "endorse", _BSD + _BSD_THIRD_CLAUSE)
     yield Template("Apache-2.0", "permissive", "Apache 2", _APACHE_HEADER)
     yield Template("MPL-2.0", "copyleft", "Mozilla 2", _MOZILLA_HEADER)
-    yield Template(
-        "Unlicense", "public-domain", "unencumbered", "This is free and unencumbered software released into the public domain."
-    )
+    yield Template("Unlicense", "public-domain", "unencumbered", _UNLICENSE)
     yield Template("All-Rights-Reserved", "proprietary", "reserved", "All rights reserved.")
 
 

@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -92,18 +93,23 @@ def _longest_rising(pairs: Sequence[Pair]) -> list[Pair]:
 def _equal_ends(text: Sequence, template: Sequence, low: int, high: int, first: int, last: int) -> list[Pair]:
     room = min(high - low, last - first)
     head = next((step for step in range(room) if text[low + step] != template[first + step]), room)
-    tail = next((step for step in range(room - head) if text[high - 1 - step] != template[last - 1 - step]), room - head)
-    return [(low + step, first + step) for step in range(head)] + [(high - step, last - step) for step in range(tail, 0, -1)]
+    room -= head
+    tail = next((step for step in range(room) if text[high - 1 - step] != template[last - 1 - step]), room)
+    return [*zip(range(low, low + head), count(first)), *zip(range(high - tail, high), count(last - tail))]
 
 
 def _word_character(character: str) -> str:
     return character.lower()[0] if character.isalnum() else ""
 
 
+def _hashes(text: str) -> list[int]:
+    return split_words([text], _word_character).hashes.tolist()
+
+
 def _matches(templates: Sequence[Template], min_coverage: float) -> Column:
     triggered = defaultdict(list)
     for number, template in enumerate(templates):
-        wording, required = (split_words([part], _word_character).hashes.tolist() for part in (template.text, template.required))
+        wording, required = _hashes(template.text), _hashes(template.required)
         if not required or not set(required) <= set(wording):
             raise ValueError(f"The required words of {template.license} must be words of its text.")
         triggered[required[0]].append((number, template.license, template.category, wording, set(required)))

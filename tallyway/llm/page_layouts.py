@@ -8,9 +8,9 @@ import random
 from html import escape
 
 from tallyway.llm.dom import HINTS
-from tallyway.session import ship_with_tasks
 
-ship_with_tasks(__name__)
+# How often a block of the article is set in each nest of elements.
+_BLOCK_WEIGHTS = {"p": 20, "h2": 2, "div": 2, "ul li": 2, "blockquote p": 1, "table tr td": 1}
 
 
 def dress(main_text: str) -> str:
@@ -22,7 +22,8 @@ class _Layout:
     def __init__(self, main_text: str):
         self._blocks, self._words = main_text.split("\n"), main_text.split() or ["page"]
         self._random = random.Random(main_text)
-        self._style = self._random.choice(["tags", "tags", "names", "names", "bare"])
+        self._style = self._random.choice(["tags", "names", "bare"])
+        self._clutter = self._random.choice([0.1, 0.4, 0.6, 0.8])
 
     def page(self) -> str:
         before = self._some(self._notice, self._masthead, self._menu, self._advert)
@@ -31,7 +32,7 @@ class _Layout:
         middle = self._box("main", "content", *middle) if self._chance(0.3) else "".join(middle)
         body = before + middle + self._some(self._advert, self._form, self._footer, self._notice)
         for _ in range(self._random.randrange(3)):
-            body = self._box("form", "page has-sidebar", body) if self._chance(0.15) else f"<div>{body}</div>"
+            body = self._box("form", "page sidebar-left", body) if self._chance(0.15) else f"<div>{body}</div>"
         return f"<html><body>{body}</body></html>"
 
     def _article(self) -> str:
@@ -41,6 +42,8 @@ class _Layout:
         title = self._box("header", "entry-header", title) if self._chance(0.2) else title
         body = self._box("section", "entry-body", body) if self._chance(0.3) else body
         ending = self._some(self._footer, self._comments) if self._style != "bare" and self._chance(0.3) else ""
+        if self._chance(0.15):
+            return title + body if self._chance(0.5) else f"<div>{title}{body}</div>"
         return self._box(self._random.choice(["article", "main"]), self._hint("content"), title, body, ending)
 
     def _block(self, text: str) -> str:
@@ -48,7 +51,7 @@ class _Layout:
         if self._chance(0.25):
             place = self._random.randrange(len(words))
             words[place : place + 3] = [f"<a href=#>{' '.join(words[place : place + 3])}</a>"]
-        tags = self._random.choices(["p", "h2", "div", "blockquote p", "ul li", "table tr td"], [20, 2, 2, 1, 2, 1])[0].split()
+        [tags] = map(str.split, self._random.choices(list(_BLOCK_WEIGHTS), _BLOCK_WEIGHTS.values()))
         return "".join([*(f"<{tag}>" for tag in tags), " ".join(words), *(f"</{tag}>" for tag in reversed(tags))])
 
     def _inset(self) -> str:
@@ -82,8 +85,9 @@ class _Layout:
 
     def _comments(self) -> str:
         tag, name = self._random.choice([("article", "comment"), ("div", "comment-body"), ("div", "item")])
-        posts = (f"<div><a href=#>{self._filler(2)}</a></div>{self._paragraph()}" for _ in range(self._random.randint(1, 5)))
-        return self._box("section", "comments", f"<h3>{self._filler(2)}</h3>", *(self._box(tag, name, post) for post in posts))
+        authors = (f"<div><a href=#>{self._filler(2)}</a></div>" for _ in range(self._random.randint(1, 5)))
+        posts = (self._box(tag, name, author, self._paragraph()) for author in authors)
+        return self._box("section", "comments", f"<h3>{self._filler(2)}</h3>", *posts)
 
     def _links(self, longest: int = 8) -> str:
         links = [f"<a href=#>{self._filler(longest)}</a>" for _ in range(self._random.randint(1, 7))]
@@ -104,7 +108,7 @@ class _Layout:
         return self._random.choice(HINTS[kind].split())
 
     def _some(self, *makers) -> str:
-        return "".join(make() for make in makers if self._chance(0.55))
+        return "".join(make() for make in makers if self._chance(self._clutter))
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.llm import (
+    chat,
     decontamination,
     exact_dedup,
     extraction,
@@ -85,6 +86,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered with turn markers, and the spans of its assistant texts as the loss mask."""
+    return chat.format_chats(chat.turns_as_events(read_table(spark, data_dir, "conversations")))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, by a model that learns from the pages that mark their article up."""
     pages = read_table(spark, data_dir, "pages")
@@ -94,7 +100,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_tagger(spark: SparkSession, data_dir: str) -> toxicity.ToxicityTagger:
     """A tagger learned from at most ``TOXICITY_EXAMPLES`` documents of each label, none of them held out."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", toxicity.is_toxic().alias("toxic"))
     labels = labels.dropna().where(~in_fold(*TOXICITY_FOLD)).distinct()
     drawn = first_per_group(labels, ["toxic"], [F.xxhash64("doc_id")], TOXICITY_EXAMPLES)
     labelled = read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -109,6 +115,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with the one that stays of all that equal it apart from white space: the longest, then the first."""
+    """Each document with the one that stays of those equal to it but for white space: the longest, then the first."""
     docs = read_table(spark, data_dir, "documents")
     return exact_dedup.find_copies(docs, normalize=exact_dedup.without_blanks, prefer=F.length)

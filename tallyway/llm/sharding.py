@@ -38,7 +38,7 @@ def regular_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int =
 
 
 def shard_of(key: Column, tree: Sequence[Shard], seed: int = 0) -> Column:
-    """The number of the shard that ``key`` descends to. A shard of weight 0 gets nothing; null is a key as any other."""
+    """The number of the shard that ``key`` descends to. A shard of weight 0 gets nothing, and null is a key too."""
     if len({shard.number for shard in tree}) < len(tree) or any(shard.weight < 0 for shard in tree):
         raise ValueError("Shards need distinct numbers and weights of 0 or more.")
     if not (live := [shard for shard in tree if shard.weight > 0]):

@@ -26,16 +26,23 @@ CUE_RATE_RATIO = 20
 WORDS_PER_SEQUENCE = 64
 CHARS_PER_BATCH = 200_000
 
+# So many clean words are added to every text, which keeps the share of toxic ones in a short text moderate.
+_PRIOR_WORDS = 20
 _SPANS = "array<struct<start: long, end: long>>"
 
 
+def is_toxic() -> Column:
+    """The label ``toxic``, a number or a boolean, as a boolean."""
+    return F.col("toxic").cast("int") > 0
+
+
 def label_spans(labelled: DataFrame, max_docs: int = 1000, max_chars: int = 2_000_000) -> DataFrame:
     """Turn labels of whole documents (``text``, ``toxic`` 0 or 1) into labels of words: ``text``, ``toxic``, ``spans``.
 
     This works on a sample of ``max_docs`` and about ``max_chars`` for each label. A word is marked if its document is
     toxic and the word, or its beginning, is a cue. Rows with a null in either column are left out.
     """
-    sample = bounded_sample(labelled.select("text", (F.col("toxic").cast("int") > 0).alias("label")), max_docs, max_chars)
+    sample = bounded_sample(labelled.select("text", is_toxic().alias("label")), max_docs, max_chars)
     sample = spread(materialize(sample))
     cues = frozenset(row.cue for row in _cues(sample).collect())
 
@@ -46,7 +53,7 @@ def label_spans(labelled: DataFrame, max_docs: int = 1000, max_chars: int = 2_00
         spelled = (texts[owner][start:end].lower() + " " for owner, start, end in cuts)
         cued = [word in cues or not cues.isdisjoint(word[:length] for length in CUE_LENGTHS) for word in spelled]
         marked = np.flatnonzero(np.array(cued, bool)[forms])
-        return words.lists(marked, start=words.starts[marked], end=words.ends[marked])
+        return words.lists(marked, **words.spans(marked, marked))
 
     spans = map_texts(mark, _SPANS, F.when(F.col("label"), F.col("text")))
     return materialize(sample.select("text", F.col("label").cast("int").alias("toxic"), spans.alias("spans")))
@@ -68,7 +75,8 @@ def _cues(sample: DataFrame) -> DataFrame:
     uses = texts.select("label", "text", F.inline(F.transform("words", use)))
     uses = uses.groupBy("label", "word", "neighbours").agg(F.min("text").alias("text"))
     toxic_text = F.when(F.col("label"), F.col("text"))
-    words = uses.groupBy("word").agg(F.count_if("label"), F.count_if(~F.col("label")), F.min(toxic_text), F.max(toxic_text))
+    counts = F.count_if("label"), F.count_if(~F.col("label"))
+    words = uses.groupBy("word").agg(*counts, F.min(toxic_text), F.max(toxic_text))
     words = materialize(words.toDF("word", "toxic", "clean", "one_text", "another_text"))
     all_toxic, all_clean = (max(total or 0, 1) for total in words.agg(F.sum("toxic"), F.sum("clean")).first())
 
@@ -127,7 +135,7 @@ class ToxicityTagger:
         toxic = self.chain.marginals(words)[:, 1]
         firsts, lasts = words.runs((toxic > 0.5).astype(int))
         firsts, lasts = firsts[toxic[firsts] > 0.5], lasts[toxic[lasts] > 0.5]
-        spans = words.lists(firsts, start=words.starts[firsts], end=words.ends[lasts])
+        spans = words.lists(firsts, **words.spans(firsts, lasts))
         return structs(score=_logistic(_evidence(words, toxic) @ self.calibration), spans=spans)
 
 
@@ -141,15 +149,20 @@ def _batch(rows: Sequence[Row], features: WordFeatures) -> Batch:
     labels, ends = np.zeros(len(words.hashes), int), words.ends
     for row, first, last in zip(rows, words.bounds, words.bounds[1:]):
         for span in row.spans or ():
-            touched = np.searchsorted(ends[first:last], span.start, "right"), words.starts[first:last].searchsorted(span.end)
-            labels[first:last][slice(*touched)] = 1
-    return Batch(features.design(words), labels, np.union1d(words.bounds, np.arange(0, len(labels), WORDS_PER_SEQUENCE)))
+            before = np.searchsorted(ends[first:last], span.start, "right")
+            labels[first:last][before : np.searchsorted(words.starts[first:last], span.end)] = 1
+    bounds = np.union1d(words.bounds, np.arange(0, len(labels), WORDS_PER_SEQUENCE))
+    return Batch(features.design(words), labels, bounds)
 
 
 def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """For each text: 1, and on a log scale the expected number and percentage of its toxic words."""
-    expected = words.totals(toxic)
-    return np.stack([np.ones(len(expected)), np.log1p(expected), np.log1p(100 * expected / (words.counts + 20))], axis=1)
+    """For each text: 1, and on a log scale the number and percentage of its toxic words.
+
+    The marginals are squared, so that the faint doubts about the many words of a long text add up to nothing.
+    """
+    expected = words.totals(toxic**2)
+    percentage = 100 * expected / (words.counts + _PRIOR_WORDS)
+    return np.stack([np.ones(len(expected)), np.log1p(expected), np.log1p(percentage)], axis=1)
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, ridge: float = 0.1) -> np.ndarray:

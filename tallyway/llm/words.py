@@ -78,7 +78,7 @@ class Words:
         return np.bincount(self.owners, values, len(self.bounds) - 1)
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, a hash of it and those after it in its text, ``size`` at most, and whether there were so many."""
+        """A hash of the ``size`` words from each word on, or of the rest of its text, and whether it had so many."""
         left = np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.hashes))
         combined = self.hashes.copy()
         for step, factor in enumerate(scramble(np.arange(1, size)) | np.uint64(1), 1):
@@ -90,6 +90,10 @@ class Words:
         firsts = np.flatnonzero(np.diff(labels, prepend=-1) | np.diff(self.owners, prepend=-1))
         return firsts, np.append(firsts, len(labels))[1:] - 1
 
+    def spans(self, firsts: np.ndarray, lasts: np.ndarray) -> dict[str, np.ndarray]:
+        """The ``start`` and ``end`` in code points of stretches of words."""
+        return {"start": self.starts[firsts], "end": self.starts[lasts] + self.lengths[lasts]}
+
     def lists(self, chosen: np.ndarray, **fields) -> pa.Array:
         """For each text, a list of structs: one for each of its words in the ascending positions ``chosen``."""
         return pa.LargeListArray.from_arrays(np.searchsorted(chosen, self.bounds), structs(**fields))
