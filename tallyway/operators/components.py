@@ -1,7 +1,7 @@
 """Connected components of a graph whose links mostly join nodes with nearby numbers."""
 
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,37 +14,36 @@ from tallyway.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# A task merges this many Arrow batches of links at a time: a million links with Spark's default batch size.
-BATCHES_PER_STRETCH = 100
+# A task merges about this many links at a time.
+LINKS_PER_STRETCH = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links between ``a`` and ``b`` with its ``component``, the lowest node it reaches.
 
     The links are sorted and cut into stretches, and each stretch merges its own. A node that two stretches
-    merged differently ties their components together, and only those ties go on to the next pass. With nodes
-    numbered along a space-filling curve there are few passes, however long a chain of links is.
+    merged differently ties their components together, and only those ties go on to the next pass, until they
+    fit a single stretch. With nodes numbered along a space-filling curve there are few passes, however long a chain
+    of links is.
     """
-    passes = []
-    while True:
-        merged = links.distinct().orderBy("a", "b").mapInArrow(_merge_stretches, "node long, root long")
+    merge, passes = partial(_merge_stretches, LINKS_PER_STRETCH), []
+    links = materialize(links.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+    while links.count() > LINKS_PER_STRETCH:
+        merged = links.distinct().orderBy("a", "b").mapInArrow(merge, "node long, root long")
         merged = materialize(merged.withColumn("component", F.min("root").over(Window.partitionBy("node"))).distinct())
         passes.append(merged.where("root = component").select("node", "component"))
         links = merged.where("root != component").selectExpr("component AS a", "root AS b")
-        if links.isEmpty():
-            break
 
-    components = passes.pop()
+    components = materialize(links.coalesce(1).mapInArrow(merge, "node long, component long"))
     for finer in reversed(passes):
         renamed = lookup(finer, components.toDF("component", "merged"), ["component"], "left")
         components = materialize(renamed.select("node", F.coalesce("merged", "component").alias("component")))
     return components
 
 
-def _merge_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_stretches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook each link's higher root under its lower one and flatten the trees, until all links are inside one."""
-    for stretch in batched(batches, BATCHES_PER_STRETCH):
-        links = pa.Table.from_batches(stretch)
+    for links in _stretches(size, batches):
         nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
         parent = np.arange(len(nodes))
         while ((roots := parent[ends])[0] != roots[1]).any():
@@ -52,3 +51,15 @@ def _merge_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             while (parent[parent] != parent).any():
                 parent = parent[parent]
         yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+
+
+def _stretches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)

@@ -39,6 +39,11 @@ def test_lookup_salts_hot_keys_when_the_table_is_too_large(spark, skewed, as_if_
     assert largest_share(joined) < 0.3
 
 
+def test_a_hot_key_within_one_input_partition_is_spread(spark, skewed, as_if_large):
+    names = materialize(spark.range(301).toDF("key"))
+    assert largest_share(lookup(skewed.coalesce(1), names, ["key"])) < 0.3
+
+
 def test_tiled_join_spreads_the_pairs_of_one_key(skewed, as_if_large):
     left, right = (skewed.where(F.col("id") < size).toDF("key", side) for side, size in (("a", 600), ("b", 300)))
     joined = tiled_join(left, right, ["key"])
@@ -74,7 +79,7 @@ def test_bundles_cover_every_copy_once_and_leave_their_task(spark, monkeypatch):
 
 def test_components_of_long_shuffled_chains_and_a_hub(spark, as_if_large, configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
-    monkeypatch.setattr("tallyway.operators.components.BATCHES_PER_STRETCH", 1)
+    monkeypatch.setattr("tallyway.operators.components.LINKS_PER_STRETCH", 100)
     shuffled = random.Random(0).sample(range(1000, 1300), 300)
     links = [*pairwise(range(1000)), *pairwise(shuffled), *((5000, leaf) for leaf in range(2000, 2600))]
     expected = [(node, node // 1000 * 1000) for node in [*range(1300), *range(2000, 2600)]] + [(5000, 2000)]
