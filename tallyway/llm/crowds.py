@@ -17,7 +17,8 @@ from tallyway.workspace import materialize
 
 def remaining_comparisons(compared: DataFrame, sets: DataFrame, measure: Jaccard) -> list[DataFrame]:
     """Further tables like ``compared`` (``doc_id``, ``partner``, ``linked``), which complete every bucket."""
-    entries = materialize(_contested_prefixes(_clans(compared), sets, measure))
+    members = materialize(sets.hint("merge").join(_clans(compared), "doc_id"))
+    entries = materialize(_contested_prefixes(members, measure))
     outsiders = entries.where("clan != home.clan")
     if outsiders.isEmpty():
         return []
@@ -25,10 +26,9 @@ def remaining_comparisons(compared: DataFrame, sets: DataFrame, measure: Jaccard
     # An outsider that resembles many members of a clan nearly always resembles its plainest one, and then joins it.
     offers = outsiders.where(_may_link(F.col("own"), F.col("home.own"), measure))
     offers = offers.select("doc_id", F.col("home.doc_id").alias("partner"), F.col("home.clan").alias("joined"))
-    offers = materialize(offers.distinct())
-    answers = measure.confirm(offers, sets)
-    joined = offers.join(answers.where("linked"), ["doc_id", "partner"]).groupBy("doc_id").agg(F.max("joined"))
-    entries = entries.join(joined.toDF("doc_id", "joined"), "doc_id", "left").withColumn("clan", F.coalesce("joined", "clan"))
+    answers = measure.confirm(materialize(offers.distinct()), members)
+    joined = answers.where("linked").groupBy("doc_id").agg(F.max("joined").alias("joined"))
+    entries = entries.join(joined, "doc_id", "left").withColumn("clan", F.coalesce("joined", "clan"))
     entries = materialize(entries.selectExpr("shingle", "doc_id", "clan", "own", "clan = home.clan AS at_home"))
 
     left = entries.where("NOT at_home").drop("at_home").toDF("shingle", "a", "a_clan", "a_own")
@@ -36,12 +36,12 @@ def remaining_comparisons(compared: DataFrame, sets: DataFrame, measure: Jaccard
     pairs = tiled_join(left, right, ["shingle"]).where("a_clan != b_clan AND (at_home OR a < b)")
     pairs = pairs.where(_may_link(F.col("a_own"), F.col("b_own"), measure)).select("a", "b").distinct()
     pairs = materialize(pairs.toDF("doc_id", "partner"))
-    return [answers] if pairs.isEmpty() else [answers, measure.confirm(pairs, sets)]
+    return [answers] if pairs.isEmpty() else [answers, measure.confirm(pairs, members)]
 
 
 def _clans(compared: DataFrame) -> DataFrame:
     """The documents of the unsettled buckets. Each one's ``clan`` is its partner with the most links, or itself."""
-    stars = with_group_totals(compared, ["partner"], F.count_if("linked").alias("links"))
+    stars = with_group_totals(compared, ["partner"], links=F.count_if("linked"))
     theirs = F.struct("links", F.col("partner").alias("head"))
     alone = F.struct(F.lit(0).cast("long").alias("links"), F.col("doc_id").alias("head"))
     ends = F.array(
@@ -53,18 +53,18 @@ def _clans(compared: DataFrame) -> DataFrame:
     return members.agg(F.max("clan").alias("clan"), F.bool_or("unsettled").alias("open")).where("open").drop("open")
 
 
-def _contested_prefixes(clans: DataFrame, sets: DataFrame, measure: Jaccard) -> DataFrame:
+def _contested_prefixes(members: DataFrame, measure: Jaccard) -> DataFrame:
     """The rarest shingles of each document that another clan has among its rarest too.
 
     ``own.rest`` counts the shingle and all commoner ones of its document: the most that it can have in common with
     a set in which this is the rarest that they share. ``home`` is the plainest member of the shingle's largest clan.
     """
-    members = materialize(sets.hint("merge").join(clans, "doc_id"))
     size, rest = F.col("size"), F.col("rest")
     shingles = members.select("doc_id", size, F.explode("shingles").alias("shingle"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("group_size"), "shingle")
     prefixes = (
-        with_group_totals(shingles, ["shingle"], having="group_size > 1")
+        with_group_totals(shingles, ["shingle"])
+        .where("group_size > 1")
         .select("doc_id", "shingle", size, F.row_number().over(commonest_first).cast("long").alias("rest"))
         .where(measure.reached(rest, size))
         .join(members.select("doc_id", "clan", "parity"), "doc_id")
@@ -72,9 +72,9 @@ def _contested_prefixes(clans: DataFrame, sets: DataFrame, measure: Jaccard) ->
     prefixes = materialize(prefixes.select("shingle", "doc_id", "clan", F.struct(size, rest, "parity").alias("own")))
 
     size, rest = F.col("own.size"), F.col("own.rest")
-    home = F.max(F.struct("clan", (rest / size).alias("plainness"), "doc_id", "own")).alias("home")
-    totals = home, F.min("clan").alias("other"), F.min(size).alias("smallest")
-    contested = with_group_totals(prefixes, ["shingle"], *totals, having="other != home.clan")
+    home = F.max(F.struct("clan", (rest / size).alias("plainness"), "doc_id", "own"))
+    contested = with_group_totals(prefixes, ["shingle"], home=home, other=F.min("clan"), smallest=F.min(size))
+    contested = contested.where("other != home.clan")
     return contested.where(measure.reached(rest, size + F.col("smallest") - rest)).select(*prefixes.columns, "home")
 
 

@@ -36,12 +36,14 @@ def find_copies(
 
     def hashed(rows: DataFrame) -> DataFrame:
         rows = rows.select(doc_id, rank.alias("rank"), computed_once(content).alias("content"))
-        return rows.withColumns({"hash": F.unhex(content_hash(F.col("content"))), "text_sha256": F.sha2("content", 256)})
+        rows = rows.withColumn("hash", F.unhex(content_hash(F.col("content"))))
+        return rows.withColumn("text_sha256", F.sha2("content", 256))
 
     digests = materialize(hashed(docs).select("doc_id", "hash", "text_sha256"))
-    contested = materialize(with_group_totals(digests, ["hash"], having="group_size > 1").select("doc_id"))
+    contested = materialize(with_group_totals(digests, ["hash"]).where("group_size > 1").select("doc_id"))
     suspects = materialize(hashed(match_ids(docs, contested, "semi")))
-    compared = with_group_totals(suspects, ["hash", "content"], F.min("rank")["doc_id"].alias("keep_id"))
+    compared = with_group_totals(suspects, ["hash", "content"], best=F.min("rank"))
+    compared = compared.withColumn("keep_id", F.col("best.doc_id"))
     alone = match_ids(digests, contested, "anti").withColumns({"keep_id": doc_id, "group_size": F.lit(1).cast("long")})
     result = ["doc_id", "keep_id", "group_size", doc_id.eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
     return alone.select(result).union(compared.select(result))

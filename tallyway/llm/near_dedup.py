@@ -40,24 +40,23 @@ def find_near_duplicates(
     signed = materialize(signed.select("doc_id", "signed.*"))
 
     # Equal sets are linked at once, and only the first of them goes on.
-    linkable, first = signed.where("n_shingles > 0 AND doc_id IS NOT NULL"), F.min("doc_id").alias("partner")
-    grouped = materialize(with_group_totals(linkable, ["digest"], first, having="group_size > 1", how="left"))
-    copies = grouped.where("doc_id != partner").select("doc_id", "partner")
+    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    grouped = materialize(with_group_totals(linkable, ["digest"], partner=F.min("doc_id")).drop("digest"))
+    links = grouped.where("doc_id != partner").select("doc_id", "partner")
 
-    stars = materialize(_bucket_stars(grouped.where("partner IS NULL OR doc_id = partner")))
-    candidates = materialize(stars.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).distinct())
+    stars = materialize(_bucket_stars(grouped.where("doc_id = partner")))
+    candidates = stars.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))
     sets = match_ids(docs, candidates, "semi").select("doc_id", shingle_set(shingle_size).alias("set"))
-    sets = materialize(sets.select("doc_id", F.size("set.shingles").cast("long").alias("size"), "set.*").where("size > 0"))
+    sets = sets.select("doc_id", F.size("set.shingles").cast("long").alias("size"), "set.*")
+    sets = materialize(sets.where("size > 0"))
     compared = measure.confirm(stars, sets)
 
-    links = copies
     for checked in [compared, *crowds.remaining_comparisons(compared, sets, measure)]:
         links = links.union(checked.where("linked").select("doc_id", "partner"))
     components = connected_components(links.select("partner", "doc_id").toDF("a", "b"))
-    component_id = F.coalesce("component", "doc_id")
-    return signed.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    placed = signed.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    placed = placed.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return placed.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -78,13 +77,13 @@ def _bucket_stars(signed: DataFrame) -> DataFrame:
     """Each ``doc_id`` with the most typical member, ``partner``, of every bucket that it is in."""
     halves = signed.select("doc_id", F.col("group_size").alias("copies"), F.explode("halves").alias("half"))
     # A table key can be shared only if both its halves are, so most documents never form one.
-    shared = with_group_totals(halves, ["half"], having="group_size > 1")
-    shared = shared.groupBy("doc_id", "copies").agg(F.collect_set("half").alias("halves"), F.sum("group_size").alias("met"))
+    shared = with_group_totals(halves, ["half"]).where("group_size > 1").groupBy("doc_id", "copies")
+    shared = shared.agg(F.collect_set("half").alias("halves"), F.sum("group_size").alias("met"))
+    shared = materialize(shared.where("size(halves) > 1"))
     keys = (
         shared.withColumn("left", F.explode("halves"))
         .withColumn("right", F.explode(F.filter("halves", lambda half: half > F.col("left"))))
         .select("doc_id", "met", "copies", F.xxhash64("left", "right").alias("key"))
     )
-    typical = F.max(F.struct("met", "copies", "doc_id"))["doc_id"].alias("partner")
-    members = with_group_totals(keys, ["key"], typical, having="group_size > 1")
-    return members.where("doc_id != partner").select("doc_id", "partner").distinct()
+    members = with_group_totals(keys, ["key"], typical=F.max(F.struct("met", "copies", "doc_id")))
+    return members.selectExpr("doc_id", "typical.doc_id AS partner").where("doc_id != partner").distinct()

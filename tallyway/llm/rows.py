@@ -1,14 +1,17 @@
 """Joins and samples that the text operators share. All of them are plain DataFrame operations."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyway.functions.sketches import most_frequent
 from tallyway.operators import joins
-from tallyway.workspace import materialize
+from tallyway.workspace import materialize, task_count
 
 MAX_BROADCAST_IDS = 500_000
+SMALLEST_HOT_GROUP = 256
 
 BLANKS = r"\x20\x09-\x0D"
 
@@ -27,21 +30,31 @@ def match_ids(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, listed, how)
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], *totals: Column, having: Column | str = "true", how: str = "inner"
-) -> DataFrame:
-    """Each row with its group's ``group_size`` and ``totals``, for the groups that meet ``having``.
+def hot_keys(stored: DataFrame, key: str) -> dict[int, int]:
+    """The hash of each value of ``key`` that has more rows than an average task, and how many tasks it would fill.
 
-    This stands in for a window over groups of any size: the totals are pre-aggregated, and joined back with the
-    largest groups salted by ``doc_id``. The keys must not be null, and the first must be short, as a bounded list
-    of its hottest values is broadcast.
+    One pass with a frequent-items sketch finds them, and there cannot be more of them than tasks.
     """
-    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *totals).where(having))
-    ways = F.ceil(F.col("group_size") / joins.ROWS_PER_SALT).cast("int").alias("_ways")
-    hot = groups.select(keys[0], ways).where("_ways > 1").orderBy(F.desc("_ways"), keys[0]).limit(joins.MAX_SALTED_KEYS)
-    salts = joins.Salts(keys[:1], None if hot.isEmpty() else hot.groupBy(keys[0]).agg(F.max("_ways").alias("_ways")))
-    joined = salts.scatter(rows, F.col("doc_id")).join(salts.replicate(groups), [*salts.keys, *keys[1:]], how)
-    return joined.drop("_salt")
+    tasks = min(task_count(stored.sparkSession), joins.MAX_SALTED_KEYS)
+    frequent, total = stored.agg(most_frequent(F.xxhash64(key), tasks, 0.25 / tasks), F.count("*")).first()
+    per_task = max(total / tasks, SMALLEST_HOT_GROUP)
+    return {value: math.ceil(count / per_task) for value, count in frequent if count > per_task}
+
+
+def with_group_totals(stored: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Each row with its group's ``group_size`` and the aggregates ``totals``, for groups of any size.
+
+    Ordinary groups take a window. Those whose first key is hot are pre-aggregated instead, and their rows look the
+    totals up where they are. The input is read several times, so it should come straight from a stored table.
+    """
+    totals = {"group_size": F.count("*"), **totals}
+    windowed = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+    if not (hot := hot_keys(stored, keys[0])):
+        return stored.withColumns(windowed)
+    is_hot = F.xxhash64(keys[0]).isin(list(hot))
+    crowded = stored.where(is_hot)
+    groups = materialize(crowded.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())))
+    return stored.where(~is_hot).withColumns(windowed).unionByName(joins.lookup(crowded, groups, keys))
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, max_chars: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sets of word shingles, their MinHash signatures, and the exact test of whether two sets are similar."""
 
+import json
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -9,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.llm.rows import hot_keys
 from tallyway.llm.words import bounds_of, map_texts, scramble, split_words, structs
-from tallyway.operators.joins import Salts
 from tallyway.session import ship_with_tasks
 from tallyway.workspace import materialize
 
@@ -30,14 +31,16 @@ class Jaccard:
 
     def confirm(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Stored pairs of ``doc_id`` and ``partner``, with whether their full sets are ``linked``."""
-        salts = Salts.measure(pairs, ["partner"])
+        hot = F.from_json(F.lit(json.dumps(hot_keys(pairs, "partner"))), "map<string, int>")
+        salts = F.coalesce(hot[F.xxhash64("partner").cast("string")], F.lit(1))
+        theirs = sets.select(F.col("doc_id").alias("partner"), F.col("shingles").alias("theirs"))
+        theirs = theirs.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         # Sets of near copies compress too well for the size of their files to justify a broadcast.
-        theirs = salts.replicate(sets.select(F.col("doc_id").alias("partner"), F.col("shingles").alias("theirs")))
-        both = salts.scatter(pairs, F.col("doc_id")).join(theirs.hint("merge"), salts.keys)
+        both = pairs.withColumn("salt", F.pmod(F.hash("doc_id"), salts)).join(theirs.hint("merge"), ["partner", "salt"])
         both = both.join(sets.select("doc_id", "shingles").hint("merge"), "doc_id")
         common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
         linked = self.reached(common, F.size("shingles") + F.size("theirs") - common)
-        return materialize(both.select("doc_id", "partner", linked.alias("linked")))
+        return materialize(both.select(*pairs.columns, linked.alias("linked")))
 
 
 def signature(size: int, half_keys: int, hashes_per_half: int) -> Column:
