@@ -6,9 +6,10 @@ arrived, both in epoch seconds. A trailing window has no upper end, so a message
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.numbers import floor_to
@@ -79,15 +80,16 @@ def sender_table(counts: DataFrame, as_of: int | None, minutes: Sequence[int] =
     return counts.where(within[max(minutes)]).groupBy(now.alias("as_of"), "username").agg(*sums)
 
 
-def busy_seconds(messages: DataFrame) -> Iterator[int]:
-    """The distinct clocks in ascending order.
+def busy_seconds_by_day(messages: DataFrame) -> Iterator[list[int]]:
+    """The distinct clocks of each day, all in ascending order.
 
-    They are fetched as one bit mask per minute, so the cost follows the time that has passed and not the
-    number of messages: 1,440 small rows for a day.
+    They are fetched as one bit mask per minute, a partition of days at a time, so the cost follows the time that
+    has passed and not the number of messages.
     """
-    mask = F.expr("bit_or(shiftleft(1L, int(pmod(clock, 60))))")
-    for minute, seconds in sorted(messages.groupBy(floor_to("clock", 60)).agg(mask).collect()):
-        yield from (minute + second for second in range(60) if seconds >> second & 1)
+    mask = F.expr("bit_or(shiftleft(1L, int(pmod(clock, 60))))").alias("seconds")
+    minutes = messages.groupBy(floor_to("clock", 60).alias("minute")).agg(mask).orderBy("minute")
+    for _, day in groupby(minutes.toLocalIterator(), lambda row: row.minute // _DAY):
+        yield [minute + second for minute, seconds in day for second in range(60) if seconds >> second & 1]
 
 
 @dataclass
@@ -123,5 +125,36 @@ def message_lateness(messages: DataFrame, minutes: Sequence[int] = WINDOW_MINUTE
     )
 
 
+def session_pieces(messages: DataFrame, gap: int) -> DataFrame:
+    """Each sender's messages within a stretch of ``gap`` seconds, which are sure to be of one session.
+
+    However much a sender writes, that leaves few rows of ``first_timestamp``, ``last_timestamp`` and ``messages``.
+    """
+    pieces = messages.groupBy("username", floor_to("timestamp", gap).alias("stretch")).agg(
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+        F.count("*").alias("messages"),
+        F.max("clock").alias("clock"),
+    )
+    return pieces.drop("stretch")
+
+
+def join_sessions(pieces: DataFrame, gap: int) -> DataFrame:
+    """Join each sender's pieces or sessions wherever they overlap or lie at most ``gap`` seconds apart."""
+    in_order = Window.partitionBy("username").orderBy("first_timestamp")
+    reached = F.max("last_timestamp").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("opens", F.col("first_timestamp") - gap > reached)
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .groupBy("username", "session")
+        .agg(
+            F.min("first_timestamp").alias("first_timestamp"),
+            F.max("last_timestamp").alias("last_timestamp"),
+            F.sum("messages").alias("messages"),
+        )
+        .drop("session")
+    )
+
+
 def _in_each_window(rows: DataFrame, minutes: Sequence[int]) -> DataFrame:
     return rows.withColumn("window_minutes", F.explode(F.lit(list(minutes))))

@@ -1,5 +1,6 @@
 """Jobs over chat events and the message topic."""
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from tallyway.operators import activity
 from tallyway.sources import messages
 from tallyway.sources.folder import DataFolder
 from tallyway.sources.topics import FolderTopic, Topic
-from tallyway.streaming import delivery, windows
+from tallyway.streaming import delivery, sessions, windows
 from tallyway.streaming.jobs import StreamJob
 from tallyway.streaming.monitor import SenderMonitor
 from tallyway.workspace import new_folder
@@ -64,12 +65,13 @@ def rejected_topic_records(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def first_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass each message on once, so that redeliveries do not inflate later counts."""
-    return delivery.first_deliveries(_in_arrival_order(spark, data_dir), out_dir).catch_up()
+    return delivery.first_deliveries(_records(spark, data_dir), out_dir).catch_up()
 
 
 def monitor_sender_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank senders over the last one and ten minutes, every 30 seconds of arrivals and at the end."""
-    return SenderMonitor(spark, out_dir).reports_by_arrival(_in_arrival_order(spark, data_dir)).catch_up()
+    monitor = SenderMonitor(spark, out_dir)
+    return monitor.reports_by_arrival(_records(spark, data_dir), _backlog(spark, data_dir)).catch_up()
 
 
 def live_sender_monitor(
@@ -78,10 +80,13 @@ def live_sender_monitor(
     out_dir: str | None = None,
     topic: Topic | None = None,
     stopped: Callable[[], bool] = lambda: False,
+    wall_clock: Callable[[], float] = time.time,
+    *,
+    poll: str = "5 seconds",
 ) -> DataFrame:
     """Follow the topic from its newest record and rank senders by the wall clock, until stopped."""
     topic = topic or DataFolder(spark, data_dir).topic()
-    return SenderMonitor(spark, out_dir).live_reports(topic).follow(stopped)
+    return SenderMonitor(spark, out_dir).live_reports(topic, wall_clock).follow(stopped, poll)
 
 
 def sender_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,12 +96,20 @@ def sender_activity(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def sliding_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each sender's messages in one- and ten-minute windows that slide every 30 seconds."""
-    return windows.sliding_counts(_in_arrival_order(spark, data_dir), out_dir).catch_up()
+    return windows.sliding_counts(_records(spark, data_dir), out_dir).catch_up()
+
+
+def sender_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, gap_seconds: int = sessions.GAP_SECONDS
+) -> DataFrame:
+    """Keep each sender's sessions, which end when the sender has been silent for more than ten minutes."""
+    records, backlog = _records(spark, data_dir), _backlog(spark, data_dir)
+    return sessions.sender_sessions(records, out_dir, gap_seconds, backlog).catch_up()
 
 
 def active_senders_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an estimate of the distinct senders in each sliding ten-minute window."""
-    return windows.active_senders(_in_arrival_order(spark, data_dir), out_dir).catch_up()
+    return windows.active_senders(_records(spark, data_dir), out_dir).catch_up()
 
 
 def heavy_senders_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,5 +138,5 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).stream("topic_records")
 
 
-def _in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).stream("topic_records", whole_backlog=True)
+def _backlog(spark: SparkSession, data_dir: str) -> int:
+    return DataFolder(spark, data_dir).table("topic_records").count()

@@ -102,3 +102,15 @@ SELECT channel_id, title, floor({_second("sent_at")} / 60)::BIGINT * 60 AS minut
        count(DISTINCT sender_id) AS senders
 FROM chat_events JOIN subscribed_channels USING (channel_id) GROUP BY ALL
 """
+
+SENDER_SESSIONS = f"""
+WITH {_MESSAGES},
+    marked AS (
+        SELECT username, timestamp,
+               timestamp - 600 > lag(timestamp) OVER (PARTITION BY username ORDER BY timestamp) AS opens
+        FROM messages WHERE timestamp >= clock - 600),
+    numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY username ORDER BY timestamp) AS session FROM marked)
+SELECT username, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp, count(*) AS messages
+FROM numbered GROUP BY username, session
+"""

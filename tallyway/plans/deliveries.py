@@ -1,22 +1,31 @@
 """Jobs that inspect and load delivered CSV files."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.sources import loads
+from tallyway.sources import loads, typed_files
 from tallyway.sources.csv_files import infer_column_types
 from tallyway.sources.folder import DataFolder
 
 DELIVERIES = ("trip_lines", "movie_lines", "rating_lines")
 
 
-def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, data_dir: str, *, sources: Sequence[str] = DELIVERIES) -> DataFrame:
     """Infer the column types of every delivered file from all its values, to show where they drift."""
-    data = DataFolder(spark, data_dir)
-    lines = reduce(DataFrame.union, (data.lines(name).withColumn("source", F.lit(name)) for name in DELIVERIES))
-    return infer_column_types(lines, ["source", "file_name"])
+    return infer_column_types(_lines_of(spark, data_dir, sources), typed_files.FILE)
+
+
+def load_csv_typed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sources: Sequence[str] = DELIVERIES
+) -> DataFrame:
+    """Load CSV files of any shape into tables of inferred types, and return their cells.
+
+    A source is a table of lines, or a file or folder ``NAME.csv``. Lines that do not fit their header are set aside.
+    """
+    return typed_files.load_typed_files(_lines_of(spark, data_dir, sources), out_dir)
 
 
 def load_trip_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,7 +41,8 @@ def load_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def load_movie_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert catalog files into a stored copy of the movie catalog."""
     data = DataFolder(spark, data_dir)
-    return loads.load_movie_files(data.movies(), data.lines("movie_lines"), out_dir)
+    from_raw_files = not data.has_table("movie_lines")
+    return loads.load_movie_files(data.movies(), data.lines("movie_lines"), out_dir, by_file_name=from_raw_files)
 
 
 def merge_new_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,3 +55,8 @@ def refresh_station_flows(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Add monthly trip files to stored station counts without counting the history again."""
     data = DataFolder(spark, data_dir)
     return loads.refresh_station_flows(data.trips(), data.lines("trip_lines"), out_dir)
+
+
+def _lines_of(spark: SparkSession, data_dir: str, sources: Sequence[str]) -> DataFrame:
+    data = DataFolder(spark, data_dir)
+    return reduce(DataFrame.union, (data.lines(name).withColumn("source", F.lit(name)) for name in sources))

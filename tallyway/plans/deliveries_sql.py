@@ -10,8 +10,8 @@ _DELIVERED_RATINGS = f"""
         WHERE len(f) = 4 AND user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL
           AND (f[3] = '' OR rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)))"""
 
-COLUMN_TYPES = f"""
-WITH lines AS (
+_TYPED_COLUMNS = f"""
+    lines AS (
         SELECT source, file_name, line_no, {CSV_FIELDS} AS f FROM (
             SELECT 'trip_lines' AS source, * FROM trip_lines
             UNION ALL SELECT 'movie_lines', * FROM movie_lines
@@ -20,15 +20,27 @@ WITH lines AS (
                 FROM lines GROUP BY ALL),
     cells AS (
         SELECT source, file_name, generate_subscripts(f, 1)::INTEGER - 1 AS position, unnest(titles) AS column_name,
-               unnest(f) AS cell, line_no != header_no AS is_data
-        FROM lines JOIN headers USING (source, file_name) WHERE len(f) = len(titles))
-SELECT source, file_name, position, column_name,
-       CASE WHEN bool_and({integer("cell")} IS NOT NULL) FILTER (is_data AND cell != '') THEN 'integer'
-            WHEN bool_and({decimal("cell")} IS NOT NULL) FILTER (is_data AND cell != '') THEN 'double'
-            WHEN bool_and({utc_time("cell")} IS NOT NULL) FILTER (is_data AND cell != '') THEN 'timestamp'
-            ELSE 'string' END AS inferred_type,
-       count(*) FILTER (is_data AND cell != '') AS filled
-FROM cells GROUP BY source, file_name, position, column_name
+               unnest(f) AS cell, line_no, line_no != header_no AS is_data
+        FROM lines JOIN headers USING (source, file_name) WHERE len(f) = len(titles)),
+    types AS (
+        SELECT source, file_name, position, column_name,
+               CASE WHEN bool_and({integer("cell")} IS NOT NULL) FILTER (is_data AND cell != '') THEN 'integer'
+                    WHEN bool_and({decimal("cell")} IS NOT NULL) FILTER (is_data AND cell != '') THEN 'double'
+                    WHEN bool_and({utc_time("cell")} IS NOT NULL) FILTER (is_data AND cell != '') THEN 'timestamp'
+                    ELSE 'string' END AS inferred_type,
+               count(*) FILTER (is_data AND cell != '') AS filled
+        FROM cells GROUP BY source, file_name, position, column_name)"""
+
+COLUMN_TYPES = f"WITH {_TYPED_COLUMNS} FROM types"
+
+TYPED_CELLS = f"""
+WITH {_TYPED_COLUMNS}
+SELECT source, file_name, line_no, position, column_name,
+       CASE WHEN inferred_type = 'integer' THEN {integer("cell")} END AS integer_value,
+       CASE WHEN inferred_type = 'double' THEN {decimal("cell")} END AS double_value,
+       CASE WHEN inferred_type = 'timestamp' THEN {utc_time("cell")} END AS timestamp_value,
+       CASE WHEN inferred_type = 'string' THEN nullif(cell, '') END AS string_value
+FROM cells JOIN types USING (source, file_name, position, column_name) WHERE is_data
 """
 
 LOADED_TRIPS = f"WITH {DELIVERED_TRIPS} SELECT * FROM delivered"

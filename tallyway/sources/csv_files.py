@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampType
 
 from tallyway.functions.columns import computed_once
 from tallyway.functions.csv_fields import parse_value, split_fields
@@ -40,29 +40,41 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("position + 1 AS line_no", "file_name", "raw_line")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV files with a header. Without a ``schema``, Spark infers the types in an extra pass."""
-    return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"')
-
-
 def read_by_header(spark: SparkSession, path: str, layout: Sequence[Field], titles: Mapping[str, str]) -> DataFrame:
-    """CSV files with a header, as the columns of ``layout``, wherever the files have them.
+    """Every data line of CSV files with a header, checked as by ``check_lines``, wherever its file has the fields.
 
     ``titles`` gives the header text of fields whose own name does not match it; case, spaces and
-    underscores do not matter. Unreadable values are null, and rows that lack a required value are dropped.
+    underscores do not matter. A file must have those fields and the required ones. Others that it lacks are null.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    by_title = {_plain(title): raw[f"`{title}`"] for title in raw.columns}
-    columns = []
+    lines = read_lines(spark, path)
+    headers = file_headers(lines, ["file_name"])
+    data = lookup(lines, headers, ["file_name"]).where("line_no != header_no")
+    checked = check_lines(lines.limit(0), layout)
+    for (header,) in headers.select("header").distinct().collect():
+        own = data.where(F.col("header") == F.lit(header)).select(lines.columns)
+        own = check_lines(own, _in_file_order(header, layout, titles, path))
+        checked = checked.unionByName(own, allowMissingColumns=True).select(checked.columns)
+    return checked
+
+
+def file_headers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """A stored table of each file's first line: its number ``header_no``, and its fields as ``header``."""
+    numbers = materialize(lines.groupBy(*file_key).agg(F.min("line_no").alias("line_no")))
+    firsts = lookup(lines, numbers, [*file_key, "line_no"])
+    firsts = firsts.withColumn("header", split_fields("raw_line")).withColumnRenamed("line_no", "header_no")
+    return materialize(firsts.select(*file_key, "header_no", "header"))
+
+
+def _in_file_order(header: Sequence[str], layout: Sequence[Field], titles: Mapping[str, str], path: str) -> list[Field]:
+    fields = [Field(f"_unused_{position}", StringType()) for position in range(len(header))]
+    positions = {_plain(title): position for position, title in enumerate(header)}
     for field in layout:
-        text = by_title.get(_plain(titles.get(field.name, field.name)), by_title.get(_plain(field.name)))
-        if text is None and (field.required or field.name in titles):
+        position = positions.get(_plain(titles.get(field.name, field.name)), positions.get(_plain(field.name)))
+        if position is not None:
+            fields[position] = field
+        elif field.required or field.name in titles:
             raise ValueError(f"{path} has no column for {field.name}")
-        text = F.lit(None).cast("string") if text is None else text
-        columns.append(parse_value(text, field.data_type).alias(field.name))
-    typed = raw.select(columns)
-    required = [field.name for field in layout if field.required]
-    return typed.dropna(subset=required) if required else typed
+    return fields
 
 
 def _plain(title: str) -> str:

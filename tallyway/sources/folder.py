@@ -1,28 +1,35 @@
 """The input folder of the jobs: Parquet tables, or the raw files that they were made from."""
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyway.files import File
 from tallyway.sources import geojson
-from tallyway.sources.csv_files import Field, read_by_header, read_lines
+from tallyway.sources.csv_files import accepted, read_by_header, read_lines, rejected
 from tallyway.sources.layouts import HEADER_TITLES, MOVIE_FIELDS, RATING_FIELDS, TRIP_FIELDS
 from tallyway.sources.places import valid_places
 from tallyway.sources.topics import RECORD_SCHEMA, FolderTopic, stream_files
+from tallyway.workspace import materialize, new_folder
 
 _FILE_LINES = "line_no long, file_name string, raw_line string"
+_TRIPS = """
+    trip_seconds int, start_time timestamp, stop_time timestamp,
+    start_station_id long, start_name string, start_lat double, start_lon double,
+    end_station_id long, end_name string, end_lat double, end_lon double, bike_id long, user_type string
+"""
+
+# The tables that may also be CSV files with a header.
+LAYOUTS = {"trips": TRIP_FIELDS, "fleet_trips": TRIP_FIELDS, "movies": MOVIE_FIELDS, "ratings": RATING_FIELDS}
 
 SCHEMAS = {
     "place_lines": "line_no long, raw_line string",
     "trip_lines": _FILE_LINES,
     "movie_lines": _FILE_LINES,
     "rating_lines": _FILE_LINES,
-    "trips": """
-        trip_seconds int, start_time timestamp, stop_time timestamp,
-        start_station_id long, start_name string, start_lat double, start_lon double,
-        end_station_id long, end_name string, end_lat double, end_lon double, bike_id long, user_type string
-    """,
+    "trips": _TRIPS,
+    "fleet_trips": _TRIPS,
     "zone_features": "feature_no long, feature string",
     "subscribed_channels": "channel_id long, title string",
     "chat_events": """
@@ -34,6 +41,8 @@ SCHEMAS = {
     "ratings": "user_id long, movie_id long, rating double, rated_at long",
 }
 
+_log = logging.getLogger(__name__)
+
 
 class DataFolder:
     """Finds each input as ``NAME.parquet`` or, failing that, as raw files. Either may be a file or a folder."""
@@ -42,18 +51,21 @@ class DataFolder:
         self._spark = spark
         self._path = str(path).rstrip("/")
 
+    def has_table(self, name: str) -> bool:
+        return self._has(f"{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[name]).parquet(self._at(f"{name}.parquet"))
 
-    def stream(self, name: str, whole_backlog: bool = False) -> DataFrame:
-        return stream_files(self._spark, self._at(f"{name}.parquet"), SCHEMAS[name], whole_backlog)
+    def stream(self, name: str) -> DataFrame:
+        return stream_files(self._spark, self._at(f"{name}.parquet"), SCHEMAS[name])
 
     def topic(self) -> FolderTopic:
         return FolderTopic(self._spark, self._at("topic_records.parquet"))
 
     def lines(self, name: str) -> DataFrame:
         """A ``*_lines`` table, or the text of ``NAME.csv``."""
-        return self.table(name) if self._has(f"{name}.parquet") else read_lines(self._spark, self._at(f"{name}.csv"))
+        return self.table(name) if self.has_table(name) else read_lines(self._spark, self._at(f"{name}.csv"))
 
     def places(self) -> DataFrame:
         return valid_places(self.lines("place_lines"))
@@ -69,18 +81,35 @@ class DataFolder:
         return geojson.parse_zones(features)
 
     def trips(self) -> DataFrame:
-        return self._table_or_csv("trips", TRIP_FIELDS)
+        return self._table_or_csv("trips")
+
+    def fleet_trips(self) -> DataFrame:
+        return self._table_or_csv("fleet_trips")
 
     def movies(self) -> DataFrame:
-        return self._table_or_csv("movies", MOVIE_FIELDS)
+        return self._table_or_csv("movies")
 
     def ratings(self) -> DataFrame:
-        return self._table_or_csv("ratings", RATING_FIELDS)
+        return self._table_or_csv("ratings")
+
+    def rejected_lines(self, name: str) -> DataFrame:
+        """The data lines of ``NAME.csv`` that jobs leave out, each with its reason."""
+        return rejected(self._checked_csv(name))
 
-    def _table_or_csv(self, name: str, layout: Sequence[Field]) -> DataFrame:
-        if self._has(f"{name}.parquet"):
+    def _table_or_csv(self, name: str) -> DataFrame:
+        """CSV files are parsed once. Their bad lines are written to the shared folder, and a warning says where."""
+        if self.has_table(name):
             return self.table(name)
-        return read_by_header(self._spark, self._at(f"{name}.csv"), layout, HEADER_TITLES)
+        only_if_bad = F.when(F.isnotnull("reason"), F.col("raw_line"))
+        checked = materialize(self._checked_csv(name).withColumn("raw_line", only_if_bad))
+        if bad_lines := rejected(checked).count():
+            quarantine = f"{new_folder(self._spark)}/quarantine"
+            rejected(checked).write.parquet(quarantine)
+            _log.warning("%d lines of %s.csv cannot be read and were set aside in %s", bad_lines, name, quarantine)
+        return accepted(checked).drop("line_no", "file_name")
+
+    def _checked_csv(self, name: str) -> DataFrame:
+        return read_by_header(self._spark, self._at(f"{name}.csv"), LAYOUTS[name], HEADER_TITLES)
 
     def _has(self, file_name: str) -> bool:
         return File(self._spark, self._at(file_name)).exists()

@@ -17,7 +17,7 @@ from tallyway.sources.layouts import MOVIE_FIELDS, RATING_FIELDS, TRIP_FIELDS
 from tallyway.sources.store import Merge, Store
 
 _STATION_SUMS = Merge([*flows.STATION, "side"], summed=flows.COUNTS)
-_LATEST_MOVIE = Merge(["movie_id"], latest_by=["load_no", "line_no"], summed=["known"])
+_LATEST_MOVIE = Merge(["movie_id"], latest_by=["delivered", "file_order", "line_no"], summed=["known"])
 _LATEST_RATING = Merge(["user_id", "movie_id"], latest_by=["rated_at", "from_file", "rating"])
 
 
@@ -52,20 +52,25 @@ def refresh_station_flows(trips: DataFrame, lines: DataFrame, path: str | None =
     return store.read("stations").drop("side")
 
 
-def load_movie_files(movies: DataFrame, lines: DataFrame, path: str | None = None) -> DataFrame:
+def load_movie_files(
+    movies: DataFrame, lines: DataFrame, path: str | None = None, by_file_name: bool = False
+) -> DataFrame:
     """Upsert new catalog files into a stored copy of ``movies``.
 
-    A line replaces both title and genres, even with null. The last line of the latest load wins.
+    A line replaces both title and genres, even with null. The highest ``line_no`` wins, whichever load brought it.
+    Lines that are numbered anew on every read must be ordered ``by_file_name`` first.
     ``status`` tells whether a movie was ``inserted``, ``replaced`` or ``kept`` since the copy was made.
     """
     store = Store(lines.sparkSession, path)
     if "movies" not in store:
         with store.commit():
-            store.replace("movies", movies.selectExpr("*", "0L AS line_no", "0 AS load_no", "1L AS known"))
+            marks = "false AS delivered", "'' AS file_order", "0L AS line_no", "1L AS known"
+            store.replace("movies", movies.selectExpr("*", *marks))
     with _loading(store, lines, MOVIE_FIELDS) as delivered:
-        marked = delivered.selectExpr(*movies.columns, "line_no", f"{store.version} AS load_no", "0L AS known")
-        store.upsert("movies", _LATEST_MOVIE(marked), _LATEST_MOVIE)
-    status = F.when(F.col("load_no") == 0, "kept").when(F.col("known") > 0, "replaced").otherwise("inserted")
+        file_order = "file_name" if by_file_name else "''"
+        marks = "true AS delivered", f"{file_order} AS file_order", "line_no", "0L AS known"
+        store.upsert("movies", _LATEST_MOVIE(delivered.selectExpr(*movies.columns, *marks)), _LATEST_MOVIE)
+    status = F.when(~F.col("delivered"), "kept").when(F.col("known") > 0, "replaced").otherwise("inserted")
     return store.read("movies").select(*movies.columns, status.alias("status"))
 
 

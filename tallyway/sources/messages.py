@@ -23,6 +23,9 @@ FIELDS = {
 REQUIRED = ("username", "message_id", "timestamp")
 OPTIONAL = ("channel_id", "text")
 
+# A message that arrives more than this long after it was sent counts in no sliding window and no session.
+LATENESS_SECONDS = 600
+
 
 def filter_channels(events: DataFrame, channels: DataFrame) -> DataFrame:
     """The events of the channels that are listed in the stored table ``channels``."""
@@ -71,6 +74,11 @@ def decode(records: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     return check_records(records, optional).where("reason IS NULL").drop("payload", "reason")
 
 
+def timely(records: DataFrame) -> DataFrame:
+    """The messages that are not too late. Each is judged by its own arrival, whatever else has arrived."""
+    return decode(records).where(F.col("timestamp") >= F.col("clock") - LATENESS_SECONDS)
+
+
 def latest_clock(records: DataFrame) -> int | None:
     """The second in which the last message arrived. Older records are decoded only if the last minute has none."""
     last_minute = F.col("arrived_at") >= records.agg(F.max("arrived_at") - F.expr("INTERVAL 1 MINUTE")).scalar()

@@ -5,13 +5,14 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyway.files import File
 from tallyway.sources.store import Store
 
 RECORD_SCHEMA = "record_id long, arrived_at timestamp, payload string"
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+BATCH_RECORDS_PER_CORE = 2_000_000
 
 # A Kafka record's id is its offset, followed by this many bits for its partition.
 _PARTITION_BITS = 16
@@ -19,7 +20,7 @@ _PARTITION_BITS = 16
 
 class Topic(Protocol):
     def read(self) -> DataFrame:
-        """A stream of all records, from the oldest. A later batch holds later arrivals."""
+        """A stream of all records, in batches of a bounded size."""
 
     def read_newest(self, progress: Store) -> DataFrame:
         """A stream of the records that arrive after the first start of the job that keeps ``progress``."""
@@ -31,15 +32,15 @@ class Topic(Protocol):
         """All records so far, as a table."""
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, whole_backlog: bool = False) -> DataFrame:
-    """A Parquet table as a stream of its files, in batches of up to ``BATCH_BYTES_PER_CORE``.
+def stream_checkpoint(path: str) -> str:
+    """Where Spark keeps the position of the stream that writes under ``path``."""
+    return f"{path}/_stream"
 
-    Files say nothing about the order of their rows. A job that needs its rows in order of arrival therefore
-    takes the ``whole_backlog`` as one batch, and relies only on later files holding later rows.
-    """
-    reader = spark.readStream.schema(schema)
-    if not whole_backlog:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table as a stream of its files, in batches of up to ``BATCH_BYTES_PER_CORE``."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes folders and patterns, so a single file is given as a pattern.
     folder, slash, name = path.rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}" if File(spark, path).is_file() else path)
@@ -54,15 +55,16 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         self._create()
-        return stream_files(self.spark, self.path, RECORD_SCHEMA, whole_backlog=True)
+        return stream_files(self.spark, self.path, RECORD_SCHEMA)
 
     def read_newest(self, progress: Store) -> DataFrame:
-        arrival = F.unix_micros("arrived_at")
-        if "newest_at_start" not in progress.notes:
+        """The files that are there at the first start are entered in the job's checkpoint without being read."""
+        if "skipped_backlog" not in progress.notes:
+            skipping = self.read().writeStream.foreachBatch(lambda batch, number: None).trigger(availableNow=True)
+            skipping.option("checkpointLocation", stream_checkpoint(progress.path)).start().awaitTermination()
             with progress.commit():
-                progress.notes["newest_at_start"] = self.stored().agg(F.max(arrival)).first()[0]
-        newest = progress.notes["newest_at_start"]
-        return self.read() if newest is None else self.read().where(arrival > newest)
+                progress.notes["skipped_backlog"] = True
+        return self.read()
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return records.writeStream.format("parquet").option("path", self.path)
@@ -90,10 +92,10 @@ class KafkaTopic:
     name: str
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.readStream, "earliest")
+        return self._load(self._stream_reader(), "earliest")
 
     def read_newest(self, progress: Store) -> DataFrame:
-        return self._load(self.spark.readStream, "latest")
+        return self._load(self._stream_reader(), "latest")
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         writer = records.select(F.col("payload").alias("value")).writeStream.format("kafka")
@@ -102,6 +104,10 @@ class KafkaTopic:
     def stored(self) -> DataFrame:
         return self._load(self.spark.read, "earliest")
 
+    def _stream_reader(self) -> DataStreamReader:
+        batch_records = BATCH_RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.spark.readStream.option("maxOffsetsPerTrigger", batch_records)
+
     def _load(self, reader, start: str) -> DataFrame:
         reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return from_kafka(reader.option("subscribe", self.name).option("startingOffsets", start).load())

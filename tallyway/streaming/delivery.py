@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.sources import messages
-from tallyway.sources.topics import Topic
-from tallyway.streaming.jobs import StreamJob, into_files, into_table, running_totals
+from tallyway.sources.store import Merge
+from tallyway.sources.topics import Topic, stream_checkpoint
+from tallyway.streaming.jobs import StreamJob, into_files, into_table
 
 
 def write_message_stream(outgoing: DataFrame, topic: Topic, path: str) -> StreamJob:
     """Publish a stream of messages as JSON, keeping progress under ``path``. The result is the topic, decoded."""
-    writer = topic.writer(messages.encode(outgoing)).option("checkpointLocation", f"{path}/_stream")
+    writer = topic.writer(messages.encode(outgoing)).option("checkpointLocation", stream_checkpoint(path))
     return StreamJob(writer, lambda: messages.decode(topic.stored(), messages.OPTIONAL).select(*messages.FIELDS))
 
 
@@ -34,14 +35,18 @@ def first_deliveries(records: DataFrame, path: str | None = None) -> StreamJob:
     """Pass on only the first delivery of each channel's message id, however far apart the deliveries are.
 
     This aggregates where ``dropDuplicates`` might be expected: that would keep an arbitrary delivery of a
-    batch, and send every copy of a message to one task. Messages without a channel cannot be told apart,
-    so all of them are kept.
+    batch, and send every copy of a message to one task. A later batch writes a message again only if it has a
+    delivery that ranks earlier, which then takes the place of the other. Messages without a channel cannot be told
+    apart, so all of them are kept, and they need no state.
     """
-    first = F.min(F.struct("arrived_at", "record_id", "username", "timestamp")).alias("first")
-    identity = ["channel_id", "message_id", F.when(F.isnull("channel_id"), F.col("record_id"))]
-    kept = (
-        running_totals(messages.decode(records, ["channel_id"]), identity, first)
-        .where("is_new")
-        .select("first.record_id", "first.username", "channel_id", "message_id", "first.timestamp")
-    )
-    return into_table(kept, path, "messages")
+    decoded = messages.decode(records, ["channel_id"]).withColumn("batch_time", F.current_timestamp())
+    # Flipping the bits makes the earliest arrival, and then the lowest id, rank highest.
+    precedence = F.expr("struct(~unix_micros(arrived_at) AS time, ~record_id AS id)")
+    delivery = F.struct(precedence.alias("precedence"), "record_id", "username", "timestamp", "batch_time")
+    key = ["channel_id", "message_id"]
+    firsts = decoded.where("channel_id IS NOT NULL").groupBy(key).agg(F.max(delivery), F.max("batch_time"))
+    kept = firsts.toDF(*key, "first", "latest_batch").where("first.batch_time = latest_batch").drop("latest_batch")
+    kept = kept.union(decoded.where("channel_id IS NULL").select(*key, delivery)).select(*key, "first.*")
+    kept = kept.drop("batch_time").withColumn("apart", F.when(F.isnull("channel_id"), F.col("record_id")))
+    job = into_table(kept, path, "messages", Merge([*key, "apart"], latest_by=["precedence"]))
+    return StreamJob(job.writer, lambda: job.finish().select("record_id", "username", *key, "timestamp"))

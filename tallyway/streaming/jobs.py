@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyway.functions.columns import ColumnOrName
 from tallyway.sources.store import Merge, Store
+from tallyway.sources.topics import stream_checkpoint
 from tallyway.workspace import new_folder, short_lived_tables
 
 
@@ -47,7 +48,8 @@ def into_files(rows: DataFrame, path: str | None, table: str) -> StreamJob:
     """Append a stream to the plain Parquet folder ``table`` under ``path``."""
     spark = rows.sparkSession
     path = path or new_folder(spark)
-    writer = rows.writeStream.format("parquet").options(path=f"{path}/{table}", checkpointLocation=f"{path}/_stream")
+    writer = rows.writeStream.format("parquet").option("path", f"{path}/{table}")
+    writer = writer.option("checkpointLocation", stream_checkpoint(path))
     return StreamJob(writer, lambda: spark.read.schema(rows.schema).parquet(f"{path}/{table}"))
 
 
@@ -79,7 +81,7 @@ def into_store(
             return finish()
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(apply)
-    return StreamJob(writer.option("checkpointLocation", f"{store.path}/_stream"), finish_in_turn)
+    return StreamJob(writer.option("checkpointLocation", stream_checkpoint(store.path)), finish_in_turn)
 
 
 def into_table(rows: DataFrame, path: str | None, table: str, merge: Merge | None = None) -> StreamJob:
@@ -89,6 +91,15 @@ def into_table(rows: DataFrame, path: str | None, table: str, merge: Merge | Non
     return into_store(rows, store, write, partial(store.read, table, rows.schema))
 
 
+def past_backlog(store: Store, batch: DataFrame, backlog: int) -> bool:
+    """Within a batch's commit: whether the stream has now seen all ``backlog`` rows that were there at its start.
+
+    Files say nothing about the order of their rows, so until then an earlier arrival may still come.
+    """
+    store.notes["rows_seen"] = store.notes.get("rows_seen", 0) + batch.count()
+    return store.notes["rows_seen"] >= backlog
+
+
 def running_totals(rows: DataFrame, key: Sequence[ColumnOrName], *aggregates: Column) -> DataFrame:
     """Aggregate a stream, adding ``is_new``: whether the current batch is the first to have the group.
 

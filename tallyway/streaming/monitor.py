@@ -16,7 +16,7 @@ from tallyway.operators.activity import REPORT_SCHEMA, REPORT_SECONDS, WINDOW_MI
 from tallyway.sources import messages
 from tallyway.sources.store import Store
 from tallyway.sources.topics import Topic
-from tallyway.streaming.jobs import StreamJob, into_store
+from tallyway.streaming.jobs import StreamJob, into_store, past_backlog
 from tallyway.workspace import materialize, short_lived_tables
 
 
@@ -49,20 +49,23 @@ class SenderMonitor:
         """Follow the topic silently, and write one ranking at the end, as of the latest arrival."""
         return into_store(records, self.store, self._advance, lambda: self._close(self._now))
 
-    def reports_by_arrival(self, records: DataFrame) -> StreamJob:
+    def reports_by_arrival(self, records: DataFrame, backlog: int = 0) -> StreamJob:
         """Write a ranking at the first arrival that is ``spacing`` after the last one, and another at the end.
 
-        The topic's arrival times are the clock, so a replay gives the same reports as the live run did.
+        The topic's arrival times are the clock, so a replay gives the same reports as the live run did. The first
+        ``backlog`` records may come in any order: their counts wait in the table ``pending`` until all are in.
         """
 
         def update(batch: DataFrame) -> None:
-            arrived = self._sort_out(batch)
-            timer = activity.ReportTimer(self._spacing, self._now, self.store.notes.get("reported"))
-            if due := timer.advance(activity.busy_seconds(arrived)):
-                known = activity.count_arrivals(arrived).unionByName(self._recent().withColumn("clock", F.lit(due[0])))
-                self.store.append("reports", activity.rankings_at(known, due, self._minutes, self._spacing))
-            self.store.notes["reported"] = timer.reported
-            self._remember(arrived, timer.now)
+            arrivals = activity.count_arrivals(self._sort_out(batch))
+            if not past_backlog(self.store, batch, backlog):
+                self.store.append("pending", arrivals.sortWithinPartitions("clock"))
+                self.store.notes["has_pending"] = True
+            elif self.store.notes.pop("has_pending", False):
+                self._report_on(arrivals.union(self.store.read("pending")))
+                self.store.replace("pending", arrivals.limit(0))
+            else:
+                self._report_on(arrivals)
 
         return into_store(records, self.store, update, lambda: self._reports().union(self._close(self._now)))
 
@@ -71,7 +74,7 @@ class SenderMonitor:
 
         def update(batch: DataFrame) -> None:
             now = int(wall_clock())
-            self._remember(self._sort_out(batch), now)
+            self._remember(self._sort_out(batch).withColumn("n", F.lit(1)), now)
             if now >= self.store.notes.setdefault("reported", now) + self._spacing:
                 self.store.append("reports", activity.ranking_at(self._recent(), now, self._minutes))
                 self.store.notes["reported"] = now
@@ -99,13 +102,24 @@ class SenderMonitor:
         self.store.append("quarantine", messages.rejected_records(checked))
         return checked.where("reason IS NULL")
 
+    def _report_on(self, arrivals: DataFrame) -> None:
+        """Move the clock through counted arrivals a day at a time, and write the reports that fall due."""
+        timer = activity.ReportTimer(self._spacing, self._now, self.store.notes.get("reported"))
+        for clocks in activity.busy_seconds_by_day(arrivals):
+            of_day = arrivals.where(F.col("clock").between(clocks[0], clocks[-1]))
+            if due := timer.advance(clocks):
+                known = of_day.unionByName(self._recent().withColumn("clock", F.lit(due[0])))
+                self.store.append("reports", activity.rankings_at(known, due, self._minutes, self._spacing))
+            self._remember(of_day, timer.now)
+        self.store.notes["reported"] = timer.reported
+
     def _advance(self, batch: DataFrame) -> None:
         clocks = [clock for clock in (self._now, messages.latest_clock(batch)) if clock is not None]
-        self._remember(messages.decode(batch), max(clocks, default=None))
+        self._remember(messages.decode(batch).withColumn("n", F.lit(1)), max(clocks, default=None))
 
     def _remember(self, arrived: DataFrame, now: int | None) -> None:
-        """Add messages to the history, and forget what has left the longest window by ``now``."""
-        known = self._recent().union(arrived.select("username", "timestamp", F.lit(1)))
+        """Add counts of messages to the history, and forget what has left the longest window by ``now``."""
+        known = self._recent().union(arrived.select("username", "timestamp", "n"))
         unexpired = known.where(F.col("timestamp") >= F.lit(now).cast("long") - 60 * max(self._minutes))
         self.store.replace("recent", unexpired.groupBy("username", "timestamp").agg(F.sum("n").alias("n")))
         self.store.notes["now"] = now

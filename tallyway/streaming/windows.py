@@ -1,9 +1,10 @@
-"""Message counts by event time, kept in Spark's streaming state and upserted into tables."""
+"""Message counts by event time, upserted into tables batch by batch. Batches may come in any order."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.numbers import epoch_seconds, floor_to
@@ -12,30 +13,35 @@ from tallyway.operators.activity import WINDOW_MINUTES
 from tallyway.operators.joins import lookup
 from tallyway.sources import messages
 from tallyway.sources.store import Merge, Store
-from tallyway.streaming.jobs import StreamJob, into_store, into_table, running_totals
+from tallyway.streaming.jobs import StreamJob, into_store, running_totals
 from tallyway.workspace import materialize
 
 SLIDE_SECONDS = 30
-# A message that arrives more than this long after it was sent counts in no sliding window.
-LATENESS_SECONDS = 600
-# How far behind the latest arrival a later batch may reach, as when one partition of a topic lags.
-DISORDER_SECONDS = 300
-
-_END_OF_YEAR_9999 = 253_402_300_799
 
 
 def sliding_counts(
     records: DataFrame, path: str | None = None, minutes: Sequence[int] = WINDOW_MINUTES, slide: int = SLIDE_SECONDS
 ) -> StreamJob:
-    """Keep each sender's messages in windows of every length in ``minutes`` that end every ``slide`` seconds."""
-    windowed = (
-        _timely_messages(records)
-        .withColumn("window_minutes", F.explode(F.lit(list(minutes))))
-        .withColumn("window_end", _window_ends(F.col("timestamp"), 60 * F.col("window_minutes"), slide))
-    )
-    key = ["window_minutes", "window_end", "username"]
-    counts = _group_until(windowed, key, "window_end").agg(F.count("*").alias("n"))
-    return into_table(counts.select(*key, "n"), path, "counts", Merge(key, latest_by=["n"]))
+    """Keep each sender's messages in windows of every length in ``minutes`` that end every ``slide`` seconds.
+
+    A batch is counted by sender and pane, and only those counts are added to the overlapping windows. The stream
+    holds no state, so a window that no longer changes is nowhere but in the table.
+    """
+    pane = math.gcd(slide, *(60 * length for length in minutes))
+    sums = Merge(["window_minutes", "window_end", "username"], summed=["n"])
+    store = Store(records.sparkSession, path)
+
+    def update(batch: DataFrame) -> None:
+        panes = messages.timely(batch).groupBy("username", floor_to("timestamp", pane).alias("pane"))
+        windowed = (
+            panes.agg(F.count("*").alias("n"))
+            .withColumn("window_minutes", F.explode(F.lit(list(minutes))))
+            .withColumn("window_end", _window_ends(F.col("pane"), 60 * F.col("window_minutes"), slide))
+        )
+        store.upsert("counts", sums(windowed.select(*sums.key, "n")), sums)
+
+    schema = "window_minutes int, window_end long, username string, n long"
+    return into_store(records, store, update, partial(store.read, "counts", schema))
 
 
 def active_senders(
@@ -49,23 +55,21 @@ def active_senders(
     length = 60 * minutes
     if length % slide:
         raise ValueError("The window must be a whole number of slides")
-    timely = _timely_messages(records).withColumn("pane_end", _window_ends(F.col("timestamp"), F.lit(slide), slide))
-    panes = _group_until(timely, ["pane_end"], "pane_end").agg(
-        F.count("*").alias("messages"), distinct_sketch("username").alias("sketch")
-    )
     store = Store(records.sparkSession, path)
 
     def update(batch: DataFrame) -> None:
-        changed = materialize(batch.select("pane_end", "messages", "sketch"))
-        earliest = changed.agg(F.min("pane_end")).first()[0]
+        timely = messages.timely(batch).withColumn("pane_end", _window_ends(F.col("timestamp"), F.lit(slide), slide))
+        sketches = F.count("*").alias("messages"), distinct_sketch("username").alias("sketch")
+        added = materialize(timely.groupBy("pane_end").agg(*sketches))
+        earliest, latest = added.agg(F.min("pane_end"), F.max("pane_end")).first()
         if earliest is None:
             return
-        store.upsert("panes", changed, Merge(["pane_end"], latest_by=["messages"]))
+        store.append("panes", added)
         windows = (
             store.read("panes")
-            .where(F.col("pane_end") > earliest - length)
+            .where((F.col("pane_end") > earliest - length) & (F.col("pane_end") - length < latest))
             .withColumn("window_end", _window_ends(F.col("pane_end") - 1, F.lit(length), slide))
-            .where(F.col("window_end") >= earliest)
+            .where((F.col("window_end") >= earliest) & (F.col("window_end") - length < latest))
             .groupBy("window_end")
             .agg(F.sum("messages").alias("messages"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("senders"))
         )
@@ -74,7 +78,7 @@ def active_senders(
     def finish() -> DataFrame:
         return store.read("windows", "window_end long, messages long, senders long")
 
-    return into_store(panes, store, update, finish)
+    return into_store(records, store, update, finish)
 
 
 def heavy_senders(
@@ -120,24 +124,6 @@ def channel_activity(events: DataFrame, channels: DataFrame, path: str | None =
     return into_store(entries, store, lambda batch: store.upsert("minutes", merge(batch), merge), finish)
 
 
-def _timely_messages(records: DataFrame) -> DataFrame:
-    """The messages that are not too late, with a watermark on their arrival.
-
-    Senders' clocks cannot be trusted with it: one message dated far ahead would close every window.
-    """
-    timely = messages.decode(records).where(F.col("timestamp") >= F.col("clock") - LATENESS_SECONDS)
-    return timely.withWatermark("arrived_at", f"{LATENESS_SECONDS + DISORDER_SECONDS} seconds")
-
-
-def _group_until(timely: DataFrame, key: Sequence[str], end: str) -> GroupedData:
-    """Groups that Spark forgets once the watermark has passed their epoch second ``end``.
-
-    As ``window()`` does for its result, this hands the watermark's column metadata on to the closing time.
-    """
-    closing = timely.withColumn("closing_time", F.timestamp_seconds(F.least(end, F.lit(_END_OF_YEAR_9999))))
-    return closing.withMetadata("closing_time", timely.schema["arrived_at"].metadata).groupBy(*key, "closing_time")
-
-
 def _window_ends(second: Column, length: Column, slide: int) -> Column:
     """One row for the end of each window that holds ``second``."""
     first, last = F.try_add(floor_to(second, slide), F.lit(slide)), F.try_add(second, length)

@@ -248,6 +248,7 @@ ROWS = {
     "place_lines": _place_lines(),
     "zone_features": _zone_features(),
     "trips": _trips(),
+    "fleet_trips": _trips(),
     "trip_lines": _trip_lines(),
     "subscribed_channels": [(7, "News"), (8, "News"), (-BIG, None), (5, "Silent")],
     "chat_events": _chat_events(),

@@ -6,12 +6,14 @@ from urllib.parse import urlparse
 
 import pyarrow.csv
 import pytest
+from pyspark.sql import functions as F
 
 from tallyway import workspace
 from tallyway.plans import catalog, catalog_sql, deliveries, deliveries_sql, places, trips
-from tallyway.sources.csv_files import read_csv, read_lines
+from tallyway.sources.csv_files import read_lines
 from tallyway.sources.folder import DataFolder
 from tallyway.sources.store import Merge, Store
+from tallyway.sources.typed_files import read_typed_file
 from tests.odd_tables import ROWS, table, write_tables
 from tests.support import assert_same_table, plan_of, rows_of, run_sql
 
@@ -24,11 +26,12 @@ LOADS = {
 }
 
 
+@pytest.mark.parametrize("first", [0, -1], ids=["in order", "reversed"])
 @pytest.mark.parametrize("job", LOADS, ids=lambda job: job.__name__)
-def test_loads_survive_a_crash_and_files_that_are_offered_again(spark, odd_dir, tmp_path, monkeypatch, job):
+def test_loads_survive_a_crash_and_files_that_are_offered_again(spark, odd_dir, tmp_path, monkeypatch, job, first):
     lines, sql, bad_lines = LOADS[job]
     out_dir = str(tmp_path / "out")
-    first_file = [row for row in ROWS[lines] if row[1] == ROWS[lines][0][1]]
+    first_file = [row for row in ROWS[lines] if row[1] == ROWS[lines][first][1]]
     job(spark, write_tables(tmp_path, {**ROWS, lines: first_file}), out_dir)
     version = Store(spark, out_dir).version
 
@@ -127,8 +130,50 @@ def test_movies_and_ratings_are_read_from_csv_files_with_a_header(spark, odd_dir
     assert_same_table(DataFolder(spark, tmp_path).ratings(), table("ratings", ROWS["ratings"]))
     boards = catalog.genre_leaderboards(spark, str(tmp_path))
     assert_same_table(boards, run_sql(odd_dir, catalog_sql.GENRE_LEADERBOARDS))
-    inferred = read_csv(spark, str(tmp_path / "ratings.csv"))
-    assert inferred.dtypes == [("userId", "bigint"), ("movieId", "bigint"), ("rating", "double"), ("timestamp", "int")]
+
+
+def test_every_line_of_a_csv_input_is_accepted_or_quarantined(spark, tmp_path, caplog):
+    reasons = {
+        "1,1,4,": "bad_rated_at",
+        "guest,1,4,7": "bad_user_id",
+        "3,1,abc,7": "bad_rating",
+        "4,1,99,7": "bad_rating",
+        "5,1,4,5,7": "wrong_field_count",
+    }
+    (tmp_path / "ratings.csv").mkdir()
+    (tmp_path / "ratings.csv/a.csv").write_text("\n".join(["userId,movieId,rating,timestamp", *reasons, "6,1,,7"]))
+    (tmp_path / "ratings.csv/b.csv").write_text("timestamp,note,rating,movieId,userId\n7,fine,4.5,2,8")
+    (tmp_path / "movies.csv").write_text("movieId,title,genres\n1,Good, Bad (1966),Thriller")
+    data = DataFolder(spark, tmp_path)
+    assert rows_of(data.ratings()) == [(6, 1, None, 7), (8, 2, 4.5, 7)]
+    quarantine = spark.read.parquet(caplog.records[-1].args[-1])
+    assert dict(rows_of(quarantine, "raw_line", "reason")) == reasons
+    assert data.movies().isEmpty() and data.rejected_lines("movies").count() == 1
+
+
+@pytest.mark.parametrize("raw", [False, True], ids=["table", "raw files"])
+def test_the_last_catalog_line_wins_even_if_it_was_loaded_first(spark, tmp_path, raw):
+    for line_no, file_name, line in ((50, "b.csv", "1,Late,Drama"), (5, "a.csv", "1,Early,Drama")):
+        (folder := tmp_path / str(line_no)).mkdir()
+        if raw:
+            (folder / "movie_lines.csv").mkdir()
+            (folder / "movie_lines.csv" / file_name).write_text("\n" * (50 - line_no) + line)
+        data_dir = write_tables(folder, {"movies": []} | ({} if raw else {"movie_lines": [(line_no, file_name, line)]}))
+        found = deliveries.load_movie_files(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(found) == [(1, "Late", "Drama", "inserted")]
+
+
+def test_any_csv_file_becomes_a_typed_table(spark, tmp_path):
+    lines = ['id,"a.b, `c`",ID,,seen', " 1 ,2.5,n/a,,2024-02-29 10:00:00.1234567", "short", '"2",3,7,"",', ",,,,,"]
+    (tmp_path / "any.csv").write_text("\n".join(lines))
+    cells = deliveries.load_csv_typed(spark, str(tmp_path), str(tmp_path / "out"), sources=["any"])
+    store = Store(spark, str(tmp_path / "out"))
+    typed = read_typed_file(store, "any", "any.csv")
+    assert typed.columns == ["id", "a.b, `c`", "ID_2", "_3", "seen", "_line_no"] and cells.count() == 10
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string", "timestamp", "bigint"]
+    expected = [(1, 2.5, "n/a", None, 1_709_200_800_123_456, 2), (2, 3.0, "7", None, None, 4)]
+    assert rows_of(typed.withColumn("seen", F.unix_micros("seen"))) == expected
+    assert rows_of(store.read("quarantine"), "line_no", "reason") == [(3, "too_few_fields"), (5, "too_many_fields")]
 
 
 def test_trip_columns_are_found_by_their_titles(spark, tmp_path):

@@ -3,7 +3,9 @@
 import random
 import time
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,7 +13,7 @@ from tallyway.plans import catalog, catalog_sql, chat, chat_sql, trips, trips_sq
 from tallyway.sources import messages
 from tallyway.sources.folder import DataFolder
 from tallyway.sources.store import Store
-from tallyway.sources.topics import from_kafka
+from tallyway.sources.topics import BATCH_RECORDS_PER_CORE, KafkaTopic, from_kafka
 from tallyway.streaming import windows
 from tallyway.streaming.monitor import SenderMonitor
 from tests.odd_tables import ROWS, T0, at, deliver, numbered, payload, write_tables
@@ -27,6 +29,7 @@ STREAMS = {
     chat.monitor_sender_activity: ("topic_records", chat_sql.ACTIVITY_REPORTS),
     chat.sender_activity: ("topic_records", chat_sql.SENDER_ACTIVITY),
     chat.sliding_counts: ("topic_records", chat_sql.SLIDING_COUNTS),
+    chat.sender_sessions: ("topic_records", chat_sql.SENDER_SESSIONS),
     trips.stream_zone_hourly_flows: ("trips", trips_sql.ZONE_HOURLY_FLOWS),
     catalog.stream_item_rating_stats: ("ratings", catalog_sql.ITEM_RATING_STATS),
 }
@@ -44,7 +47,7 @@ def run_in_three_deliveries(spark, job, tmp_path: Path, name: str, rows: list[tu
     """Start the job anew for each third of the rows, once after a clean stop and once after a crash."""
     write_tables(tmp_path, {static: ROWS[static] for static in ("subscribed_channels", "zone_features")})
     if name == "topic_records":
-        rows = sorted(rows, key=lambda record: (record[1], record[0]))
+        rows = sorted(rows, key=lambda record: (record[1], -record[0]))
     for third in range(3):
         deliver(tmp_path, name, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
         if third == 2:
@@ -67,7 +70,13 @@ def test_batches_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, j
 
 @pytest.mark.parametrize(
     "job",
-    [chat.first_deliveries, chat.monitor_sender_activity, chat.sender_activity, chat.sliding_counts],
+    [
+        chat.first_deliveries,
+        chat.monitor_sender_activity,
+        chat.sender_activity,
+        chat.sliding_counts,
+        chat.sender_sessions,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_a_backlog_may_be_stored_in_any_order(spark, odd_dir, tmp_path, monkeypatch, job):
@@ -75,7 +84,31 @@ def test_a_backlog_may_be_stored_in_any_order(spark, odd_dir, tmp_path, monkeypa
     newest_first = sorted(ROWS["topic_records"], key=lambda record: record[1], reverse=True)
     for file in (newest_first[:60], newest_first[60:]):
         deliver(tmp_path, "topic_records", file)
-    assert_same_table(job(spark, str(tmp_path)), run_sql(odd_dir, STREAMS[job][1]))
+    assert_same_table(job(spark, str(tmp_path), str(tmp_path / "out")), run_sql(odd_dir, STREAMS[job][1]))
+    assert Store(spark, str(tmp_path / "out")).notes["batch"] >= 1
+
+
+def test_of_two_deliveries_in_one_instant_the_lower_id_wins_even_in_a_later_batch(spark, tmp_path):
+    for record_id, arrived, kept in ((9, 0, 9), (2, 0, 2), (1, 5, 2)):
+        deliver(tmp_path, "topic_records", [(record_id, at(T0 + arrived), payload(f"copy {record_id}", T0))])
+        found = chat.first_deliveries(spark, str(tmp_path), str(tmp_path / "out"))
+        assert rows_of(found) == [(kept, f"copy {kept}", 7, 1, T0)]
+
+
+def test_late_messages_join_sessions_and_only_open_ones_are_carried_on(spark, tmp_path):
+    def after(*arrivals: tuple) -> list[list[tuple]]:
+        deliver(tmp_path, "topic_records", records(*arrivals))
+        chat.sender_sessions(spark, str(tmp_path), str(tmp_path / "out"))
+        tables = (Store(spark, str(tmp_path / "out")).read(name) for name in ("closed", "open"))
+        times = f"first_timestamp - {T0}", f"last_timestamp - {T0}"
+        return [rows_of(table.selectExpr("username", *times, "messages")) for table in tables]
+
+    found = after((0, "a", 0), (1200, "a", 1200), (1200, "too late", 599))
+    assert found == [[], [("a", 0, 0, 1), ("a", 1200, 1200, 1)]]
+    found = after((1200, "a", 600), (1801, "a", 1801), (2401, "b", 2401))
+    assert found == [[("a", 0, 1200, 3)], [("a", 1801, 1801, 1), ("b", 2401, 2401, 1)]]
+    from_a_lagging_partition = 1500, "a", 1500
+    assert after(from_a_lagging_partition) == [[], [("a", 0, 1801, 5), ("b", 2401, 2401, 1)]]
 
 
 def test_a_report_waits_for_the_rest_of_its_second(spark, tmp_path):
@@ -99,13 +132,16 @@ def test_idle_senders_fade_and_are_forgotten(spark, tmp_path):
     assert rows_of(remembered) == [("a", 400, 1), ("a", 939, 1), ("a", 940, 1), ("a", 1005, 1), ("b", 990, 2)]
 
 
-def test_closed_windows_leave_the_state_but_not_the_table(spark, tmp_path):
-    deliver(tmp_path, "topic_records", records((0, "early", 0), (0, "ahead", 90_000), (5000, "late", 5000)))
-    job = windows.sliding_counts(DataFolder(spark, tmp_path).stream("topic_records"))
-    query = job.writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * 22
-    assert job.finish().count() == 3 * 22
+def test_a_lagging_partition_loses_no_window_and_no_window_is_held_in_state(spark, tmp_path):
+    for batch in (records((1000, "prompt", 1000)), records((600, "lagging", 10))):
+        deliver(tmp_path, "topic_records", batch)
+        job = windows.sliding_counts(DataFolder(spark, tmp_path).stream("topic_records"), str(tmp_path / "counts"))
+        query = job.writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        active = chat.active_senders_approx(spark, str(tmp_path), str(tmp_path / "active"))
+    assert not query.lastProgress.stateOperators
+    assert rows_of(job.finish().groupBy("username").sum("n")) == [("lagging", 22), ("prompt", 22)]
+    assert rows_of(active.groupBy("messages", "senders").count()) == [(1, 1, 40)]
 
 
 def test_extreme_timestamps_stop_no_job(spark, tmp_path):
@@ -114,6 +150,7 @@ def test_extreme_timestamps_stop_no_job(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"topic_records": extremes})
     assert chat.sliding_counts(spark, data_dir).count() == 22
     assert chat.active_senders_approx(spark, data_dir).count() == 20
+    assert rows_of(chat.sender_sessions(spark, data_dir), "last_timestamp") == [(T0,), (2**63 - 1,)]
     assert rows_of(chat.monitor_sender_activity(spark, data_dir), "n") == [(1,), (1,), (1,), (2,)]
     assert max(rows_of(chat.message_lateness(spark, data_dir), "max_lag")) == (2**63 - 1,)
 
@@ -124,7 +161,7 @@ def test_a_message_dated_decades_after_its_arrival_counts_in_every_report(spark,
 
 
 def test_live_monitor_starts_at_the_newest_record_and_goes_by_the_wall_clock(spark, tmp_path):
-    deliver(tmp_path, "topic_records", records((0, "before", 0)))
+    deliver(tmp_path, "topic_records", records((10, "same instant as the next", 10), (99_999, "dated ahead", 0)))
     topic, now = DataFolder(spark, tmp_path).topic(), T0
     for arrivals in ([(10, "a"), (39, "b")], [(40, "a"), (75, "b")]):
         job = SenderMonitor(spark, str(tmp_path / "out")).live_reports(topic, lambda: now)
@@ -172,6 +209,23 @@ def test_kafka_rows_become_records_with_distinct_ids(spark):
     assert decoded == [(record_id, "é", T0) for record_id in (0, 1, 65536, 65537)]
 
 
+def test_kafka_is_read_in_bounded_batches_from_the_right_end(monkeypatch):
+    options = {}
+    reader = SimpleNamespace(load=options.copy, option=lambda name, value: options.update({name: value}) or reader)
+    reader.format = partial(reader.option, "format")
+    session = SimpleNamespace(readStream=reader, sparkContext=SimpleNamespace(defaultParallelism=3))
+    monkeypatch.setattr("tallyway.sources.topics.from_kafka", lambda loaded: loaded)
+    topic = KafkaTopic(session, "broker.invalid:9092", "chat")
+    assert topic.read()["startingOffsets"] == "earliest"
+    assert topic.read_newest(None) == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "subscribe": "chat",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": 3 * BATCH_RECORDS_PER_CORE,
+    }
+
+
 def test_active_senders_are_estimated_within_five_per_cent(spark, tmp_path):
     draw = random.Random(5)
     lags = [0, 600, 601, -70] * 5
