@@ -33,14 +33,14 @@ class File:
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Make ``text`` the content of this file, which may exist."""
+        self._write(self._path, text)
+
     def publish_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(draft, text)
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
@@ -49,3 +49,10 @@ class File:
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
+
+    def _write(self, path, text: str) -> None:
+        stream = self._system.create(path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

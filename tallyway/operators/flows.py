@@ -4,13 +4,13 @@ A station is a name with a latitude and a longitude, compared exactly; station i
 the three is null, nothing shows that departures and arrivals belong together, so they stay separate rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.functions.numbers import all_finite, quotient
+from tallyway.functions.numbers import all_finite, epoch_seconds, floor_to, quotient
 from tallyway.operators.joins import lookup
 from tallyway.operators.polygons import ZoneIndex
-from tallyway.operators.ranking import first_rows, rank_all
+from tallyway.operators.ranking import first_rows
 from tallyway.workspace import materialize
 
 STATION = ("station_name", "lat", "lon")
@@ -56,6 +56,38 @@ def busiest_stations(stations: DataFrame, k: int = 10) -> DataFrame:
     return first_rows(stations, [F.desc("total"), *STATION, F.desc("start_count")], k)
 
 
+def station_daily_needs(trips: DataFrame) -> DataFrame:
+    """For each named, located station and UTC day: the bikes and free docks it needs at midnight for all its trips.
+
+    These are the lowest and highest points of the day's running balance of arrivals minus departures. The balance is
+    followed within each quarter of an hour and then from one to the next, so no task holds a busy station's day.
+    """
+    ends = (
+        F.struct(*station_at(end), F.col(time).alias("time"), F.lit(gain).alias("gain"))
+        for end, time, gain in (("start", "start_time", -1), ("end", "stop_time", 1))
+    )
+    moves = trips.select(F.inline(F.array(*ends))).dropna().where(all_finite("lat", "lon"))
+    instants = moves.groupBy(*STATION, "time").agg(F.count("*").alias("moves"), F.sum("gain").alias("gain"))
+    instants = instants.withColumns({"low": F.col("gain"), "high": F.col("gain")})
+    days = _follow_balance(_follow_balance(instants, floor_to(epoch_seconds("time"), 900)), floor_to("time", 86_400))
+    return days.selectExpr(
+        *STATION,
+        "time AS day_start",
+        "(moves - gain) div 2 AS start_count",
+        "(moves + gain) div 2 AS end_count",
+        "greatest(-low, 0) AS bikes_needed",
+        "greatest(high, 0) AS docks_needed",
+    )
+
+
+def _follow_balance(steps: DataFrame, period: Column) -> DataFrame:
+    """Join a station's steps into longer ones. Each has its ``gain`` and the ``low`` and ``high`` on its way from 0."""
+    before = F.sum("gain").over(Window.partitionBy(*STATION, "period").orderBy("time")) - F.col("gain")
+    periods = steps.withColumn("period", period).withColumn("before", before).groupBy(*STATION, "period")
+    totals = "sum(moves) AS moves", "sum(gain) AS gain", "min(before + low) AS low", "max(before + high) AS high"
+    return periods.agg(*map(F.expr, totals)).withColumnRenamed("period", "time")
+
+
 def assign_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Rows with ``lat`` and ``lon``, once for each zone that holds them, or once with a null zone."""
     points = materialize(points)
@@ -76,9 +108,9 @@ def zone_flows(stations: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def ranked_zones(flows: DataFrame) -> DataFrame:
-    """The zones that have trips, ranked from the busiest."""
-    active = flows.where("total > 0").select(*ZONE, *COUNTS)
-    return rank_all(active, [], [F.desc("total"), "zone_id", "feature_no"]).select("rank", *ZONE, *COUNTS)
+    """The zones that have trips, ranked from the busiest. They do not grow with the trips, so one task ranks them."""
+    rank = F.row_number().over(Window.orderBy(F.desc("total"), "zone_id", "feature_no"))
+    return flows.where("total > 0").select(rank.alias("rank"), *ZONE, *COUNTS)
 
 
 def zone_classes(flows: DataFrame, bins: int = 7) -> DataFrame:

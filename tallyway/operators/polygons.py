@@ -28,15 +28,15 @@ class ZoneIndex:
         self._widths = sorted(grids.get["widths"])
 
     def locate(self, points: DataFrame) -> DataFrame:
-        """Distinct rows with ``lat`` and ``lon``, once for each zone that holds them.
+        """Each distinct row with ``lat`` and ``lon``, once for each zone that holds it.
 
         Adds ``feature_no`` and ``zone_id``. A zone holds what is strictly inside the shell of one of its
         polygons and neither in nor on that polygon's holes, in the plane of longitude and latitude.
         """
-        # With each point in one partition, the three steps from rings to zones need no further shuffle.
+        # Two equal rows would cross every edge twice, and so lie in no ring.
         probes = (
             points.where(all_finite("lat", "lon"))
-            .repartition(*points.columns)
+            .distinct()
             .withColumn("width", F.explode(F.lit(self._widths).cast("array<double>")))
             .withColumns({"column": _column(F.col("lon")), "band": _band(F.col("lat"))})
         )

@@ -35,9 +35,10 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     """How often a bike was left at one station and next taken from another, so that someone must have moved it.
 
     These moves balance the stations' departures and arrivals. Stations go by id here, since one that is
-    renamed has not been left. A ride that was logged twice counts once.
+    renamed has not been left. A ride that was logged twice counts once, and of two that start together the one
+    that stops first comes first. Nothing is known to have moved next to an undocked start or end.
     """
-    ride = ["bike_id", "start_time", "start_station_id", "end_station_id"]
+    ride = ["bike_id", "start_time", "stop_time", "start_station_id", "end_station_id"]
     rides = trips.select(ride).dropna(subset=["bike_id", "start_time"]).distinct()
     return (
         with_previous(rides, ride)

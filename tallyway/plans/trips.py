@@ -27,7 +27,7 @@ def write_trip_report(trips: DataFrame, zones: DataFrame, out_dir: str | None =
     stations = materialize(flows.station_flows(trips))
     classed = flows.zone_classes(flows.zone_flows(stations, zones))
     store = Store(trips.sparkSession, out_dir)
-    with store.commit():
+    with geojson.exporting(store):
         geojson.write_zone_layer(store, classed)
         geojson.write_station_layer(store, stations)
         store.replace("ranked_zones", flows.ranked_zones(classed))
@@ -61,6 +61,11 @@ def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.busiest_stations(station_flows(spark, data_dir))
 
 
+def station_daily_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and free docks that each station needs at midnight to serve a day's trips without rebalancing."""
+    return flows.station_daily_needs(DataFolder(spark, data_dir).trips())
+
+
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station with the zones that hold it, if any."""
     return flows.assign_zones(station_flows(spark, data_dir), read_zones_geojson(spark, data_dir))
@@ -95,7 +100,7 @@ def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_zone_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the zone map as GeoJSON features with counts and colour classes, and read them back."""
     store = Store(spark, out_dir)
-    with store.commit():
+    with geojson.exporting(store):
         geojson.write_zone_layer(store, flows.zone_classes(_zones_with_counts(spark, data_dir)))
     return geojson.read_zone_layer(store)
 
@@ -103,7 +108,7 @@ def export_zone_layer(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_station_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the station markers as labelled GeoJSON points, and read them back."""
     store = Store(spark, out_dir)
-    with store.commit():
+    with geojson.exporting(store):
         geojson.write_station_layer(store, station_flows(spark, data_dir))
     return geojson.read_station_layer(store)
 
@@ -120,8 +125,8 @@ def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often bikes were moved between two stations without a trip."""
-    return routes.bike_relocations(DataFolder(spark, data_dir).trips())
+    """How often the bikes of ``fleet_trips`` were moved between two stations without a trip."""
+    return routes.bike_relocations(DataFolder(spark, data_dir).fleet_trips())
 
 
 def trip_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

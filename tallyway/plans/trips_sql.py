@@ -120,12 +120,28 @@ FROM trips JOIN zone_ids ON lat = start_lat AND lon = start_lon
 WHERE isfinite(end_lat) AND isfinite(end_lon) GROUP BY zone_id
 """
 
+STATION_DAILY_NEEDS = """
+WITH moves AS (
+        SELECT start_name AS station_name, start_lat AS lat, start_lon AS lon, start_time AS moment, -1 AS gain
+        FROM trips
+        UNION ALL SELECT end_name, end_lat, end_lon, stop_time, 1 FROM trips),
+    balances AS (
+        SELECT *, floor(epoch(moment) / 86400)::BIGINT * 86400 AS day_start,
+               sum(gain) OVER (PARTITION BY station_name, lat, lon, day_start ORDER BY moment) AS balance
+        FROM moves WHERE station_name IS NOT NULL AND isfinite(lat) AND isfinite(lon) AND moment IS NOT NULL)
+SELECT station_name, lat, lon, day_start, count(*) FILTER (gain < 0) AS start_count,
+       count(*) FILTER (gain > 0) AS end_count,
+       greatest(-min(balance), 0)::BIGINT AS bikes_needed, greatest(max(balance), 0)::BIGINT AS docks_needed
+FROM balances GROUP BY station_name, lat, lon, day_start
+"""
+
 BIKE_RELOCATIONS = """
 SELECT from_station_id, start_station_id AS to_station_id, count(*) AS relocations FROM (
     SELECT *, lag(end_station_id) OVER (
-                  PARTITION BY bike_id ORDER BY start_time, start_station_id NULLS FIRST, end_station_id NULLS FIRST
+                  PARTITION BY bike_id
+                  ORDER BY start_time, stop_time NULLS FIRST, start_station_id NULLS FIRST, end_station_id NULLS FIRST
               ) AS from_station_id
-    FROM (SELECT DISTINCT bike_id, start_time, start_station_id, end_station_id FROM trips)
+    FROM (SELECT DISTINCT bike_id, start_time, stop_time, start_station_id, end_station_id FROM fleet_trips)
     WHERE bike_id IS NOT NULL AND start_time IS NOT NULL)
 WHERE from_station_id != start_station_id GROUP BY ALL
 """

@@ -1,8 +1,12 @@
 """GeoJSON in and out: zone shapes, and the map layers of zones and stations."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.files import File
 from tallyway.functions.columns import computed_once
 from tallyway.functions.json_fields import as_integer, as_string, parse_object
 from tallyway.functions.numbers import all_finite
@@ -14,6 +18,8 @@ from tallyway.workspace import materialize
 # Polygon, ring, vertex, then longitude and latitude.
 POLYGONS = "array<array<array<array<double>>>>"
 
+LAYERS = ("zone_layer", "station_layer")
+
 ZONE_PROPERTIES = (
     "feature_no long, zone_id long, zone_name string, start_count long, end_count long, total long, bin int"
 )
@@ -65,15 +71,30 @@ def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
     return features
 
 
+@contextmanager
+def exporting(store: Store) -> Iterator[None]:
+    """A commit after which each layer's ``LAYER.manifest`` lists its current files, one relative path to a line.
+
+    Map tools need nothing else to find an export. Replacing the list replaces the export; no file is deleted.
+    """
+    with store.commit():
+        yield
+    for layer in set(LAYERS).intersection(store):
+        [folder] = store.folders(layer)
+        parts = (name for name in File(store.spark, folder).names() if name.startswith("part-"))
+        listing = "".join(f"{folder.removeprefix(f'{store.path}/')}/{name}\n" for name in parts)
+        File(store.spark, f"{store.path}/{layer}.manifest").write_text(listing)
+
+
 def write_zone_layer(store: Store, zones: DataFrame) -> None:
-    """Within a commit: replace ``zone_layer`` by one Feature per line for zones with counts and a ``bin``."""
+    """While ``exporting``: replace ``zone_layer`` by one Feature per line for zones with counts and a ``bin``."""
     properties = F.struct("feature_no", "zone_id", "zone_name", "start_count", "end_count", "total", "bin")
     shape = F.struct(F.lit("MultiPolygon").alias("type"), F.col("polygons").alias("coordinates"))
     store.replace("zone_layer", zones.select(_feature(properties, F.when(F.isnotnull("polygons"), shape))), "text")
 
 
 def write_station_layer(store: Store, stations: DataFrame) -> None:
-    """Within a commit: replace ``station_layer`` by a labelled Point for each station that has a position."""
+    """While ``exporting``: replace ``station_layer`` by a labelled Point for each station that has a position."""
     counts = F.format_string("starts: %d, ends: %d, total: %d", "start_count", "end_count", "total")
     label = F.concat_ws(" | ", "station_name", counts).alias("label")
     properties = F.struct("station_name", "start_count", "end_count", "total", label)

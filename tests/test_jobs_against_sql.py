@@ -43,6 +43,7 @@ SQL_OF = {
     trips.station_arrivals: trips_sql.STATION_ARRIVALS,
     trips.station_flows: trips_sql.STATION_FLOWS,
     trips.busiest_stations: trips_sql.BUSIEST_STATIONS,
+    trips.station_daily_needs: trips_sql.STATION_DAILY_NEEDS,
     trips.assign_zones: trips_sql.STATIONS_IN_ZONES,
     trips.zone_totals: trips_sql.ZONE_TOTALS,
     trips.zone_flows: trips_sql.ZONE_FLOWS,
@@ -57,6 +58,7 @@ SQL_OF = {
     trips.station_importance: trips_sql.STATION_IMPORTANCE,
     trips.stream_zone_hourly_flows: trips_sql.ZONE_HOURLY_FLOWS,
     deliveries.read_csv_inferred: deliveries_sql.COLUMN_TYPES,
+    deliveries.load_csv_typed: deliveries_sql.TYPED_CELLS,
     deliveries.load_trip_files: deliveries_sql.LOADED_TRIPS,
     deliveries.load_movie_files: deliveries_sql.UPSERTED_MOVIES,
     deliveries.load_rating_files: deliveries_sql.LOADED_RATINGS,
@@ -71,6 +73,7 @@ SQL_OF = {
     chat.trailing_counts: chat_sql.TRAILING_COUNTS,
     chat.monitor_sender_activity: chat_sql.ACTIVITY_REPORTS,
     chat.sender_activity: chat_sql.SENDER_ACTIVITY,
+    chat.sender_sessions: chat_sql.SENDER_SESSIONS,
     chat.sliding_counts: chat_sql.SLIDING_COUNTS,
     chat.channel_activity: chat_sql.CHANNEL_ACTIVITY,
     chat.message_lateness: chat_sql.MESSAGE_LATENESS,

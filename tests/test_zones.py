@@ -6,15 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyway.operators import flows
+from tallyway.operators.polygons import ZoneIndex
 from tallyway.plans import deliveries_sql, trips, trips_sql
 from tallyway.sources import geojson
 from tallyway.sources.store import Store
-from tests.odd_tables import ROWS, feature, square, trip, write_tables
+from tests.odd_tables import ROWS, T0, feature, square, trip, write_tables
 from tests.support import assert_same_table, rows_of, run_sql
 
 
-def written_features(store: Store, layer: str) -> list[dict]:
-    files = [file for folder in store.folders(layer) for file in Path(folder).glob("part-*")]
+def written_features(out_dir: Path | str, layer: str) -> list[dict]:
+    files = [Path(out_dir, name) for name in Path(out_dir, f"{layer}.manifest").read_text().splitlines()]
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
@@ -39,6 +40,29 @@ def test_only_the_strict_inside_of_a_polygon_counts(spark, odd_dir):
     assert rows_of(assigned, "lon", "lat", "zone_id") == expected
 
 
+def test_a_repeated_point_is_located_once(spark, odd_dir):
+    twice = spark.createDataFrame([(0.5, 1.0)] * 2, "lon double, lat double")
+    assert rows_of(ZoneIndex(trips.read_zones_geojson(spark, odd_dir)).locate(twice), "zone_id") == [(1,)]
+
+
+def test_relocations_of_a_worked_example(spark, tmp_path):
+    rides = [(1, 1, 2, 7), (2, 2, 3, 7), (3, 5, 6, 7), (3, 5, 6, 7), (4, 6, None, 7), (5, 1, 3, 7)]
+    rides += [(0, 9, 3, 8), (9, 5, 1, 8), (10, 2, 2, 8), (1, 1, 2, None), (2, 3, 4, None)]
+    spot = "Anywhere", 0.0, 0.0
+    fleet = [trip(spot, spot, (T0 + 60 * minute, T0 + 60 * minute + 30), ids) for minute, *ids in rides]
+    moves = trips.bike_relocations(spark, write_tables(tmp_path, {"fleet_trips": fleet}))
+    assert rows_of(moves) == [(1, 2, 1), (3, 5, 2)]
+
+
+def test_daily_needs_of_a_worked_example(spark, tmp_path):
+    """The balance runs -2, -2 (one leaves as one comes), -1, 0, 1, and starts again at midnight."""
+    day, here, nowhere = 19_000 * 86_400, ("A", 1.0, 2.0), (None, 1.0, 2.0)
+    rows = [trip(here, nowhere, (day + second, None)) for second in (10, 10, 5000.5, 86_400)]
+    rows += [trip(nowhere, here, (None, day + second)) for second in (5000.5, 5000.75, 9000, 86_399.5)]
+    found = trips.station_daily_needs(spark, write_tables(tmp_path, {"trips": rows}))
+    assert rows_of(found) == [(*here, day, 3, 4, 2, 1), (*here, day + 86_400, 1, 0, 1, 0)]
+
+
 def test_stations_with_a_null_key_keep_departures_and_arrivals_apart(spark, tmp_path):
     legs = ["AB", "AB", "BA", "AA", "CA", "BD", (None, None)]
     data_dir = write_tables(tmp_path, {"trips": [trip((start, 1.0, 2.0), (end, 1.0, 2.0)) for start, end in legs]})
@@ -64,7 +88,9 @@ def test_trip_report_publishes_all_its_tables(spark, odd_dir, tmp_path):
         (geojson.read_station_layer(store), trips_sql.STATION_LAYER),
     ]:
         assert_same_table(rows, run_sql(delivered_only, sql))
-    for written in written_features(store, "zone_layer"):
+    features = written_features(tmp_path / "out", "zone_layer")
+    assert len(features) == store.read("zone_layer").count()
+    for written in features:
         assert set(written) == {"type", "properties", "geometry"} and written["type"] == "Feature"
 
 
@@ -74,7 +100,7 @@ def test_an_export_replaces_the_earlier_one(spark, odd_dir, tmp_path):
     station = ('"Only"', 0.1 + 0.2, -1e-7)
     data_dir = write_tables(tmp_path, {"trips": [trip(station, station)]})
     assert trips.export_station_layer(spark, data_dir, out_dir).count() == 1
-    [written] = written_features(Store(spark, out_dir), "station_layer")
+    [written] = written_features(out_dir, "station_layer")
     assert written["geometry"] == {"type": "Point", "coordinates": [-1e-7, 0.1 + 0.2]}
     assert written["properties"]["station_name"] == '"Only"'
 
