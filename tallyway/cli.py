@@ -6,11 +6,14 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.plans import baselines, catalog, chat, deliveries, factors, filtering, places, trips
 from tallyway.session import start_session
+from tallyway.sources.folder import LAYOUTS, DataFolder
 from tallyway.sources.store import Store
 from tallyway.sources.topics import KafkaTopic
 
@@ -36,6 +39,11 @@ def tables(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(folders, "table string, folder string")
 
 
+def rejected(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """List the lines of a CSV input that the jobs leave out, each with its reason."""
+    return DataFolder(spark, data_dir).rejected_lines(table)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -50,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyway", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in {**JOBS, "relay": chat.relay, "tables": tables}.items():
+    for name, job in {**JOBS, "relay": chat.relay, "tables": tables, "rejected": rejected}.items():
         about, takes = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         if "mode" in takes:
@@ -60,6 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("data_dir", help="the folder of the input tables")
         else:
             command.add_argument("path", help="the folder in which a job keeps its tables")
+        if "table" in takes:
+            command.add_argument("table", choices=LAYOUTS)
+        for setting in _settings(job):
+            _add_option(command, setting)
         if "out_dir" in takes:
             required = takes["out_dir"].default is inspect.Parameter.empty
             command.add_argument("--out-dir", required=required, help="where the job keeps its tables and resumes from")
@@ -71,9 +83,38 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings(job: Callable) -> list[inspect.Parameter]:
+    """A job's keyword-only parameters, or all fields of a dataclass that groups some."""
+    parameters = inspect.signature(job).parameters.values()
+    return [one for one in parameters if one.kind is one.KEYWORD_ONLY or is_dataclass(job)]
+
+
+def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
+    kind, flag = setting.annotation, f"--{setting.name.replace('_', '-')}"
+    if is_dataclass(kind):
+        for field in _settings(kind):
+            _add_option(command, field)
+    elif kind is bool:
+        command.add_argument(flag, action="store_true")
+    else:
+        members = get_args(kind) or [kind]
+        count = {tuple: len(members), Sequence: "+"}.get(get_origin(kind))
+        command.add_argument(flag, type=members[0], nargs=count, default=setting.default, help="default: %(default)s")
+
+
+def _chosen(job: Callable, arguments: argparse.Namespace) -> dict:
+    chosen = {}
+    for setting in _settings(job):
+        kind = setting.annotation
+        chosen[setting.name] = kind(**_chosen(kind, arguments)) if is_dataclass(kind) else vars(arguments)[setting.name]
+    return chosen
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.job == "tables":
         return tables(spark, arguments.path)
+    if arguments.job == "rejected":
+        return rejected(spark, arguments.data_dir, arguments.table)
     options = {"out_dir": arguments.out_dir} if "out_dir" in arguments else {}
     if getattr(arguments, "kafka", None):
         options["topic"] = KafkaTopic(spark, *arguments.kafka)
@@ -83,7 +124,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = JOBS[arguments.job]
     if "stopped" in inspect.signature(job).parameters:
         options["stopped"] = _interrupted()
-    return job(spark, arguments.data_dir, **options)
+    return job(spark, arguments.data_dir, **options, **_chosen(job, arguments))
 
 
 def _interrupted() -> Callable[[], bool]:

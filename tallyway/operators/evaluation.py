@@ -13,6 +13,9 @@ from tallyway.operators.iteration import Step, iterate, repeated_join
 from tallyway.operators.joins import lookup
 from tallyway.workspace import materialize
 
+TEST_SHARE = 0.2
+SEED = 42
+
 BASELINE = "baseline"
 COLD_START_STATUSES = ("known", "new_user", "new_movie", "both_new")
 
@@ -31,16 +34,22 @@ def hold_out(ratings: DataFrame, is_test: Column | None = None) -> Split:
     return Split(*(rated.where(side).select("user_id", "movie_id", "rating") for side in (~is_test, is_test)))
 
 
-def train_test_split(ratings: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Every row with a random ``subset``, ``train`` or ``test``.
+def train_test_split(ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Every row with a random ``subset``, ``train`` or ``test``."""
+    subset = F.when(F.col("draw") < test_share, "test").otherwise("train")
+    return with_draws(ratings, seed).select(*ratings.columns, subset.alias("subset"))
+
+
+def with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Every row with a random ``draw`` from 0 up to 1.
 
-    The draw hashes the row and its number among equal rows. Unlike ``randomSplit``, it is therefore the
+    The draw hashes the row and its number among equal rows. Unlike ``rand``, it is therefore the
     same however the input is partitioned, and the copies of a row are drawn independently.
     """
     last_copy = F.col("first_copy") + F.col("copies") - 1
-    numbered = bundle_copies(ratings, 256).withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
-    draw = F.pmod(F.xxhash64(F.lit(seed), *ratings.columns, "copy"), F.lit(2**53)) / 2**53
-    return numbered.select(*ratings.columns, F.when(draw < test_share, "test").otherwise("train").alias("subset"))
+    numbered = bundle_copies(rows, 256).withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, "copy"), F.lit(2**53)) / 2**53
+    return numbered.select(*rows.columns, draw.alias("draw"))
 
 
 def global_mean(train: DataFrame) -> DataFrame:

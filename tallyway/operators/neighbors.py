@@ -23,6 +23,8 @@ from tallyway.workspace import materialize, task_count
 
 ship_with_tasks(__name__)
 
+NEIGHBORS = 50
+
 _COPIES_PER_BUNDLE = 32
 _SWAPPED_IDS = ("movie_id AS user_id", "user_id AS movie_id")
 # A vote that outweighs any number of others.
@@ -50,7 +52,7 @@ def user_similarity(train: DataFrame, measure: ShrunkCosine = ShrunkCosine()) ->
     return pairs.selectExpr("least(a, b) AS u1", "greatest(a, b) AS u2", "n", "sim")
 
 
-def top_neighbors(train: DataFrame, k: int = 50, measure: ShrunkCosine = ShrunkCosine()) -> DataFrame:
+def top_neighbors(train: DataFrame, k: int = NEIGHBORS, measure: ShrunkCosine = ShrunkCosine()) -> DataFrame:
     """Each user's ``k`` most similar users."""
     nearest = RatingMatrix(train, "user_id", "movie_id", measure).nearest(k)
     return nearest.selectExpr("a AS u1", "b AS u2", "sim", "rank")
@@ -90,16 +92,16 @@ def predict_user_cf(train: DataFrame, test: DataFrame, neighbors: DataFrame, fil
     return predicted
 
 
-def predict_item_cf(train: DataFrame, test: DataFrame, k: int = 50) -> DataFrame:
+def predict_item_cf(train: DataFrame, test: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """The same prediction with the roles swapped: from the user's own ratings of the movie's ``k`` most similar."""
     train, test = (rows.selectExpr(*_SWAPPED_IDS, "rating") for rows in (train, test))
     return predict_user_cf(train, test, top_neighbors(train, k)).selectExpr(*_SWAPPED_IDS, "rating", "pred")
 
 
-def evaluate_user_cf(train: DataFrame, test: DataFrame, k: int = 50) -> DataFrame:
+def evaluate_user_cf(train: DataFrame, test: DataFrame, neighbors: DataFrame) -> DataFrame:
     """One row that sets the error of the neighbours' predictions against that of the mean training rating."""
     baseline = evaluation.predict_baseline(train, test).selectExpr("rating", "pred AS baseline", "false AS by_cf")
-    predicted = predict_user_cf(train, test, top_neighbors(train, k)).selectExpr("rating", "pred", "true AS by_cf")
+    predicted = predict_user_cf(train, test, neighbors).selectExpr("rating", "pred", "true AS by_cf")
     errors = baseline.unionByName(predicted, allowMissingColumns=True).agg(
         rmse("rating", "baseline").alias("baseline_rmse"),
         F.count_if(~F.col("by_cf")).alias("baseline_n"),

@@ -5,6 +5,7 @@ Targets are grouped into cells. A query is first scored against its most promisi
 reach that floor, and the query visits only those. Scores are matrix products over tiles of a bounded size.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -62,15 +63,16 @@ def recommend_popular(rated: DataFrame, k: int = 10) -> DataFrame:
     return recommend(materialize(users), movies, rated, k)
 
 
-def nearest_by_cosine(vectors: DataFrame, k: int = 10) -> DataFrame:
+def nearest_by_cosine(vectors: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
     """Each vector ``a`` with the ``k`` others ``b`` of the highest cosine ``score``. Zero vectors have none.
 
     A cell is the vectors nearest to one pivot. Another cell lies wholly beyond the plane halfway between the
-    two pivots, so it is visited only if that plane is nearer than the k-th neighbour found at home.
+    two pivots, so it is visited only if that plane is nearer than the k-th neighbour found at home. That is exact,
+    but in ten dimensions it leaves many cells. With ``probes``, only that many of the nearest cells are considered.
     """
     vectors = vectors.withColumn("length", _length()).where("length > 0")
     units = vectors.selectExpr("id AS a", "transform(factors, x -> x / length) AS factors")
-    chosen = units.orderBy(F.xxhash64("a")).limit(min(units.count() // CELL_SIZE + 1, MAX_CELLS))
+    chosen = units.orderBy(F.xxhash64("a")).limit(min(math.isqrt(units.count()) // 2 + 1, MAX_CELLS))
     pivots = np.unique([row.factors for row in chosen.collect()], axis=0)
 
     @F.arrow_udf("long")
@@ -84,11 +86,13 @@ def nearest_by_cosine(vectors: DataFrame, k: int = 10) -> DataFrame:
         return _best_in_cells(queries.withColumn("skip", F.array("a")), targets, k)
 
     found = materialize(_best(visit(homed), k))
-    further = _with_floor(homed, found, k).mapInArrow(partial(_cells_in_reach, pivots), homed.schema)
+    further = _with_floor(homed, found, k).mapInArrow(partial(_cells_in_reach, pivots, probes), homed.schema)
     return _best(found.drop("rank").union(visit(materialize(further))), k)
 
 
-def _cells_in_reach(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cells_in_reach(
+    pivots: np.ndarray, probes: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Repeat each unit vector for every other cell whose dividing plane leaves room for its floor."""
     for queries in (step for batch in batches for step in _steps(batch)):
         home, floor = queries["cell"].to_numpy(), queries["floor"].to_numpy()
@@ -97,6 +101,8 @@ def _cells_in_reach(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
         spacing = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
         # ``lead / spacing`` is the sine of the angle to the plane, and ``floor`` the cosine of the angle to beat.
         in_reach = lead <= spacing * np.sqrt(1 - floor.clip(0, 1) ** 2)[:, None] + _SLACK
+        if probes is not None and probes < len(pivots):
+            in_reach &= lead <= np.partition(lead, probes - 1, axis=1)[:, [probes - 1]]
         np.put_along_axis(in_reach, home[:, None], False, axis=1)
         query, cell = np.nonzero(in_reach)
         yield queries.select(["a", "factors"]).take(query).append_column("cell", pa.array(cell))

@@ -1,5 +1,6 @@
 """Whole jobs. Each takes ``(spark, data_dir)`` and returns its main result as a DataFrame.
 
 Jobs that keep tables also take ``out_dir``; giving the same folder again resumes them. Without it they
-work in a new scratch folder. Each ``*_sql`` module states its neighbour's results in plain DuckDB SQL.
+work in a new scratch folder. Keyword-only parameters are options of the command line too.
+Each ``*_sql`` module states its neighbour's results in plain DuckDB SQL.
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.operators import evaluation
-from tallyway.operators.evaluation import Split
+from tallyway.operators.evaluation import SEED, TEST_SHARE, Split
 from tallyway.sources.folder import DataFolder
 from tallyway.sources.store import Store
 
@@ -13,11 +13,13 @@ def standard_split(spark: SparkSession, data_dir: str) -> Split:
     return evaluation.hold_out(DataFolder(spark, data_dir).ratings())
 
 
-def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Draw a fifth of the rating rows at random for testing, and store the split for later jobs."""
     store = Store(spark, out_dir)
     with store.commit():
-        store.replace("split", evaluation.train_test_split(DataFolder(spark, data_dir).ratings()))
+        store.replace("split", evaluation.train_test_split(DataFolder(spark, data_dir).ratings(), test_share, seed))
     return store.read("split")
 
 

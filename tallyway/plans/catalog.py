@@ -1,20 +1,31 @@
 """Jobs that report on the movie catalog and its ratings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.operators import catalog
+from tallyway.operators.catalog import FEATURED_GENRES
 from tallyway.sources.folder import DataFolder
 from tallyway.sources.store import Store
 from tallyway.streaming import ratings as rating_streams
 
 
-def genre_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def genre_leaderboards(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    genres: Sequence[str] = FEATURED_GENRES,
+    k: int = 10,
+    more_than: int = 10,
+) -> DataFrame:
     """Publish the most and least rated, best and worst movies of three genres, and the size of every genre."""
     data = DataFolder(spark, data_dir)
     store = Store(spark, out_dir)
     with store.commit():
         store.replace("genre_item_counts", catalog.genre_item_counts(data.movies()))
-        store.replace("leaderboards", catalog.genre_leaderboards(data.movies(), data.ratings()))
+        store.replace("leaderboards", catalog.genre_leaderboards(data.movies(), data.ratings(), genres, k, more_than))
     return store.read("leaderboards")
 
 
@@ -39,24 +50,24 @@ def item_stats_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.item_stats_with_titles(data.movies(), data.ratings())
 
 
-def most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_rated(spark: SparkSession, data_dir: str, *, genres: Sequence[str] = FEATURED_GENRES) -> DataFrame:
     """The ten movies with the most ratings in each featured genre."""
-    return catalog.most_rated(_featured(spark, data_dir))
+    return catalog.most_rated(_featured(spark, data_dir, genres))
 
 
-def least_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def least_rated(spark: SparkSession, data_dir: str, *, genres: Sequence[str] = FEATURED_GENRES) -> DataFrame:
     """The ten movies with the fewest ratings above ten in each featured genre."""
-    return catalog.least_rated(_featured(spark, data_dir))
+    return catalog.least_rated(_featured(spark, data_dir, genres))
 
 
-def best_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_rated(spark: SparkSession, data_dir: str, *, genres: Sequence[str] = FEATURED_GENRES) -> DataFrame:
     """The ten best movies with more than ten ratings in each featured genre."""
-    return catalog.best_rated(_featured(spark, data_dir))
+    return catalog.best_rated(_featured(spark, data_dir, genres))
 
 
-def worst_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_rated(spark: SparkSession, data_dir: str, *, genres: Sequence[str] = FEATURED_GENRES) -> DataFrame:
     """The ten worst movies with more than ten ratings in each featured genre."""
-    return catalog.worst_rated(_featured(spark, data_dir))
+    return catalog.worst_rated(_featured(spark, data_dir, genres))
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +87,5 @@ def stream_item_rating_stats(spark: SparkSession, data_dir: str, out_dir: str |
     return rating_streams.item_stats(DataFolder(spark, data_dir).stream("ratings"), out_dir).catch_up()
 
 
-def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.filter_by_genre(item_stats_with_titles(spark, data_dir))
+def _featured(spark: SparkSession, data_dir: str, genres: Sequence[str]) -> DataFrame:
+    return catalog.filter_by_genre(item_stats_with_titles(spark, data_dir), genres)

@@ -1,17 +1,31 @@
 """Jobs that train, tune, use and compare the factor model.
 
-The jobs that use a model take the one that an earlier job saved in ``out_dir``, and otherwise train their own.
+The jobs that use a model take the one that an earlier job saved in ``out_dir``, if it was fitted to the same rows
+with the same setting, and otherwise train their own.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.ratings import rmse
 from tallyway.operators import evaluation, neighbors, vector_search
-from tallyway.operators.als import FactorModel, Setting, Trainer, best_als_params
+from tallyway.operators.als import (
+    FACTOR_COUNTS,
+    REGULARISATIONS,
+    FactorModel,
+    Setting,
+    Trainer,
+    best_als_params,
+    grid_of,
+)
+from tallyway.operators.evaluation import SEED, TEST_SHARE
+from tallyway.operators.joins import lookup
+from tallyway.plans import baselines
 from tallyway.plans.baselines import standard_split
+from tallyway.plans.filtering import Neighborhood
 from tallyway.sources import models
 from tallyway.sources.csv_files import accepted, check_lines
 from tallyway.sources.folder import DataFolder
@@ -20,46 +34,100 @@ from tallyway.sources.store import Store
 from tallyway.streaming import ratings as rating_streams
 from tallyway.workspace import materialize, new_folder
 
+FACTORS, REG = Setting()
+
 _log = logging.getLogger(__name__)
 
 
-def fit_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_als(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    factors: int = FACTORS,
+    reg: float = REG,
+    blocks: int | None = None,
+) -> DataFrame:
     """Train the factor model, save it, and return its user and movie vectors."""
-    store = Store(spark, out_dir)
+    train = standard_split(spark, data_dir).train
+    model = models.fit_and_save(Store(spark, out_dir), train, Setting(factors, reg), blocks)
+    return model.factors.select("side", "id", "factors")
+
+
+def extend_als_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give the unseen users and movies of new rating files vectors, so that they can be scored without retraining.
+
+    The first run trains on all stored ratings and saves that model in ``trained`` under ``out_dir``. Every run
+    loads it, extends it by the delivered files, and saves the result in ``out_dir`` itself.
+    """
+    data, store = DataFolder(spark, data_dir), Store(spark, out_dir)
+    trained = models.deployed_model(Store(spark, f"{store.path}/trained"), data.ratings)
+    delivered = accepted(check_lines(data.lines("rating_lines"), RATING_FIELDS)).where("rating IS NOT NULL")
     with store.commit():
-        models.save_model(store, Trainer(standard_split(spark, data_dir).train).fit())
+        models.save_model(store, trained.extend(delivered))
     return models.load_model(store).factors
 
 
-def predict_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_als(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, factors: int = FACTORS, reg: float = REG
+) -> DataFrame:
     """Score the test rows whose user and movie the factor model has seen."""
     train, test = standard_split(spark, data_dir)
-    return models.load_or_fit(train, out_dir).predict(test).withColumnRenamed("pred", "prediction")
+    return models.model_of(train, out_dir, Setting(factors, reg)).predict(test).withColumnRenamed("pred", "prediction")
 
 
-def recommend_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def recommend_als(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, factors: int = FACTORS, reg: float = REG
+) -> DataFrame:
     """For each user, the ten unrated movies that the factor model scores highest."""
     train = standard_split(spark, data_dir).train
-    model = models.load_or_fit(train, out_dir)
+    model = models.model_of(train, out_dir, Setting(factors, reg))
     return vector_search.recommend(model.vectors("user"), model.vectors("movie"), train)
 
 
-def similar_movies_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each movie's ten nearest movies by the cosine of their factors, for lists of related titles."""
-    model = models.load_or_fit(standard_split(spark, data_dir).train, out_dir)
-    nearest = vector_search.nearest_by_cosine(model.vectors("movie"))
-    return nearest.selectExpr("a AS movie_id", "rank", "b AS similar_movie_id", "score AS cosine")
-
+def similar_movies_als(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    factors: int = FACTORS,
+    reg: float = REG,
+    probes: int | None = None,
+) -> DataFrame:
+    """Each movie's ten nearest movies by the cosine of their factors, for lists of related titles.
 
-def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated error of all 15 settings of the factor model, with the winner marked."""
-    return _tuning_table(spark, Trainer(standard_split(spark, data_dir).train).cross_validate())
+    The lists are exact unless ``probes`` limits the cells that a movie searches; eight find nearly all.
+    """
+    model = models.model_of(standard_split(spark, data_dir).train, out_dir, Setting(factors, reg))
+    nearest = vector_search.nearest_by_cosine(model.vectors("movie"), probes=probes)
+    return nearest.selectExpr("a AS movie_id", "rank", "b AS similar_movie_id", "score AS cosine")
 
 
-def select_als_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_als(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    factors: Sequence[int] = FACTOR_COUNTS,
+    regs: Sequence[float] = REGULARISATIONS,
+    blocks: int | None = None,
+) -> DataFrame:
+    """The cross-validated error of every setting of the factor model, with the winner marked."""
+    trainer = Trainer(standard_split(spark, data_dir).train, blocks=blocks)
+    return _tuning_table(spark, trainer.cross_validate(grid_of(factors, regs)))
+
+
+def select_als_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    factors: Sequence[int] = FACTOR_COUNTS,
+    regs: Sequence[float] = REGULARISATIONS,
+    blocks: int | None = None,
+) -> DataFrame:
     """Tune the factor model, refit and save the winner, and measure it on the test rows."""
     train, test = standard_split(spark, data_dir)
-    model, errors = _tune_and_save(train, Store(spark, out_dir))
+    model, errors = _tune_and_save(train, Store(spark, out_dir), grid_of(factors, regs), blocks)
     winner = best_als_params(errors)
     scored = model.predict(test).withColumn("mean", F.lit(model.mean_rating))
     return scored.agg(
@@ -70,22 +138,72 @@ def select_als_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compare_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    nearby: Neighborhood = Neighborhood(),
+    factors: Sequence[int] = FACTOR_COUNTS,
+    regs: Sequence[float] = REGULARISATIONS,
+) -> DataFrame:
     """The test error of the training mean, the neighbours and the tuned factor model, with each one's gain.
 
     The winning setting is logged, and marked in the table ``tuning``, next to the saved model.
     """
     train, test = standard_split(spark, data_dir)
-    model, _ = _tune_and_save(train, Store(spark, out_dir))
+    model, _ = _tune_and_save(train, Store(spark, out_dir), grid_of(factors, regs))
+    lists = nearby.lists(train)
     return evaluation.compare_models(
         {
             evaluation.BASELINE: evaluation.predict_baseline(train, test),
-            "user_cf": neighbors.predict_user_cf(train, test, neighbors.top_neighbors(train)),
+            "user_cf": neighbors.predict_user_cf(train, test, lists),
             "als": model.predict(test),
         }
     )
 
 
+def evaluate_random_split(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    split_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    nearby: Neighborhood = Neighborhood(),
+    factors: Sequence[int] = FACTOR_COUNTS,
+    regs: Sequence[float] = REGULARISATIONS,
+) -> DataFrame:
+    """The whole experiment on a random split: every rating with its subset and, if held out, three predictions.
+
+    The split is the one that ``train_test_split`` stored in ``split_dir``, or else it is drawn and stored. The table
+    ``errors`` has each model's test error and gain, and ``tuning`` marks the winning setting of the factor model.
+    """
+    out_dir = out_dir or new_folder(spark)
+    if split_dir is None:
+        split = baselines.train_test_split(spark, data_dir, out_dir, test_share=test_share, seed=seed)
+    else:
+        split = Store(spark, split_dir).read("split")
+    store, ids = Store(spark, out_dir), ["user_id", "movie_id"]
+    train, test = evaluation.hold_out(split, F.col("subset") == "test")
+    model, _ = _tune_and_save(train, store, grid_of(factors, regs))
+    lists = nearby.lists(train)
+    by_neighbors = materialize(neighbors.predict_user_cf(train, test, lists).withColumnRenamed("pred", "cf_pred"))
+
+    is_asked = F.expr("subset = 'test' AND rating IS NOT NULL")
+    asked = evaluation.predict_baseline(train, split.where(is_asked)).withColumnRenamed("pred", "baseline_pred")
+    asked = lookup(asked, by_neighbors, [*ids, "rating"], "left", same_keys=test)
+    asked = model.predict(asked, keep_unseen=True).withColumnRenamed("pred", "als_pred")
+    columns = {evaluation.BASELINE: "baseline_pred", "user_cf": "cf_pred", "als": "als_pred"}
+    with store.commit():
+        store.replace("predictions", split.where(~is_asked).unionByName(asked, allowMissingColumns=True))
+        written = store.read("predictions")
+        scored = {name: written.selectExpr("rating", f"{column} AS pred").dropna() for name, column in columns.items()}
+        store.replace("errors", evaluation.compare_models(scored))
+    return written
+
+
 def compare_models_same_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three models on only the test rows that the neighbours, and so all of them, can predict."""
     train, test = standard_split(spark, data_dir)
@@ -114,18 +232,20 @@ def compare_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_als_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track a saved model's error on each incoming rating file. The first run trains it on the stored ratings."""
     data, out_dir = DataFolder(spark, data_dir), out_dir or new_folder(spark)
-    model = models.load_or_fit(data.ratings().where("rating IS NOT NULL"), f"{out_dir}/model")
+    model = models.deployed_model(Store(spark, f"{out_dir}/model"), data.ratings)
     incoming = accepted(check_lines(data.stream("rating_lines"), RATING_FIELDS))
     return rating_streams.model_errors(incoming, model, f"{out_dir}/errors").catch_up()
 
 
-def _tune_and_save(train: DataFrame, store: Store) -> tuple[FactorModel, dict[Setting, float | None]]:
-    trainer = Trainer(train)
-    errors = trainer.cross_validate()
+def _tune_and_save(
+    train: DataFrame, store: Store, grid: Sequence[Setting], blocks: int | None = None
+) -> tuple[FactorModel, dict[Setting, float | None]]:
+    trainer = Trainer(train, blocks=blocks)
+    errors = trainer.cross_validate(grid)
     winner = best_als_params(errors)
     _log.info("Cross-validation chose %d factors and a regularisation of %g", *winner)
     with store.commit():
-        models.save_model(store, trainer.fit(winner))
+        models.save_model(store, trainer.fit(winner), train)
         store.replace("tuning", _tuning_table(store.spark, errors))
     return models.load_model(store), errors
 

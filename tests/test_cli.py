@@ -28,6 +28,31 @@ def test_kept_tables_are_listed(odd_dir, tmp_path, capsys):
     assert f"{tmp_path}/genre_item_counts/" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "words, measure, expected",
+    [
+        ("distance_from_point --point -90 0", "min(distance_km) > 0 AND max(distance_km) > 19000", True),
+        ("nearest_places_to_point --k 3", "count(*)", 3),
+        ("genre_leaderboards --genres Drama --k 2 --more-than 0", "max(genre) || max(rank)", "Drama2"),
+        ("top_neighbors --neighbor-count 3 --shrink 0 --approximate", "max(rank) + round(max(sim))", 4),
+        ("tune_als --factors 2 3 --regs 0.5", "sum(factors * reg)", 2.5),
+        ("train_test_split --test-share 1", "max(subset)", "test"),
+        ("load_csv_typed --sources movie_lines", "max(source)", "movie_lines"),
+    ],
+    ids=lambda value: str(value).split()[0],
+)
+def test_options_reach_the_job(spark, small_dir, tmp_path, words, measure, expected):
+    job, *options = words.split()
+    cli.main([job, small_dir, *options, "--save", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).selectExpr(measure).first()[0] == expected
+
+
+def test_the_rejected_lines_of_a_csv_input_are_listed(tmp_path, capsys):
+    (tmp_path / "movies.csv").write_text("movieId,title,genres\nx,Title,Drama")
+    cli.main(["rejected", str(tmp_path), "movies"])
+    assert "bad_movie_id" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("words", ["relay broker data --out-dir out", "relay producer data", "no_such_job data", ""])
 def test_wrong_commands_are_refused(words):
     with pytest.raises(SystemExit, match="2"):

@@ -1,10 +1,12 @@
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyway.operators import evaluation, neighbors
-from tallyway.operators.similarity import symmetrize_edges
+from tallyway.operators.approximate_neighbors import candidate_pairs
+from tallyway.operators.similarity import RatingMatrix, symmetrize_edges
 from tallyway.plans import filtering, filtering_sql
 from tests.odd_tables import write_tables
 from tests.support import assert_same_table, rows_of, run_sql
@@ -38,6 +40,14 @@ def test_predictions_and_errors_of_a_worked_example(example):
     assert rows_of(rounded) == [("baseline", 0.781025, 0.0, 2), ("user_cf", 0.111111, 85.77, 1)]
 
 
+def test_item_based_prediction_of_a_worked_example(example):
+    """User 1 gave 4 and 2 stars to the two movies that are like movie 3. User 4 gave 5 to the one like movie 2."""
+    like_first, like_second = 16 / math.sqrt(8 * 34), 17 / math.sqrt(17 * 34)
+    weighted = (4 * like_first + 2 * like_second) / (like_first + like_second)
+    expected = [(1, pytest.approx(weighted)), (4, pytest.approx(5))]
+    assert rows_of(neighbors.predict_item_cf(*example), "user_id", "pred") == expected
+
+
 @pytest.mark.parametrize("crowded", [0.0, 1e9], ids=["grids", "sorting"])
 @pytest.mark.parametrize(
     "job, sql",
@@ -96,7 +106,25 @@ def islands_dir(tmp_path):
     return write_tables(tmp_path, {"ratings": ratings})
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir", "hits_dir", "islands_dir"])
+@pytest.fixture
+def equals_dir(tmp_path):
+    """Users of equal activity and no taste, with audiences of several buckets."""
+    draw = random.Random(10)
+    seen = [(user, movie) for user in range(1000) for movie in draw.sample(range(100), 30)]
+    ratings = [(*ids, draw.randrange(1, 11) / 2, 0) for ids in seen]
+    return write_tables(tmp_path, {"ratings": ratings})
+
+
+def test_four_times_the_users_cost_about_four_times_the_scored_pairs(spark):
+    def scored_pairs(users: int) -> int:
+        columns = "id div 6 AS user_id", "pmod(hash(id), 12) AS movie_id", "3D AS rating"
+        train = spark.range(6 * users).selectExpr(*columns)
+        return candidate_pairs(RatingMatrix(train, "user_id", "movie_id"), per_user=40, width=32).count()
+
+    assert 3.5 < scored_pairs(4000) / scored_pairs(1000) < 4.5
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir", "hits_dir", "islands_dir", "equals_dir"])
 def test_approximate_neighbors_are_exactly_scored_and_nearly_the_best(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     exact = {(row["u1"], row["u2"]): row["sim"] for row in run_sql(data_dir, filtering_sql.USER_SIMILARITY).to_pylist()}
