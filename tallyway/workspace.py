@@ -4,9 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SPREAD_BYTES = (512 * 1024, 32 * 1024 * 1024)
 
 _short_lived: ContextVar[list[File] | None] = ContextVar("short_lived", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, File] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,11 +56,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = File(spark, folder)
     if (made := _short_lived.get()) is None:
-        File(spark, folder).remove_at_exit()
+        _folder_of[stored].remove_at_exit()
     else:
-        made.append(File(spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+        made.append(_folder_of[stored])
+    return stored
+
+
+def materialize_result(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize ``compute(*arguments)``, and then remove the tables that it stored along the way."""
+    outside = copy_context()
+    with short_lived_tables():
+        return outside.run(materialize, compute(*arguments))
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a result of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    if (folder := _folder_of.pop(stored, None)) is not None:
+        folder.remove()
 
 
 @contextmanager

@@ -102,6 +102,18 @@ def test_intermediate_tables_live_in_the_shared_folder(spark):
     assert not file.exists()
 
 
+def test_only_own_tables_are_released(spark, odd_dir):
+    def exists(stored) -> bool:
+        return Path(urlparse(stored.inputFiles()[0]).path).exists()
+
+    given, steps = DataFolder(spark, odd_dir).movies(), []
+    result = workspace.materialize_result(lambda rows: steps.append(workspace.materialize(rows)) or steps[0], given)
+    assert result.count() == given.count() and not exists(steps[0])
+    workspace.release(given)
+    workspace.release(result)
+    assert exists(given) and not exists(result)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
