@@ -7,7 +7,7 @@ Every stage takes a session, the documents that the stage before it kept, and th
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.llm import decontamination, near_dedup, queries, sharding
-from tallyway.workspace import materialize
+from tallyway.workspace import materialize_result, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +45,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    Once it is written, the stage's input and its intermediate tables are removed. The ``documents`` table stays.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize_result(stage, spark, docs, sf_dir)
+        release(docs)
+        docs = kept
     return docs
