@@ -32,7 +32,7 @@ class BoostedTrees:
         return total
 
     @classmethod
-    def fit(cls, columns: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 6, rate: float = 0.4) -> Self:
+    def fit(cls, columns: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 6, rate: float = 0.4) -> Self:
         """Newton boosting of the logistic loss, with splits chosen from histograms over each feature's quantiles."""
         cuts = np.array([_cuts(values) for values in columns])
         bins = np.array([np.searchsorted(own, values) for own, values in zip(cuts, columns)])

@@ -16,9 +16,10 @@ ship_with_tasks(__name__)
 ELEMENTS = {
     "paragraph": "p pre blockquote hr",
     "heading": "h1 h2 h3 h4 h5 h6",
-    "item": "ul ol dl li dt dd table caption thead tbody tfoot tr td th figure figcaption",
-    "box": "div section center details summary hgroup",
-    "content": "article main",
+    "item": "ul ol dl li dt dd table caption thead tbody tfoot tr figure figcaption",
+    "box": "div section center details summary hgroup td th #inset",
+    "article": "article",
+    "content": "main",
     "header": "header",
     "furniture": "nav menu aside footer address dialog",
     "form": "form fieldset",
@@ -31,17 +32,19 @@ HINTS = {
     "header": "head header masthead",
     "furniture": """
         ad ads adsbygoogle advert advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary
-        consent contentinfo cookie cookies copyright discussion footer gdpr login menu modal nav navbar navigation
-        newsletter notice pagination popup promo recommended related replies reply respond search share sidebar signup
-        social sponsor sponsored subscribe toolbar topbar widget
+        consent contentinfo cookie cookies copyright discussion foot footer gdpr login menu modal nav navbar navigation
+        newsletter notice pagination popup promo recommended related replies reply respond search share side sidebar
+        signup social sponsor sponsored subscribe toolbar topbar widget
     """,
 }
 
 KINDS = (*ELEMENTS, "page", "text")
-PARAGRAPH, HEADING, ITEM, BOX, CONTENT, HEADER, FURNITURE, FORM, UNSEEN, PAGE, TEXT = range(len(KINDS))
+PARAGRAPH, HEADING, ITEM, BOX, ARTICLE, CONTENT, HEADER, FURNITURE, FORM, UNSEEN, PAGE, TEXT = range(len(KINDS))
 
 _KIND_OF_TAG = {tag: KINDS.index(kind) for kind, tags in ELEMENTS.items() for tag in tags.split()}
 _HINT_OF_WORD = {word: 1 << KINDS.index(kind) for kind, words in HINTS.items() for word in words.split()}
+# Between paragraphs, these count as a block if their attributes mark them as furniture or as hidden.
+_INSETS = frozenset({"span", "ins", "small"})
 _ENDED_BY_ANY = frozenset({"p", "hr", *ELEMENTS["heading"].split()})
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "tr td th"}
 _ENDED_BY = {tag: _ENDED_BY_ANY.union(ended.split()) for tag, ended in _ENDED_BY.items()}
@@ -103,10 +106,11 @@ class Forest:
         link_density, headings = self.below(self.linked) / (chars + 1), self.below(self.kinds == HEADING)
 
         # An element around all that is marked as content is a wrapper, whatever else it is called.
-        is_content, in_article = signs >> CONTENT & 1, self.above(self.kinds == CONTENT) > 0
+        is_content, in_article = signs & (1 << ARTICLE | 1 << CONTENT) > 0, self.above(self.kinds == ARTICLE) > 0
         content_chars = self.below(self.chars * (self.above(is_content) > 0))
         wrapper = (self.below(is_content) > is_content) & (content_chars >= content_chars[page]) & ~in_article
         aside = self.above((signs & (1 << FURNITURE | 1 << FORM)) * ~wrapper)
+        article_chars = self.below(self.chars * (in_article & (aside == 0)))
 
         # A block's group is the nearest container with several blocks. The one with the most prose leads its page.
         group = self._nearest((self.kinds == PAGE) | (self.kinds >= BOX) & (blocks > 1))
@@ -130,6 +134,8 @@ class Forest:
             self.below(lead == 1),
             in_article,
             in_article & (aside == 0),
+            (article_chars[page] > 0) & (article_chars == 0),
+            self.above(self.kinds == CONTENT),
             aside,
             wrapper,
             content_chars / (chars + 1),
@@ -170,7 +176,7 @@ def _parse(html: str, nodes: list[tuple], ends: dict[int, int]) -> None:
 
     Text that a browser would not show as prose, such as scripts, hidden elements and controls, makes no node.
     """
-    path, tags, is_open = [len(nodes)], [""], Counter()
+    path, tags, is_open, insets = [len(nodes)], [""], Counter(), []
     nodes.append(("", len(nodes), 0, PAGE, 0, 0, 0, 0))
     pieces, linked, inline, in_link, unseen_from = [], 0, 0, False, 0
 
@@ -185,6 +191,11 @@ def _parse(html: str, nodes: list[tuple], ends: dict[int, int]) -> None:
     parts = [None, None, None, None, *_MARKUP.split(html), None, "/", "hr", "", ""]
     for closing, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
         tag = tag and tag.lower()
+        if tag in _INSETS:
+            if not closing:
+                insets.append(tags[-1] not in _ENDED_BY_ANY and _hints(attributes) >= 1 << FURNITURE)
+            if insets and (insets.pop() if closing else insets[-1]):
+                tag = "#inset"
         if tag in _KIND_OF_TAG:
             if pieces and (block := " ".join("".join(pieces).split())):
                 nodes.append((block, path[-1], len(path), TEXT, 0, len(block), min(linked, len(block)), inline))

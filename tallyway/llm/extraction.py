@@ -30,7 +30,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 200, max_chars: int = 2_0
 
     def marked_text(htmls: list[str]) -> list[str]:
         forest = dom.Forest(htmls)
-        is_article = forest.kinds == dom.CONTENT
+        is_article = forest.kinds == dom.ARTICLE
         inside = forest.above(is_article) > 0
         furniture = ((forest.marks | forest.hints) & (1 << dom.FURNITURE | 1 << dom.FORM)) * (inside & ~is_article)
         texts = forest.join(inside & (forest.above(furniture) == 0))

@@ -24,13 +24,20 @@ class _Layout:
         self._random = random.Random(main_text)
         self._style = self._random.choice(["tags", "names", "bare"])
         self._clutter = self._random.choice([0.1, 0.4, 0.6, 0.8])
+        self._unmarked = 0.0
 
     def page(self) -> str:
+        article = self._article()
+        # Even a page that marks its article need not mark all that is around it.
+        self._unmarked = self._random.choice([0.0, 0.5])
         before = self._some(self._notice, self._masthead, self._menu, self._advert)
-        middle = [self._article() + self._some(self._comments, self._teasers), self._some(self._sidebar)]
+        middle = [article + self._some(self._comments, self._teasers), self._some(self._sidebar)]
+        after = self._some(self._advert, self._form, self._footer, self._notice)
         self._random.shuffle(middle)
-        middle = self._box("main", "content", *middle) if self._chance(0.3) else "".join(middle)
-        body = before + middle + self._some(self._advert, self._form, self._footer, self._notice)
+        if self._chance(0.12):
+            body = f"<table><tr><td>{before}<tr><td>{'<td>'.join(middle)}<tr><td>{after}{self._small_print()}</table>"
+        else:
+            body = before + (self._box("main", "content", *middle) if self._chance(0.4) else "".join(middle)) + after
         for _ in range(self._random.randrange(3)):
             body = self._box("form", "page sidebar-left", body) if self._chance(0.15) else f"<div>{body}</div>"
         return f"<html><body>{body}</body></html>"
@@ -44,7 +51,7 @@ class _Layout:
         ending = self._some(self._footer, self._comments) if self._style != "bare" and self._chance(0.3) else ""
         if self._chance(0.15):
             return title + body if self._chance(0.5) else f"<div>{title}{body}</div>"
-        return self._box(self._random.choice(["article", "main"]), self._hint("content"), title, body, ending)
+        return self._box("article" if self._chance(0.7) else "main", self._hint("content"), title, body, ending)
 
     def _block(self, text: str) -> str:
         words = text.split(" ")
@@ -55,7 +62,8 @@ class _Layout:
         return "".join([*(f"<{tag}>" for tag in tags), " ".join(words), *(f"</{tag}>" for tag in reversed(tags))])
 
     def _inset(self) -> str:
-        return "" if self._style == "bare" else self._random.choice([self._advert, self._sidebar, self._form])()
+        marked = [] if self._style == "bare" else [self._advert, self._sidebar]
+        return self._random.choice([*marked, self._form, lambda: f"<div>{self._links(fewest=3)}</div>"])()
 
     def _masthead(self) -> str:
         tag = self._random.choice(["h1", "p", "div"])
@@ -68,7 +76,10 @@ class _Layout:
         return self._box("aside", "sidebar", f"<h3>{self._filler(3)}</h3>", self._some(self._paragraph, self._links))
 
     def _footer(self) -> str:
-        return self._box("footer", "footer", self._filler(25), self._some(self._links))
+        return self._box("footer", "footer", self._small_print(), self._some(self._links))
+
+    def _small_print(self) -> str:
+        return self._filler(25) + f" <a href=#>{self._filler(3)}</a>" * self._random.randrange(4)
 
     def _notice(self) -> str:
         return self._box("div", "cookie-notice", f"<p>{self._filler(30)}</p>")
@@ -89,16 +100,17 @@ class _Layout:
         posts = (self._box(tag, name, author, self._paragraph()) for author in authors)
         return self._box("section", "comments", f"<h3>{self._filler(2)}</h3>", *posts)
 
-    def _links(self, longest: int = 8) -> str:
-        links = [f"<a href=#>{self._filler(longest)}</a>" for _ in range(self._random.randint(1, 7))]
+    def _links(self, longest: int = 8, fewest: int = 1) -> str:
+        links = [f"<a href=#>{self._filler(longest)}</a>" for _ in range(self._random.randint(fewest, 7))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else f"<div>{' | '.join(links)}</div>"
 
     def _paragraph(self) -> str:
         return f"<p>{self._filler(90)}</p>"
 
     def _box(self, tag: str, name: str, *inside: str) -> str:
-        tag = tag if self._style == "tags" else "div"
-        named = self._style != "bare" and (tag in ("div", "section") or self._chance(0.3))
+        bare = self._style == "bare" or self._chance(self._unmarked)
+        tag = tag if self._style == "tags" and not bare else "div"
+        named = not bare and (tag in ("div", "section") or self._chance(0.3))
         return f'<{tag} class="{name if named else "box"}">{"".join(inside)}</{tag}>'
 
     def _filler(self, longest: int) -> str:

@@ -31,6 +31,9 @@ LAYOUTS = {
         </div><div id="footer">Copyright</div>""",
     "no hints": f"""
         <div><ul>{LINKS}</ul></div><div>{ARTICLE}</div><div><h3>See</h3><ul>{LINKS}</ul></div><div>2020 Site</div>""",
+    "unmarked neighbours": f"""
+        <main><article><span class="ad">Buy this now</span>{ARTICLE}<div><ul>{LINKS}</ul></div></article>
+        <section><h2>Readers say</h2><div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></section></main>""",
     "one big form": f"<form><nav>{LINKS}</nav><article>{ARTICLE}</article><footer>Site</footer></form>",
     "only an article": ARTICLE,
 }
