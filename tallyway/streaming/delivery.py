@@ -1,12 +1,11 @@
 """Moving messages: from chat events onto a topic, and from the topic into tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyway.sources import messages
-from tallyway.sources.store import Merge
+from tallyway.sources.store import Merge, Store
 from tallyway.sources.topics import Topic, stream_checkpoint
-from tallyway.streaming.jobs import StreamJob, into_files, into_table
+from tallyway.streaming.jobs import StreamJob, into_files, into_store
 
 
 def write_message_stream(outgoing: DataFrame, topic: Topic, path: str) -> StreamJob:
@@ -34,19 +33,19 @@ def quarantine_records(records: DataFrame, path: str | None = None) -> StreamJob
 def first_deliveries(records: DataFrame, path: str | None = None) -> StreamJob:
     """Pass on only the first delivery of each channel's message id, however far apart the deliveries are.
 
-    This aggregates where ``dropDuplicates`` might be expected: that would keep an arbitrary delivery of a
-    batch, and send every copy of a message to one task. A later batch writes a message again only if it has a
-    delivery that ranks earlier, which then takes the place of the other. Messages without a channel cannot be told
-    apart, so all of them are kept, and they need no state.
+    This upserts where ``dropDuplicates`` might be expected: that would keep an arbitrary delivery of a batch, send
+    every copy of a message to one task, and hold every key in state for ever. Here the table is the only memory, and
+    batches may come in any order. Messages without a channel cannot be told apart, so all of them are kept.
     """
-    decoded = messages.decode(records, ["channel_id"]).withColumn("batch_time", F.current_timestamp())
+    columns = ["record_id", "username", "channel_id", "message_id", "timestamp"]
     # Flipping the bits makes the earliest arrival, and then the lowest id, rank highest.
-    precedence = F.expr("struct(~unix_micros(arrived_at) AS time, ~record_id AS id)")
-    delivery = F.struct(precedence.alias("precedence"), "record_id", "username", "timestamp", "batch_time")
-    key = ["channel_id", "message_id"]
-    firsts = decoded.where("channel_id IS NOT NULL").groupBy(key).agg(F.max(delivery), F.max("batch_time"))
-    kept = firsts.toDF(*key, "first", "latest_batch").where("first.batch_time = latest_batch").drop("latest_batch")
-    kept = kept.union(decoded.where("channel_id IS NULL").select(*key, delivery)).select(*key, "first.*")
-    kept = kept.drop("batch_time").withColumn("apart", F.when(F.isnull("channel_id"), F.col("record_id")))
-    job = into_table(kept, path, "messages", Merge([*key, "apart"], latest_by=["precedence"]))
-    return StreamJob(job.writer, lambda: job.finish().select("record_id", "username", *key, "timestamp"))
+    precedence = "struct(~unix_micros(arrived_at) AS time, ~record_id AS id) AS precedence"
+    deliveries = messages.decode(records, ["channel_id"])
+    deliveries = deliveries.selectExpr(*columns, "if(channel_id IS NULL, record_id, NULL) AS apart", precedence)
+    earliest = Merge(["channel_id", "message_id", "apart"], latest_by=["precedence"])
+    store = Store(records.sparkSession, path)
+
+    def update(batch: DataFrame) -> None:
+        store.upsert("messages", earliest(batch), earliest)
+
+    return into_store(deliveries, store, update, lambda: store.read("messages", deliveries.schema).select(columns))

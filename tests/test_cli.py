@@ -2,6 +2,7 @@ import pytest
 
 from tallyway import cli
 from tallyway.plans import chat_sql
+from tests.odd_tables import place_line, write_tables
 from tests.support import assert_same_table, run_sql
 
 
@@ -31,7 +32,6 @@ def test_kept_tables_are_listed(odd_dir, tmp_path, capsys):
 @pytest.mark.parametrize(
     "words, measure, expected",
     [
-        ("distance_from_point --point -90 0", "min(distance_km) > 0 AND max(distance_km) > 19000", True),
         ("nearest_places_to_point --k 3", "count(*)", 3),
         ("genre_leaderboards --genres Drama --k 2 --more-than 0", "max(genre) || max(rank)", "Drama2"),
         ("top_neighbors --neighbor-count 3 --shrink 0 --approximate", "max(rank) + round(max(sim))", 4),
@@ -47,6 +47,12 @@ def test_options_reach_the_job(spark, small_dir, tmp_path, words, measure, expec
     assert spark.read.parquet(str(tmp_path / "result")).selectExpr(measure).first()[0] == expected
 
 
+def test_distances_are_measured_from_the_given_point(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"place_lines": [(1, place_line(1, 0, 20))]})
+    cli.main(["distance_from_point", data_dir, "--point", "-1", "20", "--save", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).first().distance_km == pytest.approx(111.195, abs=0.001)
+
+
 def test_the_rejected_lines_of_a_csv_input_are_listed(tmp_path, capsys):
     (tmp_path / "movies.csv").write_text("movieId,title,genres\nx,Title,Drama")
     cli.main(["rejected", str(tmp_path), "movies"])
