@@ -16,12 +16,10 @@ from tallyway.llm import (
     toxicity,
 )
 from tallyway.llm.rows import text_or_empty
-from tallyway.operators.ranking import first_per_group
 from tallyway.workspace import materialize
 
 LANGUAGE_FOLD = (2, 4)
 TOXICITY_FOLD = (1, 3)
-TOXICITY_EXAMPLES = 1000
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -99,10 +97,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_tagger(spark: SparkSession, data_dir: str) -> toxicity.ToxicityTagger:
-    """A tagger learned from at most ``TOXICITY_EXAMPLES`` documents of each label, none of them held out."""
+    """A tagger learned from at most ``toxicity.MAX_DOCS`` documents of each label, none of them held out."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", toxicity.is_toxic().alias("toxic"))
-    labels = labels.dropna().where(~in_fold(*TOXICITY_FOLD)).distinct()
-    drawn = first_per_group(labels, ["toxic"], [F.xxhash64("doc_id")], TOXICITY_EXAMPLES)
+    labels = labels.dropna().where(~in_fold(*TOXICITY_FOLD))
+    toxic, clean = (labels.where(side).orderBy(F.xxhash64("doc_id")) for side in ("toxic", "NOT toxic"))
+    drawn = toxic.limit(toxicity.MAX_DOCS).union(clean.limit(toxicity.MAX_DOCS))
     labelled = read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return toxicity.ToxicityTagger.fit(toxicity.label_spans(materialize(labelled)))
 

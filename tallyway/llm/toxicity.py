@@ -3,11 +3,11 @@
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.columns import ColumnOrName, computed_once
@@ -20,6 +20,8 @@ from tallyway.workspace import materialize, spread
 ship_with_tasks(__name__)
 
 THRESHOLD = 0.7
+MAX_DOCS = 1000
+MAX_CHARS = 2_000_000
 
 CUE_LENGTHS = range(3, 9)
 CUE_RATE_RATIO = 20
@@ -28,7 +30,6 @@ CHARS_PER_BATCH = 200_000
 
 # So many clean words are added to every text, which keeps the share of toxic ones in a short text moderate.
 _PRIOR_WORDS = 20
-_SPANS = "array<struct<start: long, end: long>>"
 
 
 def is_toxic() -> Column:
@@ -36,27 +37,33 @@ def is_toxic() -> Column:
     return F.col("toxic").cast("int") > 0
 
 
-def label_spans(labelled: DataFrame, max_docs: int = 1000, max_chars: int = 2_000_000) -> DataFrame:
-    """Turn labels of whole documents (``text``, ``toxic`` 0 or 1) into labels of words: ``text``, ``toxic``, ``spans``.
+class Example(NamedTuple):
+    text: str
+    toxic: bool
+    spans: Sequence[tuple[int, int]]
+
+
+def label_spans(labelled: DataFrame, max_docs: int = MAX_DOCS, max_chars: int = MAX_CHARS) -> list[Example]:
+    """Turn labels of whole documents (``text``, ``toxic``) into examples with labelled words.
 
     This works on a sample of ``max_docs`` and about ``max_chars`` for each label. A word is marked if its document is
     toxic and the word, or its beginning, is a cue. Rows with a null in either column are left out.
     """
-    sample = bounded_sample(labelled.select("text", is_toxic().alias("label")), max_docs, max_chars)
-    sample = spread(materialize(sample))
-    cues = frozenset(row.cue for row in _cues(sample).collect())
+    sample = materialize(bounded_sample(labelled.select("text", is_toxic().alias("label")), max_docs, max_chars))
+    cues = tuple(row.cue for row in _cues(sample).collect())
+
+    def cued(text: str) -> list[tuple[int, int]]:
+        words = split_words([text], letters)
+        spans = zip(words.starts.tolist(), words.ends.tolist())
+        return [(start, end) for start, end in spans if f"{text[start:end].lower()} ".startswith(cues)]
+
+    return [Example(text, toxic, cued(text) if toxic else []) for text, toxic in sample.collect()]
 
-    def mark(texts: list[str]) -> pa.Array:
-        words = split_words(texts, letters)
-        _, examples, forms = np.unique(words.hashes, return_index=True, return_inverse=True)
-        cuts = zip(words.owners[examples], words.starts[examples], words.ends[examples])
-        spelled = (texts[owner][start:end].lower() + " " for owner, start, end in cuts)
-        cued = [word in cues or not cues.isdisjoint(word[:length] for length in CUE_LENGTHS) for word in spelled]
-        marked = np.flatnonzero(np.array(cued, bool)[forms])
-        return words.lists(marked, **words.spans(marked, marked))
 
-    spans = map_texts(mark, _SPANS, F.when(F.col("label"), F.col("text")))
-    return materialize(sample.select("text", F.col("label").cast("int").alias("toxic"), spans.alias("spans")))
+def annotated_examples(annotated: DataFrame, max_docs: int = MAX_DOCS, max_chars: int = MAX_CHARS) -> list[Example]:
+    """The same bounded sample of rows whose ``text`` comes with its offending ``spans`` (``start``, ``end``)."""
+    labelled = annotated.select("text", (F.size("spans") > 0).alias("label"), "spans")
+    return [Example(*row) for row in bounded_sample(labelled.dropna(), max_docs, max_chars).collect()]
 
 
 def _cues(sample: DataFrame) -> DataFrame:
@@ -98,21 +105,19 @@ class ToxicityTagger:
     calibration: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_docs: int = 1000, max_chars: int = 2_000_000, steps: int = 120) -> Self:
-        """Learn from ``text``, ``toxic`` and the offending ``spans`` (``start``, ``end`` in code points).
+    def fit(cls, examples: Sequence[Example], steps: int = 120) -> Self:
+        """Learn from the result of ``label_spans`` or ``annotated_examples``.
 
-        The sample has ``max_docs`` and about ``max_chars`` for each label. A toxic text without spans serves only to
-        calibrate the score. Without any toxic example, every score is below one half.
+        A toxic text without spans serves only to calibrate the score. Without any toxic example, every score is
+        below one half.
         """
-        labelled = examples.select("text", (F.col("toxic").cast("int") > 0).alias("label"), "spans")
-        sample = sorted(bounded_sample(labelled, max_docs, max_chars).collect(), key=lambda row: (row.text, row.label))
-        random.Random(0).shuffle(sample)
+        examples = random.Random(0).sample(sorted(examples), len(examples))
         features = WordFeatures(prefixes=range(2, 8), suffixes=(4, 5))
-        batches = [_batch(rows, features) for rows in _dealt([row for row in sample if row.spans or not row.label])]
-        chain = Chain.fit(features, batches, 2, steps, rate=0.5, damping=10.0)
-        all_words = (split_words([row.text for row in rows], letters) for rows in _dealt(sample))
+        telling = [example for example in examples if example.spans or not example.toxic]
+        chain = Chain.fit(features, [_batch(some, features) for some in _dealt(telling)], 2, steps, 0.5, damping=10.0)
+        all_words = (split_words([example.text for example in some], letters) for some in _dealt(examples))
         evidence = np.concatenate([_evidence(words, chain.marginals(words)[:, 1]) for words in all_words])
-        return cls(chain, _calibrate(evidence, np.array([row.label for rows in _dealt(sample) for row in rows])))
+        return cls(chain, _calibrate(evidence, np.array([one.toxic for some in _dealt(examples) for one in some])))
 
     def tag(self, text: ColumnOrName = "text") -> Column:
         """A struct of the whole text's ``score`` from 0 to 1 and its offending ``spans``.
@@ -120,7 +125,7 @@ class ToxicityTagger:
         Spans are runs of words that are likelier toxic than not, in code points from 0 with ``end`` excluded. A text
         that is null or has no words has no spans, and the score of a clean text.
         """
-        return map_texts(self._tag, f"score double, spans {_SPANS}", text)
+        return map_texts(self._tag, "score double, spans array<struct<start: long, end: long>>", text)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the fields of ``tag`` for every row, repeated or not. Other columns are ignored."""
@@ -139,18 +144,18 @@ class ToxicityTagger:
         return structs(score=_logistic(_evidence(words, toxic) @ self.calibration), spans=spans)
 
 
-def _dealt(sample: list[Row]) -> list[list[Row]]:
-    count = min(sum(len(row.text) for row in sample) // CHARS_PER_BATCH, len(sample) // 2) + 1
-    return [sample[start::count] for start in range(count)]
+def _dealt(examples: Sequence[Example]) -> list[Sequence[Example]]:
+    count = min(sum(len(example.text) for example in examples) // CHARS_PER_BATCH, len(examples) // 2) + 1
+    return [examples[start::count] for start in range(count)]
 
 
-def _batch(rows: Sequence[Row], features: WordFeatures) -> Batch:
-    words = split_words([row.text for row in rows], letters)
+def _batch(examples: Sequence[Example], features: WordFeatures) -> Batch:
+    """A word is labelled toxic if a span touches it."""
+    words = split_words([example.text for example in examples], letters)
     labels, ends = np.zeros(len(words.hashes), int), words.ends
-    for row, first, last in zip(rows, words.bounds, words.bounds[1:]):
-        for span in row.spans or ():
-            before = np.searchsorted(ends[first:last], span.start, "right")
-            labels[first:last][before : np.searchsorted(words.starts[first:last], span.end)] = 1
+    for example, own in zip(examples, map(slice, words.bounds, words.bounds[1:])):
+        for start, end in example.spans:
+            labels[own][np.searchsorted(ends[own], start, "right") : np.searchsorted(words.starts[own], end)] = 1
     bounds = np.union1d(words.bounds, np.arange(0, len(labels), WORDS_PER_SEQUENCE))
     return Batch(features.design(words), labels, bounds)
 

@@ -5,7 +5,7 @@ import zlib
 import pytest
 
 from tallyway.llm import queries
-from tallyway.llm.toxicity import ToxicityTagger, label_spans
+from tallyway.llm.toxicity import ToxicityTagger, annotated_examples, label_spans
 from tests.llm.corpora import INSULTS, documents, insulting, prose, write_tables
 from tests.support import rows_of
 
@@ -34,7 +34,13 @@ def test_held_out_sample_documents_are_classified(spark, medium_dir):
 
 
 def test_document_labels_single_out_the_insults_and_not_copied_lines(examples):
-    assert {row.text[span.start : span.end] for row in examples.collect() for span in row.spans} == set(INSULTS)
+    assert {text[start:end] for text, _, spans in examples for start, end in spans} == set(INSULTS)
+
+
+def test_annotated_spans_are_taken_as_they_are(spark):
+    rows = [("ka zorgak", [(3, 9)]), ("ta", []), ("mo", None), (None, [])]
+    found = annotated_examples(spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>"))
+    assert sorted(found) == [("ka zorgak", True, [(3, 9)]), ("ta", False, [])]
 
 
 def test_spans_cover_the_offending_words_even_in_new_forms(spark, tagger):
