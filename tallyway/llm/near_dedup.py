@@ -44,12 +44,11 @@ def find_near_duplicates(
     grouped = materialize(with_group_totals(linkable, ["digest"], partner=F.min("doc_id")).drop("digest"))
     links = grouped.where("doc_id != partner").select("doc_id", "partner")
 
-    stars = materialize(_bucket_stars(grouped.where("doc_id = partner")))
-    candidates = stars.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))
+    candidates = materialize(_shared_halves(grouped.where("doc_id = partner")))
     sets = match_ids(docs, candidates, "semi").select("doc_id", shingle_set(shingle_size).alias("set"))
     sets = sets.select("doc_id", F.size("set.shingles").cast("long").alias("size"), "set.*")
     sets = materialize(sets.where("size > 0"))
-    compared = measure.confirm(stars, sets)
+    compared = measure.confirm(materialize(_bucket_stars(candidates)), sets)
 
     for checked in [compared, *crowds.remaining_comparisons(compared, sets, measure)]:
         links = links.union(checked.where("linked").select("doc_id", "partner"))
@@ -73,13 +72,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: flo
     return once.union(match_ids(docs, repeated, "semi").groupBy("doc_id").agg(one).select("row.*"))
 
 
-def _bucket_stars(signed: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the most typical member, ``partner``, of every bucket that it is in."""
+def _shared_halves(signed: DataFrame) -> DataFrame:
+    """The documents with two or more ``halves`` that others have too, and how often those are ``met`` in all.
+
+    A table key can be shared only if both its halves are, so most documents never form one.
+    """
     halves = signed.select("doc_id", F.col("group_size").alias("copies"), F.explode("halves").alias("half"))
-    # A table key can be shared only if both its halves are, so most documents never form one.
     shared = with_group_totals(halves, ["half"]).where("group_size > 1").groupBy("doc_id", "copies")
-    shared = shared.agg(F.collect_set("half").alias("halves"), F.sum("group_size").alias("met"))
-    shared = materialize(shared.where("size(halves) > 1"))
+    return shared.agg(F.collect_set("half").alias("halves"), F.sum("group_size").alias("met")).where("size(halves) > 1")
+
+
+def _bucket_stars(shared: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the most typical member, ``partner``, of every bucket that it is in."""
     keys = (
         shared.withColumn("left", F.explode("halves"))
         .withColumn("right", F.explode(F.filter("halves", lambda half: half > F.col("left"))))
