@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,7 +18,11 @@ from tallyway.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A task works on whole texts of about this many characters at a time, so only the longest text can raise its memory.
-SLICE_CHARS = 750_000
+SLICE_CHARS = 500_000
+
+# A batch of texts is held several times over outside the executor's heap, so it is kept well below Spark's default.
+BATCH_BYTES = 6 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a character counts as inside a word, or "" if it separates words. A space must separate.
 Fold = Callable[[str], str]
@@ -122,9 +126,11 @@ def structs(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
 
 
-def decoded(column: pa.Array) -> Iterator[str]:
-    """The texts of a column. Null is the empty text, and bytes that are no UTF-8 become U+FFFD."""
-    return ((value.as_py() or b"").decode(errors="replace") for value in column.cast(pa.large_binary()))
+def decoded(column: pa.Array, order: Iterable[int] | None = None) -> Iterator[str]:
+    """The texts of a column, one at a time. Null is the empty text, and bytes that are no UTF-8 become U+FFFD."""
+    values = column.cast(pa.large_binary())
+    for row in range(len(column)) if order is None else order:
+        yield (values[row].as_py() or b"").decode(errors="replace")
 
 
 def in_slices(texts: Iterable[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
@@ -142,14 +148,18 @@ def in_slices(texts: Iterable[str], chars: int = SLICE_CHARS) -> Iterator[list[s
 def map_texts(function: Callable[[list[str]], pa.Array | list], returns: str, text: ColumnOrName = "text") -> Column:
     """A column of type ``returns``, from a function that takes a list of texts and gives a value for each.
 
-    Texts of similar length are handed over together, and a null text as an empty one.
+    Texts of similar length are handed over together, and a null text as an empty one. Unless the session limits
+    the bytes of an Arrow batch itself, it is given ``BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
     def apply(column: pa.Array) -> pa.Array:
         order = pc.sort_indices(pc.binary_length(column))
-        parts = [pa.array(function(texts), arrow_kind) for texts in in_slices(decoded(column.take(order)))]
+        parts = [pa.array(function(texts), arrow_kind) for texts in in_slices(decoded(column, order.to_pylist()))]
         return pa.chunked_array(parts, arrow_kind).combine_chunks().take(pc.sort_indices(order))
 
     # The function is deterministic. Saying otherwise keeps Catalyst from running it again for every filter.
