@@ -6,7 +6,6 @@ arrived, both in epoch seconds. A trailing window has no upper end, so a message
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,14 +19,16 @@ from tallyway.operators.ranking import rank_all
 WINDOW_MINUTES = (1, 10)
 REPORT_SECONDS = 30
 
+MINUTES_PER_SLICE = 1440
+
 REPORT_SCHEMA = "as_of long, window_minutes int, rank int, username string, n long"
 
 _DAY = 86_400
 
 
 def count_arrivals(messages: DataFrame) -> DataFrame:
-    """Messages as counts ``n``, which leaves even the busiest sender with few rows for each second."""
-    return messages.groupBy("username", "timestamp", "clock").agg(F.count("*").alias("n"))
+    """Add up the counts ``n``, which leaves even the busiest sender with few rows for each second."""
+    return messages.groupBy("username", "timestamp", "clock").agg(F.sum("n").alias("n"))
 
 
 def trailing_counts(messages: DataFrame, as_of: int | None, minutes: Sequence[int] = WINDOW_MINUTES) -> DataFrame:
@@ -80,16 +81,18 @@ def sender_table(counts: DataFrame, as_of: int | None, minutes: Sequence[int] =
     return counts.where(within[max(minutes)]).groupBy(now.alias("as_of"), "username").agg(*sums)
 
 
-def busy_seconds_by_day(messages: DataFrame) -> Iterator[list[int]]:
-    """The distinct clocks of each day, all in ascending order.
+def busy_seconds(messages: DataFrame) -> Iterator[list[int]]:
+    """The distinct clocks in ascending order, in slices of ``MINUTES_PER_SLICE`` minutes that have any.
 
-    They are fetched as one bit mask per minute, a partition of days at a time, so the cost follows the time that
-    has passed and not the number of messages.
+    They are fetched as one bit mask per minute, so a slice is small however many messages it has.
     """
-    mask = F.expr("bit_or(shiftleft(1L, int(pmod(clock, 60))))").alias("seconds")
-    minutes = messages.groupBy(floor_to("clock", 60).alias("minute")).agg(mask).orderBy("minute")
-    for _, day in groupby(minutes.toLocalIterator(), lambda row: row.minute // _DAY):
-        yield [minute + second for minute, seconds in day for second in range(60) if seconds >> second & 1]
+    mask = F.expr("bit_or(shiftleft(1L, int(pmod(clock, 60))))")
+    rest = messages
+    while minutes := rest.groupBy(floor_to("clock", 60).alias("start")).agg(mask).sort("start").take(MINUTES_PER_SLICE):
+        yield [start + second for start, seconds in minutes for second in range(60) if seconds >> second & 1]
+        if len(minutes) < MINUTES_PER_SLICE:
+            return
+        rest = messages.where(F.col("clock") >= minutes[-1].start + 60)
 
 
 @dataclass

@@ -57,9 +57,9 @@ class SenderMonitor:
         """
 
         def update(batch: DataFrame) -> None:
-            arrivals = activity.count_arrivals(self._sort_out(batch))
+            arrivals = self._sort_out(batch)
             if not past_backlog(self.store, batch, backlog):
-                self.store.append("pending", arrivals.sortWithinPartitions("clock"))
+                self.store.append("pending", activity.count_arrivals(arrivals).sortWithinPartitions("clock"))
                 self.store.notes["has_pending"] = True
             elif self.store.notes.pop("has_pending", False):
                 self._report_on(arrivals.union(self.store.read("pending")))
@@ -74,7 +74,7 @@ class SenderMonitor:
 
         def update(batch: DataFrame) -> None:
             now = int(wall_clock())
-            self._remember(self._sort_out(batch).withColumn("n", F.lit(1)), now)
+            self._remember(self._sort_out(batch), now)
             if now >= self.store.notes.setdefault("reported", now) + self._spacing:
                 self.store.append("reports", activity.ranking_at(self._recent(), now, self._minutes))
                 self.store.notes["reported"] = now
@@ -100,17 +100,18 @@ class SenderMonitor:
         checked = messages.check_records(batch).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
         checked = materialize(checked.drop("arrived_at", "message_id"))
         self.store.append("quarantine", messages.rejected_records(checked))
-        return checked.where("reason IS NULL")
+        return checked.where("reason IS NULL").selectExpr("username", "timestamp", "clock", "1L AS n")
 
     def _report_on(self, arrivals: DataFrame) -> None:
-        """Move the clock through counted arrivals a day at a time, and write the reports that fall due."""
+        """Move the clock through counted arrivals slice by slice, and write the reports that fall due."""
         timer = activity.ReportTimer(self._spacing, self._now, self.store.notes.get("reported"))
-        for clocks in activity.busy_seconds_by_day(arrivals):
-            of_day = arrivals.where(F.col("clock").between(clocks[0], clocks[-1]))
+        for clocks in activity.busy_seconds(arrivals):
+            arrived = arrivals.where(F.col("clock").between(clocks[0], clocks[-1]))
             if due := timer.advance(clocks):
-                known = of_day.unionByName(self._recent().withColumn("clock", F.lit(due[0])))
+                earlier = self._recent().withColumn("clock", F.lit(due[0]))
+                known = activity.count_arrivals(arrived).unionByName(earlier)
                 self.store.append("reports", activity.rankings_at(known, due, self._minutes, self._spacing))
-            self._remember(of_day, timer.now)
+            self._remember(arrived, timer.now)
         self.store.notes["reported"] = timer.reported
 
     def _advance(self, batch: DataFrame) -> None:

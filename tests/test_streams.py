@@ -81,6 +81,7 @@ def test_batches_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, j
 )
 def test_a_backlog_may_be_stored_in_any_order(spark, odd_dir, tmp_path, monkeypatch, job):
     monkeypatch.setattr("tallyway.sources.topics.BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("tallyway.operators.activity.MINUTES_PER_SLICE", 10)
     newest_first = sorted(ROWS["topic_records"], key=lambda record: record[1], reverse=True)
     for file in (newest_first[:60], newest_first[60:]):
         deliver(tmp_path, "topic_records", file)
