@@ -27,8 +27,12 @@ def utc_time(text: str) -> str:
 
 
 def kilometres(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    haversine = f"""greatest(0, least(1, pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))"""
+    """The second form of the haversine is for latitudes beyond a pole, where the terms of the first cancel."""
+    north, east = f"(radians({lat2}) - radians({lat1})) / 2", f"(radians({lon2}) - radians({lon1})) / 2"
+    haversine = f"""least(1, CASE WHEN greatest(abs({lat1}), abs({lat2})) <= 90
+        THEN pow(sin({north}), 2) + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin({east}), 2)
+        ELSE pow(sin({north}) * cos({east}), 2) + pow(cos((radians({lat1}) + radians({lat2})) / 2) * sin({east}), 2)
+        END)"""
     return f"2 * 6371 * atan2(sqrt({haversine}), sqrt(1 - {haversine}))"
 
 
