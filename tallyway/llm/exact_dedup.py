@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.columns import computed_once
-from tallyway.llm.rows import BLANKS, match_ids, text_or_empty, with_group_totals
+from tallyway.llm.rows import BLANKS, kept_rows, match_ids, text_or_empty, version_id, with_group_totals
 from tallyway.workspace import materialize, spread
 
 OfText = Callable[[Column], Column]
@@ -47,3 +47,12 @@ def find_copies(
     alone = match_ids(digests, contested, "anti").withColumns({"keep_id": doc_id, "group_size": F.lit(1).cast("long")})
     result = ["doc_id", "keep_id", "group_size", doc_id.eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
     return alone.select(result).union(compared.select(result))
+
+
+def drop_copies(docs: DataFrame, normalize: OfText | None = None, prefer: OfText | None = None) -> DataFrame:
+    """The row that stays of each group of ``find_copies``, with all its columns.
+
+    A repeated row stays once. Rows that share an id, or have none, are each judged by their own text.
+    """
+    versions = docs.select(version_id().alias("doc_id"), "text")
+    return kept_rows(docs, find_copies(versions, normalize, prefer), version_id())

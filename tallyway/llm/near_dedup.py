@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm import crowds
-from tallyway.llm.rows import match_ids, with_group_totals
+from tallyway.llm.rows import kept_rows, match_ids, with_group_totals
 from tallyway.llm.shingles import Jaccard, shingle_set, signature
 from tallyway.operators.components import connected_components
 from tallyway.workspace import materialize, spread
@@ -63,13 +63,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: flo
 
     Of rows that share an id, one with the greatest text stays.
     """
-    decisions = find_near_duplicates(docs, shingle_size, similarity).where("doc_id IS NOT NULL")
-    surplus = materialize(decisions.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    once, repeated = match_ids(docs, surplus, "anti"), surplus.where("kept")
-    if repeated.isEmpty():
-        return once
-    one = F.max_by(F.struct("*"), F.struct("text")).alias("row")
-    return once.union(match_ids(docs, repeated, "semi").groupBy("doc_id").agg(one).select("row.*"))
+    return kept_rows(docs, find_near_duplicates(docs, shingle_size, similarity).where("doc_id IS NOT NULL"))
 
 
 def _shared_halves(signed: DataFrame) -> DataFrame:

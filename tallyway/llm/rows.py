@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyway.functions.columns import ColumnOrName, as_column
 from tallyway.functions.sketches import most_frequent
 from tallyway.operators import joins
 from tallyway.workspace import materialize, task_count
@@ -20,16 +21,34 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def match_ids(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """The rows whose ``doc_id`` is (``semi``) or is not (``anti``) in a stored table. Null matches null.
+def version_id() -> Column:
+    """An id that tells apart the texts of rows with the same ``doc_id``, or none. It sorts by ``doc_id``, null last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
+
+
+def match_ids(rows: DataFrame, stored: DataFrame, how: str, own_id: ColumnOrName = "doc_id") -> DataFrame:
+    """The rows whose ``own_id`` is (``semi``) or is not (``anti``) a ``doc_id`` of a stored table. Null matches null.
 
     The ids are counted first. A few are broadcast, so that the texts stay where they are; more are shuffled.
     """
     ids = stored.select(F.col("doc_id").alias("listed_id"))
-    listed = rows["doc_id"].eqNullSafe(ids["listed_id"])
+    listed = as_column(own_id).eqNullSafe(ids["listed_id"])
     return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, listed, how)
 
 
+def kept_rows(docs: DataFrame, decisions: DataFrame, own_id: ColumnOrName = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ``own_id`` is the ``doc_id`` of a decision that is not ``kept``.
+
+    Where several decisions keep one id, one of its rows with the greatest text stays. Rows without a decision stay.
+    """
+    surplus = materialize(decisions.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    once, repeated = match_ids(docs, surplus, "anti", own_id), surplus.where("kept")
+    if repeated.isEmpty():
+        return once
+    one = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    return once.union(match_ids(docs, repeated, "semi", own_id).groupBy(own_id).agg(one).select("row.*"))
+
+
 def hot_keys(stored: DataFrame, key: str) -> dict[int, int]:
     """The hash of each value of ``key`` that has more rows than an average task, and how many tasks it would fill.
 

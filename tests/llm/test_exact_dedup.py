@@ -3,7 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tallyway.llm import queries, queries_sql
-from tallyway.llm.exact_dedup import find_copies, without_blanks
+from tallyway.llm.exact_dedup import drop_copies, find_copies, without_blanks
 from tests.llm.corpora import documents
 from tests.support import assert_same_table, rows_of, run_sql
 
@@ -34,3 +34,12 @@ def test_colliding_hashes_merge_nothing_even_in_a_hot_group(spark, as_if_large,
     found = find_copies(docs, content_hash=lambda content: F.md5(F.length(content).cast("string")))
     expected = [(doc, 0, 500) if doc % 3 == 0 else (doc, doc, 1) for doc in range(1500)]
     assert rows_of(found, "doc_id", "keep_id", "group_size") == expected
+
+
+def test_dropping_copies_leaves_one_whole_row_of_each_text(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b "), (None, "a"), (None, "c"), (None, "c"), (3, None), (4, "")]
+    docs = documents(spark, rows)
+    kept = drop_copies(docs, without_blanks, F.length)
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text") == [(None, "c"), (1, "a"), (2, "b "), (3, None)]
+    assert drop_copies(documents(spark, [])).isEmpty()
