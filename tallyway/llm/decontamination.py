@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.columns import computed_once
-from tallyway.llm.rows import match_ids
+from tallyway.llm.rows import match_ids, version_id
 from tallyway.llm.words import Words, decoded, in_slices, map_texts, split_words, structs
 from tallyway.operators.joins import lookup
 from tallyway.operators.ranking import first_per_group
@@ -73,9 +73,12 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, containment: float = 1.0) -> DataFrame:
-    """The rows of ``docs`` in which no window occurs, with all their columns."""
-    leaks = materialize(find_contamination(docs, benchmark, window, containment).where("n_hit > 0").select("doc_id"))
-    return match_ids(docs, leaks, "anti")
+    """The rows of ``docs`` in which no window occurs, with all their columns.
+
+    A clean row stays even if a contaminated one has the same id, or if both have none.
+    """
+    found = find_contamination(docs.select(version_id().alias("doc_id"), "text"), benchmark, window, containment)
+    return match_ids(docs, materialize(found.where("n_hit > 0").select("doc_id")), "anti", version_id())
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from tallyway.llm import queries, queries_sql
 from tallyway.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import documents, numbered_words, write_tables
@@ -44,3 +46,11 @@ def test_a_lower_containment_finds_passages_with_a_changed_word(spark):
     docs = documents(spark, enumerate(texts))
     kept = drop_contaminated(docs, documents(spark, [(1, item)], ITEMS), containment=0.6)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(11,)]
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_a_clean_row_stays_when_another_with_its_id_leaks(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("tallyway.llm.rows.MAX_BROADCAST_IDS", broadcast_ids)
+    item, clean = numbered_words(0, 10), [(None, None), (None, "fine"), (1, "fine"), (1, "fine")]
+    docs = documents(spark, [*clean, (None, item), (1, item)])
+    assert rows_of(drop_contaminated(docs, documents(spark, [(1, item)], ITEMS)), "doc_id", "text") == clean
