@@ -48,15 +48,16 @@ class SourceMix:
     at most half of one document.
 
     A null source is a source, and a null text has no words. A source without words or without a positive weight
-    gives nothing. Rows of a source with the same id, or with none, are taken or left together. Other columns
-    do not matter, and an empty table gives empty results.
+    gives nothing. Rows of a source with the same id are taken or left together, and rows without one draw by
+    their text. Other columns do not matter, and an empty table gives empty results.
     """
 
     def __init__(self, docs: DataFrame, weights: Weights, max_repeats: float = 1.0, seed: int = 0):
         self._docs, self._weights, self._max_repeats = docs, weights, max_repeats
         # Joins go by a key that is never null.
         self._key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key")
-        self._draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("mix"), "doc_id"), 64 - HASH_BITS).alias("draw")
+        hashed = F.xxhash64(F.lit(seed), F.lit("mix"), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+        self._draw = F.shiftrightunsigned(hashed, 64 - HASH_BITS).alias("draw")
         size = F.regexp_count(text_or_empty(), F.lit(f"[^{BLANKS}]+")).cast("long").alias("size")
         texts = spread(docs.select("doc_id", "source", "text"))
         self._sizes = materialize(texts.select("doc_id", "source", self._key, self._draw, size))

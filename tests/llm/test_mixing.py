@@ -59,3 +59,9 @@ def test_wordless_sources_huge_texts_and_repeated_rows(spark):
     mix = SourceMix(documents(spark, rows, SCHEMA), named_weights({}, others=1), max_repeats=2)
     expected = [*[(None, 2, 12.0, 4)] * 3, (1, 0, 0.0, 0), (2, 0, 0.0, 0), (3, 500_000, 499_994.0, 500_000)]
     assert rows_of(mix.decisions(1), "doc_id", "size", "target", "taken") == expected
+
+
+def test_a_source_without_ids_reaches_its_target(spark):
+    rows = [(None, "web", f"text {number}") for number in range(400)]
+    mix = SourceMix(documents(spark, rows, SCHEMA), named_weights({"web": 1}))
+    assert mix.rows(0.25).count() == 100
