@@ -13,9 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A shard's rows are numbered in 2 ** SLOT_BITS stretches of the hash range. Slots do not depend on it.
+from tallyway.operators.ranking import number_rows
+from tallyway.workspace import materialize, task_count
+
+# A shard's rows are numbered in 2 ** SLOT_BITS stretches of the hash range. A stretch is split if it has more rows
+# than an average task, and than SMALLEST_CROWD. Slots depend on neither.
 SLOT_BITS = 12
+SMALLEST_CROWD = 1000
 
+_STRETCH = ["shard", "stretch"]
 _LEVEL = "array<struct<name: string, weight: double, below: {}>>"
 _TREE = _LEVEL.format(_LEVEL.format(_LEVEL.format("int")))
 
@@ -74,7 +80,8 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> Data
     """All rows and columns of ``docs`` with the ``shard`` of their ``doc_id`` and their ``slot`` in it, from 0.
 
     Slots follow a hash of the id, so a shard is read in shuffled order. No task sorts a whole shard: each stretch
-    of hashes is numbered alone, and shifted by the count of the stretches before it.
+    of hashes is numbered alone, and shifted by the count of the stretches before it. A stretch that a hot id
+    crowds is numbered by several tasks.
 
     Rows with the same id, or with none, go to one shard and take adjacent slots. Texts are not looked at. Columns
     named ``shard`` or ``slot`` are replaced, and an empty table gives an empty result.
@@ -88,12 +95,31 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> Data
         draw.alias("draw"),
     )
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch")) - F.col("count")
-    starts = placed.groupBy("shard", "stretch").count().select("shard", "stretch", earlier.alias("start"))
-    within = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("draw", "row.doc_id"))
-    numbered = placed.withColumn("within", within).join(starts, ["shard", "stretch"], "left")
+    starts = materialize(placed.groupBy(_STRETCH).count().withColumn("start", earlier))
+    total, largest = starts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    if largest <= (limit := max(total / task_count(docs.sparkSession), SMALLEST_CROWD)):
+        return _number_by_stretch(placed, starts)
+    # There are fewer crowded stretches than tasks, which bounds their broadcasts.
+    crowded = starts.where(F.col("count") > limit)
+    ordinary, hot = (placed.join(F.broadcast(crowded), _STRETCH, how) for how in ("anti", "semi"))
+    return _number_by_stretch(ordinary, starts).union(_number_by_range(hot, crowded))
+
+
+def _number_by_stretch(placed: DataFrame, starts: DataFrame) -> DataFrame:
+    within = F.row_number().over(Window.partitionBy(_STRETCH).orderBy("draw", "row.doc_id"))
+    numbered = placed.withColumn("within", within).join(starts, _STRETCH, "left")
     return numbered.select("row.*", "shard", (F.col("start") + F.col("within") - 1).alias("slot"))
 
 
+def _number_by_range(placed: DataFrame, starts: DataFrame) -> DataFrame:
+    """Number a few stretches in one range sort. A stored serial number lets it cut between equal rows."""
+    serial = materialize(placed.withColumn("serial", F.monotonically_increasing_id()))
+    numbered, _ = number_rows(serial, [*_STRETCH, "draw", "row.doc_id", "serial"])
+    earlier = F.sum("count").over(Window.orderBy(_STRETCH)) - F.col("count")
+    numbered = numbered.join(F.broadcast(starts.withColumn("shift", F.col("start") - earlier)), _STRETCH)
+    return numbered.select("row.*", "shard", (F.col("shift") + F.col("position")).alias("slot"))
+
+
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write the result of ``assign_shards`` to the new folder ``path``, as ``shard=S/part=P`` in slot order.
 

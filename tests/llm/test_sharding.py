@@ -66,3 +66,12 @@ def test_the_manifest_counts_bytes(spark, tmp_path):
 def test_impossible_trees_are_refused(spark, tree):
     with pytest.raises(ValueError, match="weight"):
         shard_of(F.lit(1), tree)
+
+
+def test_hot_ids_are_numbered_by_several_tasks_and_get_the_same_slots(spark, as_if_large, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    docs = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS doc_id")
+    split = assign_shards(docs, regular_tree(3))
+    assert max(row["count"] for row in split.groupBy(F.spark_partition_id()).count().collect()) < 3000
+    monkeypatch.setattr("tallyway.llm.sharding.SMALLEST_CROWD", 9000)
+    assert rows_of(split) == rows_of(assign_shards(docs, regular_tree(3)))
