@@ -7,7 +7,7 @@ texts a backslash is doubled and ``<|`` gets one in between, so that no text can
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -39,7 +39,7 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
 
 
 def format_chats(events: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """Rendered conversations: ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``.
+    """Rendered conversations: ``conv_id``, ``section``, ``part``, ``whole``, ``text`` and ``loss_spans``.
 
     The log has ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role`` and ``text``. The events of one turn
     and message id are folded in order of ``seq``: see ``REPLACING``. Deltas after a delete, and other kinds, have no
@@ -48,7 +48,7 @@ def format_chats(events: DataFrame, trained_roles: Sequence[str] = ("assistant",
 
     Most conversations are one row. A longer one is cut between turns, so that no task or row has to hold it: into
     sections of ``TURNS_PER_SECTION`` turn numbers, and those into parts of about ``CHARS_PER_PART``. Its text is that
-    of its rows in order of section (null last) and part.
+    of its rows in order of section (null last) and part. ``whole`` marks a row of section 0 that is all there is.
 
     A null text or role is empty. Null turns and sequence numbers come last, and a null ``conv_id`` is one conversation.
     Ties go by message id, kind, role and text. An event without a message id is a message of its own, even if
@@ -57,15 +57,21 @@ def format_chats(events: DataFrame, trained_roles: Sequence[str] = ("assistant",
     """
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, own in groupby(rows, itemgetter(0, 1)):
-            for part, (text, spans) in enumerate(_render(_fold(own), trained_roles, CHARS_PER_PART)):
-                yield *key, part, text, spans
+        for (conv_id, section), own in groupby(rows, itemgetter(0, 1)):
+            _, _, continued, *_ = first = next(own)
+            parts = _render(_fold(row[3:] for row in chain([first], own)), trained_roles, CHARS_PER_PART)
+            for part, (rendered, following) in enumerate(pairwise(chain(parts, [None]))):
+                whole = section == part == 0 and not continued and following is None
+                yield conv_id, section, part, whole, *rendered
 
     section = F.floor(F.col("turn") / TURNS_PER_SECTION).alias("section")
-    columns = "conv_id", section, "turn", "message_id", "seq", "kind", "role", F.make_valid_utf8("text").alias("text")
-    log = events.select(*columns)
+    event = "turn", "message_id", "seq", "kind", "role", F.make_valid_utf8("text").alias("text")
+    log = events.select("conv_id", section, F.lit(None).cast("boolean").alias("continued"), *event)
+    # Section 0 learns that there are others from a row without an event, which sorts before its own.
+    notices = log.where("section IS DISTINCT FROM 0").select("conv_id").distinct()
+    log = log.unionByName(notices.selectExpr("conv_id", "0L AS section", "true AS continued"), allowMissingColumns=True)
     log = log.repartition("conv_id", "section").sortWithinPartitions([F.asc_nulls_last(name) for name in log.columns])
-    fields = "section long, part int, text string, loss_spans array<struct<start: long, end: long>>"
+    fields = "section long, part int, whole boolean, text string, loss_spans array<struct<start: long, end: long>>"
     return _map_rows(log, render, fields)
 
 
@@ -73,7 +79,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Parse the result of ``format_chats`` again, into one row of counts and digests for each conversation.
 
     ``turns_sha256`` is of the role and text of every turn, each with a line break after it. ``loss_chars`` and
-    ``loss_sha256`` are of the unescaped text under the mask. The parts stream through the digests one by one.
+    ``loss_sha256`` are of the unescaped text under the mask. Whole conversations are read where they lie. Only the
+    parts of the others are shuffled, and stream through the digests one by one.
     """
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -91,9 +98,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
                     loss.update(trained.encode())
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    cut = formatted.where("NOT whole").repartition("conv_id")
+    cut = cut.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
     fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return _map_rows(ordered.select("conv_id", "text", "loss_spans"), digest, fields)
+    return _map_rows(formatted.where("whole").union(cut).select("conv_id", "text", "loss_spans"), digest, fields)
 
 
 def escape(text: str) -> str:
@@ -110,8 +118,8 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def _fold(events: Iterable[tuple]) -> Iterator[tuple[str, str]]:
-    """The role and text of each message that stands at the end of sorted events."""
-    for _, own in groupby(events, lambda event: event[2:4] if event[3] is not None else object()):
+    """The role and text of each message that stands at the end of sorted events, which begin with turn and id."""
+    for _, own in groupby(events, lambda event: event[:2] if event[1] is not None else object()):
         role, pieces, deleted = "", [], False
         for (*_, kind, new_role, text), _ in groupby(own):
             if kind in REPLACING:

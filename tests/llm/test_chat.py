@@ -85,3 +85,12 @@ def test_a_huge_conversation_is_spread_over_tasks_and_rows(spark, as_if_large, m
     parts = chat.format_chats(chat.turns_as_events(table)).selectExpr("spark_partition_id()", "length(text)").collect()
     assert len({task for task, _ in parts}) == 8 and max(size for _, size in parts) < 550
     assert round_trip(table) == digests(turns)
+
+
+def test_only_a_conversation_of_one_row_is_marked_whole(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CHARS_PER_PART", 100)
+    numbers = {None: [0, 64], 1: [0, 63], 2: [0, 64], 3: [-1, 0], 4: [0, None], 5: [70], 6: range(4), 7: range(5)}
+    turns = [(conv_id, turn, "assistant", "") for conv_id, own in numbers.items() for turn in own]
+    table = documents(spark, turns, TURNS)
+    assert rows_of(chat.format_chats(chat.turns_as_events(table)).where("whole"), "conv_id") == [(1,), (6,)]
+    assert round_trip(table) == digests(turns)
