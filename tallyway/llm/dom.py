@@ -12,7 +12,7 @@ from tallyway.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The elements that begin a new block of text, by their part in a page. All others are inline.
+# The elements that make a node, by their part in a page. All but the unseen ones begin a new block of text.
 ELEMENTS = {
     "paragraph": "p pre blockquote hr",
     "heading": "h1 h2 h3 h4 h5 h6",
@@ -23,7 +23,7 @@ ELEMENTS = {
     "header": "header",
     "furniture": "nav menu aside footer address dialog",
     "form": "form fieldset",
-    "unseen": "button label select noscript template iframe object svg canvas audio video",
+    "unseen": "button label select noscript template iframe object svg canvas audio video #hidden",
 }
 
 # Words in an element's id, class or role that hint at its part.
@@ -43,7 +43,7 @@ PARAGRAPH, HEADING, ITEM, BOX, ARTICLE, CONTENT, HEADER, FURNITURE, FORM, UNSEEN
 
 _KIND_OF_TAG = {tag: KINDS.index(kind) for kind, tags in ELEMENTS.items() for tag in tags.split()}
 _HINT_OF_WORD = {word: 1 << KINDS.index(kind) for kind, words in HINTS.items() for word in words.split()}
-# Between paragraphs, these count as a block if their attributes mark them as furniture or as hidden.
+# Inline elements that their attributes may hide or, between paragraphs, mark as a block of furniture.
 _INSETS = frozenset({"span", "ins", "small"})
 _ENDED_BY_ANY = frozenset({"p", "hr", *ELEMENTS["heading"].split()})
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "tr td th"}
@@ -171,43 +171,59 @@ def _hints(attributes: str) -> int:
     return hints
 
 
+def _inset(attributes: str, parent: str) -> str | None:
+    """The element that one of ``_INSETS`` counts as, unless it is plain inline markup."""
+    hints = _hints(attributes)
+    if hints >> UNSEEN:
+        return "#hidden"
+    return "#inset" if hints >> FURNITURE and parent not in _ENDED_BY_ANY else None
+
+
 def _parse(html: str, nodes: list[tuple], ends: dict[int, int]) -> None:
     """Append a page's nodes. End tags that HTML lets authors leave out are implied, and stray ones are ignored.
 
-    Text that a browser would not show as prose, such as scripts, hidden elements and controls, makes no node.
+    Text that a browser would not show as prose, such as scripts, hidden elements and controls, makes no node. The
+    block around an icon or a control goes on after it.
     """
     path, tags, is_open, insets = [len(nodes)], [""], Counter(), []
     nodes.append(("", len(nodes), 0, PAGE, 0, 0, 0, 0))
     pieces, linked, inline, in_link, unseen_from = [], 0, 0, False, 0
 
+    def end_block() -> None:
+        nonlocal pieces, linked, inline
+        if not unseen_from:
+            if pieces and (block := " ".join("".join(pieces).split())):
+                nodes.append((block, path[-1], len(path), TEXT, 0, len(block), min(linked, len(block)), inline))
+            pieces, linked, inline = [], 0, 0
+
     def close() -> str:
         nonlocal unseen_from
+        end_block()
         unseen_from = 0 if unseen_from == len(path) else unseen_from
         ends[path.pop()] = len(nodes)
         is_open[tags[-1]] -= 1
         return tags.pop()
 
-    # After each piece of markup come its four groups and then the text that follows it. A last block ends the text.
-    parts = [None, None, None, None, *_MARKUP.split(html), None, "/", "hr", "", ""]
+    # After each piece of markup come its four groups and then the text that follows it.
+    parts = [None, None, None, None, *_MARKUP.split(html)]
     for closing, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
         tag = tag and tag.lower()
         if tag in _INSETS:
             if not closing:
-                insets.append(tags[-1] not in _ENDED_BY_ANY and _hints(attributes) >= 1 << FURNITURE)
-            if insets and (insets.pop() if closing else insets[-1]):
-                tag = "#inset"
-        if tag in _KIND_OF_TAG:
-            if pieces and (block := " ".join("".join(pieces).split())):
-                nodes.append((block, path[-1], len(path), TEXT, 0, len(block), min(linked, len(block)), inline))
-            pieces, linked, inline = [], 0, 0
+                insets.append(_inset(attributes, tags[-1]) if attributes else None)
+            if insets:
+                tag = (insets.pop() if closing else insets[-1]) or tag
+        if (kind := _KIND_OF_TAG.get(tag)) is not None:
+            if kind != UNSEEN:
+                end_block()
             if closing:
-                in_link = in_link and tag in _ENDED_BY_ANY
+                in_link = in_link and (kind == UNSEEN or tag in _ENDED_BY_ANY)
                 while is_open[tag] and close() != tag:
                     pass
             elif tag != "svg" or not attributes.endswith("/"):
-                while tags[-1] in _ENDED_BY.get(tag, _ENDED_BY_ANY):
+                while kind != UNSEEN and tags[-1] in _ENDED_BY.get(tag, _ENDED_BY_ANY):
                     close()
-                kind, hints = _KIND_OF_TAG[tag], _hints(attributes) if attributes else 0
+                hints = _hints(attributes) if attributes else 0
                 nodes.append(("", path[-1], len(path), kind, hints, 0, 0, 0))
                 path.append(len(nodes) - 1)
                 tags.append(tag)

@@ -4,6 +4,7 @@ import re
 from itertools import combinations, pairwise, product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -74,3 +75,26 @@ def test_decoding_finds_the_best_choice_in_which_no_node_lacks_its_parent():
     choices = choices[(choices <= choices[:, forest.parents]).all(axis=1)]
     for gains in draw.normal(size=(50, len(forest.parents))):
         assert decode(forest, gains).tolist() == choices[(choices @ gains).argmax()].tolist()
+
+
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        ("<p>one <svg><text>icon</text></svg> two <svg/> three</p>", "one two three"),
+        ("<h1>one<button><div>copy</div></button> two</h1>three", "one two\nthree"),
+        ("<p>one <span hidden>no <span>no</span> no</span><span class=ad>two</span>", "one two"),
+        ("<li>one <small style='display: none'>no</small> two<li hidden>no<li>three", "one two\nthree"),
+        ("<p>one<button>never closed</p><p>two<select>never closed", "one\ntwo"),
+    ],
+)
+def test_icons_controls_and_hidden_spans_leave_their_block_whole(html, blocks):
+    forest = Forest([html])
+    assert forest.join(np.ones(len(forest.texts), bool)) == [blocks]
+
+
+@repeatable
+@given(st.lists(st.sampled_from("a|<p>|</p>|<div>|</div>|<li>|<svg>|</svg>|<span hidden>|</span>".split("|"))))
+def test_any_markup_gives_nested_subtrees(pieces):
+    forest = Forest(["".join(pieces), "next page"])
+    assert (forest.parents <= np.arange(len(forest.ends))).all() and (forest.ends <= forest.ends[forest.parents]).all()
+    assert forest.join(np.ones(len(forest.texts), bool))[1] == "next page"
