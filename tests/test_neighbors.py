@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyway.operators import evaluation, neighbors
-from tallyway.operators.approximate_neighbors import candidate_pairs
+from tallyway.operators.approximate_neighbors import candidate_pairs, top_neighbors_approx
 from tallyway.operators.similarity import RatingMatrix, symmetrize_edges
 from tallyway.plans import filtering, filtering_sql
+from tallyway.plans.baselines import standard_split
 from tests.odd_tables import write_tables
 from tests.support import assert_same_table, rows_of, run_sql
 
@@ -136,3 +137,38 @@ def test_approximate_neighbors_are_exactly_scored_and_nearly_the_best(spark, req
     assert total >= 0.9 * best
     if tables == "hits_dir":
         assert total < 0.999 * best
+
+
+def test_all_movies_of_a_user_vote(spark):
+    """Users 0 and 1 share 1,000 movies. Each has rated 200 others twice, and shares those with user 2 or 3."""
+    seen = [(user, movie) for user in (0, 1) for movie in range(1000)]
+    seen += [(user, 1000 + user % 2 * 200 + movie) for user in (0, 0, 1, 1, 2, 3) for movie in range(200)]
+    train = spark.createDataFrame([(*ids, 3.0) for ids in seen], RATED)
+    assert (0, 1) in rows_of(candidate_pairs(RatingMatrix(train, "user_id", "movie_id"), per_user=1))
+
+
+def equal_raters(spark, folder, users: int):
+    """The ratings of users who each give random stars to 30 of 100 movies."""
+    draw = random.Random(10)
+    seen = [(user, movie) for user in range(users) for movie in draw.sample(range(100), 30)]
+    data_dir = write_tables(folder, {"ratings": [(*ids, draw.randrange(1, 11) / 2, 0) for ids in seen]})
+    return standard_split(spark, data_dir).train
+
+
+@pytest.mark.parametrize("users, options", [(2000, {"width": 2}), (24_000, {})], ids=["narrow", "crowded"])
+def test_the_search_widens_until_the_lists_are_nearly_the_best(spark, tmp_path, record_property, users, options):
+    train = equal_raters(spark, tmp_path, users)
+    found, sums = top_neighbors_approx(train, **options), (F.sum("sim"), F.count("*"))
+    total, rows = found.agg(*sums).first()
+    best, exact_rows = neighbors.top_neighbors(train).agg(*sums).first()
+    record_property("share_of_best", total / best)
+    assert 0.9 * best <= total < best
+    assert found.where("u1 != u2").select("u1", "u2").distinct().count() == rows == exact_rows
+
+
+def test_the_widest_search_is_exact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyway.operators.approximate_neighbors.SHARE_OF_BEST", 1.1)
+    monkeypatch.setattr("tallyway.operators.approximate_neighbors._LEAST_REACH", 2)
+    train, columns = equal_raters(spark, tmp_path, 150), ("u1", "rank", "u2")
+    found = top_neighbors_approx(train, k=5, width=2)
+    assert rows_of(found, *columns) == rows_of(neighbors.top_neighbors(train, k=5), *columns)
