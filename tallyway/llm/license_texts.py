@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """``required`` lists words of ``text`` that tell this licence from its relatives, the most telling first."""
+    """``required`` lists any words of ``text`` that tell this licence from its relatives, the most telling first."""
 
     license: str
     category: str
@@ -53,6 +53,13 @@ _MIT = """
     copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 """
 
+_MIT_DISCLAIMER = """
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+    WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+    OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
 _BSD = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
     following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
@@ -66,6 +73,16 @@ _BSD_THIRD_CLAUSE = """
     products derived from this software without specific prior written permission.
 """
 
+_BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+    WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+    OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 _APACHE_HEADER = """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
     with the License. You may obtain a copy of the License at
@@ -75,6 +92,17 @@ _MOZILLA_HEADER = "This Source Code Form is subject to the terms of the Mozilla
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_UNLICENSE_TERMS = f"""
+    Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+    or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+    copyright interest in the software to the public domain. We make this dedication for the benefit of the public at
+    large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+    relinquishment in perpetuity of all present and future rights to this software under copyright law.
+    {_MIT_DISCLAIMER.replace("OR COPYRIGHT HOLDERS ", "")}
+    For more information, please refer to <https://unlicense.org/>
+"""
+
 _GNU_HEADER = """
     This program is free software: you can redistribute it and/or modify it under the terms of {} as published by the
     Free Software Foundation, either {} of the License, or (at your option) any later version.
@@ -95,8 +123,13 @@ def _templates() -> Iterator[Template]:
             yield Template(spdx, category, required, _GNU_HEADER.format(*name.split(", ")))
     for spdx, category in dict.fromkeys(name[:2] for name in names):
         yield Template(spdx, category, f"SPDX {spdx}", f"SPDX-License-Identifier: {spdx}")
-    yield Template("MIT", "permissive", "sublicense", _MIT)
-    yield Template("BSD-2-Clause", "permissive", "Redistribution", _BSD)
+    yield Template("MIT", "permissive", "", _MIT + _MIT_DISCLAIMER)
+    yield Template("BSD-2-Clause", "permissive", "", _BSD + _BSD_DISCLAIMER)
+    yield Template("BSD-3-Clause", "permissive", "endorse", _BSD + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER)
+    yield Template("Unlicense", "public-domain", "", _UNLICENSE + _UNLICENSE_TERMS)
+    # A licence's opening is often quoted alone as a notice. Where the whole text stands, that aligns more words.
+    yield Template("MIT", "permissive", "", _MIT)
+    yield Template("BSD-2-Clause", "permissive", "", _BSD)
     yield Template("BSD-3-Clause", "permissive", "endorse", _BSD + _BSD_THIRD_CLAUSE)
     yield Template("Apache-2.0", "permissive", "Apache 2", _APACHE_HEADER)
     yield Template("MPL-2.0", "copyleft", "Mozilla 2", _MOZILLA_HEADER)

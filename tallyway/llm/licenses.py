@@ -1,5 +1,6 @@
 """Licence scans by patience alignment of a document's words with those of licence templates."""
 
+import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -24,11 +25,13 @@ _MATCHES = "array<struct<license: string, category: string, coverage: double, st
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``license``, ``category``, ``coverage`` and all ``matches``.
 
-    Words are runs of letters and digits, in any case. A template is aligned wherever its first required word stands,
+    Words are runs of letters and digits, in any case. A template is aligned wherever its first required word stands or,
+    if it requires none, any of its rare words, of which there are more than a match may lack. It is aligned there
     with a stretch of half as many words again as it has. It matches if all required words and the share
     ``min_coverage`` of all its words are aligned. Of overlapping matches the one with the most aligned words stays,
-    then the one with the higher coverage, then the earlier template. ``matches`` are in text order, in code points
-    from 0 with ``end`` excluded. The other columns describe the most restrictive match, the first of equals.
+    then the one with the higher coverage, then the earlier template, then the shortest. ``matches`` are in text order,
+    in code points from 0 with ``end`` excluded. The other columns describe the most restrictive match, the first of
+    equals.
 
     A text without a match, a null one too, has a null licence and category and coverage 0. Each row is judged by its
     own text. Other columns are ignored, and an empty table gives an empty result.
@@ -106,30 +109,51 @@ def _hashes(text: str) -> list[int]:
     return split_words([text], _word_character).hashes.tolist()
 
 
+def _triggers(template: Template, min_coverage: float) -> set[int]:
+    """Rare words of a template, so many that every match has one of them aligned. Long words are taken to be rare."""
+    if required := _hashes(template.required):
+        return {required[0]}
+    words = split_words([template.text], _word_character)
+    longest_first = [word for _, word in sorted(zip(words.lengths.tolist(), words.hashes.tolist()), reverse=True)]
+    return set(longest_first[: math.ceil((1 - min_coverage) * len(longest_first)) + 1])
+
+
 def _matches(templates: Sequence[Template], min_coverage: float) -> Column:
-    triggered = defaultdict(list)
+    triggered, known = defaultdict(list), []
     for number, template in enumerate(templates):
-        wording, required = _hashes(template.text), _hashes(template.required)
-        if not required or not set(required) <= set(wording):
-            raise ValueError(f"The required words of {template.license} must be words of its text.")
-        triggered[required[0]].append((number, template.license, template.category, wording, set(required)))
+        wording, required = _hashes(template.text), set(_hashes(template.required))
+        if not wording or not required <= set(wording):
+            raise ValueError(f"The text of {template.license} must have words, and the required ones among them.")
+        known.append((template.license, template.category, wording, Counter(wording), required))
+        rare = _triggers(template, min_coverage)
+        for before, word in enumerate(wording):
+            if word in rare:
+                triggered[word].append((number, before))
     triggers = np.array(list(triggered), np.uint64)
 
     def scan(texts: list[str]) -> list[list[tuple]]:
-        words, found = split_words(texts, _word_character), [[] for _ in texts]
+        words, found, verbatim_until = split_words(texts, _word_character), [[] for _ in texts], {}
         places = np.flatnonzero(_among(words.hashes, triggers))
         for place, owner in zip(places.tolist(), (np.searchsorted(words.bounds, places, "right") - 1).tolist()):
-            trigger = int(words.hashes[place])
-            for number, name, category, wording, required in triggered[trigger]:
-                before, after = wording.index(trigger), len(wording) - wording.index(trigger)
-                low = max(place - before * 3 // 2 - 3, words.bounds[owner])
+            for number, before in triggered[int(words.hashes[place])]:
+                # The other rare words of a verbatim copy can find no better match.
+                if place <= verbatim_until.get(number, -1):
+                    continue
+                name, category, wording, vocabulary, required = known[number]
+                low, after = max(place - before * 3 // 2 - 3, words.bounds[owner]), len(wording) - before
                 stretch = words.hashes[low : min(place + after * 3 // 2 + 3, words.bounds[owner + 1])].tolist()
-                pairs = align(stretch, wording) if required.issubset(stretch) else []
+                if not required.issubset(stretch):
+                    continue
+                at_most = (vocabulary & Counter(stretch)).total() / len(wording)
+                pairs = align(stretch, wording) if at_most >= min_coverage else []
                 coverage = len(pairs) / len(wording)
-                if coverage >= min_coverage and required <= {wording[theirs] for _, theirs in pairs}:
+                if pairs and coverage >= min_coverage and required <= {wording[theirs] for _, theirs in pairs}:
                     first, last = low + pairs[0][0], low + pairs[-1][0]
                     span = int(words.starts[first]), int(words.starts[last] + words.lengths[last])
-                    found[owner].append(((-len(pairs), -coverage, number), (name, category, coverage, *span)))
+                    order = -len(pairs), -coverage, number, last - first
+                    found[owner].append((order, (name, category, coverage, *span)))
+                    if len(pairs) == len(wording) == last - first + 1:
+                        verbatim_until[number] = last
         return [_without_overlaps([match for _, match in sorted(own)]) for own in found]
 
     return map_texts(scan, _MATCHES)

@@ -19,6 +19,10 @@ def scanned(spark, texts) -> list:
     return sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
 
 
+def whole_text(name: str) -> str:
+    return max((template.text for template in TEMPLATES if template.license == name), key=len).strip()
+
+
 def test_the_notices_of_the_sample_documents_are_found(spark, medium_dir):
     texts = dict(rows_of(queries.read_table(spark, medium_dir, "documents"), "doc_id", "text"))
     found = queries.license_findings(spark, medium_dir).collect()
@@ -32,7 +36,7 @@ def test_every_template_is_told_from_its_relatives(spark):
 
 
 def test_edited_text_is_found_with_its_coverage_but_shuffled_text_is_not(spark):
-    words = next(template for template in TEMPLATES if template.required == "sublicense").text.split()
+    words = whole_text("MIT").split()
     edited = " ".join("changed twice" if place % 10 == 5 else word for place, word in enumerate(words))
     others = [" ".join(sorted(words)), "She studied at MIT under the old license.", "Released under the Foo License"]
     first, *rest = scanned(spark, [edited.upper(), *others, "Das Haus mit der Tür", "Seats are reserved for all."])
@@ -40,6 +44,33 @@ def test_edited_text_is_found_with_its_coverage_but_shuffled_text_is_not(spark):
     assert not any(row.matches for row in rest)
 
 
+def test_no_single_word_hides_a_licence_text(spark):
+    # These altered licence texts are made up for the test.
+    mit = whole_text("MIT")
+    texts = [mit.replace("sublicense", spelling) for spelling in ("sub-license", "sub license", "sublicence")]
+    texts += [" ".join(mit.split()[:place] + mit.split()[place + 1 :]) for place in range(len(mit.split()))]
+    bsd = whole_text("BSD-2-Clause").replace("Redistribution ", "Re-distribution ")
+    found = scanned(spark, [*texts, bsd, whole_text("Unlicense").replace("unencumbered", "un-encumbered")])
+    assert [row.license for row in found] == ["MIT"] * len(texts) + ["BSD-2-Clause", "Unlicense"]
+    assert all(len(row.matches) == 1 and 0.98 < row.coverage < 1 for row in found)
+
+
+def test_a_match_spans_the_whole_licence_also_between_its_copies(spark):
+    endings = {
+        "MIT": "DEALINGS IN THE SOFTWARE",
+        "BSD-2-Clause": "SUCH DAMAGE",
+        "BSD-3-Clause": "SUCH DAMAGE",
+        "Unlicense": "unlicense.org",
+    }
+    names = [name for first in endings for second in endings for name in (first, second)]
+    text = "\n".join(map(whole_text, names))
+    [found] = scanned(spark, [text])
+    assert [(match.license, match.coverage) for match in found.matches] == [(name, 1.0) for name in names]
+    for match in found.matches:
+        span = text[match.start : match.end]
+        assert whole_text(match.license).startswith(span) and span.endswith(endings[match.license])
+
+
 def test_the_most_restrictive_of_several_notices_leads(spark):
     notices = ["Released under the MIT License", "Licensed under CC BY-NC 4.0", "Released under the MIT License"]
     text = "😀 " + prose(3, 200_000) + " " + ". ".join(notices)
