@@ -70,9 +70,13 @@ class SenderMonitor:
         return into_store(records, self.store, update, lambda: self._reports().union(self._close(self._now)))
 
     def live_reports(self, topic: Topic, wall_clock: Callable[[], float] = time.time) -> StreamJob:
-        """Skip what the topic already holds, and rank by the wall clock: when a batch is due, and at the end."""
+        """Skip what the topic already holds, and rank by the wall clock: when a batch is due, and at the end.
+
+        The note ``rows_seen`` counts the records taken from the topic, and has a batch's before the clock is read.
+        """
 
         def update(batch: DataFrame) -> None:
+            self.store.notes["rows_seen"] = self.store.notes.get("rows_seen", 0) + batch.count()
             now = int(wall_clock())
             self._remember(self._sort_out(batch), now)
             if now >= self.store.notes.setdefault("reported", now) + self._spacing:
