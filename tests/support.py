@@ -1,13 +1,15 @@
 """Comparing results regardless of row order, and building small inputs."""
 
 import math
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
@@ -61,3 +63,22 @@ def plan_of(rows: DataFrame) -> str:
 
 def root_mean_square(errors) -> float:
     return math.sqrt(np.mean(np.square(errors)))
+
+
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of every shuffle file that a local session has on disk."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The size of the shuffle files that computing the whole result of ``job`` leaves."""
+    earlier = shuffle_files(spark)
+    result = job()
+    digest = result.selectExpr("sum(hash(*))")
+    digest.collect()
+    return sum(size for file, size in shuffle_files(spark).items() if file not in earlier)

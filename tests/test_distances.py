@@ -8,7 +8,7 @@ import pytest
 from tallyway.operators import clusters, distances
 from tallyway.plans import places, places_sql
 from tests.odd_tables import numbered, place_line, trip, write_tables
-from tests.support import assert_same_table, plan_of, rows_of, run_sql
+from tests.support import assert_same_table, plan_of, rows_of, run_sql, shuffled_bytes
 
 CENTRES = [(55.75, 37.61), (-55.75, -142.39), (0.0, 179.999), (89.998, 0.0), (-33.0, 151.0)]
 
@@ -76,3 +76,15 @@ def test_distance_percentiles_are_within_one_point_of_rank(spark, request, table
     for percent, km, _ in found:
         assert 100 * np.mean(exact < km - 1e-9) <= percent + 1
         assert 100 * np.mean(exact <= km + 1e-9) >= percent - 1
+
+
+def scattered_places(spark, count: int):
+    spot = (f"pmod(xxhash64(id, '{axis}'), 100000) / 1e5 AS {axis}" for axis in ("lat", "lon"))
+    return spark.range(count).selectExpr("id AS line_no", "string(id) AS place_id", "md5(string(id)) AS name", *spot)
+
+
+def test_the_distance_table_shuffles_in_proportion_to_the_places(spark, monkeypatch):
+    monkeypatch.setattr("tallyway.operators.joins.TILE_SIDE", 16)
+    few, many = (distances.pairwise_distances(scattered_places(spark, count)) for count in (400, 1600))
+    assert shuffled_bytes(spark, lambda: many) < 4.5 * shuffled_bytes(spark, lambda: few)
+    assert many.count() == 1600 * 1599 // 2
