@@ -1,16 +1,19 @@
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyway.operators import evaluation, neighbors
 from tallyway.operators.approximate_neighbors import candidate_pairs, top_neighbors_approx
 from tallyway.operators.similarity import RatingMatrix, symmetrize_edges
+from tallyway.operators.sparse import Leaders
 from tallyway.plans import filtering, filtering_sql
 from tallyway.plans.baselines import standard_split
 from tests.odd_tables import write_tables
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, rows_of, run_sql, shuffled_bytes
 
 RATED = "user_id long, movie_id long, rating double"
 
@@ -172,3 +175,50 @@ def test_the_widest_search_is_exact(spark, tmp_path, monkeypatch):
     train, columns = equal_raters(spark, tmp_path, 150), ("u1", "rank", "u2")
     found = top_neighbors_approx(train, k=5, width=2)
     assert rows_of(found, *columns) == rows_of(neighbors.top_neighbors(train, k=5), *columns)
+
+
+def sparse_ratings(spark, users: int, movies: int):
+    columns = "id div 20 AS user_id", f"pmod(xxhash64(id), {movies}) AS movie_id", "1D + pmod(hash(id), 5) AS rating"
+    return spark.range(20 * users).selectExpr(*columns)
+
+
+def test_the_best_of_many_pairs_are_picked_in_little_more_memory_than_they_take():
+    rows, k, draw = 10_000, 50, np.random.default_rng(3)
+    tracemalloc.start()
+    leaders = Leaders(np.arange(rows), k, ["sim"])
+    for partner in draw.permutation(300):
+        leaders.add({"a": np.arange(rows), "b": np.full(rows, partner), "sim": np.full(rows, partner // 100 / 4)})
+    found = sum(np.bincount(pairs["b"], minlength=300) for pairs in leaders.best())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [0] * 200 + [rows] * k + [0] * 50
+    assert peak < 4.5 * rows * k * 24
+
+
+def test_more_blocks_do_not_shuffle_more_copies_of_a_rating(spark, monkeypatch):
+    monkeypatch.setattr("tallyway.operators.sparse.BLOCK_CELLS", 4000)
+    train = sparse_ratings(spark, 3000, 1000)
+    assert shuffled_bytes(spark, lambda: neighbors.user_similarity(train)) < 80 * train.count()
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (filtering.top_neighbors, filtering_sql.TOP_NEIGHBORS),
+        (filtering.recommend_user_cf, filtering_sql.NEIGHBOR_RECOMMENDATIONS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_blocks_too_large_to_pack_meet_the_others_cell_by_cell(spark, lopsided_dir, job, sql):
+    assert_same_table(job(spark, lopsided_dir), run_sql(lopsided_dir, sql))
+
+
+@pytest.fixture
+def lopsided_dir(tmp_path, monkeypatch):
+    """One user and one movie that each have several times the cells of a block."""
+    monkeypatch.setattr("tallyway.operators.sparse.BLOCK_CELLS", 50)
+    monkeypatch.setattr("tallyway.operators.sparse.MAX_TASKS", 4)
+    draw = random.Random(11)
+    seen = [(0, movie) for movie in range(1, 250)] + [(user, 0) for user in range(1, 250)]
+    seen += [(draw.randrange(1, 12), draw.randrange(1, 15)) for _ in range(60)]
+    return write_tables(tmp_path, {"ratings": [(*ids, draw.randrange(1, 11) / 2, 0) for ids in seen]})
