@@ -222,3 +222,18 @@ def lopsided_dir(tmp_path, monkeypatch):
     seen = [(0, movie) for movie in range(1, 250)] + [(user, 0) for user in range(1, 250)]
     seen += [(draw.randrange(1, 12), draw.randrange(1, 15)) for _ in range(60)]
     return write_tables(tmp_path, {"ratings": [(*ids, draw.randrange(1, 11) / 2, 0) for ids in seen]})
+
+
+def test_neither_votes_nor_the_ratings_of_a_scored_pair_are_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    matrix = RatingMatrix(sparse_ratings(spark, 2000, 200), "user_id", "movie_id")
+    assert shuffled_bytes(spark, lambda: candidate_pairs(matrix, per_user=20)) < 400 * matrix.cells.count()
+    pairs = spark.range(100_000).selectExpr("id % 1000 AS a", "1000 + (id div 1000 + id * 7) % 1000 AS b")
+    assert shuffled_bytes(spark, lambda: matrix.score(pairs)) < 50 * pairs.count()
+
+
+def test_chosen_pairs_are_scored_exactly_whether_or_not_their_blocks_are_packed(spark, lopsided_dir):
+    matrix = RatingMatrix(standard_split(spark, lopsided_dir).train, "user_id", "movie_id")
+    pairs = spark.range(400).selectExpr("id div 20 - 1 AS a", "id % 20 AS b").where("a < b")
+    exact = run_sql(lopsided_dir, filtering_sql.USER_SIMILARITY)
+    assert_same_table(matrix.score(pairs).toDF(*exact.column_names), exact)
