@@ -237,3 +237,26 @@ def test_chosen_pairs_are_scored_exactly_whether_or_not_their_blocks_are_packed(
     pairs = spark.range(400).selectExpr("id div 20 - 1 AS a", "id % 20 AS b").where("a < b")
     exact = run_sql(lopsided_dir, filtering_sql.USER_SIMILARITY)
     assert_same_table(matrix.score(pairs).toDF(*exact.column_names), exact)
+
+
+def ring_of_neighbors(spark, users: int, k: int):
+    columns = f"id div {k} AS u1", f"(id div {k} + 1 + id % {k} * 7) % {users} AS u2", f"int(1 + id % {k}) AS rank"
+    return spark.range(users * k).selectExpr(*columns, "1 / (2 + sqrt(id)) AS sim")
+
+
+def asked_of_all(spark, users: int, movies: int):
+    columns = "id div 100 AS user_id", f"id * 13 % {movies} AS movie_id", "3D AS rating"
+    return spark.range(100 * users).selectExpr(*columns)
+
+
+def test_predictions_shuffle_no_row_for_a_neighbor_without_a_rating(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    train, test = sparse_ratings(spark, 400, 2000), asked_of_all(spark, 400, 2000)
+    lists = ring_of_neighbors(spark, 400, 50)
+    assert shuffled_bytes(spark, lambda: neighbors.predict_user_cf(train, test, lists)) < 4 * 50 * test.count()
+
+
+def test_predictions_do_not_depend_on_how_audiences_are_cut(spark, hits_dir, monkeypatch):
+    monkeypatch.setattr("tallyway.operators.neighbors._RATERS_PER_PART", 20)
+    expected = run_sql(hits_dir, filtering_sql.ERROR_BY_NEIGHBOR_COUNT)
+    assert_same_table(filtering.tune_neighbor_count(spark, hits_dir), expected)
