@@ -68,16 +68,25 @@ def similar_movies(train: DataFrame, k: int = 10, measure: ShrunkCosine = Shrunk
 def neighbor_ratings(train: DataFrame, test: DataFrame, neighbors: DataFrame) -> DataFrame:
     """The evidence for each test row: its user's neighbours, each with every rating they gave that movie.
 
-    Nulls stand for a neighbour who has not rated the movie, and for a user who has no neighbours.
+    Nulls stand for a neighbour who has not rated the movie, and for a user who has no neighbours. Those rows are
+    most of the result, and they are made after the last shuffle.
     """
-    lists = materialize(neighbors.selectExpr("u1 AS user_id", "u2 AS neighbor_id", "sim"))
-    rated = train.selectExpr("user_id AS neighbor_id", "movie_id", "rating AS neighbor_rating")
-    asked = test.withColumnRenamed("rating", "actual_rating").repartition(task_count(test.sparkSession))
-    asked = lookup(asked, lists, ["user_id"], "left", same_keys=test)
+    lists, ids = materialize(neighbors.selectExpr("u1 AS user_id", "u2", "sim")), ["user_id", "movie_id"]
+    rated = train.selectExpr("user_id AS u2", "movie_id", "rating AS neighbor_rating")
+    rated = materialize(bundle_copies(rated, _COPIES_PER_BUNDLE))
+    met = materialize(_neighbors_who_rated(rated, test, lists))
+    raters = materialize(met.groupBy(*ids).agg(F.collect_list("u2").alias("raters")))
+    asked = lookup(test.withColumnRenamed("rating", "actual_rating"), raters, ids, "left")
+    asked = materialize(asked.repartition(task_count(test.sparkSession)))
+    evidence = lookup(asked, lists, ["user_id"], "left")
+
+    has_rated = F.coalesce(F.array_contains("raters", F.col("u2")), F.lit(False))
+    their_keys = asked.select(F.explode("raters").alias("u2"), "movie_id")
+    with_rating = lookup(evidence.where(has_rated).drop("raters"), rated, ["u2", "movie_id"], same_keys=their_keys)
     return (
-        lookup(asked, materialize(bundle_copies(rated, _COPIES_PER_BUNDLE)), ["neighbor_id", "movie_id"], "left")
-        .withColumn("copy", _repeat(F.coalesce("copies", F.lit(1))))
-        .select("user_id", "movie_id", "actual_rating", "neighbor_id", "sim", "neighbor_rating")
+        with_rating.withColumn("copy", _repeat(F.col("copies")))
+        .unionByName(evidence.where(~has_rated), allowMissingColumns=True)
+        .selectExpr(*ids, "actual_rating", "u2 AS neighbor_id", "sim", "neighbor_rating")
     )
 
 

@@ -260,3 +260,10 @@ def test_predictions_do_not_depend_on_how_audiences_are_cut(spark, hits_dir, mon
     monkeypatch.setattr("tallyway.operators.neighbors._RATERS_PER_PART", 20)
     expected = run_sql(hits_dir, filtering_sql.ERROR_BY_NEIGHBOR_COUNT)
     assert_same_table(filtering.tune_neighbor_count(spark, hits_dir), expected)
+
+
+def test_the_evidence_of_a_neighbor_without_a_rating_is_not_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    train, test = sparse_ratings(spark, 400, 2000), asked_of_all(spark, 400, 2000)
+    lists = ring_of_neighbors(spark, 400, 50)
+    assert shuffled_bytes(spark, lambda: neighbors.neighbor_ratings(train, test, lists)) < 4 * 50 * test.count()
