@@ -82,18 +82,35 @@ def nearest(queries: BoxTree, targets: BoxTree, within_km: float = math.inf) ->
         bounded = lookup(boxes.where(F.col("near") <= limit * _MARGIN), bounds, ["a_node"], "left")
         return bounded.where(F.col("near") <= F.least("bound", limit) * _MARGIN)
 
+    # A pair of leaves carries only an outline of the second. Single points then travel to the leaves they must see.
+    leaves, gap = materialize(_descend(queries, targets, prune)), sphere.squared_chord_to_box("a", "b_box")
+    homes = queries.tier(0).selectExpr("node AS a_node", "children AS a")
+    residents = targets.tier(0).selectExpr("node AS b_node", "children AS b")
+    box = F.col("box").dropFields("node", "low", "high").alias("b_box")
+    one_point = F.array(F.col("children")[0].dropFields("position", "point")).alias("b")
+    outlines = materialize(targets.tier(0).select(F.col("node").alias("b_node"), box, one_point))
+
+    def against_outlines(firsts: DataFrame, outline: str) -> DataFrame:
+        outlined = lookup(leaves, outlines.select("b_node", outline), ["b_node"])
+        return lookup(outlined, firsts, ["a_node"], same_keys=leaves).withColumn("a", F.explode("a"))
+
+    def visit(points: DataFrame, seconds: DataFrame) -> DataFrame:
+        return _point_pairs(lookup(points.drop("b_box"), seconds, ["b_node"], same_keys=leaves))
+
     # A query's own bound comes from the leaves whose boxes hold it, and from one point of every other leaf.
-    leaves, gap = _descend(queries, targets, prune), sphere.squared_chord_to_box("a", "b_box")
-    probes = _children_against_nodes(queries, targets, leaves, 0)
-    probes = _point_pairs(probes.withColumn("b", F.when(gap == 0, F.col("b")).otherwise(F.slice("b", 1, 1))))
-    by_point = probes.groupBy("a_node", "a.position").agg(F.min("far").alias("bound"))
+    spots = homes.withColumn("a", F.transform("a", lambda a: a.dropFields("point")))
+    other_spots = residents.withColumn("b", F.transform("b", lambda b: b.dropFields("position", "point")))
+    held = against_outlines(spots, "b_box").where(gap == 0)
+    probes = visit(held, other_spots), _point_pairs(against_outlines(spots, "b"))
+    probes = DataFrame.union(*(pairs.select("a_node", "a.position", "far") for pairs in probes))
+    by_point = probes.groupBy("a_node", "position").agg(F.min("far").alias("bound"))
     # Each leaf gets the bounds of its points as a map, so that pairs of points are never shuffled.
     by_leaf = by_point.groupBy("a_node").agg(F.expr("map_from_entries(collect_list((position, bound))) AS bounds"))
-    bound = F.least(F.expr("bounds[a.position]"), limit) * _MARGIN
-    visits = _children_against_nodes(queries, targets, lookup(leaves, materialize(by_leaf), ["a_node"], "left"), 0)
+    bounded = against_outlines(materialize(homes.join(by_leaf, "a_node", "left")), "b_box")
+    bounded = bounded.withColumn("bound", F.least(F.expr("bounds[a.position]"), limit) * _MARGIN).drop("bounds")
     close = (
-        _point_pairs(visits.where(gap <= bound))
-        .where(F.col("near") <= bound)
+        visit(bounded.where(gap <= F.col("bound")), residents)
+        .where("near <= bound")
         .selectExpr("a.position", "a.point AS a", "b.point AS b")
         .withColumn("distance_km", sphere.distance_between(F.col("a"), F.col("b")))
     )

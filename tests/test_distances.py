@@ -88,3 +88,10 @@ def test_the_distance_table_shuffles_in_proportion_to_the_places(spark, monkeypa
     few, many = (distances.pairwise_distances(scattered_places(spark, count)) for count in (400, 1600))
     assert shuffled_bytes(spark, lambda: many) < 4.5 * shuffled_bytes(spark, lambda: few)
     assert many.count() == 1600 * 1599 // 2
+
+
+def test_the_nearest_search_does_not_shuffle_a_whole_leaf_for_every_pair_of_leaves(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "32")
+    register = scattered_places(spark, 6000)
+    assert shuffled_bytes(spark, lambda: distances.nearest_other_place(register)) < 1500 * register.count()
