@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in {**JOBS, "relay": chat.relay, "tables": tables, "rejected": rejected}.items():
         about, takes = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         if "mode" in takes:
             command.add_argument("mode", type=str.lower, choices=chat.RELAY_MODES)
             command.add_argument("--follow", action="store_true", help="keep running until interrupted")
