@@ -6,7 +6,7 @@ reach that floor, and the query visits only those. Scores are matrix products ov
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -38,22 +38,38 @@ def recommend(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int = 10
     """
     movies, size = number_rows(movies.withColumn("length", _length()), [F.desc("length"), "id"])
     targets = movies.select(quotient("position", CELL_SIZE).alias("cell"), F.col("id").alias("b"), "factors")
-    skips = lookup(rated.selectExpr("user_id AS a", "movie_id AS b"), targets.select("b", "cell"), ["b"])
-    skips = materialize(skips.groupBy("a", "cell").agg(F.collect_set("b").alias("skip")))
-    users = users.withColumnRenamed("id", "a")
+    users, rated = users.withColumnRenamed("id", "a"), rated.selectExpr("user_id AS a", "movie_id AS b")
 
-    def visit(queries: DataFrame) -> DataFrame:
-        return _best_in_cells(queries.join(skips, ["a", "cell"], "left"), targets, k)
+    def visit(queries: DataFrame, first: int, last: int, depths: DataFrame | None = None) -> DataFrame:
+        visited = materialize(targets.where(F.col("cell").between(first, last)))
+        skips = lookup(rated, visited.select("b", "cell"), ["b"])
+        if depths is not None:
+            skips = lookup(skips, depths, ["a"], same_keys=rated).where("cell <= last")
+        skips = materialize(skips.groupBy("a", "cell").agg(F.collect_set("b").alias("skip")))
+        return _best_in_cells(queries.join(skips, ["a", "cell"], "left"), visited, k)
 
-    found = materialize(_best(visit(users.withColumn("cell", F.lit(0).cast("long"))), k))
+    found = materialize(_best(visit(users.withColumn("cell", F.lit(0).cast("long")), 0, 0), k))
     # The length at the start of every ``stride``-th cell, so that the list has ``MAX_CELLS`` entries at most.
     stride = size // (CELL_SIZE * MAX_CELLS) + 1
-    marks = movies.where(F.col("position") % (CELL_SIZE * stride) == 0).agg(F.collect_list("length")).scalar()
+    marks = movies.where(F.col("position") % (CELL_SIZE * stride) == 0)
+    marks = marks.agg(F.sort_array(F.collect_list("length"), asc=False)).scalar()
     queries = _with_floor(users, found, k).withColumns({"marks": marks, "reach": _length() * (1 + _SLACK)})
-    cells = F.size(F.filter("marks", lambda length: length * F.col("reach") >= F.col("floor"))) * stride
-    further = F.explode(F.when(cells > 1, F.sequence(F.lit(1), cells.cast("long") - 1)))
-    best = _best(found.drop("rank").union(visit(queries.select("a", "factors", further.alias("cell")))), k)
-    return best.selectExpr("a AS user_id", "rank", "b AS movie_id", "score")
+    cells = _count_leading("marks", lambda length: length * F.col("reach") >= F.col("floor")) * stride
+    queries = queries.select("a", "factors", "floor", (cells.cast("long") - 1).alias("last"))
+    queries = materialize(queries.where("last > 0"))
+    if last := queries.agg(F.max("last")).first()[0]:
+        further = queries.select("a", "factors", "floor", F.explode(F.sequence(F.lit(1), "last")).alias("cell"))
+        found = _best(found.drop("rank").union(visit(further, 1, last, queries.select("a", "last"))), k)
+    return found.selectExpr("a AS user_id", "rank", "b AS movie_id", "score")
+
+
+def _count_leading(marks: str, holds: Callable[[Column], Column]) -> Column:
+    """By bisection, how many of at most ``MAX_CELLS`` marks meet a condition that holds up to some point."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(holds(F.try_element_at(marks, count + step)), count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(MAX_CELLS.bit_length()))]), F.lit(0), advance)
 
 
 def recommend_popular(rated: DataFrame, k: int = 10) -> DataFrame:
@@ -109,7 +125,10 @@ def _cells_in_reach(
 
 
 def _best_in_cells(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Each query's best ``k`` targets in every tile of its ``cell``, other than those in its list ``skip``."""
+    """Each query's best ``k`` targets in every tile of its ``cell``, other than those in its list ``skip``.
+
+    Queries that have a ``floor`` get no target that scores below it.
+    """
     targets = targets.toDF(*targets.columns)
     left, right = (side.groupBy("cell", *TILE) for side in cut_into_tiles(queries, targets, ["cell"], 4 * CELL_SIZE))
     return left.cogroup(right).applyInArrow(lambda a, b: _score_tile(a, b, k), "a long, b long, score double")
@@ -130,12 +149,15 @@ def _score_tile(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
         here = np.isin(skipped, ids)
         scores[owner[here], np.searchsorted(ids, skipped[here])] = -np.inf
 
-        lowest = np.partition(scores, kth, axis=1)[:, [kth]].clip(np.finfo(float).min)
+        floor = step["floor"].to_numpy() if "floor" in step.column_names else np.full(len(step), -np.inf)
+        hopeful = np.flatnonzero(scores.max(axis=1) >= floor)
+        asked, scores, floor = step["a"].to_numpy()[hopeful], scores[hopeful], floor[hopeful, None]
+        lowest = np.maximum(np.partition(scores, kth, axis=1)[:, [kth]], floor).clip(np.finfo(float).min)
         query, target = np.nonzero(scores >= lowest)
         order = np.lexsort((-scores[query, target], query))
         order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
         query, target = query[order], target[order]
-        return pa.record_batch([step["a"].to_numpy()[query], ids[target], scores[query, target]], schema=schema)
+        return pa.record_batch([asked[query], ids[target], scores[query, target]], schema=schema)
 
     return pa.Table.from_batches(map(best_of, _steps(queries)), schema)
 

@@ -1,12 +1,14 @@
 import math
 import random
 import tracemalloc
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyway.operators import evaluation, neighbors
+from tallyway.operators import evaluation, neighbors, sparse
 from tallyway.operators.approximate_neighbors import candidate_pairs, top_neighbors_approx
 from tallyway.operators.similarity import RatingMatrix, symmetrize_edges
 from tallyway.operators.sparse import Leaders
@@ -267,3 +269,44 @@ def test_the_evidence_of_a_neighbor_without_a_rating_is_not_shuffled(spark, conf
     train, test = sparse_ratings(spark, 400, 2000), asked_of_all(spark, 400, 2000)
     lists = ring_of_neighbors(spark, 400, 50)
     assert shuffled_bytes(spark, lambda: neighbors.neighbor_ratings(train, test, lists)) < 4 * 50 * test.count()
+
+
+def test_more_blocks_do_not_shuffle_more_candidates_for_a_list(spark, monkeypatch):
+    monkeypatch.setattr("tallyway.operators.sparse.BLOCK_CELLS", 2000)
+    train = sparse_ratings(spark, 2000, 200)
+    assert shuffled_bytes(spark, lambda: neighbors.top_neighbors(train)) < 100 * 50 * 2000
+
+
+@pytest.mark.parametrize("crowded", [0.0, 1e9], ids=["grids", "sorting"])
+def test_pairs_that_cannot_beat_a_list_are_skipped_without_changing_it(spark, hits_dir, monkeypatch, crowded):
+    monkeypatch.setattr("tallyway.operators.sparse.BLOCK_CELLS", 1500)
+    monkeypatch.setattr("tallyway.operators.sparse.CROWDED", crowded)
+    lists = filtering.top_neighbors(spark, hits_dir)
+    assert_same_table(lists, run_sql(hits_dir, filtering_sql.TOP_NEIGHBORS))
+    offers = neighbors.recommend_user_cf(standard_split(spark, hits_dir).train, lists)
+    assert_same_table(offers, run_sql(hits_dir, filtering_sql.NEIGHBOR_RECOMMENDATIONS))
+
+
+@pytest.mark.parametrize("stars, share", [(np.arange(1, 11) / 2, 0.4), ([4.5, 5.0], 0.9)], ids=["spread", "tied"])
+def test_few_of_the_neighbors_ratings_are_sorted_for_the_best_movies(monkeypatch, stars, share):
+    draw, sort, sizes = np.random.default_rng(4), sparse._sorted, []
+    sims = draw.random((60, 200)) * (draw.random((60, 200)) < 0.1)
+    ratings = draw.choice(stars, (16_000, 200)) * (draw.random((16_000, 200)) < 0.005)
+
+    def block(matrix, first: int, value: str, one: str) -> sparse.Block:
+        row, column = matrix.nonzero()
+        cells = {"row": first + row, "column": column, value: matrix[row, column], one: np.ones(len(row))}
+        return sparse.Block.of(pa.table(cells))
+
+    lists = block(sims, 0, "sim", "vote")
+    movies = (block(ratings[first : first + 500], first, "total", "n") for first in range(0, len(ratings), 500))
+    monkeypatch.setattr(sparse, "CROWDED", 1e9)
+    monkeypatch.setattr(sparse, "_sorted", lambda keys: sizes.append(len(keys)) or sort(keys))
+    tiles = map(partial(sparse.Tile, lists), movies)
+    found = sparse.concatenate(list(sparse.best_of_left_rows(neighbors._unrated, 10, ["score", "support"], tiles)))
+
+    support = np.sign(sims) @ np.sign(ratings).T
+    grades = sparse.grade(sims @ ratings.T / (sims @ np.sign(ratings).T).clip(min=1e-12))
+    best = {(user, movie) for user, order in enumerate(np.lexsort((-support, -grades))) for movie in order[:10]}
+    assert set(zip(found["a"], found["b"])) == best
+    assert sum(sizes) < share * support.sum()
