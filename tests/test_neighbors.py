@@ -310,3 +310,17 @@ def test_few_of_the_neighbors_ratings_are_sorted_for_the_best_movies(monkeypatch
     best = {(user, movie) for user, order in enumerate(np.lexsort((-support, -grades))) for movie in order[:10]}
     assert set(zip(found["a"], found["b"])) == best
     assert sum(sizes) < share * support.sum()
+
+
+def test_a_task_holds_the_lists_of_a_bounded_number_of_light_users(spark, monkeypatch):
+    monkeypatch.setattr("tallyway.operators.similarity._SMALLEST_BLOCK", sparse.BLOCK_CELLS)
+    train = spark.range(200_000).selectExpr("id AS user_id", "explode(array(0, 1)) AS movie_id", "4D AS rating")
+    meet, users = sparse.Blocks.meet, []
+
+    def watched(blocks, *arguments):
+        users.extend(len(sparse.Block.unpack(packed).ids) for packed in blocks.packed.toArrow()["packed"])
+        return meet(blocks, *arguments)
+
+    monkeypatch.setattr(sparse.Blocks, "meet", watched)
+    neighbors.top_neighbors(train)
+    assert sum(users) == 200_000 and max(users) < 45_000
