@@ -13,17 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyway.functions.columns import ColumnOrName
-from tallyway.session import ship_with_tasks
+from tallyway.session import limit_arrow_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A task works on whole texts of about this many characters at a time, so only the longest text can raise its memory.
 SLICE_CHARS = 500_000
 
-# A batch of texts is held several times over outside the executor's heap, so it is kept well below Spark's default.
-BATCH_BYTES = 6 * 1024 * 1024
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 # What a character counts as inside a word, or "" if it separates words. A space must separate.
 Fold = Callable[[str], str]
 
@@ -151,9 +147,7 @@ def map_texts(function: Callable[[list[str]], pa.Array | list], returns: str, te
     Texts of similar length are handed over together, and a null text as an empty one. Unless the session limits
     the bytes of an Arrow batch itself, it is given ``BATCH_BYTES``.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    limit_arrow_batches(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 

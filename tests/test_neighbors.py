@@ -324,3 +324,14 @@ def test_a_task_holds_the_lists_of_a_bounded_number_of_light_users(spark, monkey
     monkeypatch.setattr(sparse.Blocks, "meet", watched)
     neighbors.top_neighbors(train)
     assert sum(users) == 200_000 and max(users) < 45_000
+
+
+def test_a_worker_is_sent_its_tiles_a_few_at_a_time(spark, monkeypatch):
+    def batch_sizes(work, batches):
+        return (pa.record_batch({"tiles": [len(batch)], "size": [batch.nbytes]}) for batch in batches)
+
+    monkeypatch.setattr(sparse, "_work_on_packed", batch_sizes)
+    cells = spark.newSession().range(600_000).selectExpr("id div 20 AS row", "xxhash64(id) AS column", "rand(1) AS n")
+    batches = sparse.Blocks.deal(cells, 16).meet(None, None, "tiles long, size long")
+    tiles, largest = batches.agg(F.sum("tiles"), F.max("size")).first()
+    assert tiles == 16 * 16 and largest < 8 * 1024 * 1024
