@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators import evaluation, neighbors, sparse
 from tallyway.operators.approximate_neighbors import candidate_pairs, top_neighbors_approx
-from tallyway.operators.similarity import RatingMatrix, symmetrize_edges
+from tallyway.operators.similarity import RatingMatrix, ShrunkCosine, symmetrize_edges
 from tallyway.operators.sparse import Leaders
 from tallyway.plans import filtering, filtering_sql
 from tallyway.plans.baselines import standard_split
@@ -335,3 +335,20 @@ def test_a_worker_is_sent_its_tiles_a_few_at_a_time(spark, monkeypatch):
     batches = sparse.Blocks.deal(cells, 16).meet(None, None, "tiles long, size long")
     tiles, largest = batches.agg(F.sum("tiles"), F.max("size")).first()
     assert tiles == 16 * 16 and largest < 8 * 1024 * 1024
+
+
+def test_a_crowded_tile_holds_dense_copies_of_only_one_block():
+    users, movies, draw = 2000, 1000, np.random.default_rng(4)
+    stars = draw.integers(1, 6, (users, movies)) * (draw.random((users, movies)) < 0.1).astype(float)
+    row, column = np.nonzero(stars)
+    values = {"n": np.ones(len(row)), "total": stars[row, column], "squares": stars[row, column] ** 2}
+    block, found = sparse.Block.of(pa.table({"row": row, "column": column, **values})), np.zeros((users, users))
+    tracemalloc.start()
+    for pairs in ShrunkCosine(min_common=20).in_tile(sparse.Tile(block, block)):
+        found[pairs["a"], pairs["b"]] = pairs["sim"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    n, lengths = np.sign(stars) @ np.sign(stars).T, np.sqrt(stars**2 @ np.sign(stars).T).clip(min=1)
+    np.testing.assert_allclose(found, (n >= 20) * (stars @ stars.T) / (lengths * lengths.T) * n / (n + 10))
+    assert peak < 6 * stars.nbytes + 20 * 2**20
