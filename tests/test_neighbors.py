@@ -352,3 +352,18 @@ def test_a_crowded_tile_holds_dense_copies_of_only_one_block():
     n, lengths = np.sign(stars) @ np.sign(stars).T, np.sqrt(stars**2 @ np.sign(stars).T).clip(min=1)
     np.testing.assert_allclose(found, (n >= 20) * (stars @ stars.T) / (lengths * lengths.T) * n / (n + 10))
     assert peak < 6 * stars.nbytes + 20 * 2**20
+
+
+def test_a_task_holds_the_recommendations_of_a_bounded_number_of_users(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "LISTED_PER_BLOCK", 1000, raising=False)
+    users, meet, most_users = 300 * spark.sparkContext.defaultParallelism, sparse.Blocks.meet, []
+
+    def watched(blocks, *arguments):
+        most_users.append(max(n for _, n in blocks.cells.groupBy("block").agg(F.count_distinct("row")).collect()))
+        return meet(blocks, *arguments)
+
+    monkeypatch.setattr(sparse.Blocks, "meet", watched)
+    train = spark.range(users + 1).selectExpr("id AS user_id", "id AS movie_id", "4D AS rating")
+    lists = spark.range(users).selectExpr("id AS u1", "id + 1 AS u2", "0.5D AS sim", "1 AS rank")
+    assert rows_of(neighbors.recommend_user_cf(train, lists)) == [(user, 1, user + 1, 4, 1) for user in range(users)]
+    assert 10 * max(most_users) < 1500
