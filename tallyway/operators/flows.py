station_daily_needs: follow an ordinary day in one shuffle

Symptom: 62 MB of trips (2.0 million rows) caused 515 MB of shuffle written and 515 MB read.
Evidence: The plan had five exchanges. The first two carried 3.95 million rows each (175 and 190 MB), and quarters of an hour still left 3.38 million; each window and its aggregation shuffled separately.
Fix: Moves are sorted and shuffled once by station and day, and the window and aggregation share that exchange. Only days above about 100,000 moves are first summed by instant and quarter of an hour; finding them takes one more scan, and at most 10,000 such keys are broadcast.
Effect: at 1 GB of input CPU 786 -> 382 s, shuffle 6.68 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.94 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 3173 -> 1577 s, shuffle 39.63 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 8.40 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 788 -> 420 s, shuffle 6.67 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.94 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.numbers import all_finite, epoch_seconds, floor_to, quotient
-from tallyway.operators.joins import lookup
+from tallyway.operators.joins import Salts, lookup
 from tallyway.operators.polygons import ZoneIndex
 from tallyway.operators.ranking import first_rows
-from tallyway.workspace import materialize
+from tallyway.workspace import materialize, task_count
 
 STATION = ("station_name", "lat", "lon")
 COUNTS = ("start_count", "end_count", "total")
@@ -59,33 +59,47 @@ def busiest_stations(stations: DataFrame, k: int = 10) -> DataFrame:
 def station_daily_needs(trips: DataFrame) -> DataFrame:
     """For each named, located station and UTC day: the bikes and free docks it needs at midnight for all its trips.
 
-    These are the lowest and highest points of the day's running balance of arrivals minus departures. The balance is
-    followed within each quarter of an hour and then from one to the next, so no task holds a busy station's day.
+    These are the lowest and highest points of the day's running balance of arrivals minus departures. An ordinary day
+    takes one shuffle. A very busy one is first summed up by quarters of an hour, so no task holds all of its trips.
     """
     ends = (
         F.struct(*station_at(end), F.col(time).alias("time"), F.lit(gain).alias("gain"))
         for end, time, gain in (("start", "start_time", -1), ("end", "stop_time", 1))
     )
     moves = trips.select(F.inline(F.array(*ends))).dropna().where(all_finite("lat", "lon"))
-    instants = moves.groupBy(*STATION, "time").agg(F.count("*").alias("moves"), F.sum("gain").alias("gain"))
-    instants = instants.withColumns({"low": F.col("gain"), "high": F.col("gain")})
-    days = _follow_balance(_follow_balance(instants, floor_to(epoch_seconds("time"), 900)), floor_to("time", 86_400))
-    return days.selectExpr(
+    quarter, day = (floor_to(epoch_seconds("time"), seconds) for seconds in (900, 86_400))
+    instant = {"low": F.lit(0), "high": F.lit(0)}
+    steps = moves.withColumns({"day": day, "moves": F.lit(1), **instant})
+    busy = Salts.measure(steps, [*STATION, "day"])
+    if busy.hot is not None:
+        crowded, ordinary = (steps.join(F.broadcast(busy.hot), busy.on, how) for how in ("semi", "anti"))
+        instants = crowded.groupBy(*STATION, "time").agg(F.count("*").alias("moves"), F.sum("gain").alias("gain"))
+        quarters = _follow_balance(instants.withColumns(instant), quarter)
+        steps = ordinary.drop("day").unionByName(quarters.withColumn("time", F.timestamp_seconds("time")))
+    return _follow_balance(steps, day).selectExpr(
         *STATION,
         "time AS day_start",
         "(moves - gain) div 2 AS start_count",
         "(moves + gain) div 2 AS end_count",
-        "greatest(-low, 0) AS bikes_needed",
-        "greatest(high, 0) AS docks_needed",
+        "greatest(-(gain + low), 0) AS bikes_needed",
+        "greatest(gain + high, 0) AS docks_needed",
     )
 
 
 def _follow_balance(steps: DataFrame, period: Column) -> DataFrame:
-    """Join a station's steps into longer ones. Each has its ``gain`` and the ``low`` and ``high`` on its way from 0."""
-    before = F.sum("gain").over(Window.partitionBy(*STATION, "period").orderBy("time")) - F.col("gain")
-    periods = steps.withColumn("period", period).withColumn("before", before).groupBy(*STATION, "period")
-    totals = "sum(moves) AS moves", "sum(gain) AS gain", "min(before + low) AS low", "max(before + high) AS high"
-    return periods.agg(*map(F.expr, totals)).withColumnRenamed("period", "time")
+    """Join a station's steps into longer ones, in one shuffle. Steps of the same time take effect together.
+
+    Each has its ``gain``, and the ``low`` and ``high`` on its way, counted from the balance at which it ends.
+    """
+    # Spark shares no shuffle on doubles between a window and an aggregation, so both also go by this hash.
+    group, keys = F.xxhash64(*STATION, period), ["group", *STATION, "period"]
+    # Side by side, the rows of a group compress to little more than their times.
+    dealt = steps.sortWithinPartitions(group).repartition(task_count(steps.sparkSession), group)
+    after = F.sum("gain").over(Window.partitionBy(*keys).orderBy("time"))
+    periods = dealt.withColumns({"group": group, "period": period}).withColumn("after", after).groupBy(*keys)
+    extremes = "min(after + low) - sum(gain) AS low", "max(after + high) - sum(gain) AS high"
+    totals = map(F.expr, ("sum(moves) AS moves", "sum(gain) AS gain", *extremes))
+    return periods.agg(*totals).drop("group").withColumnRenamed("period", "time")
 
 
 def assign_zones(points: DataFrame, zones: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tests.support import plan_of
         (catalog.explode_genres, 0, "movie_id title genres"),
         (trips.station_flows, 1, "start_name start_lat start_lon end_name end_lat end_lon"),
         (trips.busiest_stations, 1, "start_name start_lat start_lon end_name end_lat end_lon"),
+        (trips.station_daily_needs, 1, "start_time stop_time start_name start_lat start_lon end_name end_lat end_lon"),
         (chat.message_lateness, 1, "arrived_at payload"),
         (baselines.user_means, 1, "user_id movie_id rating"),
         (catalog.best_rated, 2, "movie_id title genres movie_id rating"),

@@ -1,5 +1,7 @@
 import json
+import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -63,6 +65,28 @@ def test_daily_needs_of_a_worked_example(spark, tmp_path):
     assert rows_of(found) == [(*here, day, 3, 4, 2, 1), (*here, day + 86_400, 1, 0, 1, 0)]
 
 
+@pytest.mark.parametrize("busy_above", [100_000, 20, 1], ids=["no busy day", "one busy day", "many busy days"])
+def test_daily_needs_are_the_same_whichever_days_count_as_busy(spark, tmp_path, monkeypatch, busy_above):
+    """With repeated rows, shared instants, nulls, namesakes, both zeros and a day before 1970."""
+    monkeypatch.setattr("tallyway.operators.joins.ROWS_PER_SALT", busy_above)
+    draw, hub = random.Random(3), ("Hub", 1.0, 2.0)
+    stations = [hub, ("Hub", 1.0, 2.5), ("", 0.0, 0.0), ("", -0.0, 0.0), (None, 1.0, 2.0), ("B", None, np.nan)]
+    times = [None, -0.5, -86_400, *(T0 + 86_400 + second for second in (0, 899.5, 900))]
+    rows = [trip(*draw.choices(stations, k=2), draw.choices(times, k=2)) for _ in range(30)]
+    rows += [trip(hub, hub, [T0 + 60 * draw.randrange(60) for _ in range(2)]) for _ in range(200)]
+    data_dir = write_tables(tmp_path, {"trips": rows + rows[::7]})
+    assert_same_table(trips.station_daily_needs(spark, data_dir), run_sql(data_dir, trips_sql.STATION_DAILY_NEEDS))
+
+
+def test_a_busy_day_reaches_its_task_as_quarters_of_an_hour(spark, tmp_path, as_if_large):
+    hub, day = ("Hub", 1.0, 2.0), 19_000 * 86_400
+    rows = [trip(hub, hub, (day + 40 * index, day + 40 * index + 20)) for index in range(2160)]
+    with mock.patch.object(flows, "_follow_balance", wraps=flows._follow_balance) as follow_balance:
+        found = trips.station_daily_needs(spark, write_tables(tmp_path, {"trips": rows}))
+    assert rows_of(found) == [(*hub, day, 2160, 2160, 1, 0)]
+    assert follow_balance.call_args.args[0].count() == 96
+
+
 def test_stations_with_a_null_key_keep_departures_and_arrivals_apart(spark, tmp_path):
     legs = ["AB", "AB", "BA", "AA", "CA", "BD", (None, None)]
     data_dir = write_tables(tmp_path, {"trips": [trip((start, 1.0, 2.0), (end, 1.0, 2.0)) for start, end in legs]})
