@@ -10,7 +10,7 @@ those that may win on that are measured by the haversine.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +53,12 @@ def closest_candidates(tree: BoxTree, k: int) -> DataFrame:
 
     They also include the ``k`` closest of the pairs that lie at two different spots.
     """
+    # The points of one leaf meet without a join, and mostly give a far tighter bound than any two boxes.
+    in_leaves = materialize(_pairs_in_leaves(tree).where("near > 0").select("far").orderBy("far").limit(k))
 
     def may_win(separate: DataFrame) -> Column:
-        return F.col("near") <= F.coalesce(kth_value(separate, "far", k), F.lit(math.inf)) * _MARGIN
+        bound = F.least(kth_value(in_leaves, "far", k), kth_value(separate, "far", k), F.lit(math.inf))
+        return F.col("near") <= bound * _MARGIN
 
     return _pairs_within(tree, may_win)
 
@@ -83,7 +86,7 @@ def nearest(queries: BoxTree, targets: BoxTree, within_km: float = math.inf) ->
         return bounded.where(F.col("near") <= F.least("bound", limit) * _MARGIN)
 
     # A pair of leaves carries only an outline of the second. Single points then travel to the leaves they must see.
-    leaves, gap = materialize(_descend(queries, targets, prune)), sphere.squared_chord_to_box("a", "b_box")
+    leaves, gap = materialize(_deal(_descend(queries, targets, prune))), sphere.squared_chord_to_box("a", "b_box")
     homes = queries.tier(0).selectExpr("node AS a_node", "children AS a")
     residents = targets.tier(0).selectExpr("node AS b_node", "children AS b")
     box = F.col("box").dropFields("node", "low", "high").alias("b_box")
@@ -128,35 +131,69 @@ def _pairs_within(tree: BoxTree, may_win: Callable[[DataFrame], Column]) -> Data
         boxes = boxes.where("a_node <= b_node")
         return boxes.where(may_win(boxes.where("near > 0")))
 
-    visits = _children_against_nodes(tree, tree, _descend(tree, tree, prune), 0)
-    points = _point_pairs(visits).where("a.position < b.position")
-    by_point = points.where("near > 0").groupBy("a.position")
-    extremes = by_point.agg(F.max("near").alias("near"), F.min("far").alias("far"))
-    return points.where(may_win(extremes)).selectExpr(
+    leaves = _descend(tree, tree, prune, keep=("a", "b", "near", "far"))
+    in_reach = may_win(leaves.where("near > 0"))
+    points = _pairs_in_leaves(tree).unionByName(_pairs_across_leaves(tree, leaves.where("a_node < b_node"), in_reach))
+    return points.where(in_reach).selectExpr(
         "if(a.label < b.label, a.point, b.point) AS a", "if(a.label < b.label, b.point, a.point) AS b"
     )
 
 
-def _descend(left: BoxTree, right: BoxTree, prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The pairs of leaves ``a_node`` and ``b_node`` that survive ``prune`` at every tier.
+def _pairs_in_leaves(tree: BoxTree) -> DataFrame:
+    visits = tree.tier(0).select(F.explode("children").alias("a"), F.col("children").alias("b"))
+    return _point_pairs(visits).where("a.position < b.position")
+
+
+def _pairs_across_leaves(tree: BoxTree, leaves: DataFrame, in_reach: Column) -> DataFrame:
+    """The pairs of points between the leaves with the boxes ``a`` and ``b``, at least those that are ``in_reach``.
+
+    A point travels to the other leaf only if its box is in reach. The wider leaf sends, as few of its points are.
+    """
+    a_is_wider = sphere.greatest_squared_chord("a", "a") >= sphere.greatest_squared_chord("b", "b")
+    wide, narrow = (F.when(a_is_wider, F.col(one)).otherwise(F.col(other)) for one, other in ("ab", "ba"))
+    outline = narrow.dropFields("node", "low", "high").alias("b_box")
+    routes = leaves.select(wide["node"].alias("a_node"), narrow["node"].alias("b_node"), outline)
+    homes, residents = (tree.tier(0).selectExpr(f"node AS {side}_node", f"children AS {side}") for side in "ab")
+    visitors = (
+        lookup(routes, homes, ["a_node"])
+        .withColumn("a", F.explode("a"))
+        .withColumn("a_box", sphere.box_around_point("a"))
+        .withColumns(_box_bounds("a_box", "b_box"))
+        .where(in_reach)
+        .select("b_node", "a")
+    )
+    return _point_pairs(lookup(visitors, residents, ["b_node"], same_keys=routes).select("a", "b"))
+
+
+def _descend(
+    left: BoxTree, right: BoxTree, prune: Callable[[DataFrame], DataFrame], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The stored pairs of leaves ``a_node`` and ``b_node`` that survive ``prune`` at every tier.
 
     It is given pairs of boxes ``a`` and ``b``, whose points have squared chords between ``near`` and ``far``.
+    ``keep`` names those of these four columns that the result has as well.
     """
-    spark = left.tier(0).sparkSession
-    bounds = {"near": sphere.least_squared_chord("a", "b"), "far": sphere.greatest_squared_chord("a", "b")}
+    spark, top = left.tier(0).sparkSession, max(left.height, right.height)
     pairs = spark.range(1, numPartitions=1).selectExpr("id AS a_node", "id AS b_node")
-    for level in range(max(left.height, right.height), 0, -1):
+    for level in range(top, 0, -1):
         boxes = (
-            _children_against_nodes(left, right, pairs, level)
+            _children_against_nodes(left, right, pairs if level == top else _deal(pairs), level)
             .select("a", F.explode("b").alias("b"))
             .where("least(a.low, b.low) < greatest(a.high, b.high)")
-            .withColumns({"a_node": F.col("a.node"), "b_node": F.col("b.node"), **bounds})
+            .withColumns({"a_node": F.col("a.node"), "b_node": F.col("b.node"), **_box_bounds("a", "b")})
         )
-        pairs = materialize(prune(boxes).select("a_node", "b_node"))
-        pairs = pairs.repartition(task_count(spark), "a_node", quotient("b_node", ROOT_FANOUT))
+        pairs = materialize(prune(boxes).select("a_node", "b_node", *(keep if level == 1 else ())))
     return pairs
 
 
+def _deal(pairs: DataFrame) -> DataFrame:
+    return pairs.repartition(task_count(pairs.sparkSession), "a_node", quotient("b_node", ROOT_FANOUT))
+
+
+def _box_bounds(a: str, b: str) -> dict[str, Column]:
+    return {"near": sphere.least_squared_chord(a, b), "far": sphere.greatest_squared_chord(a, b)}
+
+
 def _children_against_nodes(left: BoxTree, right: BoxTree, pairs: DataFrame, level: int) -> DataFrame:
     """For pairs of nodes: each child ``a`` of the first, with the box ``b_box`` and children ``b`` of the second."""
     firsts = left.tier(level).selectExpr("node AS a_node", "children AS a")

@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyway.operators import clusters, distances
+from tallyway.operators.ranking import first_rows
 from tallyway.plans import places, places_sql
 from tests.odd_tables import numbered, place_line, trip, write_tables
 from tests.support import assert_same_table, plan_of, rows_of, run_sql, shuffled_bytes
@@ -95,3 +97,36 @@ def test_the_nearest_search_does_not_shuffle_a_whole_leaf_for_every_pair_of_leav
     configure("spark.sql.shuffle.partitions", "32")
     register = scattered_places(spark, 6000)
     assert shuffled_bytes(spark, lambda: distances.nearest_other_place(register)) < 1500 * register.count()
+
+
+def test_the_report_does_not_shuffle_a_whole_leaf_for_every_pair_of_leaves(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "32")
+    register = scattered_places(spark, 6000)
+    assert shuffled_bytes(spark, lambda: distances.distance_report(register)) < 900 * register.count()
+
+
+def awkward_places() -> list[tuple]:
+    """Null and repeated ids and names, repeated rows, and one spot written in several ways, all over the globe."""
+    draw = random.Random(11)
+    spots = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(90)]
+    rows = [(draw.choice([None, "", str(index)]), draw.choice([None, "A"]), *spot) for index, spot in enumerate(spots)]
+    return [*rows, *rows[::3], ("x", None, 0.0, 0.0), ("y", "", -0.0, 360.0), ("z", "B", 180.0, 180.0)]
+
+
+def two_chains() -> list[tuple]:
+    """Two towns with one id each, so that no leaf holds a pair."""
+    return [(town, f"Shop {n}", lat + n / 997, n % 7 / 991) for town, lat in (("a", 10), ("b", 50)) for n in range(40)]
+
+
+@pytest.mark.parametrize("rows", [awkward_places, two_chains])
+def test_extreme_pairs_are_those_of_the_full_distance_table(spark, monkeypatch, rows):
+    monkeypatch.setattr("tallyway.operators.box_tree.FANOUT", 4)
+    monkeypatch.setattr("tallyway.operators.joins.ROWS_PER_SALT", 4)
+    monkeypatch.setattr("tallyway.operators.joins.fits_broadcast", lambda stored: False)
+    schema = "line_no long, place_id string, name string, lat double, lon double"
+    register = spark.createDataFrame(numbered(rows()), schema)
+    table, ties = distances.pairwise_distances(register), ["id_1", "id_2", "name_1", "name_2"]
+    for search, order in (distances.closest_pairs, F.asc), (distances.farthest_pairs, F.desc):
+        expected = first_rows(table.select(*ties, "distance_km"), [order("distance_km"), *ties])
+        assert_same_table(search(register).select(expected.columns), expected)
