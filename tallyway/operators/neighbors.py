@@ -40,12 +40,15 @@ def co_ratings(train: DataFrame) -> DataFrame:
     This evidence table is quadratic by definition; the similarities are computed without it.
     """
     bundles = materialize(bundle_copies(train.select("movie_id", "user_id", "rating"), _COPIES_PER_BUNDLE))
-    left, right = (bundles.select("movie_id", F.struct(*bundles.columns[1:]).alias(side)) for side in "ab")
+    # Plain columns, since a struct would be unpacked anew for every pair. The hash only picks a bundle's tiles.
+    rated = bundles.select("movie_id", "user_id", "rating", "copies", F.hash("user_id", "rating", "first_copy"))
+    left = rated.toDF("movie_id", "u1", "u1_rating", "u1_copies", "a")
+    right = rated.toDF("movie_id", "u2", "u2_rating", "u2_copies", "b")
     return (
         tiled_join(left, right, ["movie_id"])
-        .where("a.user_id < b.user_id")
-        .withColumn("copy", _repeat(F.col("a.copies") * F.col("b.copies")))
-        .selectExpr("movie_id", "a.user_id AS u1", "b.user_id AS u2", "a.rating AS u1_rating", "b.rating AS u2_rating")
+        .where("u1 < u2")
+        .withColumn("copy", _repeat(F.col("u1_copies") * F.col("u2_copies")))
+        .select("movie_id", "u1", "u2", "u1_rating", "u2_rating")
     )
 
 
@@ -224,4 +227,5 @@ def _weighted_mean(weight: Column) -> Column:
 
 
 def _repeat(times: Column) -> Column:
-    return F.explode(F.array_repeat(F.lit(True), times.cast("int")))
+    """Repeat each row ``times`` times, at least once. Most rows come just once, and no array is built for those."""
+    return F.explode_outer(F.when(times > 1, F.array_repeat(F.lit(True), times.cast("int"))))

@@ -15,7 +15,7 @@ from tallyway.operators.sparse import Leaders
 from tallyway.plans import filtering, filtering_sql
 from tallyway.plans.baselines import standard_split
 from tests.odd_tables import write_tables
-from tests.support import assert_same_table, rows_of, run_sql, shuffled_bytes
+from tests.support import assert_same_table, plan_of, rows_of, run_sql, shuffled_bytes
 
 RATED = "user_id long, movie_id long, rating double"
 
@@ -27,6 +27,25 @@ def example(spark):
     return spark.createDataFrame(train, RATED), spark.createDataFrame([(1, 3, 4.0), (4, 2, 3.0)], RATED)
 
 
+def test_a_co_rating_takes_no_struct_and_an_array_only_if_it_is_repeated(example):
+    plan = plan_of(neighbors.co_ratings(example[0]))
+    assert "struct(" not in plan
+    assert plan.count("array_repeat") == plan.count("> 1) THEN array_repeat")
+
+
+def test_co_ratings_count_every_repeat_and_pair_no_null_ids(spark, as_if_large):
+    rows = [(user, 1, user % 5 + 0.5) for user in range(-5, 40)] + [(3, 1, 2.0)] * 70 + [(4, 1, 4.5)] * 32
+    rows += [(None, 1, 1.0), (1, None, 1.0), (2, None, 2.0), (7, 1, None), (2**62, 1, 5.0), (8, 2, 1.0), (8, 2, 2.0)]
+    expected = [
+        (movie, u1, u2, first, second)
+        for u1, movie, first in rows
+        for u2, other_movie, second in rows
+        if None not in (u1, u2, movie) and movie == other_movie and u1 < u2
+    ]
+    schema = "movie_id long, u1 long, u2 long, u1_rating double, u2_rating double"
+    assert_same_table(neighbors.co_ratings(spark.createDataFrame(rows, RATED)), spark.createDataFrame(expected, schema))
+
+
 def test_similarities_of_a_worked_example(example):
     edges = neighbors.user_similarity(example[0]).select("u1", "u2", F.round("sim", 6).alias("sim"))
     expected = [(1, 2, 0.166667), (1, 3, 0.133333), (2, 3, 0.179948)]
