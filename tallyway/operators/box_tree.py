@@ -33,9 +33,11 @@ class BoxTree:
 
     def __init__(self, points: DataFrame, label: Column):
         located = points.select(F.struct("*").alias("point"), label.alias("label"))
-        located = located.withColumns(sphere.unit_vector("point.lat", "point.lon"))
-        ordered, size = number_rows(located.withColumns(_curve_keys()), ["coarse", "fine", "point"])
-        self._tiers = [materialize(_leaves(ordered))]
+        # The unit vectors cost less to compute again than to carry through the sort.
+        vector = sphere.unit_vector("point.lat", "point.lon")
+        keyed = located.withColumns(vector).withColumns(_curve_keys()).drop(*vector)
+        ordered, size = number_rows(keyed, ["coarse", "fine", "point"])
+        self._tiers = [materialize(_leaves(ordered.withColumns(vector)))]
         while size > FANOUT ** len(self._tiers) * ROOT_FANOUT:
             self._tiers.append(materialize(_parents(self._tiers[-1], FANOUT)))
 
@@ -147,7 +149,7 @@ def _pairs_in_leaves(tree: BoxTree) -> DataFrame:
 def _pairs_across_leaves(tree: BoxTree, leaves: DataFrame, in_reach: Column) -> DataFrame:
     """The pairs of points between the leaves with the boxes ``a`` and ``b``, at least those that are ``in_reach``.
 
-    A point travels to the other leaf only if its box is in reach. The wider leaf sends, as few of its points are.
+    A point travels only if the other leaf's box is in reach of it. The wider leaf sends, as few of its points qualify.
     """
     a_is_wider = sphere.greatest_squared_chord("a", "a") >= sphere.greatest_squared_chord("b", "b")
     wide, narrow = (F.when(a_is_wider, F.col(one)).otherwise(F.col(other)) for one, other in ("ab", "ba"))

@@ -1,12 +1,13 @@
 """The pruned searches against brute force, with trees so narrow that a few hundred places make several tiers."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyway.operators import clusters, distances
+from tallyway.operators import box_tree, clusters, distances
 from tallyway.operators.ranking import first_rows
 from tallyway.plans import places, places_sql
 from tests.odd_tables import numbered, place_line, trip, write_tables
@@ -106,6 +107,12 @@ def test_the_report_does_not_shuffle_a_whole_leaf_for_every_pair_of_leaves(spark
     assert shuffled_bytes(spark, lambda: distances.distance_report(register)) < 900 * register.count()
 
 
+def test_places_are_sorted_without_their_unit_vectors(spark):
+    with mock.patch.object(box_tree, "number_rows", wraps=box_tree.number_rows) as number_rows:
+        box_tree.BoxTree(scattered_places(spark, 50), F.col("place_id"))
+    assert number_rows.call_args.args[0].columns == ["point", "label", "coarse", "fine"]
+
+
 def awkward_places() -> list[tuple]:
     """Null and repeated ids and names, repeated rows, and one spot written in several ways, all over the globe."""
     draw = random.Random(11)
